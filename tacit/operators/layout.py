@@ -1,0 +1,92 @@
+"""Where the pairs and vectors meet during training.
+
+The neighbour lists of one side are hashed into *blocks* of bounded size. To update that side, each
+vector of the other side is sent once to every block that mentions it, not once per pair. A list too
+long for a page is spread over *overflow* blocks, which only compute partial sums, so an item with a
+third of all pairs is worked on by as many tasks as it needs.
+
+A layout has one or more *steps*. Training repeats step 0; an online replay has a step per batch, which
+holds only the lists that the batch touches.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tacit.operators.interactions import ITEM, USER
+from tacit.operators.neighbours import long_lists, salt_into_pages
+from tacit.operators.ordering import cores
+from tacit.session import materialize
+from tacit.settings import Sizing
+
+LIST_KEY = ["side", "step", "id"]
+
+# Below this many pairs, starting one more task costs more than it saves.
+MIN_BLOCK_LINKS = 25_000
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Neighbour lists, assigned to blocks.
+
+    Attributes:
+        lists: ``(side, step, block, id, neighbours, fresh)``; the first ``fresh`` neighbours are fresh.
+        homes: Blocks 0 to ``homes - 1`` hold whole lists and update their vectors.
+        overflow: The blocks after them hold the pages of long lists.
+    """
+
+    lists: DataFrame
+    homes: int
+    overflow: int
+
+    @property
+    def blocks(self) -> int:
+        return self.homes + self.overflow
+
+    def readers(self) -> DataFrame:
+        """``(side, id, readers)``: where each vector is needed, as ``step * blocks + block``."""
+        mentions = self.lists.selectExpr(
+            f"if(side = '{USER}', '{ITEM}', '{USER}') as side",
+            "explode(neighbours) as id",
+            f"step * {self.blocks} + block as reader",
+        )
+        return mentions.groupBy("side", "id").agg(F.collect_set("reader").alias("readers"))
+
+
+def home_block(homes: int) -> str:
+    """SQL for the block that updates the vector ``id``."""
+    return f"int(pmod(xxhash64(id), {homes}))"
+
+
+def plan_layout(links: DataFrame, trial_count: int) -> Layout:
+    """Lay out ``(side, step, id, other, fresh)`` links. A link given both ways counts as fresh."""
+    spark = links.sparkSession
+    sizing = Sizing.of(spark)
+    loads = links.groupBy(*LIST_KEY).count().groupBy("side", "step").agg(
+        F.expr(f"sum(if(count > {sizing.page_links}, 0, count)) as short"),
+        F.expr(f"sum(if(count > {sizing.page_links}, count, 0)) as long"),
+    ).collect()
+    short, long = (max((load[name] for load in loads), default=0) for name in ("short", "long"))
+
+    def blocks_for(load: int) -> int:
+        busy_cores = min(math.ceil(cores(spark) / trial_count), math.ceil(load / MIN_BLOCK_LINKS))
+        return max(math.ceil(load / sizing.block_links), busy_cores, 2)
+
+    homes, overflow = blocks_for(short), blocks_for(long) if long else 0
+    paged = salt_into_pages(links, LIST_KEY, long_lists(links, LIST_KEY) if long else None)
+    pages = paged.groupBy(*LIST_KEY, "pages", "page").agg(
+        F.expr("sort_array(collect_set(if(fresh, other, null))) as new"),
+        F.expr("sort_array(collect_list(if(fresh, null, other))) as old"),
+    )
+    overflow_block = f"{homes} + int(pmod(pmod(xxhash64(id), {max(overflow, 1)}) + page, {max(overflow, 1)}))"
+    lists = pages.selectExpr(
+        *LIST_KEY,
+        f"if(pages = 1, {home_block(homes)}, {overflow_block}) as block",
+        "if(size(new) = 0, old, array_union(new, old)) as neighbours",
+        "size(new) as fresh",
+    )
+    return Layout(materialize(lists), homes, overflow)
