@@ -114,13 +114,12 @@ def new_model(pairs: DataFrame, trials: Trials) -> Model:
     return Model(_unit_weights(random_start(user_ids, USER, trials)), _weights(items, popular, trials), pairs, trials, users["ids"], popular.item_count)
 
 
-def stored_model(history: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame, settings: Settings) -> Model:
-    """A model of existing vectors and of the pairs in ``history`` whose user and item both have one.
+def stored_model(users: DataFrame, items: DataFrame, history: DataFrame, settings: Settings) -> Model:
+    """A model of existing ``(trial, id, vec)`` rows and of the pairs in ``history`` whose user and item both have one.
 
     Raises ``ValueError`` unless all vectors have ``settings.factors`` finite entries.
     """
     trials = {ONLY: settings}
-    users, items = as_trial(user_vectors, USER), as_trial(item_vectors, ITEM)
     known = among_known(distinct_pairs(history), users, items).selectExpr(*PAIR, "false as fresh")
     user_count, item_count, (pairs, counted) = concurrently(
         lambda: _count_valid(users, USER, settings.factors),

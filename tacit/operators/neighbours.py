@@ -25,10 +25,10 @@ def salt_into_pages(links: DataFrame, key: Sequence[str], long: DataFrame | None
     Only the keys in ``long`` are split, by a hash of ``other``; every other key has page 0 of 1.
     """
     if long is None:
-        return links.selectExpr("*", "1L as pages", "0L as page").repartition(*key)
+        return links.selectExpr("*", "1L as pages", "0L as page").repartition("id")
     salted = links.join(long, list(key), "left").fillna(1, ["pages"]).withColumn("page", F.expr("pmod(xxhash64(other), pages)"))
     # Without this shuffle Spark would reuse the join's partitioning and keep a hot key in one task.
-    return salted.repartition(*key, "page")
+    return salted.repartition("id", "page")
 
 
 def neighbour_pages(pairs: DataFrame, side: str) -> DataFrame:

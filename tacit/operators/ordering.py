@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tacit.session import materialize
 from tacit.settings import Sizing
@@ -67,15 +67,31 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def apply_to_groups(rows: DataFrame, groups: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``function`` to each set of rows with equal ``group``, a dense number below ``groups``.
+def task_count(spark: SparkSession, groups: int) -> int:
+    """Tasks for some groups of work: one each, up to the parallelism that the session is set up for."""
+    return max(1, min(groups, max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))))
+
+
+def apply_to_groups(
+    rows: DataFrame, groups: int, function: Callable[[pa.Table], pa.Table], schema: str, group: str = "group"
+) -> DataFrame:
+    """Apply ``function`` to each set of rows with equal ``group``, which is SQL for a number below ``groups``.
 
     Groups are dealt out to tasks in turn. Hashing them would leave cores idle when they are few,
     and adaptive execution would merge groups that are small in bytes but heavy in arithmetic.
+    Null arrays arrive empty: Spark hands a run of nulls to Arrow ten times more slowly.
     """
-    spark = rows.sparkSession
-    tasks = max(1, min(groups, max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))))
-    dealt = rows.selectExpr("*", f"cast(pmod(group, {tasks}) as int) as task").repartitionById(tasks, "task")
-    struct = StructType.fromDDL(schema)
+    tasks = task_count(rows.sparkSession, groups)
+    columns = (
+        f"coalesce({field.name}, array()) as {field.name}" if isinstance(field.dataType, ArrayType) else field.name
+        for field in rows.schema
+        if field.name != "group"
+    )
+    dealt = rows.selectExpr(*columns, f"{group} as group", f"int(({group}) % {tasks}) as task")
+    struct = _parse_schema(schema)
     arrow_schema = to_arrow_schema(struct)
-    return dealt.groupBy("task", "group").applyInArrow(lambda group: function(group).cast(arrow_schema), struct)
+    grouped = dealt.repartitionById(tasks, "task").groupBy("task", "group")
+    return grouped.applyInArrow(lambda table: function(table).cast(arrow_schema), struct)
+
+
+_parse_schema = cache(StructType.fromDDL)

@@ -52,9 +52,8 @@ def _chase_cascades(pairs: DataFrame, counts: DataFrame, minimum: int) -> DataFr
     fragile = _with_counts(pairs, counts).where(f"least(user_pairs, item_pairs) < {2 * minimum}")
     fragile, size = measure(fragile, rows=F.count("*"))
     groups = math.ceil(size["rows"] / Sizing.of(pairs.sparkSession).chunk_rows)
-    weaker_end = "if(user_pairs <= item_pairs, user_id, item_id)"
-    grouped = fragile.selectExpr("*", f"pmod(xxhash64({weaker_end}), {groups}) as group")
-    return spill(apply_to_groups(grouped, groups, partial(_peel, minimum), "side string, id bigint"))
+    by_weaker_end = f"pmod(xxhash64(if(user_pairs <= item_pairs, user_id, item_id)), {groups})"
+    return spill(apply_to_groups(fragile, groups, partial(_peel, minimum), "side string, id bigint", by_weaker_end))
 
 
 def _peel(minimum: int, pairs: pa.Table) -> pa.Table:

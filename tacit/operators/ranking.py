@@ -155,8 +155,8 @@ def _search(
         catalogue.items.where(in_wave).selectExpr(f"{CANDIDATE} as role", f"explode(sequence(0, {shards - 1})) as shard", "*"),
         seen.where(in_wave).selectExpr(f"{SEEN} as role", shard, f"explode({all_trials}) as trial", "*"),
     )
-    group = f"((array_position({all_trials}, trial) - 1) * {len(tiles)} + tile - {tiles[0]}) * {shards} + shard as group"
-    return apply_to_groups(rows.selectExpr("*", group), len(trials) * len(tiles) * shards, partial(score_group, decimals), LIST_SCHEMA)
+    group = f"((array_position({all_trials}, trial) - 1) * {len(tiles)} + tile - {tiles[0]}) * {shards} + shard"
+    return apply_to_groups(rows, len(trials) * len(tiles) * shards, partial(score_group, decimals), LIST_SCHEMA, group)
 
 
 def _merge_lists(lists: DataFrame) -> DataFrame:

@@ -89,8 +89,7 @@ def half_sweep(
 
 def _by_block(rows: DataFrame, blocks: int, trials: Trials, function: partial, schema: str) -> DataFrame:
     slot = f"array_position(array({', '.join(map(str, trials))}), trial) - 1"
-    grouped = rows.selectExpr("*", f"({slot}) * {blocks} + block % {blocks} as group")
-    return apply_to_groups(grouped, blocks * len(trials), function, schema)
+    return apply_to_groups(rows, blocks * len(trials), function, schema, f"({slot}) * {blocks} + block % {blocks}")
 
 
 class _Lists(NamedTuple):

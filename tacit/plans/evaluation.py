@@ -9,23 +9,15 @@ from pyspark.sql import functions as F
 
 from tacit.operators.estimates import hash_sample, sample_size
 from tacit.operators.evaluation import GAIN, mark_known, metric_columns, outcome_sums, popularity_ranks, with_ranks
-from tacit.operators.interactions import PAIR, feed_events
+from tacit.operators.interactions import PAIR
 from tacit.operators.weights import item_counts
-from tacit.plans.matrix import history_pairs
-from tacit.plans.serving import stored_inputs
-from tacit.plans.splits import offline_split
+from tacit.plans.inputs import history_pairs, live_events, offline_split, stored_inputs
 from tacit.session import measure
-from tacit.sources.tables import read_table
 
 STATUS = """case when known_user is null then 'cold_user' when known_item is null then 'cold_item'
                  when seen then 'seen' when rank is not null then 'hit' else 'miss' end"""
 
 
-def live_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete events of the live feed, each once."""
-    return feed_events(read_table(spark, data_dir, "live_events"))
-
-
 def heldout_ranks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each live event, where the stored model ranked its item, or why it could not."""
     users, items, history = stored_inputs(spark, data_dir)

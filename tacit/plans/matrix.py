@@ -8,30 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacit.operators.estimates import daily_growth
-from tacit.operators.interactions import (
-    HAS_IDS,
-    ITEM,
-    USER,
-    dense_indexes,
-    describe_matrix,
-    distinct_pairs,
-    encode_matrix,
-    with_side,
-)
+from tacit.operators.interactions import HAS_IDS, ITEM, USER, dense_indexes, describe_matrix, encode_matrix, with_side
 from tacit.operators.neighbours import neighbour_pages, whole_lists
 from tacit.operators.pruning import core
 from tacit.operators.weights import item_counts, popularity_of_counts
+from tacit.plans.inputs import history_pairs
 from tacit.plans.presets import SWEEPS
 from tacit.settings import BASELINE, Settings
 from tacit.sources.tables import read_table
 from tacit.sources.versions import publish_table
 
 
-def history_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct pairs of the feedback history."""
-    return distinct_pairs(read_table(spark, data_dir, "rating_events"))
-
-
 def interaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, pairs, users, items, sparsity and the heaviest keys of the history."""
     return describe_matrix(read_table(spark, data_dir, "rating_events"))

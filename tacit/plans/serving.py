@@ -14,11 +14,10 @@ from tacit.operators.requests import answer, distinct_requests
 from tacit.operators.shortlist import shortlist_recommend
 from tacit.operators.weights import item_counts
 from tacit.plans.ingest import interactions_from_orders
-from tacit.plans.matrix import history_pairs
+from tacit.plans.inputs import history_pairs, stored_inputs
 from tacit.plans.training import train_and_save
 from tacit.session import measure, scratch_folder
 from tacit.settings import BASELINE, Settings
-from tacit.sources.models import read_stored_vectors
 from tacit.sources.rating_log import log_pairs, read_lines
 from tacit.sources.tables import read_table, table_path
 from tacit.sources.versions import VersionedFolder, publish_table
@@ -26,14 +25,9 @@ from tacit.sources.versions import VersionedFolder, publish_table
 RECOMMENDATIONS = "recommendations"
 
 
-def stored_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What ranking with the stored model needs: its users, its items, and the history as what is seen."""
-    return *read_stored_vectors(spark, data_dir), read_table(spark, data_dir, "rating_events")
-
-
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's score for each pair of the live feed; null where a vector is missing."""
-    users, items = read_stored_vectors(spark, data_dir)
+    users, items, _ = stored_inputs(spark, data_dir)
     return (
         distinct_pairs(read_table(spark, data_dir, "live_events"))
         .join(users.selectExpr("id as user_id", "vec as p"), "user_id", "left")

@@ -8,24 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacit.operators.estimates import time_cutoff
-from tacit.operators.interactions import PAIR, complete_events, timed_pairs
-from tacit.operators.splits import Split, chronological, leave_one_out, offline_coverage, online_coverage
+from tacit.operators.interactions import complete_events
+from tacit.operators.splits import Split, offline_coverage, online_coverage
+from tacit.plans.inputs import offline_split, online_split
 from tacit.session import concurrently, local_frame
 from tacit.sources.tables import read_table
 from tacit.sources.versions import VersionedFolder
 
 
-def offline_split(spark: SparkSession, data_dir: str) -> Split:
-    """The history's pairs, with each user's latest held out."""
-    return leave_one_out(timed_pairs(read_table(spark, data_dir, "rating_events")))
-
-
-def online_split(spark: SparkSession, data_dir: str) -> Split:
-    """The history's complete events, with the latest tenth held out."""
-    events = complete_events(read_table(spark, data_dir, "rating_events"))
-    return chronological(events.select("seq", *PAIR, "ts"), "seq")
-
-
 def split_leave_one_out(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the offline split as the tables ``train`` and ``test``; return all pairs with their ``split``."""
     return _publish(offline_split(spark, data_dir), VersionedFolder(spark, output_dir))

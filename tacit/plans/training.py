@@ -17,17 +17,10 @@ from tacit.operators.model import ONLY, Model, among_known, new_model
 from tacit.operators.moments import gram_table
 from tacit.operators.ordering import numbered
 from tacit.operators.training import iterate, loss_terms, train, trend, update_side
-from tacit.plans.matrix import history_pairs
+from tacit.plans.inputs import history_pairs, read_stored_model, stored_inputs
 from tacit.session import concurrently, in_background, local_frame, materialize
 from tacit.settings import BASELINE, ENTRY_LIMIT, Settings
-from tacit.sources.models import (
-    load_model,
-    load_vectors,
-    read_stored_model,
-    read_stored_vectors,
-    save_model,
-    vector_tables,
-)
+from tacit.sources.models import load_model, load_vectors, save_model, vector_tables
 from tacit.sources.tables import read_table, table_path
 from tacit.sources.versions import VersionedFolder
 
@@ -81,7 +74,7 @@ def factor_init(spark: SparkSession, data_dir: str, settings: Settings = BASELIN
 
 def user_gram(spark: SparkSession, data_dir: str, settings: Settings = BASELINE) -> DataFrame:
     """The Gram matrix of the stored users, through which item updates see all missing pairs."""
-    users, _ = read_stored_vectors(spark, data_dir)
+    users, _, _ = stored_inputs(spark, data_dir)
     return gram_table(users.withColumn("c", F.lit(1.0)), settings.factors)
 
 

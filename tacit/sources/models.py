@@ -6,13 +6,12 @@ from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tacit.operators.interactions import ITEM, PAIR, SIDES, USER
-from tacit.operators.model import ONLY, Model, as_trial, stored_model
+from tacit.operators.interactions import ITEM, PAIR, USER
+from tacit.operators.model import ONLY, Model
 from tacit.operators.online import Step
-from tacit.settings import BASELINE, Settings
-from tacit.sources.tables import read_table
+from tacit.settings import Settings
 from tacit.sources.versions import Version, VersionedFolder, Write
 
 
@@ -62,14 +61,3 @@ def load_model(version: Version) -> Model:
         user_count=version.notes["user_count"],
         item_count=version.notes["item_count"],
     )
-
-
-def read_stored_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The user and item vectors of a data folder, ready for ranking."""
-    return tuple(as_trial(read_table(spark, data_dir, f"{side}_vectors"), side) for side in SIDES)
-
-
-def read_stored_model(spark: SparkSession, data_dir: str, settings: Settings = BASELINE) -> Model:
-    """The vectors of a data folder with the pairs of its history, ready for training."""
-    tables = (read_table(spark, data_dir, name) for name in ("rating_events", "user_vectors", "item_vectors"))
-    return stored_model(*tables, settings)

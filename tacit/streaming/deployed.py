@@ -14,10 +14,10 @@ from tacit.operators.model import ONLY
 from tacit.operators.online import learn
 from tacit.operators.ranking import recommend
 from tacit.operators.requests import answer_as_of, distinct_requests
-from tacit.plans.serving import stored_inputs
+from tacit.plans.inputs import read_stored_model, stored_inputs
 from tacit.session import concurrently, local_frame
 from tacit.settings import BASELINE
-from tacit.sources.models import load_model, model_notes, read_stored_model, save_model, step_changes
+from tacit.sources.models import load_model, model_notes, save_model, step_changes
 from tacit.sources.tables import read_table, table_path
 from tacit.sources.versions import VersionedFolder, Write
 from tacit.streaming.runner import Batch, Changes, Pace, open_folder, run_stream, watch
