@@ -1,28 +1,18 @@
 """Conversions between Arrow columns and NumPy arrays inside tasks."""
 
+from __future__ import annotations
+
+import io
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def rows_where(table: pa.Table, name: str, value: object, *columns: str) -> pa.Table:
-    """The given columns of the rows whose ``name`` column equals ``value``."""
-    return table.select(columns).filter(pc.equal(table[name], value))
-
-
-def flat(lists: pa.ChunkedArray) -> np.ndarray:
-    """All elements of a list column, end to end."""
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
-
-
-def lengths(lists: pa.ChunkedArray) -> np.ndarray:
-    """The length of each list; a null list counts as empty."""
-    return pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-def matrix(lists: pa.ChunkedArray) -> np.ndarray:
+def matrix(vectors: pa.Array) -> np.ndarray:
     """A column of equally long vectors as a matrix with one row each."""
-    return flat(lists).reshape(len(lists), -1) if len(lists) else np.empty((0, 0))
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def vector_column(rows: np.ndarray) -> pa.ListArray:
@@ -31,6 +21,40 @@ def vector_column(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
-def positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
+def positions(ids: np.ndarray, among: np.ndarray) -> np.ndarray:
     """The index of each id in ``among``, or -1."""
-    return pc.index_in(ids, value_set=among).fill_null(-1).to_numpy(zero_copy_only=False)
+    return pc.index_in(ids, value_set=pa.array(among)).fill_null(-1).to_numpy()
+
+
+def run_bounds(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, followed by where the last one ends."""
+    is_bound = np.ones(len(keys[0]) + 1, bool)
+    is_bound[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(is_bound)
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose n-th cell holds ``values[bounds[n]:bounds[n + 1]]``."""
+    offsets = bounds.astype(np.int64) * values[:1].nbytes
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def unpacked(cells: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """The values of all packed cells, end to end. Null cells hold none."""
+    return np.frombuffer(b"".join(cells.drop_null().to_numpy(zero_copy_only=False)), dtype)
+
+
+def dump_arrays(arrays: Iterable[np.ndarray]) -> bytes:
+    """Several arrays, with their shapes and types, as one binary value."""
+    stream = io.BytesIO()
+    for array in arrays:
+        np.save(stream, array)
+    return stream.getvalue()
+
+
+def load_arrays(value: bytes) -> Iterator[np.ndarray]:
+    """The arrays that ``dump_arrays`` was given."""
+    stream = io.BytesIO(value)
+    while stream.tell() < len(value):
+        yield np.load(stream)

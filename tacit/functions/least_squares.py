@@ -10,16 +10,16 @@ from tacit.settings import ENTRY_LIMIT
 BATCH_CELLS = 200_000
 
 
-def padded_batches(lengths: np.ndarray, factors: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batch ragged lists of similar length, so that one matrix product serves a whole batch.
+def padded_batches(lengths: np.ndarray, wanted: np.ndarray, factors: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batch the wanted ragged lists by similar length, so that one matrix product serves a whole batch.
 
     Yields the indexes of some lists and, for each, the indexes of its elements among all lists laid
     end to end, padded with -1. The padded width depends on a list's own length only.
     """
     starts = np.cumsum(lengths) - lengths
     widths = np.ceil(1.5 ** np.ceil(np.log(lengths) / np.log(1.5)) + 1e-9).astype(np.int64)
-    for width in np.unique(widths):
-        members = np.flatnonzero(widths == width)
+    for width in np.unique(widths[wanted]):
+        members = np.flatnonzero(wanted & (widths == width))
         size = max(1, BATCH_CELLS // (factors * max(factors, width)))
         offsets = np.arange(width)
         for first in range(0, len(members), size):

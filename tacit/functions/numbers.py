@@ -35,4 +35,5 @@ def epoch_seconds(time: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampType):
         return F.unix_seconds(time)
     wall = time.cast("timestamp_ntz")
-    return F.unix_date(wall.cast("date")).cast("bigint") * DAY + F.hour(wall) * HOUR + F.minute(wall) * 60 + F.second(wall)
+    midnight = F.unix_date(wall.cast("date")).cast("bigint") * DAY
+    return midnight + F.hour(wall) * HOUR + F.minute(wall) * 60 + F.second(wall)

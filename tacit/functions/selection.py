@@ -18,6 +18,8 @@ WIDEST_STRIP = 2_048
 # Rounding noise of a dot product, relative to the product of the lengths.
 NOISE = 1e-14
 
+IndexPairs = tuple[np.ndarray, np.ndarray]
+
 
 def rank_keys(scores: np.ndarray, decimals: int | None) -> np.ndarray:
     """What items are ranked by: their scores, rounded if asked."""
@@ -32,38 +34,45 @@ def pair_scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
 def top_unseen(
     users: np.ndarray,
     items: np.ndarray,
-    k: int,
-    seen: tuple[np.ndarray, np.ndarray],
+    k: np.ndarray,
+    seen: IndexPairs,
     floor: np.ndarray,
     ceiling: np.ndarray,
     decimals: int | None = None,
-) -> np.ndarray:
-    """For each user, the indexes of the ``k`` best items, best first and padded with -1.
+) -> IndexPairs:
+    """User and item indexes of each user's best items: ascending by user, then best first.
 
     Args:
         users: One vector per row.
         items: One vector per row; ties go to the earlier row.
-        k: Length of the lists.
-        seen: User and item indexes of the pairs to leave out, ascending by user.
+        k: Per user, the length of the list.
+        seen: User and item indexes of the pairs to leave out.
         floor: Per user, a key below which items are of no interest.
         ceiling: Per user, a key at which to give up: once ``k`` items exceed it, they are returned.
         decimals: Rank by scores rounded to this many decimals.
     """
-    keys, best = np.full((len(users), k), -np.inf), np.full((len(users), k), -1)
     user_norms, item_norms = np.linalg.norm(users, axis=1), np.linalg.norm(items, axis=1)
     quantum = 0.0 if decimals is None else 10.0**-decimals
-    active = np.arange(len(users))
-    for strip in _strips(item_norms, k):
-        bound = user_norms * item_norms[strip].max()
-        bar = np.maximum(keys[:, -1], floor) - NOISE * bound - quantum
-        active = active[np.minimum(bound, ceiling)[active] >= bar[active]]
-        if not len(active):
-            break
-        for rows, scores in _unseen_scores(users, items, active, strip, seen):
-            at, columns = _contenders(scores, bar[rows], k, NOISE * bound[rows], decimals)
-            found = rank_keys(pair_scores(users[rows[at]], items[strip[columns]]), decimals)
-            _merge(keys, best, rows[at], strip[columns], found)
-    return best
+    by_user, depths = seen[0].argsort(), np.minimum(k, len(items))
+    owners, picks = [np.empty(0, int)], [np.empty(0, int)]
+    for depth in np.unique(depths[depths > 0]):
+        these, theirs = np.flatnonzero(depths == depth), by_user[depths[seen[0][by_user]] == depth]
+        vectors, hidden = users[these], (these.searchsorted(seen[0][theirs]), seen[1][theirs])
+        keys, best = np.full((len(these), depth), -np.inf), np.full((len(these), depth), -1)
+        for strip in _strips(item_norms, depth):
+            bound = user_norms[these] * item_norms[strip].max()
+            bar = np.maximum(keys[:, -1], floor[these]) - NOISE * bound - quantum
+            active = np.flatnonzero(np.minimum(bound, ceiling[these]) >= bar)
+            if not len(active):
+                break
+            for rows, scores in _unseen_scores(vectors, items, active, strip, hidden):
+                at, columns = _contenders(scores, bar[rows], depth, NOISE * bound[rows], decimals)
+                found = rank_keys(pair_scores(vectors[rows[at]], items[strip[columns]]), decimals)
+                _merge(keys, best, rows[at], strip[columns], found)
+        owners.append(these[np.nonzero(best >= 0)[0]])
+        picks.append(best[best >= 0])
+    order = np.concatenate(owners).argsort(kind="stable")
+    return np.concatenate(owners)[order], np.concatenate(picks)[order]
 
 
 def _strips(norms: np.ndarray, k: int) -> Iterator[np.ndarray]:
@@ -77,14 +86,14 @@ def _strips(norms: np.ndarray, k: int) -> Iterator[np.ndarray]:
 
 
 def _unseen_scores(
-    users: np.ndarray, items: np.ndarray, active: np.ndarray, strip: np.ndarray, seen: tuple[np.ndarray, np.ndarray]
+    users: np.ndarray, items: np.ndarray, active: np.ndarray, strip: np.ndarray, seen: IndexPairs
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of active users with their scores on the strip, minus infinity where seen."""
     row_of, column_of = np.full(len(users), -1), np.full(len(items), -1)
     row_of[active], column_of[strip] = np.arange(len(active)), np.arange(len(strip))
-    rows, columns = row_of[seen[0]], column_of[seen[1]]
-    inside = (rows >= 0) & (columns >= 0)
-    rows, columns = rows[inside], columns[inside]
+    in_strip = np.flatnonzero((column_of >= 0)[seen[1]])
+    inside = in_strip[row_of[seen[0][in_strip]] >= 0]
+    rows, columns = row_of[seen[0][inside]], column_of[seen[1][inside]]
     transposed, size = items[strip].T, max(1, BATCH_CELLS // len(strip))
     for first in range(0, len(active), size):
         batch = active[first : first + size]
@@ -94,15 +103,17 @@ def _unseen_scores(
         yield batch, scores
 
 
-def _contenders(scores: np.ndarray, bar: np.ndarray, k: int, noise: np.ndarray, decimals: int | None) -> tuple[np.ndarray, ...]:
+def _contenders(scores: np.ndarray, bar: np.ndarray, k: int, noise: np.ndarray, decimals: int | None) -> IndexPairs:
     """Rows and columns of the scores that reach the bar. A row with many keeps only its best ``k``."""
     reached = scores >= np.maximum(bar, np.finfo(float).min)[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(reached, axis=1) > 2 * k)
-    if len(crowded):
-        keys = rank_keys(scores[crowded], decimals)
-        margin = keys - np.partition(keys, -k, axis=1)[:, -k, None]
-        above, tied = margin > noise[crowded, None], np.abs(margin) <= noise[crowded, None]
-        reached[crowded] = above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k))
+    rows, columns = np.divmod(np.flatnonzero(reached), scores.shape[1])
+    crowded = np.flatnonzero(np.bincount(rows) > 2 * k)
+    if not len(crowded):
+        return rows, columns
+    keys = rank_keys(scores[crowded], decimals)
+    margin = keys - np.partition(keys, -k, axis=1)[:, -k, None]
+    above, tied = margin > noise[crowded, None], np.abs(margin) <= noise[crowded, None]
+    reached[crowded] = above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k))
     return np.divmod(np.flatnonzero(reached), scores.shape[1])
 
 
@@ -112,8 +123,9 @@ def _merge(keys: np.ndarray, best: np.ndarray, rows: np.ndarray, columns: np.nda
         return
     changed, first, which, counts = np.unique(rows, return_index=True, return_inverse=True, return_counts=True)
     k = keys.shape[1]
-    padding = ((0, 0), (0, counts.max()))
-    all_keys, all_best = np.pad(keys[changed], padding, constant_values=-np.inf), np.pad(best[changed], padding, constant_values=-1)
+    shape = len(changed), k + counts.max()
+    all_keys, all_best = np.full(shape, -np.inf), np.full(shape, -1)
+    all_keys[:, :k], all_best[:, :k] = keys[changed], best[changed]
     slots = k + np.arange(len(rows)) - first[which]
     all_keys[which, slots], all_best[which, slots] = found, columns
     order = np.lexsort((all_best, -all_keys), axis=1)[:, :k]

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacit.frames import stack
 from tacit.functions.numbers import DAY, floor_div
 from tacit.operators.interactions import HAS_IDS
-from tacit.operators.ordering import numbered, stack
+from tacit.operators.ordering import numbered
 
 # 2**14 registers give a standard error of 0.8%, and small counts are exact.
 SKETCH_BITS = 14

@@ -11,15 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacit.frames import materialize
 from tacit.functions.numbers import ratio
 from tacit.functions.vectors import dot
 from tacit.operators.interactions import PAIR
-from tacit.operators.model import Model, per_trial
+from tacit.operators.model import ONLY, Model, for_each_trial, setting
 from tacit.operators.ordering import numbered
-from tacit.operators.ranking import KTH_KEY, list_entries, top_lists
+from tacit.operators.ranking import list_entries, top_lists
 from tacit.operators.splits import Split
 from tacit.operators.weights import item_counts
-from tacit.session import materialize
 
 METRICS = "hits bigint, hr_at_k double, ndcg_at_k double"
 
@@ -57,47 +57,65 @@ def mark_known(events: DataFrame, users: DataFrame, items: DataFrame) -> DataFra
 
 
 def outcome_sums() -> list[Column]:
-    """``events``, ``hits`` and ``gain`` of rows whose ``rank`` is null for a miss."""
-    return [F.count("*").alias("events"), F.count("rank").alias("hits"), F.expr(f"sum({GAIN}) as gain")]
+    """``events``, ``hits`` and ``gain`` of pairs that have some ``events`` each, and a null ``rank`` for a miss."""
+    return [
+        F.expr("coalesce(sum(events), 0) as events"),
+        F.expr("coalesce(sum(events) filter (where rank is not null), 0) as hits"),
+        F.expr(f"sum(events * {GAIN}) as gain"),
+    ]
 
 
-def listed_ranks(users: DataFrame, items: DataFrame, seen: DataFrame, tests: DataFrame, decimals: int | None = None) -> DataFrame:
-    """``(trial, user_id, item_id, rank)``, covering every pair of ``tests`` that its user's list holds.
+def event_counts(events: DataFrame, *key: str) -> DataFrame:
+    """One row per pair and ``key`` with its number of ``events``. Repeats fare alike, so each is tested once."""
+    return events.groupBy(*key, *PAIR).agg(F.count("*").alias("events"))
+
+
+def listed_ranks(
+    users: DataFrame, items: DataFrame, seen: DataFrame, tests: DataFrame, decimals: int | None = None
+) -> DataFrame:
+    """``(trial, user_id, item_id, rank)``, covering each ``(trial, user_id, item_id)`` of ``tests`` that is listed.
 
     ``users`` has the list length ``k``. Most test pairs miss, and a miss is certain once ``k`` items
-    beat the best of a user's test items, so most users meet only a sliver of the catalogue. Lists
-    abandoned that way are left out.
+    beat the best of a user's test items, so most users meet only a sliver of the catalogue.
     """
-    tested = (
-        tests.select(*PAIR)
-        .join(items.selectExpr("trial", "id as item_id", "vec as item_vec"), "item_id")
-        .join(users.selectExpr("trial", "id as user_id", "vec", "k"), ["trial", "user_id"])
-    )
-    highest = tested.groupBy("trial", F.col("user_id").alias("id"), "k").agg(
-        F.first("vec").alias("vec"), F.max(dot("vec", "item_vec")).alias("score")
+    with_user = tests.join(users.selectExpr("trial", "id as user_id", "vec", "k"), ["trial", "user_id"])
+    tested = with_user.join(items.selectExpr("trial", "id as item_id", "vec as item_vec"), ["trial", "item_id"])
+    by_user = tested.withColumn("score", dot("vec", "item_vec")).groupBy("trial", F.col("user_id").alias("id"), "k")
+    margin = (1e-9 + (0.0 if decimals is None else 10.0**-decimals)) * (1 + F.abs("score"))
+    seekers = by_user.agg(
+        F.first("vec").alias("vec"),
+        F.min(F.col("score") - margin).alias("floor"),
+        F.max(F.col("score") + margin).alias("ceiling"),
     )
-    margin = 1e-9 + (0.0 if decimals is None else 10.0**-decimals)
-    seekers = highest.withColumn("ceiling", F.col("score") + margin * (1 + F.abs("score")))
-    return list_entries(top_lists(seekers, items, seen, decimals).where(f"{KTH_KEY} <= ceiling")).drop("score")
+    entries = list_entries(top_lists(seekers, items, seen, decimals), "trial", "ceiling")
+    return entries.where("score <= ceiling").select("trial", *PAIR, "rank")
 
 
-def with_ranks(events: DataFrame, users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Add to each event the ``rank`` of its item in its user's list of one trial, null beyond ``k``."""
-    ranks = listed_ranks(users.withColumn("k", F.lit(k)), items, seen, events.select(*PAIR).distinct())
-    return events.join(ranks.drop("trial"), PAIR, "left")
+def pair_ranks(events: DataFrame, users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """The events' pairs with their number of ``events`` and their ``rank`` in the only trial, null beyond ``k``."""
+    tests = materialize(event_counts(events))
+    ranks = listed_ranks(users.withColumn("k", F.lit(k)), items, seen, tests.withColumn("trial", F.lit(ONLY)))
+    return tests.join(ranks.drop("trial"), PAIR, "left")
 
 
-def count_hits(model: Model, events: DataFrame, decimals: int | None = None, seen: DataFrame | None = None) -> dict[int, Hits]:
+def count_hits(
+    model: Model, events: DataFrame, decimals: int | None = None, seen: DataFrame | None = None
+) -> dict[int, Hits]:
     """Per trial, how the events fare in lists of its ``top_k`` items outside ``seen``, by default the model's pairs."""
-    tests = events.groupBy(*PAIR).agg(F.count("*").alias("events"))
-    users = model.users.selectExpr("*", f"{per_trial(model.trials, lambda s: str(s.top_k))} as k")
+    tests = for_each_trial(event_counts(events), model.trials)
+    users = model.users.selectExpr("*", f"{setting(model.trials, 'top_k', 'int')} as k")
     ranks = listed_ranks(users, model.items, model.pairs if seen is None else seen, tests, decimals)
-    totals = ranks.join(tests, PAIR).groupBy("trial").agg(F.sum("events"), F.expr(f"sum(events * {GAIN})"))
-    return defaultdict(Hits, {trial: Hits(hits, gain) for trial, hits, gain in totals.collect()})
+    return total_hits(ranks.join(tests, ["trial", *PAIR]))
+
+
+def total_hits(ranked: DataFrame) -> dict[int, Hits]:
+    """Sum up rows ``(trial, events, rank)`` per trial."""
+    totals = ranked.groupBy("trial").agg(*outcome_sums()).collect()
+    return defaultdict(Hits, {row.trial: Hits(row.hits, row.gain) for row in totals})
 
 
 def popularity_ranks(split: Split, k: int) -> DataFrame:
-    """The held-out pairs with their ``rank`` among the most popular unseen items, null beyond ``k``.
+    """The held-out pairs as one of ``events`` each, with their ``rank`` among the ``k`` most popular unseen items.
 
     All users share one order, so a rank is the item's place in it minus the user's training items
     before that place. No list is ever built.
@@ -105,7 +123,8 @@ def popularity_ranks(split: Split, k: int) -> DataFrame:
     train = materialize(split.train.select(*PAIR))
     places = numbered(item_counts(train), [F.desc("users"), "item_id"], "place").rows.drop("users")
     tests = materialize(split.test.select(*PAIR).join(places, "item_id", "left"))
-    seen = train.join(places.withColumnRenamed("place", "seen_place"), "item_id").drop("item_id")
-    skipped = seen.join(tests, "user_id").where("seen_place < place").groupBy("user_id", "item_id").count()
+    rivals = train.join(tests.selectExpr("user_id", "place as test_place"), "user_id").join(places, "item_id")
+    skipped = rivals.where("place < test_place").groupBy("user_id").count()
     rank = F.col("place") - F.coalesce("count", F.lit(0))
-    return tests.join(skipped, PAIR, "left").select(*PAIR, F.when(rank <= k, rank).alias("rank"))
+    ranked = tests.join(skipped, "user_id", "left")
+    return ranked.select(*PAIR, F.lit(1).alias("events"), F.when(rank <= k, rank).alias("rank"))

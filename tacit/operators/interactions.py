@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacit.frames import materialize
 from tacit.operators.ordering import numbered
-from tacit.session import concurrently, materialize
+from tacit.threads import concurrently
 
 USER = "user"
 ITEM = "item"

@@ -10,17 +10,17 @@ and ids. They move through every Spark job together, so a parameter sweep costs
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tacit.frames import counted, sql_array
 from tacit.functions.vectors import normal_vector
 from tacit.operators.interactions import ITEM, PAIR, USER, distinct_pairs, with_side
 from tacit.operators.weights import Popularity, item_counts, popularity
-from tacit.session import concurrently, measure
 from tacit.settings import Settings
+from tacit.threads import concurrently
 
 Trials = Mapping[int, Settings]
 
@@ -39,7 +39,7 @@ class Model:
             users have ``c = 1``. That makes the two sides interchangeable in every formula.
         items: ``(trial, id, vec, c)``.
         pairs: ``(user_id, item_id, fresh)``; every id has a vector.
-        trials: The settings of each trial.
+        trials: The settings of each trial, by a number from 0.
         user_count: Users per trial.
         item_count: Items per trial.
     """
@@ -60,6 +60,13 @@ class Model:
     def side(self, side: str) -> DataFrame:
         return self.users if side == USER else self.items
 
+    def count(self, side: str) -> int:
+        return self.user_count if side == USER else self.item_count
+
+    def ids(self, side: str) -> DataFrame:
+        """Each ``id`` of a side once."""
+        return self.side(side).where(f"trial = {min(self.trials)}").select("id")
+
     def vectors(self) -> DataFrame:
         """Users and items as one table with a ``side``."""
         return with_side(self.users, self.items)
@@ -67,9 +74,10 @@ class Model:
     def branch(self, trials: Trials, origin: Mapping[int, int]) -> Model:
         """New trials, each continuing from the vectors of the present trial that ``origin`` names."""
         heirs = {old: [new for new in trials if origin[new] == old] for old in self.trials}
-        lists = {old: f"array({', '.join(map(str, new))})" for old, new in heirs.items() if new}
-        columns = [f"explode({by_trial(lists)}) as trial", *VECTOR_COLUMNS[1:]]
-        return replace(self, users=self.users.selectExpr(*columns), items=self.items.selectExpr(*columns), trials=trials)
+        lists = by_trial({old: sql_array(new) for old, new in heirs.items() if new})
+        columns = [f"explode({lists}) as trial", *VECTOR_COLUMNS[1:]]
+        users, items = self.users.selectExpr(*columns), self.items.selectExpr(*columns)
+        return replace(self, users=users, items=items, trials=trials)
 
     def beside(self, other: Model) -> Model:
         """The trials of two models over the same pairs, as one model."""
@@ -82,58 +90,60 @@ def by_trial(expressions: Mapping[int, str]) -> str:
     return f"case trial {' '.join(f'when {trial} then {sql}' for trial, sql in expressions.items())} end"
 
 
-def per_trial(trials: Trials, sql: Callable[[Settings], str]) -> str:
-    """SQL that evaluates, for each row, the expression that its trial's settings give."""
-    return by_trial({trial: sql(settings) for trial, settings in trials.items()})
+def setting(trials: Trials, name: str, sql_type: str) -> str:
+    """SQL for the named setting of each row's trial."""
+    values = {trial: f"{sql_type}('{getattr(settings, name)}')" for trial, settings in trials.items()}
+    return by_trial(values) if len(set(values.values())) > 1 else values[min(trials)]
 
 
 def for_each_trial(rows: DataFrame, trials: Trials) -> DataFrame:
     """A copy of every row for each trial."""
-    return rows.selectExpr(f"explode(array({', '.join(map(str, trials))})) as trial", "*")
+    return rows.selectExpr(f"explode({sql_array(trials)}) as trial", "*")
 
 
 def random_start(ids: DataFrame, side: str, trials: Trials) -> DataFrame:
     """Add ``trial`` and a start vector ``vec`` to each ``id``. Trials with equal seeds draw alike."""
     vector = normal_vector(
-        key=f"{per_trial(trials, lambda s: f'{s.seed}L')}, '{side}', id",
-        length=per_trial(trials, lambda s: str(s.factors)),
-        mean=per_trial(trials, lambda s: f"{s.init_mean!r}D"),
-        stdev=per_trial(trials, lambda s: f"{s.init_stdev!r}D"),
+        key=f"{setting(trials, 'seed', 'bigint')}, '{side}', id",
+        length=setting(trials, "factors", "int"),
+        mean=setting(trials, "init_mean", "double"),
+        stdev=setting(trials, "init_stdev", "double"),
     )
     return for_each_trial(ids, trials).withColumn("vec", vector)
 
 
 def new_model(pairs: DataFrame, trials: Trials) -> Model:
     """An untrained model of the distinct ``pairs``: random vectors and popularity weights."""
-    pairs, counted = measure(pairs.selectExpr(*PAIR, "false as fresh"), pairs=F.count("*"))
-    (user_ids, users), popular = concurrently(
-        lambda: measure(pairs.selectExpr("user_id as id").distinct(), ids=F.count("*")),
-        lambda: popularity(item_counts(pairs), counted["pairs"], (s.alpha for s in trials.values())),
+    pairs, pair_count = counted(pairs.selectExpr(*(f"bigint({name}) as {name}" for name in PAIR), "false as fresh"))
+    (user_ids, user_count), popular = concurrently(
+        lambda: counted(pairs.selectExpr("user_id as id").distinct()),
+        lambda: popularity(item_counts(pairs), pair_count, (s.alpha for s in trials.values())),
     )
-    items = random_start(popular.items.withColumnRenamed("item_id", "id"), ITEM, trials)
-    return Model(_unit_weights(random_start(user_ids, USER, trials)), _weights(items, popular, trials), pairs, trials, users["ids"], popular.item_count)
+    users = _unit_weights(random_start(user_ids, USER, trials))
+    items = _weights(random_start(popular.items.withColumnRenamed("item_id", "id"), ITEM, trials), popular, trials)
+    return Model(users, items, pairs, trials, user_count, popular.item_count)
 
 
 def stored_model(users: DataFrame, items: DataFrame, history: DataFrame, settings: Settings) -> Model:
-    """A model of existing ``(trial, id, vec)`` rows and of the pairs in ``history`` whose user and item both have one.
+    """A model of existing ``(trial, id, vec)`` rows, and of the pairs in ``history`` whose ids both have one.
 
     Raises ``ValueError`` unless all vectors have ``settings.factors`` finite entries.
     """
     trials = {ONLY: settings}
     known = among_known(distinct_pairs(history), users, items).selectExpr(*PAIR, "false as fresh")
-    user_count, item_count, (pairs, counted) = concurrently(
+    user_count, item_count, (pairs, pair_count) = concurrently(
         lambda: _count_valid(users, USER, settings.factors),
         lambda: _count_valid(items, ITEM, settings.factors),
-        lambda: measure(known, pairs=F.count("*")),
+        lambda: counted(known),
     )
-    popular = popularity(item_counts(pairs), counted["pairs"], [settings.alpha])
+    popular = popularity(item_counts(pairs), pair_count, [settings.alpha])
     shared = items.join(popular.items.selectExpr("item_id as id", "share"), "id", "left")
     return Model(_unit_weights(users), _weights(shared, popular, trials), pairs, trials, user_count, item_count)
 
 
 def as_trial(vectors: DataFrame, side: str) -> DataFrame:
     """A table of ``(user_id, vec)`` or ``(item_id, vec)`` as the only trial's ``(trial, id, vec)``."""
-    return vectors.selectExpr(f"{ONLY} as trial", f"{side}_id as id", "vec")
+    return vectors.selectExpr(f"{ONLY} as trial", f"bigint({side}_id) as id", "cast(vec as array<double>) as vec")
 
 
 def among_known(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -147,7 +157,8 @@ def _unit_weights(users: DataFrame) -> DataFrame:
 
 
 def _weights(items: DataFrame, popular: Popularity, trials: Trials) -> DataFrame:
-    return items.selectExpr("trial", "id", "vec", f"{per_trial(trials, lambda s: popular.weight(s.w0, s.alpha))} as c")
+    weight = by_trial({trial: popular.weight(s.w0, s.alpha) for trial, s in trials.items()})
+    return items.selectExpr("trial", "id", "vec", f"{weight} as c")
 
 
 def _count_valid(vectors: DataFrame, side: str, factors: int) -> int:

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,36 +20,39 @@ from tacit.functions.arrays import matrix
 from tacit.functions.least_squares import outer_sums
 
 
-@dataclass(frozen=True)
-class Moments:
+class Moments(NamedTuple):
     """Additive figures of a set of vectors. The default is that of no vectors.
 
     Attributes:
-        gram: ``sum(c * v v')``.
+        vectors: How many they are.
         squares: Sum of all squared entries.
         pair_loss: After an update: what the vectors' pairs add to the loss, over counting as missing.
         seconds: After an update: task time spent on it.
+        gram: ``sum(c * v v')``.
     """
 
-    gram: np.ndarray | float = 0.0
+    vectors: float = 0.0
     squares: float = 0.0
     pair_loss: float = 0.0
     seconds: float = 0.0
+    gram: np.ndarray | float = 0.0
 
-    @classmethod
-    def of(cls, vectors: np.ndarray, c: np.ndarray) -> Moments:
-        return cls(outer_sums(vectors, c), float(np.square(vectors).sum()))
+    def plus(self, other: Moments) -> Moments:
+        return Moments(*(mine + theirs for mine, theirs in zip(self, other)))
 
-    @classmethod
-    def unpack(cls, cells: np.ndarray) -> Moments:
-        squares, pair_loss, seconds = cells[:3].tolist()
-        return cls(cells[3:].reshape(math.isqrt(len(cells) - 3), -1), squares, pair_loss, seconds)
 
-    def pack(self) -> np.ndarray:
-        return np.concatenate([[self.squares, self.pair_loss, self.seconds], np.ravel(self.gram)])
+def moment_cells(vectors: np.ndarray, c: np.ndarray, pair_loss: float = 0.0, seconds: float = 0.0) -> np.ndarray:
+    """The moments of some vectors as one flat array, the form in which tasks report them."""
+    return np.append([len(vectors), np.square(vectors).sum(), pair_loss, seconds], outer_sums(vectors, c))
 
-    def __add__(self, other: Moments) -> Moments:
-        return Moments(self.gram + other.gram, self.squares + other.squares, self.pair_loss + other.pair_loss, self.seconds + other.seconds)
+
+def total_moments(partials: Iterable[Sequence]) -> dict[tuple, Moments]:
+    """Add up rows ``(key..., cells)`` by key. A key without rows gives the default."""
+    totals: dict[tuple, Moments] = defaultdict(Moments)
+    for *key, (vectors, squares, pair_loss, seconds, *gram) in partials:
+        moments = Moments(vectors, squares, pair_loss, seconds, np.reshape(gram, (math.isqrt(len(gram)), -1)))
+        totals[tuple(key)] = totals[tuple(key)].plus(moments)
+    return totals
 
 
 def sum_cells(partials: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -58,41 +61,33 @@ def sum_cells(partials: DataFrame, key: Sequence[str]) -> DataFrame:
     return sums.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"].alias("cells"))
 
 
-def collect_moments(partials: DataFrame, key: Sequence[str]) -> dict[tuple, Moments]:
-    """The total of the packed moments ``cells`` per key. A key without vectors gives the default."""
-    totals: dict[tuple, Moments] = defaultdict(Moments)
-    for *values, cells in partials.select(*key, "cells").collect():
-        totals[tuple(values)] += Moments.unpack(np.array(cells))
-    return totals
-
-
-def packed_moments(vectors: DataFrame, key: Sequence[str] = ("trial",)) -> DataFrame:
+def moments_table(vectors: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row ``(key..., cells)`` for the ``(vec, c)`` rows of each key. The keys must be few."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[tuple, Moments] = defaultdict(Moments)
+        totals = defaultdict(float)
         for batch in batches:
-            for values, rows in batch.select(key).to_pandas().groupby(list(key)).indices.items():
-                part = batch.take(rows)
-                totals[values if len(key) > 1 else (values,)] += Moments.of(matrix(part["vec"]), part["c"].to_numpy())
+            for values, rows in batch.select(key).to_pandas().groupby(list(key)):
+                part = batch.take(rows.index.to_numpy())
+                totals[values] += moment_cells(matrix(part["vec"]), part["c"].to_numpy())
             schema = batch.select([*key, "vec"]).rename_columns([*key, "cells"]).schema
-        for values, total in totals.items():
-            yield pa.record_batch([*([value] for value in values), [total.pack()]], schema=schema)
+        for values, cells in totals.items():
+            yield pa.record_batch([*([value] for value in values), [cells]], schema=schema)
 
     rows = vectors.select(*key, "vec", "c")
-    partials = rows.mapInArrow(per_partition, rows.selectExpr(*key, "vec as cells").schema)
-    return sum_cells(partials, key)
+    return sum_cells(rows.mapInArrow(per_partition, rows.selectExpr(*key, "vec as cells").schema), key)
 
 
-def moments(vectors: DataFrame, key: Sequence[str] = ("trial",)) -> dict[tuple, Moments]:
+def moments_by(vectors: DataFrame, *key: str) -> dict[tuple, Moments]:
     """The moments of the ``(vec, c)`` rows of each key."""
-    return collect_moments(packed_moments(vectors, key), key)
+    return total_moments(moments_table(vectors, key).collect())
 
 
 def gram_table(vectors: DataFrame, factors: int) -> DataFrame:
     """The Gram matrix of one trial's vectors as rows ``(f, g, value)``; all zero without vectors."""
-    cells = packed_moments(vectors).agg(F.first("cells").alias("cells"))
-    positions = cells.selectExpr(f"explode(sequence(0, {factors**2 - 1})) as cell", "cells")
-    return positions.selectExpr(
-        f"int(cell div {factors}) as f", f"cell % {factors} as g", f"coalesce(get(cells, size(cells) - {factors**2} + cell), 0D) as value"
+    cells = moments_table(vectors, ["trial"]).agg(F.first("cells").alias("cells"))
+    return cells.selectExpr(f"explode(sequence(0, {factors**2 - 1})) as cell", "cells").selectExpr(
+        f"int(cell div {factors}) as f",
+        f"cell % {factors} as g",
+        f"coalesce(get(cells, size(cells) - {factors**2} + cell), 0D) as value",
     )

@@ -2,40 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.operators.interactions import OPPOSITE
-from tacit.session import materialize
+from tacit.frames import Counted, broadcast_if_small, counted, materialize
+from tacit.operators.interactions import OPPOSITE, PAIR
 from tacit.settings import Sizing
 
 
-def long_lists(links: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more links than a page holds, and the number of ``pages`` that each needs."""
-    page_links = Sizing.of(links.sparkSession).page_links
-    counted = links.groupBy(*key).count().where(F.col("count") > page_links)
-    return materialize(counted.select(*key, F.ceil(F.col("count") / page_links).alias("pages")))
-
-
-def salt_into_pages(links: DataFrame, key: Sequence[str], long: DataFrame | None) -> DataFrame:
-    """Give each link a ``page`` and its key's ``pages``, and bring the links of a page together.
-
-    Only the keys in ``long`` are split, by a hash of ``other``; every other key has page 0 of 1.
-    """
-    if long is None:
-        return links.selectExpr("*", "1L as pages", "0L as page").repartition("id")
-    salted = links.join(long, list(key), "left").fillna(1, ["pages"]).withColumn("page", F.expr("pmod(xxhash64(other), pages)"))
-    # Without this shuffle Spark would reuse the join's partitioning and keep a hot key in one task.
-    return salted.repartition("id", "page")
+def hot_ids(pairs: DataFrame, side: str) -> Counted:
+    """``(<side>_id, <side>_pages)`` for the ids with more pairs than one page holds."""
+    page_links = Sizing.of(pairs.sparkSession).page_links
+    long = pairs.groupBy(f"{side}_id").count().where(f"count > {page_links}")
+    return counted(long.selectExpr(f"{side}_id", f"ceil(count / {page_links}) as {side}_pages"))
 
 
 def neighbour_pages(pairs: DataFrame, side: str) -> DataFrame:
-    """Rows ``(id, page, neighbours)`` of one side; a hot id has many, built by many tasks."""
-    links = materialize(pairs.selectExpr(f"{side}_id as id", f"{OPPOSITE[side]}_id as other"))
-    paged = salt_into_pages(links, ["id"], long_lists(links, ["id"]))
-    return paged.groupBy("id", "page").agg(F.sort_array(F.collect_list("other")).alias("neighbours"))
+    """Rows ``(id, page, neighbours)`` of one side. A hot id is salted into many, built by many tasks."""
+    pairs = materialize(pairs.select(*PAIR))
+    salted = pairs.join(broadcast_if_small(*hot_ids(pairs, side)), f"{side}_id", "left").selectExpr(
+        f"{side}_id as id",
+        f"coalesce(pmod(xxhash64({OPPOSITE[side]}_id), {side}_pages), 0) as page",
+        f"{OPPOSITE[side]}_id as other",
+    )
+    # After a shuffled join Spark would otherwise reuse its partitioning and keep a hot id in one task.
+    pages = salted.repartition("id", "page").groupBy("id", "page")
+    return pages.agg(F.sort_array(F.collect_list("other")).alias("neighbours"))
 
 
 def whole_lists(pages: DataFrame) -> DataFrame:

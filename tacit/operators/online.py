@@ -6,206 +6,237 @@ the users and then the items that it touches. All other vectors stay.
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import TypeVar
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.operators.interactions import ITEM, OPPOSITE, PAIR, SIDES, USER, both_ends, with_side
-from tacit.operators.layout import Layout, plan_layout
-from tacit.operators.model import VECTOR_COLUMNS, Model, Trials, for_each_trial, per_trial, random_start
-from tacit.operators.moments import Moments, moments
-from tacit.operators.ordering import numbered, stack
+from tacit.frames import Counted, broadcast_if_small, counted, materialize, sql_array
+from tacit.operators.blocks import LAST_STEP, PRESENT, Side, distribute, vectors_of
+from tacit.operators.interactions import ITEM, OPPOSITE, PAIR, SIDES, USER, with_side
+from tacit.operators.model import VECTOR_COLUMNS, Model, Trials, among_known, random_start, setting
+from tacit.operators.moments import Moments, moments_by
+from tacit.operators.ordering import numbered
 from tacit.operators.sweep import half_sweep
-from tacit.session import concurrently, in_background, materialize, measure
+from tacit.operators.training import swept_loss
+from tacit.threads import concurrently
 
-# The joins that find a batch's lists are done for this many batches at once.
-PLANNED_BATCHES = 10
+# What becomes of ids that the model does not know: they start at random or at zero, or their events are dropped.
+RANDOM, ZERO, IGNORED = "random", "zero", "ignored"
 
-# Stand-ins for a step: vectors and pairs that the model already has, and vectors that never move.
-BEFORE, UNTOUCHED = -1, -2
+# The model is cut into blocks once for this many batches.
+STRETCH_BATCHES = LAST_STEP - PRESENT
 
-Result = TypeVar("Result")
+# A batch is small if the model has this many times more ids than the batch has events.
+SMALL_BATCH_RATIO = 20
+
+
+class Update(NamedTuple):
+    """What a batch made of a model.
+
+    Attributes:
+        model: The model that has learned the batch.
+        moved: By side, the rows of that model that the batch added or updated.
+        pairs: The batch's distinct pairs.
+        event_count: The batch's number of events.
+    """
+
+    model: Model
+    moved: Mapping[str, DataFrame]
+    pairs: DataFrame
+    event_count: int
+
+
+@dataclass(frozen=True, eq=False)
+class Stretch:
+    """Consecutive batches that are learned in the same blocks.
+
+    Attributes:
+        start: The model before the first of them.
+        pairs: ``(step, user_id, item_id, events)``: the distinct pairs of each batch.
+    """
+
+    start: Model
+    pairs: DataFrame
 
 
 @dataclass(frozen=True)
 class Step:
-    """One learned batch.
+    """One learned batch of a replay.
 
     Attributes:
         batch: The batch's value of the ``batch`` column.
-        events: Its events.
-        event_count: How many they are.
-        before: The model that has not seen them, to be tested on them.
-        after: The model that has learned them.
-        moved: By side, the rows of ``after`` that the batch added or updated.
+        event_count: Its number of events.
+        stretch: The batches among which it was learned.
+        number: Its step in that stretch.
+        before: By side, the blocks that have not seen it, to be tested on it.
+        after: By side, the blocks that have learned it.
         effort: By trial, the task time of the update.
     """
 
     batch: int
-    events: DataFrame
     event_count: int
-    before: Model
-    after: Model
-    moved: Mapping[str, DataFrame]
+    stretch: Stretch
+    number: int
+    before: Mapping[str, Side]
+    after: Mapping[str, Side]
     effort: Mapping[int, float]
 
+    @property
+    def loss(self) -> dict[int, float]:
+        """By trial, the loss after the batch."""
+        return swept_loss(self.after[USER], self.after[ITEM], self.stretch.start.trials)
+
+    @cached_property
+    def update(self) -> Update:
+        start, pairs = self.stretch.start, self.stretch.pairs
+        rows = {side: vectors_of(self.after[side].blocks) for side in SIDES}
+        model = Model(
+            *(rows[side].select(*VECTOR_COLUMNS) for side in SIDES),
+            register_pairs(start.pairs, pairs.where(f"step <= {self.number}").select(*PAIR).distinct()),
+            start.trials,
+            *(int(self.after[side].moments[min(start.trials)].vectors) for side in SIDES),
+        )
+        moved = {side: rows[side].where("moved").select(*VECTOR_COLUMNS) for side in SIDES}
+        return Update(model, moved, pairs.where(f"step = {self.number}").select(*PAIR), self.event_count)
+
 
 def register_pairs(pairs: DataFrame, fresh: DataFrame) -> DataFrame:
     """Insert the distinct ``fresh`` pairs, or mark them as fresh where they are known."""
     return pairs.join(fresh, PAIR, "left_anti").unionByName(fresh.selectExpr(*PAIR, "true as fresh"))
 
 
-def first_arrivals(events: DataFrame, known: DataFrame, side: str) -> DataFrame:
-    """``(id, arrival)`` for each id of one side that has events but is not ``known``."""
-    firsts = events.groupBy(F.col(f"{side}_id").alias("id")).agg(F.min("arrival").alias("arrival"))
-    return firsts.join(known.select("id"), "id", "left_anti")
-
-
-def admit(newcomers: DataFrame, side: str, known_count: int, trials: Trials, start_at_zero: bool = False) -> DataFrame:
-    """Give ``(id, arrival)`` rows their index ``idx`` after the known ids, a start vector and a weight.
+def admit(events: DataFrame, side: str, known: Counted, trials: Trials) -> Counted:
+    """``(trial, id, arrival, idx, vec, c)`` for the events' ids of one side that are not ``known``, and their number.
 
-    The n-th known item weighs ``w0 / n``. Older weights stay as they are until the next full training.
+    ``idx`` continues the known ids in order of first ``arrival``. The n-th known item weighs ``w0 / n``;
+    older weights stay as they are until the next full training.
     """
-    indexed = numbered(newcomers, ["arrival"], "idx", start=known_count).rows
-    weight = "1D" if side == USER else f"{per_trial(trials, lambda s: f'{s.w0!r}D')} / (idx + 1)"
-    return _start(indexed, side, trials, start_at_zero).selectExpr("*", f"{weight} as c")
+    firsts = events.groupBy(F.col(f"{side}_id").alias("id")).agg(F.min("arrival").alias("arrival"))
+    indexed, total = numbered(firsts.join(known.rows, "id", "left_anti"), ["arrival", "id"], "idx", start=known.total)
+    weight = "1D" if side == USER else f"{setting(trials, 'w0', 'double')} / (idx + 1)"
+    return Counted(random_start(indexed, side, trials).selectExpr("*", f"{weight} as c"), total)
 
 
-def replay(model: Model, events: DataFrame, start_at_zero: bool = False) -> Iterator[Step]:
+def replay(model: Model, events: DataFrame, new_ids: str = RANDOM) -> Iterator[Step]:
     """Learn ``(batch, arrival, user_id, item_id)`` events batch by batch, in ascending order.
 
-    ``arrival`` orders the events within a batch. New ids start at random, or at zero if asked. With one
-    event per batch this is the strict one-at-a-time protocol.
+    ``arrival`` orders the events within a batch. With one event per batch this is the strict
+    one-at-a-time protocol, at the price of some Spark jobs per event.
     """
-    events = materialize(events.select("batch", "arrival", *PAIR))
-    sizes = dict(events.groupBy("batch").count().collect())
-    batches = sorted(sizes)
-    for first in range(0, len(batches), PLANNED_BATCHES):
-        if first:
-            users, items, pairs = concurrently(*(partial(materialize, rows) for rows in (model.users, model.items, model.pairs)))
-            model = replace(model, users=users, items=items, pairs=pairs)
-        for step in _replay_planned(model, events, {batch: sizes[batch] for batch in batches[first : first + PLANNED_BATCHES]}, start_at_zero):
-            model = step.after
+    events = materialize(_usable(model, events, new_ids).select("batch", "arrival", *PAIR))
+    sizes = sorted(events.groupBy("batch").count().collect())
+    for first in range(0, len(sizes), STRETCH_BATCHES):
+        for step in _learn_stretch(model, events, dict(sizes[first : first + STRETCH_BATCHES]), new_ids):
             yield step
+        if first + STRETCH_BATCHES < len(sizes):
+            model = replace(step.update.model, pairs=materialize(step.update.model.pairs))
 
 
-def learn(model: Model, events: DataFrame) -> Step | None:
-    """Learn ``(arrival, user_id, item_id)`` events as one batch; ``None`` if there are none."""
-    return next(replay(model, events.withColumn("batch", F.lit(0))), None)
-
-
-def alongside(
-    steps: Iterator[Step], examine: Callable[[Step], Result], workers: int = 4
-) -> Iterator[tuple[Step, Result]]:
-    """Each step with the result of ``examine``, in order. Later steps are learned while it runs."""
-    pending: deque[tuple[Step, Future]] = deque()
-    with ThreadPoolExecutor(workers) as pool:
-        for step in steps:
-            pending.append((step, in_background(pool, partial(examine, step))))
-            while pending and (pending[0][1].done() or len(pending) > workers):
-                oldest, result = pending.popleft()
-                yield oldest, result.result()
-        for step, result in pending:
-            yield step, result.result()
-
+def learn(model: Model, events: DataFrame, new_ids: str = RANDOM) -> Update | None:
+    """Learn ``(arrival, user_id, item_id)`` events as one batch; ``None`` if there are none.
 
-def _start(ids: DataFrame, side: str, trials: Trials, at_zero: bool) -> DataFrame:
-    if not at_zero:
-        return random_start(ids, side, trials)
-    return for_each_trial(ids, trials).selectExpr("*", f"array_repeat(0D, {per_trial(trials, lambda s: str(s.factors))}) as vec")
-
-
-@dataclass(frozen=True)
-class _Plan:
-    """Everything about a run of batches that does not depend on what is learned from them.
-
-    Attributes:
-        fresh: The events' pairs with the step ``since`` which they are fresh.
-        layout: Per step, the lists of the ids that it touches.
-        moving: By side, the vectors that some step touches, new ids included.
-        still: By side, the other vectors that some list mentions.
-        untouched: By side, all vectors that no step touches.
-        moments: By side, trial and step of arrival, the moments before anything is learned.
-        added: By side and step, the new ids up to and including it.
+    For a small batch, only the pairs of the touched ids and the vectors at their ends are shuffled. All
+    other vectors count through their Gram matrix alone.
     """
-
-    fresh: DataFrame
-    layout: Layout
-    moving: Mapping[str, DataFrame]
-    still: Mapping[str, DataFrame]
-    untouched: Mapping[str, DataFrame]
-    moments: Mapping[tuple, Moments]
-    added: Mapping[str, int]
-
-
-def _plan(model: Model, events: DataFrame, batches: Sequence[int], start_at_zero: bool) -> _Plan:
-    step = f"int(array_position(array({', '.join(f'{batch}L' for batch in batches)}), bigint(batch))) - 1"
-    events = events.selectExpr("*", f"{step} as step").where("step >= 0")
-    known = model.vectors().where(f"trial = {next(iter(model.trials))}").selectExpr("side", "id", "true as known")
-    ids = both_ends(events, "step", "arrival").groupBy("side", "id").agg(
-        F.collect_set("step").alias("steps"), F.min(F.struct("step", "arrival")).alias("arrival")
+    events, total = counted(_usable(model, events, new_ids).selectExpr("0 as batch", "arrival", *PAIR))
+    if not total:
+        return None
+    if total * SMALL_BATCH_RATIO > model.user_count + model.item_count:
+        return next(_learn_stretch(model, events, {0: total}, new_ids)).update
+
+    near, far = _split_by_reach(model, Counted(events, total))
+    outside = moments_by(with_side(far[USER], far[ITEM]), "side", "trial")
+    update = next(_learn_stretch(near, events, {0: total}, new_ids, outside)).update
+    whole = Model(
+        *(update.model.side(side).unionByName(far[side]) for side in SIDES),
+        register_pairs(model.pairs, update.pairs),
+        model.trials,
+        *(update.model.count(side) + int(outside[side, min(model.trials)].vectors) for side in SIDES),
+    )
+    return update._replace(model=whole)
+
+
+def _usable(model: Model, events: DataFrame, new_ids: str) -> DataFrame:
+    events = events.withColumns({name: F.col(name).cast("bigint") for name in PAIR})
+    return among_known(events, model.ids(USER), model.ids(ITEM)) if new_ids == IGNORED else events
+
+
+def _split_by_reach(model: Model, events: Counted) -> tuple[Model, dict[str, DataFrame]]:
+    """The model cut down to the pairs of the ids that the events touch, and by side the vectors left out."""
+    marked = model.pairs
+    for side in SIDES:
+        touched = events.rows.selectExpr(f"{side}_id", f"true as {side}_touched").distinct()
+        marked = marked.join(broadcast_if_small(touched, events.total), f"{side}_id", "left")
+    pairs, pair_count = counted(marked.where("user_touched or item_touched").select(*PAIR, "fresh"))
+    ends = pairs.select(*PAIR).unionByName(events.rows.select(*PAIR))
+
+    def vectors(side: str, how: str) -> DataFrame:
+        reached = broadcast_if_small(ends.selectExpr(f"{side}_id as id").distinct(), pair_count + events.total)
+        return model.side(side).join(reached, "id", how)
+
+    near = replace(model, users=vectors(USER, "left_semi"), items=vectors(ITEM, "left_semi"), pairs=pairs)
+    return near, {side: vectors(side, "left_anti") for side in SIDES}
+
+
+def _learn_stretch(
+    model: Model,
+    events: DataFrame,
+    sizes: Mapping[int, int],
+    new_ids: str,
+    outside: Mapping[tuple, Moments] | None = None,
+) -> Iterator[Step]:
+    """Learn the batches that ``sizes`` counts. ``outside`` sums up, by side and trial, vectors that ``model`` lacks."""
+    place = f"array_position({sql_array(f'{batch}L' for batch in sizes)}, bigint(batch))"
+    events = events.selectExpr("*", f"{PRESENT} + int({place}) as step").where(f"step > {PRESENT}")
+    pairs, *admitted = concurrently(
+        lambda: materialize(events.groupBy("step", *PAIR).agg(F.count("*").alias("events"))),
+        *(partial(_newcomers, model, events, side, new_ids) for side in SIDES if new_ids != IGNORED),
     )
-    ids = ids.join(known, ["side", "id"], "left").selectExpr("side", "id", "steps", "arrival", f"if(known, {BEFORE}, arrival.step) as since")
-    counts = {
-        f"{side}{step}": F.expr(f"count_if(side = '{side}' and since between 0 and {step})") for side in SIDES for step in range(len(batches))
-    }
-    (touched, added), fresh = concurrently(
-        lambda: measure(ids, **counts), lambda: materialize(events.groupBy(*PAIR).agg(F.min("step").alias("since")))
+    newcomers = {side: new for side, new in zip(SIDES, admitted) if new.total}
+    sides, arriving = concurrently(
+        lambda: distribute(model, pairs.drop("events"), newcomers),
+        lambda: moments_by(newcomers[ITEM].rows, "since", "trial") if ITEM in newcomers else {},
     )
 
-    def lay_out() -> Layout:
-        pairs = stack(model.pairs.selectExpr("*", f"{BEFORE} as since"), fresh.selectExpr("*", "true as fresh"))
-        links = both_ends(pairs, "fresh", "since").join(touched.select("side", "id", "steps"), ["side", "id"])
-        links = links.selectExpr("side", "explode(steps) as step", "id", "other", "fresh", "since").where("since <= step")
-        return plan_layout(materialize(links.drop("since")), len(model.trials))
-
-    def start_vectors() -> tuple[DataFrame, DataFrame, Mapping[tuple, Moments]]:
-        new = {side: touched.where(f"side = '{side}' and since >= 0").select("id", "arrival") for side in SIDES}
-        new_users = _start(new[USER], USER, model.trials, start_at_zero).selectExpr("trial", "id", "vec", "1D as c")
-        new_items = admit(new[ITEM], ITEM, model.item_count, model.trials, start_at_zero).select(*VECTOR_COLUMNS)
-        everyone = stack(model.vectors(), with_side(new_users, new_items))
-        dated = materialize(everyone.join(touched.select("side", "id", "since"), ["side", "id"], "left").fillna(UNTOUCHED, ["since"]))
-        return dated, moments(dated, ["side", "trial", "since"])
-
-    layout, (dated, start_moments) = concurrently(lay_out, start_vectors)
-    working = dated.join(layout.readers(), ["side", "id"], "left").where(f"since != {UNTOUCHED} or readers is not null")
-    working = materialize(working)
-
-    def by_side(vectors: DataFrame, condition: str) -> dict[str, DataFrame]:
-        return {side: vectors.where(f"side = '{side}' and {condition}").drop("side") for side in SIDES}
-
-    untouched = f"since = {UNTOUCHED}"
-    return _Plan(fresh, layout, by_side(working, f"not {untouched}"), by_side(working, untouched), by_side(dated, untouched), start_moments, added)
-
-
-def _replay_planned(model: Model, events: DataFrame, sizes: Mapping[int, int], start_at_zero: bool) -> Iterator[Step]:
-    plan = _plan(model, events, list(sizes), start_at_zero)
-    trials, moving, before = model.trials, dict(plan.moving), model
-    learned = {side: {trial: plan.moments[side, trial, BEFORE] for trial in trials} for side in SIDES}
-    for step, (batch, event_count) in enumerate(sizes.items()):
-        learned[ITEM] = {trial: learned[ITEM][trial] + plan.moments[ITEM, trial, step] for trial in trials}
-        effort: dict[int, float] = defaultdict(float)
-        for done in range(max(s.online_iter for s in trials.values())):
-            resting = [trial for trial, s in trials.items() if s.online_iter <= done]
-            for side in SIDES:
-                other = OPPOSITE[side]
-                totals = {trial: learned[other][trial] + plan.moments[other, trial, UNTOUCHED] for trial in trials}
-                fixed = moving[other].unionByName(plan.still[other])
-                moving[side], learned[side] = half_sweep(moving[side], fixed, totals, plan.layout, trials, side=side, step=step, resting=resting)
-                for trial in trials:
-                    effort[trial] += learned[side][trial].seconds
-
-        batch_events = events.where(f"batch = {batch}")
-        present = {side: moving[side].where(f"since <= {step}").select(*VECTOR_COLUMNS) for side in SIDES}
-        users, items = (plan.untouched[side].select(*VECTOR_COLUMNS).unionByName(present[side]) for side in SIDES)
-        pairs = register_pairs(model.pairs, plan.fresh.where(f"since <= {step}"))
-        after = Model(users, items, pairs, trials, model.user_count + plan.added[f"{USER}{step}"], model.item_count + plan.added[f"{ITEM}{step}"])
-        moved = {side: present[side].join(batch_events.selectExpr(f"{side}_id as id"), "id", "left_semi") for side in SIDES}
-        yield Step(batch, batch_events, event_count, before, after, moved, effort)
-        before = after
+    stretch = Stretch(model, pairs)
+    for number, (batch, event_count) in enumerate(sizes.items(), start=PRESENT + 1):
+        before, effort = sides, Counter()
+        # Users move first, and must already see the batch's new items among their missing pairs.
+        sides = {USER: sides[USER], ITEM: _including(sides[ITEM], arriving, number)}
+        for done in range(max(settings.online_iter for settings in model.trials.values())):
+            trials = {trial: settings for trial, settings in model.trials.items() if settings.online_iter > done}
+            for side, other in OPPOSITE.items():
+                fixed = _including(sides[other], outside or {}, other)
+                swept = half_sweep(sides[side], fixed, trials, number, with_loss=side == ITEM)
+                effort.update({trial: swept.moments[trial].seconds for trial in trials})
+                sides[side] = _with_resting(swept, sides[side])
+        yield Step(batch, event_count, stretch, number, before, sides, effort)
+
+
+def _newcomers(model: Model, events: DataFrame, side: str, new_ids: str) -> Counted:
+    """The start vectors of one side's new ids, with the step ``since`` which they exist."""
+    at_zero = {trial: replace(settings, init_mean=0.0, init_stdev=0.0) for trial, settings in model.trials.items()}
+    in_order = events.withColumn("arrival", F.struct("step", "arrival"))
+    known = Counted(model.ids(side), model.count(side))
+    new, total = admit(in_order, side, known, at_zero if new_ids == ZERO else model.trials)
+    return Counted(new.selectExpr(*VECTOR_COLUMNS, "arrival.step as since"), total)
+
+
+def _including(side: Side, more: Mapping[tuple, Moments], key: object) -> Side:
+    """The side with the moments of further vectors, found under ``(key, trial)``, added to its own."""
+    moments = {trial: own.plus(more.get((key, trial), Moments())) for trial, own in side.moments.items()}
+    return replace(side, moments=moments)
+
+
+def _with_resting(swept: Side, before: Side) -> Side:
+    """The swept trials, and the others as they were."""
+    resting = [trial for trial in before.moments if trial not in swept.moments]
+    if not resting:
+        return swept
+    blocks = swept.blocks.unionByName(before.only(resting).blocks)
+    return replace(swept, blocks=blocks, moments={**before.moments, **swept.moments})

@@ -1,20 +1,16 @@
-"""Global order and grouped work without funnelling rows through one task."""
+"""Global order without funnelling rows through one task."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from functools import cache, reduce
+from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
 
-from tacit.session import materialize
+from tacit.frames import Counted, materialize, sql_array
+from tacit.session import cores
 from tacit.settings import Sizing
 
 # monotonically_increasing_id keeps the row's index in this many low bits, below the partition's index.
@@ -24,14 +20,7 @@ ROW_BITS = 33
 MIN_CHUNK_ROWS = 5_000
 
 
-class Numbered(NamedTuple):
-    """Rows with their place in a total order, and how many there are."""
-
-    rows: DataFrame
-    total: int
-
-
-def numbered(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> Numbered:
+def numbered(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> Counted:
     """Number the rows without gaps by ``order``, which must leave no ties.
 
     The rows are sorted into ranges; a row's number is its index in its range plus the size of the
@@ -41,9 +30,9 @@ def numbered(frame: DataFrame, order: Sequence[Column | str], name: str, start:
     range_index = F.shiftright("_place", ROW_BITS).cast("int")
     sizes = dict(ranges.groupBy(range_index).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    offset = F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), range_index)
+    offset = F.get(F.expr(sql_array(f"{offset}L" for offset in offsets)), range_index)
     number = offset + F.col("_place").bitwiseAND(2**ROW_BITS - 1)
-    return Numbered(ranges.withColumn(name, number).drop("_place"), sum(sizes.values()))
+    return Counted(ranges.withColumn(name, number).drop("_place"), sum(sizes.values()))
 
 
 def chunked(frame: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -55,43 +44,3 @@ def chunked(frame: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame,
     rows, total = numbered(frame, order, "place", start=0)
     length = min(Sizing.of(spark).chunk_rows, max(MIN_CHUNK_ROWS, math.ceil(total / cores(spark))))
     return rows.selectExpr("*", f"place div {length} as group"), math.ceil(total / length)
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """Union by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def cores(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at a time."""
-    return spark.sparkContext.defaultParallelism
-
-
-def task_count(spark: SparkSession, groups: int) -> int:
-    """Tasks for some groups of work: one each, up to the parallelism that the session is set up for."""
-    return max(1, min(groups, max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))))
-
-
-def apply_to_groups(
-    rows: DataFrame, groups: int, function: Callable[[pa.Table], pa.Table], schema: str, group: str = "group"
-) -> DataFrame:
-    """Apply ``function`` to each set of rows with equal ``group``, which is SQL for a number below ``groups``.
-
-    Groups are dealt out to tasks in turn. Hashing them would leave cores idle when they are few,
-    and adaptive execution would merge groups that are small in bytes but heavy in arithmetic.
-    Null arrays arrive empty: Spark hands a run of nulls to Arrow ten times more slowly.
-    """
-    tasks = task_count(rows.sparkSession, groups)
-    columns = (
-        f"coalesce({field.name}, array()) as {field.name}" if isinstance(field.dataType, ArrayType) else field.name
-        for field in rows.schema
-        if field.name != "group"
-    )
-    dealt = rows.selectExpr(*columns, f"{group} as group", f"int(({group}) % {tasks}) as task")
-    struct = _parse_schema(schema)
-    arrow_schema = to_arrow_schema(struct)
-    grouped = dealt.repartitionById(tasks, "task").groupBy("task", "group")
-    return grouped.applyInArrow(lambda table: function(table).cast(arrow_schema), struct)
-
-
-_parse_schema = cache(StructType.fromDDL)

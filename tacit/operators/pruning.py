@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacit.frames import materialize, measure, spill
+from tacit.operators.groups import apply_to_groups
 from tacit.operators.interactions import ITEM, PAIR, SIDES, USER, degrees
-from tacit.operators.ordering import apply_to_groups
-from tacit.session import materialize, measure, spill
 from tacit.settings import Sizing
 
 # Passes that remove only the ids already below the minimum. They do nearly all the work on real data.

@@ -4,7 +4,7 @@ The catalogue is cut into *tiles* of bounded size, longest vectors first, and us
 group scores one shard against one tile and returns only short lists. All users meet the first tile.
 Later tiles come in growing *waves*, and a user joins a wave only if its longest vector could still
 beat their k-th best score. What a user has seen travels per tile, so a crawler that has seen
-everything never makes a row longer than a tile.
+everything brings no group more than a tile.
 """
 
 from __future__ import annotations
@@ -15,38 +15,51 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.functions.arrays import lengths, matrix, positions, rows_where
+from tacit.frames import Counted, broadcast_if_small, counted, local_frame, materialize, measure, sql_array, stack
+from tacit.functions.arrays import positions, unpacked, vector_column
 from tacit.functions.selection import pair_scores, rank_keys, top_unseen
 from tacit.functions.vectors import norm
+from tacit.operators.groups import apply_to_groups, pack_rows
 from tacit.operators.model import by_trial
-from tacit.operators.ordering import apply_to_groups, cores, numbered, stack
-from tacit.session import concurrently, local_frame, materialize, measure
+from tacit.operators.ordering import numbered
+from tacit.session import cores
 from tacit.settings import Sizing
+from tacit.threads import concurrently
 
-# What a row is to its group: a user to serve, an item to score, or the items that a user has seen.
-SEEKER, CANDIDATE, SEEN = range(3)
+# A *seeker* is a user for whom a list is wanted.
+SEEKER_COLUMNS = ["trial", "id", "vec", "k", "floor", "ceiling"]
 
 # ``best`` is a list, best first. Its ``cost`` is the negated ranking key, so that lists merge by sorting.
-SEEKER_COLUMNS = ["trial", "id", "vec", "k", "ceiling"]
-LIST_SCHEMA = "trial int, id bigint, vec array<double>, k int, ceiling double, best array<struct<cost: double, item_id: bigint, score: double>>"
-KTH_KEY = "coalesce(-get(best, k - 1).cost, double('-inf'))"
+LIST_SCHEMA = (
+    "trial int, id bigint, vec array<double>, k int, floor double, ceiling double, "
+    "best array<struct<cost: double, item_id: bigint, score: double>>"
+)
+
+# The key that an item must reach to enter a list.
+BAR = "greatest(-get(best, k - 1).cost, floor)"
 
 WAVE_GROWTH = 4
 
 # Below this many scores, starting one more task costs more than it saves.
 MIN_GROUP_SCORES = 5_000_000
 
-# List entries and seen items that a shard may hold per user, on average.
+# List entries, and seen items, that a shard may hold per user on average.
 ENTRIES_PER_USER = 100
 
 
 @dataclass(frozen=True)
 class Catalogue:
-    """Items as ``(trial, id, vec, tile)``; an item has the same tile in all trials."""
+    """The items to choose from.
+
+    Attributes:
+        items: ``(trial, id, vec, tile)``; an item has the same tile in all trials.
+        trials: The trials, ascending.
+        tiles: How many tiles there are.
+        tile_items: Items in a full tile.
+    """
 
     items: DataFrame
     trials: list[int]
@@ -58,134 +71,150 @@ def top_lists(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int
     """Each user's ``k`` best items outside ``seen``, by descending score; ties go to the smaller item.
 
     Args:
-        users: ``(trial, id, vec, k)`` with ``k >= 1``. An optional ``ceiling`` is a score above which
-            the caller has no interest: a list whose entries all exceed it may be inexact.
-        items: ``(trial, id, vec)``, the same ids in every trial.
-        seen: ``(user_id, item_id)``; repeats, nulls and unknown ids do no harm.
+        users: ``(trial, id, vec, k)`` with ``k >= 1``. Two optional columns save work: items that score
+            below ``floor`` may be missing, and a user with ``k`` items above ``ceiling`` gets no list.
+        items: ``(trial, id, vec)``; the last trial has all ids.
+        seen: ``(user_id, item_id)``; repeats, nulls and unknown ids do no harm. With a column ``since``,
+            a row counts from that trial on.
         decimals: Rank by scores rounded to this many decimals.
 
     Returns:
         The users with their list ``best``. Those without any candidate are left out.
     """
-    if "ceiling" not in users.columns:
-        users = users.withColumn("ceiling", F.lit(math.inf))
-    (users, demand), catalogue = concurrently(
-        lambda: measure(users.select(*SEEKER_COLUMNS), users=F.count("*"), entries=F.sum("k")), lambda: tile_catalogue(items)
+    users = _with_defaults(users, floor=-math.inf, ceiling=math.inf).select(*SEEKER_COLUMNS)
+    seen = _with_defaults(seen, since=0).selectExpr("bigint(user_id) as id", "bigint(item_id) as item_id", "since")
+    (users, demand), catalogue, seen = concurrently(
+        lambda: measure(users, users=F.count("*"), entries=F.sum("k")),
+        lambda: tile_catalogue(items),
+        lambda: Counted(seen, seen.count()),
     )
     if not demand["users"] or not catalogue.tiles:
         return local_frame(users.sparkSession, [], LIST_SCHEMA)
-    seen, seen_entries = seen_by_tile(seen, users, catalogue)
-
-    def search(seekers: DataFrame, count: int, tiles: range) -> DataFrame:
-        entries = (demand["entries"] + seen_entries * len(catalogue.trials)) * count / demand["users"]
-        return _search(seekers, count, entries, seen, catalogue, tiles, decimals)
 
-    lists = search(users.selectExpr("*", "double('-inf') as floor"), demand["users"], range(1))
-    if catalogue.tiles == 1:
-        return lists.where("size(best) > 0")
+    lists, seen = _search(Counted(users, demand["users"]), demand["entries"], seen, catalogue, range(1), decimals)
     slack = 0.0 if decimals is None else 10.0**-decimals
     for tiles, longest in _waves(catalogue):
-        hopeful = F.least(norm("vec") * F.expr(longest) * (1 + 1e-12) + slack, "ceiling") >= F.expr(KTH_KEY)
-        lists, still = measure(lists.withColumn("hopeful", hopeful), users=F.count_if("hopeful"))
-        if still["users"]:
-            found = search(lists.where("hopeful").selectExpr(*SEEKER_COLUMNS, f"{KTH_KEY} as floor"), still["users"], tiles)
-            merged = _merge_lists(lists.where("hopeful").drop("hopeful").unionByName(found.where("size(best) > 0")))
-            lists = stack(lists.where("not hopeful"), merged)
+        hopeful = norm("vec") * F.expr(longest) * (1 + 1e-12) + slack >= F.expr(BAR)
+        lists, demand = measure(
+            lists.withColumn("hopeful", hopeful), users=F.count_if("hopeful"), entries=F.expr("sum(if(hopeful, k, 0))")
+        )
+        if demand["users"]:
+            open_lists = lists.where("hopeful").withColumn("floor", F.expr(BAR)).drop("hopeful")
+            seekers = Counted(open_lists, demand["users"])
+            found, seen = _search(seekers, demand["entries"], seen, catalogue, tiles, decimals)
+            lists = stack(lists.where("not hopeful"), _merge_lists(open_lists.unionByName(found)))
         lists = lists.drop("hopeful")
     return lists.where("size(best) > 0")
 
 
-def list_entries(lists: DataFrame) -> DataFrame:
-    """Lists as rows ``(trial, user_id, rank, item_id, score)``, ranked from 1."""
-    entries = lists.selectExpr("trial", "id as user_id", "posexplode(best)")
-    return entries.selectExpr("trial", "user_id", "pos + 1 as rank", "col.item_id", "col.score")
+def list_entries(lists: DataFrame, *keep: str) -> DataFrame:
+    """Lists as rows ``(user_id, rank, item_id, score)``, ranked from 1, and the columns to ``keep``."""
+    entries = lists.selectExpr("id as user_id", "posexplode(best)", *keep)
+    return entries.selectExpr("user_id", "pos + 1 as rank", "col.item_id", "col.score", *keep)
 
 
 def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
     """``(user_id, rank, item_id, score)`` for the first ``k`` unseen items of each user of one trial."""
-    return list_entries(top_lists(users.withColumn("k", F.lit(k)), items, seen, decimals)).drop("trial")
+    return list_entries(top_lists(users.withColumn("k", F.lit(k)), items, seen, decimals))
 
 
 def tile_catalogue(items: DataFrame) -> Catalogue:
-    """Cut the items into tiles by falling vector length. A catalogue that fits one tile is not sorted."""
+    """Cut the items into tiles by falling vector length. A catalogue of about one tile is not sorted."""
     tile_items = Sizing.of(items.sparkSession).tile_items
-    items, size = measure(items.select("trial", "id", "vec"), rows=F.count("*"), trials=F.collect_set("trial"))
+    items = items.select("trial", "id", "vec")
+    items, size = measure(items, ids=F.approx_count_distinct("id"), trials=F.collect_set("trial"))
     trials = sorted(size["trials"])
-    count = size["rows"] // max(1, len(trials))
-    if count <= tile_items:
-        return Catalogue(items.selectExpr("*", "0 as tile"), trials, min(count, 1), count)
-    order = numbered(items.groupBy("id").agg(F.max(norm("vec")).alias("norm")), [F.desc("norm"), "id"], "place", start=0)
-    tiled = items.join(order.rows.selectExpr("id", f"int(place div {tile_items}) as tile"), "id")
-    return Catalogue(materialize(tiled), trials, math.ceil(count / tile_items), tile_items)
+    if size["ids"] <= tile_items:
+        return Catalogue(items.selectExpr("*", "0 as tile"), trials, min(size["ids"], 1), size["ids"])
+    lengths = items.groupBy("id").agg(F.max(norm("vec")).alias("norm"))
+    order, item_count = numbered(lengths, [F.desc("norm"), "id"], "place", start=0)
+    tiled = items.join(order.selectExpr("id", f"int(place div {tile_items}) as tile"), "id")
+    return Catalogue(materialize(tiled), trials, math.ceil(item_count / tile_items), tile_items)
 
 
-def seen_by_tile(seen: DataFrame, users: DataFrame, catalogue: Catalogue) -> tuple[DataFrame, int]:
-    """``(id, tile, seen)`` for the given users, and the total length of these lists."""
-    tiles = catalogue.items.where(f"trial = {catalogue.trials[0]}").selectExpr("id as item_id", "tile")
-    relevant = seen.selectExpr("user_id as id", "item_id").join(users.select("id"), "id", "left_semi").join(tiles, "item_id")
-    lists, size = measure(relevant.groupBy("id", "tile").agg(F.collect_set("item_id").alias("seen")), entries=F.sum(F.size("seen")))
-    return lists, size["entries"] or 0
+def _with_defaults(rows: DataFrame, **defaults: float) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in rows.columns})
 
 
 def _waves(catalogue: Catalogue) -> list[tuple[range, str]]:
     """The tiles after the first in growing runs, each with SQL for its longest vector by trial."""
-    starts = [1]
-    while starts[-1] * WAVE_GROWTH < catalogue.tiles:
-        starts.append(starts[-1] * WAVE_GROWTH)
-    waves = [range(start, min(start * WAVE_GROWTH, catalogue.tiles)) for start in starts]
-    maxima = (F.max(F.when(F.col("tile").between(wave[0], wave[-1]), norm("vec"))) for wave in waves)
-    longest = {trial: norms for trial, *norms in catalogue.items.groupBy("trial").agg(*maxima).collect()}
-    return [(wave, by_trial({trial: f"{norms[n]!r}D" for trial, norms in longest.items()})) for n, wave in enumerate(waves)]
+    waves, start = [], 1
+    while start < catalogue.tiles:
+        waves.append(range(start, min(start * WAVE_GROWTH, catalogue.tiles)))
+        start *= WAVE_GROWTH
+    if not waves:
+        return []
+    maxima = (F.max(F.when(F.col("tile").between(wave[0], wave[-1]), norm("vec")).otherwise(0.0)) for wave in waves)
+    longest = catalogue.items.groupBy("trial").agg(*maxima).collect()
+    return [(wave, by_trial({row.trial: f"{row[n]!r}D" for row in longest})) for n, wave in enumerate(waves, start=1)]
 
 
 def _search(
-    seekers: DataFrame, count: int, entries: float, seen: DataFrame, catalogue: Catalogue, tiles: range, decimals: int | None
-) -> DataFrame:
-    """One list per seeker and tile. ``count`` seekers hold about ``entries`` list entries and seen items."""
-    spark, trials = seekers.sparkSession, catalogue.trials
+    seekers: Counted, entries: int, seen: Counted, catalogue: Catalogue, tiles: range, decimals: int | None
+) -> tuple[DataFrame, Counted]:
+    """A list per seeker and tile, and the part of ``seen`` that may concern them. They want ``entries`` in all."""
+    spark, trials = seekers.rows.sparkSession, catalogue.trials
     shard_users = Sizing.of(spark).shard_users
-    bounded = max(count, entries / ENTRIES_PER_USER) / (len(trials) * shard_users)
-    busy_cores = min(cores(spark), count * len(tiles) * catalogue.tile_items / MIN_GROUP_SCORES) / (len(trials) * len(tiles))
-    shards = math.ceil(max(bounded, busy_cores, 2 / (len(trials) * len(tiles))))
-
-    shard, in_wave = f"int(pmod(xxhash64(id), {shards})) as shard", f"tile between {tiles[0]} and {tiles[-1]}"
-    all_trials = f"array({', '.join(map(str, trials))})"
-    rows = stack(
-        seekers.selectExpr(f"{SEEKER} as role", shard, f"explode(sequence({tiles[0]}, {tiles[-1]})) as tile", "*"),
-        catalogue.items.where(in_wave).selectExpr(f"{CANDIDATE} as role", f"explode(sequence(0, {shards - 1})) as shard", "*"),
-        seen.where(in_wave).selectExpr(f"{SEEN} as role", shard, f"explode({all_trials}) as trial", "*"),
+    load = max(seekers.total, min(entries, seekers.total * catalogue.tile_items) / ENTRIES_PER_USER) / len(trials)
+    if seen.total / ENTRIES_PER_USER > max(load, shard_users):
+        seen = counted(seen.rows.join(broadcast_if_small(seekers.rows.select("id"), seekers.total), "id", "left_semi"))
+    bounded = max(load, seen.total / ENTRIES_PER_USER) / shard_users
+    busy_cores = max(2, min(cores(spark), seekers.total * len(tiles) * catalogue.tile_items / MIN_GROUP_SCORES))
+    shards = math.ceil(max(bounded, busy_cores / (len(trials) * len(tiles))))
+
+    rows = _group_rows(seekers.rows, seen.rows, catalogue, tiles, shards)
+    slot = f"(array_position({sql_array(trials)}, trial) - 1) * {len(tiles)} + tile - {tiles[0]}"
+    groups, group = len(trials) * len(tiles) * shards, f"({slot}) * {shards} + shard"
+    return apply_to_groups(rows, groups, partial(_score_group, decimals), LIST_SCHEMA, group), seen
+
+
+def _group_rows(seekers: DataFrame, seen: DataFrame, catalogue: Catalogue, tiles: range, shards: int) -> DataFrame:
+    """Seekers, candidates and seen pairs, packed and copied to each ``(trial, tile, shard)`` that needs them."""
+    shard = f"int(pmod(xxhash64(id), {shards})) as shard"
+    items = catalogue.items.where(f"tile between {tiles[0]} and {tiles[-1]}")
+    tile_of = items.where(f"trial = {catalogue.trials[-1]}").selectExpr("id as item_id", "tile")
+    tiled = seen.dropna().join(broadcast_if_small(tile_of, len(tiles) * catalogue.tile_items), "item_id")
+
+    users = pack_rows(seekers.selectExpr(shard, *SEEKER_COLUMNS), ["trial", "shard"])
+    candidates = pack_rows(items.selectExpr("trial", "tile", "id as item_id", "vec as item_vec"), ["trial", "tile"])
+    pairs = tiled.selectExpr("since", "tile", shard, "id as seen_user", "item_id as seen_item")
+    pairs = pack_rows(pairs, ["since", "tile", "shard"], drop_repeats=True)
+    return stack(
+        users.selectExpr("*", f"explode(sequence({tiles[0]}, {tiles[-1]})) as tile"),
+        candidates.selectExpr("*", f"explode(sequence(0, {shards - 1})) as shard"),
+        pairs.selectExpr("*", f"explode({sql_array(catalogue.trials)}) as trial").where("trial >= since"),
     )
-    group = f"((array_position({all_trials}, trial) - 1) * {len(tiles)} + tile - {tiles[0]}) * {shards} + shard"
-    return apply_to_groups(rows, len(trials) * len(tiles) * shards, partial(score_group, decimals), LIST_SCHEMA, group)
 
 
 def _merge_lists(lists: DataFrame) -> DataFrame:
-    """One list per user out of several."""
-    merged = lists.groupBy("trial", "id", "k", "ceiling").agg(F.first("vec").alias("vec"), F.collect_list("best").alias("lists"))
-    return merged.selectExpr(*SEEKER_COLUMNS, "slice(sort_array(flatten(lists)), 1, k) as best")
+    """One list per user out of one per tile; a user whose merged list lies above the ceiling drops out."""
+    by_user = lists.groupBy("trial", "id", "k", "floor", "ceiling")
+    merged = by_user.agg(F.first("vec").alias("vec"), F.flatten(F.collect_list("best")).alias("entries"))
+    return merged.selectExpr(*SEEKER_COLUMNS, "slice(sort_array(entries), 1, k) as best").where(f"{BAR} <= ceiling")
 
 
-def score_group(decimals: int | None, rows: pa.Table) -> pa.Table:
+def _score_group(decimals: int | None, rows: pa.Table) -> pa.Table:
     """The group's seekers, each with the list ``best`` of the group's candidates."""
-    seekers = rows_where(rows, "role", SEEKER, *SEEKER_COLUMNS, "floor").sort_by("k")
-    candidates = rows_where(rows, "role", CANDIDATE, "id", "vec").sort_by("id")
-    seen = rows_where(rows, "role", SEEN, "id", "seen")
-    users, items, item_ids = matrix(seekers["vec"]), matrix(candidates["vec"]), candidates["id"].to_numpy()
-    depths, floor, ceiling = np.minimum(seekers["k"].to_numpy(), len(items)), seekers["floor"].to_numpy(), seekers["ceiling"].to_numpy()
-
-    own_seen = seen["seen"].take(pc.index_in(seekers["id"], value_set=seen["id"]))
-    seen_users = np.repeat(np.arange(len(users)), lengths(own_seen))
-    seen_items = positions(pc.list_flatten(own_seen), candidates["id"])
-
-    owners, picks = [np.empty(0, int)], [np.empty(0, int)]
-    for depth, first, count in zip(*np.unique(depths, return_index=True, return_counts=True)):
-        these, hidden = slice(first, first + count), slice(*seen_users.searchsorted([first, first + count]))
-        best = top_unseen(users[these], items, depth, (seen_users[hidden] - first, seen_items[hidden]), floor[these], ceiling[these], decimals)
-        owners.append(first + np.nonzero(best >= 0)[0])
-        picks.append(best[best >= 0])
-    owner, pick = np.concatenate(owners), np.concatenate(picks)
-
-    scores = pair_scores(users[owner], items[pick]) if len(pick) else np.empty(0)
-    entries = pa.StructArray.from_arrays([-rank_keys(scores, decimals), item_ids[pick], scores], ["cost", "item_id", "score"])
-    offsets = owner.searchsorted(np.arange(len(users) + 1)).astype(np.int32)
-    return seekers.drop_columns("floor").append_column("best", pa.ListArray.from_arrays(offsets, entries))
+    ids, k = unpacked(rows["id"], np.int64), unpacked(rows["k"], np.int32)
+    floor, ceiling = unpacked(rows["floor"]), unpacked(rows["ceiling"])
+    item_ids = unpacked(rows["item_id"], np.int64)
+    users, items = unpacked(rows["vec"]), unpacked(rows["item_vec"])
+    factors = (users.size + items.size) // max(1, len(ids) + len(item_ids))
+    users, items = users.reshape(len(ids), factors), items.reshape(len(item_ids), factors)[item_ids.argsort()]
+    item_ids = np.sort(item_ids)
+    seen_users = positions(unpacked(rows["seen_user"], np.int64), ids)
+    seen_items = positions(unpacked(rows["seen_item"], np.int64), item_ids)
+    relevant = (seen_users >= 0) & (seen_items >= 0)
+
+    owner, pick = top_unseen(users, items, k, (seen_users[relevant], seen_items[relevant]), floor, ceiling, decimals)
+    scores = pair_scores(users[owner], items[pick])
+    keys = rank_keys(scores, decimals)
+    entries = pa.StructArray.from_arrays([-keys, item_ids[pick], scores], ["cost", "item_id", "score"])
+    offsets = owner.searchsorted(np.arange(len(ids) + 1)).astype(np.int32)
+    columns = np.full(len(ids), rows["trial"][0].as_py()), ids, vector_column(users), k, floor, ceiling
+    lists = pa.table([*columns, pa.ListArray.from_arrays(offsets, entries)], names=[*SEEKER_COLUMNS, "best"])
+
+    # The first tile passes on everyone who is still in the running; a later one only what it found.
+    if rows["tile"][0].as_py() == 0:
+        return lists.filter(np.bincount(owner[keys > ceiling[owner]], minlength=len(ids)) < k)
+    return lists.filter(np.diff(offsets) > 0)

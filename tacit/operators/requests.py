@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacit.frames import materialize, stack
 from tacit.functions.vectors import dot
+from tacit.operators.groups import apply_to_groups
 from tacit.operators.interactions import PAIR
-from tacit.operators.ordering import apply_to_groups, chunked, stack
+from tacit.operators.ordering import chunked
 from tacit.operators.ranking import list_entries, top_lists
-from tacit.session import materialize
 
 DEFAULT_K = 10
 NO_ITEMS = "cast(array() as array<bigint>)"

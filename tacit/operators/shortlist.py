@@ -13,9 +13,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacit.frames import materialize, measure
 from tacit.operators.estimates import hash_sample
 from tacit.operators.ranking import list_entries, top_lists
-from tacit.session import materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,6 @@ def shortlist_recommend(users: DataFrame, items: DataFrame, seen: DataFrame, k:
             lists = top_lists(users, items.join(shortlist, "id", "left_semi"), seen)
             served = materialize(lists.where("size(best) = k"))
             unserved = users.join(served, "id", "left_anti")
-            return list_entries(served.unionByName(top_lists(unserved, items, seen))).drop("trial")
+            return list_entries(served.unionByName(top_lists(unserved, items, seen)))
         scouts *= SCOUT_GROWTH
-    return list_entries(top_lists(users, items, seen)).drop("trial")
+    return list_entries(top_lists(users, items, seen))

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tacit.operators.ordering import apply_to_groups, chunked, stack
-from tacit.session import materialize
+from tacit.frames import materialize, stack
+from tacit.operators.groups import apply_to_groups
+from tacit.operators.ordering import chunked
 
 POINT = ["key", "x", "y", "z"]
 CELL = ["key", "x_band", "y_band"]

@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacit.frames import counted, materialize
 from tacit.operators.interactions import PAIR
 from tacit.operators.ordering import numbered
-from tacit.session import concurrently, materialize, measure
+from tacit.threads import concurrently
 
 
 class Split(NamedTuple):
@@ -27,10 +28,11 @@ def leave_one_out(pairs: DataFrame) -> Split:
     Pairs are ordered by ``first_ts``, null being earliest, then by item. The latest is found by
     aggregation and matched on the whole pair, so a very active user burdens no single task.
     """
-    pairs, counted = measure(pairs.select(*PAIR, "first_ts"), rows=F.count("*"))
-    latest = pairs.groupBy("user_id").agg(F.max(F.struct("first_ts", "item_id")).alias("latest"), F.count("*").alias("pairs"))
-    test, held = measure(latest.where("pairs > 1").select("user_id", "latest.item_id", "latest.first_ts"), rows=F.count("*"))
-    return Split(pairs.join(test, PAIR, "left_anti"), test, counted["rows"] - held["rows"], held["rows"])
+    pairs, total = counted(pairs.select(*PAIR, "first_ts"))
+    latest = F.max(F.struct("first_ts", "item_id")).alias("latest")
+    users = pairs.groupBy("user_id").agg(latest, F.count("*").alias("pairs"))
+    test, held_out = counted(users.where("pairs > 1").select("user_id", "latest.item_id", "latest.first_ts"))
+    return Split(pairs.join(test, PAIR, "left_anti"), test, total - held_out, held_out)
 
 
 def chronological(events: DataFrame, tie_break: str, train_percent: int = 90) -> Split:
@@ -44,7 +46,8 @@ def offline_coverage(split: Split) -> DataFrame:
     """The ``status`` of each held-out pair: its item is either trained or cold; its user always is trained."""
     trained = split.train.select("item_id").distinct().withColumn("trained", F.lit(True))
     tested = split.test.groupBy("item_id").agg(F.count("*").alias("test_rows"))
-    return tested.join(trained, "item_id", "left").selectExpr("if(trained, 'reachable', 'cold_item') as status", "test_rows")
+    marked = tested.join(trained, "item_id", "left")
+    return marked.selectExpr("if(trained, 'reachable', 'cold_item') as status", "test_rows")
 
 
 def online_coverage(split: Split) -> DataFrame:
@@ -60,11 +63,11 @@ def online_coverage(split: Split) -> DataFrame:
     )
 
     def debuts(column: str) -> DataFrame:
-        return materialize(pairs.groupBy(column).agg(F.min("first_no").alias(f"{column}_first_no")))
+        return materialize(pairs.groupBy(column).agg(F.min("first_no").alias(f"{column}_debut")))
 
     users, items = concurrently(lambda: debuts("user_id"), lambda: debuts("item_id"))
     is_new = f"first_no > {split.train_rows}"
     firsts = pairs.where(is_new).join(users, "user_id").join(items, "item_id")
-    status = "case first_no when user_id_first_no then 'cold_user' when item_id_first_no then 'cold_item' else 'reachable' end"
+    status = "if(first_no = user_id_debut, 'cold_user', if(first_no = item_id_debut, 'cold_item', 'reachable'))"
     repeats = pairs.selectExpr("'repeat' as status", f"tested - int({is_new}) as test_rows").where("test_rows > 0")
     return firsts.selectExpr(f"{status} as status", "1L as test_rows").unionByName(repeats)

@@ -8,14 +8,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacit.frames import stack
 from tacit.functions.numbers import finite_or_null, floor_div, is_finite
-from tacit.operators.ordering import stack
+from tacit.operators.protocols import PROTOCOLS
 from tacit.operators.skyline import unbeaten
 
 GRID_PARAMETERS = ["factors", "max_iter", "reg", "w0", "alpha"]
 TRIAL_KEY = ["study_id", "sweep", "protocol", *GRID_PARAMETERS, "top_k", "w_new", "online_iter", "row_limit"]
 FIGURES = ["final_loss", "hr_at_k", "ndcg_at_k", "runtime_seconds"]
-PROTOCOLS = ("offline", "online")
 
 # Iterations of a training log that one window holds.
 ITERATION_BAND = 65_536

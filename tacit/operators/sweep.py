@@ -11,147 +11,166 @@ The vectors are independent and the sums additive, so the result does not depend
 from __future__ import annotations
 
 import time
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import replace
+from collections.abc import Iterator, Mapping
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
-from tacit.functions.arrays import lengths, matrix, positions, rows_where, vector_column
+from tacit.frames import parse_schema, stack
+from tacit.functions.arrays import load_arrays, packed, run_bounds, unpacked
 from tacit.functions.least_squares import outer_sums, padded_batches, solve_entrywise, solve_vectorwise, vector_sums
-from tacit.operators.layout import Layout, home_block
+from tacit.operators.blocks import (
+    BLOCK_SCHEMA,
+    HISTORY,
+    PRESENT,
+    Lists,
+    Members,
+    Routes,
+    Side,
+    block_row,
+    by_block,
+    keep_blocks,
+)
 from tacit.operators.model import Trials
-from tacit.operators.moments import Moments, collect_moments, sum_cells
-from tacit.operators.ordering import apply_to_groups, stack
-from tacit.session import materialize
-from tacit.settings import ENTRYWISE, Settings, Sizing
+from tacit.settings import ENTRYWISE
 
-# What a row is to its block: a vector to update, its list, a neighbour's vector, or sums from overflow blocks.
-OWN, LIST, OTHER, SUMS = range(4)
+DELIVERY_SCHEMA = "trial int, block int, other_ids binary, other_vectors binary, other_c binary"
 
-# Vectors carry the blocks that read them, and the first step at which they count in the moments.
-CARRIED = ["trial", "id", "vec", "c", "readers", "since"]
-SWEPT_SCHEMA = "trial int, id bigint, vec array<double>, c double, readers array<int>, since int, cells array<double>"
+# Blocks whose hot members are yet to be updated, and the sums that the pages of those send to them.
+UNFINISHED_SCHEMA = f"{BLOCK_SCHEMA}, pair_loss double, seconds double, hot_id bigint, sender int, sums binary"
 
 
-class Swept(NamedTuple):
-    """Updated vectors, and their moments by trial."""
+class _Objective(NamedTuple):
+    """What the loss of one trial holds besides the pairs."""
 
-    vectors: DataFrame
-    moments: Mapping[int, Moments]
+    gram: np.ndarray
+    reg: float
+    w_new: float
+    solver: str
 
 
-def half_sweep(
-    own: DataFrame,
-    other: DataFrame,
-    other_moments: Mapping[int, Moments],
-    layout: Layout,
-    trials: Trials,
-    *,
-    side: str,
-    step: int = 0,
-    resting: Collection[int] = (),
-) -> Swept:
-    """Update each ``own`` vector that has a list in this step, in one shuffle and one checkpoint.
+def half_sweep(own: Side, other: Side, trials: Trials, step: int = PRESENT, with_loss: bool = True) -> Side:
+    """Update ``own`` in the given trials, in one shuffle and one checkpoint. Hot ids take a second shuffle.
 
-    Both sides have the ``CARRIED`` columns. Vectors without a list, and those of ``resting`` trials,
-    pass through unchanged.
+    At the ``PRESENT`` step every member with a pair moves; at a later one only those with an event in it.
+    Without ``with_loss`` the pairs of the others are skipped, and the moments' ``pair_loss`` lacks them.
     """
-    moving = ", ".join(str(trial) for trial in trials if trial not in resting)
-    first_reader = step * layout.blocks
-    lists = layout.lists.where(f"side = '{side}' and step = {step}").selectExpr(
-        f"{LIST} as role", f"explode(array({moving})) as trial", "block", "id", "neighbours", "fresh"
-    )
-    delivered = other.selectExpr(f"{OTHER} as role", "trial", "id", "vec", "c", "explode(readers) as reader").selectExpr(
-        "role", "trial", f"reader - {first_reader} as block", "id", "vec", "c"
-    )
-    rows = stack(lists, delivered.where(f"trial in ({moving}) and block between 0 and {layout.blocks - 1}"))
-    at_home = f"{home_block(layout.homes)} as block"
-    if layout.overflow:
-        pages = rows.where(f"block >= {layout.homes}")
-        partials = _by_block(pages, layout.overflow, trials, partial(_sum_pages, trials), "trial int, id bigint, cells array<double>")
-        sums = sum_cells(partials, ["trial", "id"]).selectExpr(f"{SUMS} as role", at_home, "*")
-        rows = stack(rows.where(f"block < {layout.homes}"), sums)
-    rows = stack(rows, own.selectExpr(f"{OWN} as role", at_home, *CARRIED))
-
-    grams = {trial: other_moments[trial].gram for trial in trials}
-    swept = materialize(_by_block(rows, layout.homes, trials, partial(_update_block, trials, grams, step), SWEPT_SCHEMA))
-    partials = swept.where("cells is not null")
-    if layout.homes * sum(s.factors**2 for s in trials.values()) > Sizing.of(own.sparkSession).summary_cells:
-        partials = sum_cells(partials, ["trial"])
-    totals = collect_moments(partials, ["trial"])
-    return Swept(swept.drop("cells"), {trial: totals[trial,] for trial in trials})
-
-
-def _by_block(rows: DataFrame, blocks: int, trials: Trials, function: partial, schema: str) -> DataFrame:
-    slot = f"array_position(array({', '.join(map(str, trials))}), trial) - 1"
-    return apply_to_groups(rows, blocks * len(trials), function, schema, f"({slot}) * {blocks} + block % {blocks}")
-
-
-class _Lists(NamedTuple):
-    """A padded batch of lists: whose they are, the neighbours' vectors, and both weights of each pair."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    w: np.ndarray
-    c: np.ndarray
-
-
-def _list_batches(rows: pa.Table, settings: Settings) -> Iterator[_Lists]:
-    lists = rows_where(rows, "role", LIST, "id", "neighbours", "fresh")
-    if not lists.num_rows:
-        return
-    other = rows_where(rows, "role", OTHER, "id", "vec", "c")
-    ids, fresh = lists["id"].to_numpy(), lists["fresh"].to_numpy()
-    # Padding has index -1 and so picks the zero vector appended here, which adds nothing to any sum.
-    neighbours = np.append(positions(pc.list_flatten(lists["neighbours"]), other["id"]), -1)
-    vectors = np.vstack([matrix(other["vec"]), np.zeros(settings.factors)])
-    c = np.append(other["c"].to_numpy(), 0.0)
-    for members, slots in padded_batches(lengths(lists["neighbours"]), settings.factors):
-        picked = neighbours[slots]
-        w = np.where(np.arange(slots.shape[1]) < fresh[members, None], settings.w_new, 1.0) * (slots >= 0)
-        yield _Lists(ids[members], vectors.take(picked, axis=0), w, c[picked])
-
-
-def _sum_pages(trials: Trials, rows: pa.Table) -> pa.Table:
-    """For each page of an overflow block: ``sum(w)``, ``sum(w y)``, ``sum(w y y')`` and ``sum(c y y')``."""
-    trial = rows["trial"][0].as_py()
-    parts = []
-    for ids, vectors, w, c in _list_batches(rows, trials[trial]):
-        sums = (w.sum(axis=1), vector_sums(vectors, w), outer_sums(vectors, w), outer_sums(vectors, c))
-        cells = np.hstack([part.reshape(len(ids), -1) for part in sums])
-        parts.append(pa.table({"trial": np.full(len(ids), trial, np.int32), "id": ids, "cells": vector_column(cells)}))
-    return pa.concat_tables(parts)
-
-
-def _update_block(trials: Trials, grams: Mapping[int, np.ndarray], step: int, rows: pa.Table) -> pa.Table:
-    """The block's own vectors, updated; the first row also carries their packed moments."""
+    own, other = own.only(trials), other.only(trials)
+    objectives = {t: _Objective(other.moments[t].gram, s.reg, s.w_new, s.solver) for t, s in trials.items()}
+    update = partial(_update_block, objectives, step, with_loss, own.paged)
+    deliveries = other.blocks.select("trial", "members", "routes").mapInArrow(_deliver, parse_schema(DELIVERY_SCHEMA))
+    schema = UNFINISHED_SCHEMA if own.paged else BLOCK_SCHEMA
+    blocks = by_block(stack(own.blocks, deliveries), trials, own.block_count, update, schema)
+    if own.paged:
+        blocks = by_block(blocks, trials, own.block_count, partial(_update_hot_members, objectives), BLOCK_SCHEMA)
+    return keep_blocks(blocks, trials, own.block_count, own.paged)
+
+
+def _deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, one row per block of the other side, with the vectors that it reads."""
+    for batch in batches:
+        for block in batch.to_pylist():
+            members, routes = Members(*load_arrays(block["members"])), Routes(*load_arrays(block["routes"]))
+            bounds = run_bounds(routes.readers)
+            readers = routes.readers[bounds[:-1]]
+            sent = {"other_ids": members.ids, "other_vectors": members.vectors, "other_c": members.c}
+            cells = {name: packed(values.take(routes.members, axis=0), bounds) for name, values in sent.items()}
+            yield pa.record_batch({"trial": np.full_like(readers, block["trial"]), "block": readers, **cells})
+
+
+def _update_block(
+    objectives: Mapping[int, _Objective], step: int, with_loss: bool, paged: bool, rows: pa.Table
+) -> pa.Table:
+    """Update the members whose whole list is here, and sum up the pages for their owners' blocks."""
     started = time.perf_counter()
-    trial = rows["trial"][0].as_py()
-    settings, factors = trials[trial], trials[trial].factors
-    own = rows_where(rows, "role", OWN, *CARRIED).sort_by("id")
-    own_ids, own_c, x = own["id"].to_numpy(), own["c"].to_numpy(), matrix(own["vec"]).copy()
-
-    def update(at: np.ndarray, w_sum: np.ndarray, b: np.ndarray, a: np.ndarray) -> float:
-        system = a + own_c[at, None, None] * grams[trial] + settings.reg * np.eye(factors)
-        new = solve_entrywise(system, b, x[at]) if settings.solver == ENTRYWISE else solve_vectorwise(system, b)
-        x[at] = new
-        return float(w_sum.sum() + np.sum(new * (np.einsum("nfk,nk->nf", a, new) - 2 * b)))
+    block = _block_among(rows) | {"step": step}
+    objective = objectives[block["trial"]]
+    members, lists = Members(*load_arrays(block["members"])), Lists(*load_arrays(block["lists"]))
+    members.moved[:] = False
+    moving, is_page = _moving(lists, step), lists.homes >= 0
 
     pair_loss = 0.0
-    for ids, vectors, w, c in _list_batches(rows, settings):
-        at = own_ids.searchsorted(ids)
-        pair_loss += update(at, w.sum(axis=1), vector_sums(vectors, w), outer_sums(vectors, w - own_c[at, None] * c))
-    if "cells" in rows.column_names and (sums := rows_where(rows, "role", SUMS, "id", "cells")).num_rows:
-        at, cells = own_ids.searchsorted(sums["id"].to_numpy()), matrix(sums["cells"])
-        by_w, by_c = cells[:, 1 + factors :].reshape(-1, 2, factors, factors).swapaxes(0, 1)
-        pair_loss += update(at, cells[:, 0], cells[:, 1 : 1 + factors], by_w - own_c[at, None, None] * by_c)
-
-    present = own["since"].to_numpy() <= step
-    totals = replace(Moments.of(x[present], own_c[present]), pair_loss=pair_loss, seconds=time.perf_counter() - started)
-    cells = pa.chunked_array([vector_column(totals.pack()[None]), pa.nulls(len(x) - 1, pa.list_(pa.float64()))])
-    return own.set_column(CARRIED.index("vec"), "vec", vector_column(x)).append_column("cells", cells)
+    for batch, vectors, w, c in _gather(rows, lists, ~is_page & (moving | with_loss), objective, step):
+        at = members.ids.searchsorted(lists.owners[batch])
+        a = outer_sums(vectors, w - members.c[at, None] * c)
+        pair_loss += w.sum() + _solve(members, at, moving[batch], a, vector_sums(vectors, w), objective)
+    if not paged:
+        return block_row(block, members, pair_loss, time.perf_counter() - started)
+
+    pages = []
+    for batch, vectors, w, c in _gather(rows, lists, is_page, objective, step):
+        sums = (moving[batch], w.sum(axis=1), vector_sums(vectors, w), outer_sums(vectors, w), outer_sums(vectors, c))
+        cells = packed(np.hstack([part.reshape(len(batch), -1) for part in sums]), np.arange(len(batch) + 1))
+        labels = {"trial": [block["trial"]] * len(batch), "sender": [block["block"]] * len(batch)}
+        pages.append(pa.table({**labels, "block": lists.homes[batch], "hot_id": lists.owners[batch], "sums": cells}))
+    so_far = {"pair_loss": pair_loss, "seconds": time.perf_counter() - started}
+    unfinished = block_row(block | so_far | dict.fromkeys(["hot_id", "sender", "sums"]), members)
+    return pa.concat_tables([unfinished, *pages], promote_options="permissive")
+
+
+def _update_hot_members(objectives: Mapping[int, _Objective], rows: pa.Table) -> pa.Table:
+    """Add up the sums of each hot member's pages, always in the same order, and update the member."""
+    block = _block_among(rows)
+    members = Members(*load_arrays(block["members"]))
+    pages = rows.select(["hot_id", "sender", "sums"]).drop_null()
+    pair_loss = block["pair_loss"]
+    if pages.num_rows:
+        pages = pages.sort_by([("hot_id", "ascending"), ("sender", "ascending")])
+        ids, factors = pages["hot_id"].to_numpy(), members.vectors.shape[1]
+        firsts = run_bounds(ids)[:-1]
+        sums = np.add.reduceat(unpacked(pages["sums"]).reshape(len(ids), -1), firsts)
+        moving, w, b, outer = np.hsplit(sums, [1, 2, 2 + factors])
+        by_w, by_c = outer.reshape(-1, 2, factors, factors).swapaxes(0, 1)
+        at = members.ids.searchsorted(ids[firsts])
+        a = by_w - members.c[at, None, None] * by_c
+        pair_loss += w.sum() + _solve(members, at, moving[:, 0] > 0, a, b, objectives[block["trial"]])
+    return block_row(block, members, pair_loss, block["seconds"])
+
+
+def _block_among(rows: pa.Table) -> dict[str, Any]:
+    """The group's one block row."""
+    return rows.slice(rows["members"].is_valid().index(True).as_py(), 1).to_pylist()[0]
+
+
+def _steps_until(step: int) -> int:
+    """The bits of all steps up to and including ``step``."""
+    return (2 << step) - 1
+
+
+def _moving(lists: Lists, step: int) -> np.ndarray:
+    """Per list, whether one of its pairs makes the owner move in this step."""
+    triggers = lists.steps & (_steps_until(step) if step == PRESENT else 1 << step)
+    return np.bitwise_or.reduceat(triggers, lists.lengths.cumsum() - lists.lengths) > 0
+
+
+def _gather(
+    rows: pa.Table, lists: Lists, wanted: np.ndarray, objective: _Objective, step: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Padded batches of the wanted lists: their indexes, the neighbours' vectors, and each pair's ``w`` and ``c``.
+
+    Padding, and pairs that only a later step brings, weigh nothing.
+    """
+    if not wanted.any():
+        return
+    ids = unpacked(rows["other_ids"], np.int64)
+    vectors, c = unpacked(rows["other_vectors"]).reshape(len(ids), -1), unpacked(rows["other_c"])
+    ascending = ids.argsort()
+    for batch, slots in padded_batches(lists.lengths, wanted, vectors.shape[1]):
+        picked = ascending[lists.neighbours[slots]]
+        steps = (lists.steps[slots] & _steps_until(step)) * (slots >= 0)
+        w = np.where(steps > 1 << HISTORY, float(objective.w_new), steps > 0)
+        yield batch, vectors.take(picked, axis=0), w, c[picked] * (steps > 0)
+
+
+def _solve(
+    members: Members, at: np.ndarray, moving: np.ndarray, a: np.ndarray, b: np.ndarray, objective: _Objective
+) -> float:
+    """Update the ``moving`` ones of the members ``at``, and return ``x'Ax - 2b'x`` summed over all of them."""
+    old = members.vectors[at]
+    system = a + members.c[at, None, None] * objective.gram + objective.reg * np.eye(old.shape[1])
+    new = solve_entrywise(system, b, old) if objective.solver == ENTRYWISE else solve_vectorwise(system, b)
+    x = np.where(moving[:, None], new, old)
+    members.vectors[at], members.moved[at] = x, moving
+    return float(np.sum(x * (np.einsum("nfk,nk->nf", a, x) - 2 * b)))

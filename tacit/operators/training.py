@@ -7,7 +7,8 @@ import math
 import time
 from collections import deque
 from collections.abc import Iterator, Mapping
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,18 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacit.functions.vectors import dot
-from tacit.operators.interactions import ITEM, OPPOSITE, SIDES, USER, both_ends
-from tacit.operators.layout import Layout, plan_layout
-from tacit.operators.model import ONLY, VECTOR_COLUMNS, Model, Trials, new_model, per_trial
-from tacit.operators.moments import Moments, moments
+from tacit.operators.blocks import Side, distribute, vectors_of
+from tacit.operators.interactions import ITEM, OPPOSITE, SIDES, USER
+from tacit.operators.model import ONLY, VECTOR_COLUMNS, Model, Trials, new_model, setting
+from tacit.operators.moments import Moments, moments_by
 from tacit.operators.sweep import half_sweep
-from tacit.session import concurrently, materialize
 from tacit.settings import Settings
+from tacit.threads import concurrently
 
 log = logging.getLogger(__name__)
 
 
-class Progress(NamedTuple):
+@dataclass(frozen=True)
+class Progress:
     """The state after an iteration, for the trials that took part in it.
 
     ``seconds`` is the wall-clock time so far. Trials that train together share each iteration's time
@@ -34,6 +36,21 @@ class Progress(NamedTuple):
     """
 
     iteration: int
+    loss: Mapping[int, float]
+    seconds: Mapping[int, float]
+    start: Model
+    sides: Mapping[str, Side]
+
+    @cached_property
+    def model(self) -> Model:
+        users, items = (vectors_of(self.sides[side].blocks).select(*VECTOR_COLUMNS) for side in SIDES)
+        trials = {trial: self.start.trials[trial] for trial in self.loss}
+        return replace(self.start, users=users, items=items, trials=trials)
+
+
+class Fitted(NamedTuple):
+    """Trials that have finished training, with their loss and their share of the wall-clock time."""
+
     model: Model
     loss: Mapping[int, float]
     seconds: Mapping[int, float]
@@ -60,38 +77,32 @@ def trend(loss: float, previous: float) -> str:
 def iterate(model: Model, done: int = 0) -> Iterator[Progress]:
     """Train each trial from iteration ``done + 1`` to its ``max_iter``, yielding after every iteration."""
     clock = time.perf_counter()
-    layout, vectors, item_moments = _prepare(model, SIDES, ITEM)
-    users, items = vectors[USER], vectors[ITEM]
+    users, items = distribute(model).values()
     seconds = dict.fromkeys(model.trials, 0.0)
     previous = dict.fromkeys(model.trials, math.inf)
     for iteration in range(done + 1, max(s.max_iter for s in model.trials.values()) + 1):
         trials = {trial: s for trial, s in model.trials.items() if s.max_iter >= iteration}
-        running = f"trial in ({', '.join(map(str, trials))})"
-        users, user_moments = half_sweep(users.where(running), items, item_moments, layout, trials, side=USER)
-        items, item_moments = half_sweep(items.where(running), users, user_moments, layout, trials, side=ITEM)
+        users = half_sweep(users, items, trials)
+        items = half_sweep(items, users, trials)
 
-        effort = {trial: user_moments[trial].seconds + item_moments[trial].seconds for trial in trials}
+        effort = {trial: users.moments[trial].seconds + items.moments[trial].seconds for trial in trials}
         shares = share_out(time.perf_counter() - clock, effort)
         seconds = {trial: seconds[trial] + shares[trial] for trial in trials}
-        loss = {
-            trial: item_moments[trial].pair_loss + sum(_loss_without_pairs(user_moments[trial], item_moments[trial], settings))
-            for trial, settings in trials.items()
-        }
-        for trial in trials:
-            log.info("trial %d, iteration %d: loss %.6f [%s]", trial, iteration, loss[trial], trend(loss[trial], previous[trial]))
-        previous = loss
-        state = replace(model, users=users.select(*VECTOR_COLUMNS), items=items.select(*VECTOR_COLUMNS), trials=trials)
-        yield Progress(iteration, state, loss, seconds)
+        losses = swept_loss(users, items, trials)
+        for trial, loss in losses.items():
+            log.info("trial %d, iteration %d: loss %.6f [%s]", trial, iteration, loss, trend(loss, previous[trial]))
+        previous = losses
+        yield Progress(iteration, losses, seconds, model, {USER: users, ITEM: items})
         clock = time.perf_counter()
 
 
-def train(model: Model) -> Progress:
+def train(model: Model) -> Model:
     """Run all iterations of a model whose trials have the same ``max_iter``."""
-    return deque(iterate(model), maxlen=1).pop()
+    return deque(iterate(model), maxlen=1).pop().model
 
 
-def fit(pairs: DataFrame, settings: Settings) -> Progress:
-    """Train one model of ``pairs`` from a random start."""
+def fit(pairs: DataFrame, settings: Settings) -> Fitted:
+    """Train one model of the distinct ``pairs`` from a random start."""
     return next(fit_trials(pairs, {ONLY: settings}))
 
 
@@ -100,7 +111,7 @@ def course_of(settings: Settings) -> Settings:
     return replace(settings, max_iter=1, top_k=1, w_new=1.0, online_iter=1)
 
 
-def fit_trials(pairs: DataFrame, trials: Trials) -> Iterator[Progress]:
+def fit_trials(pairs: DataFrame, trials: Trials) -> Iterator[Fitted]:
     """Train many trials from random starts, yielding those that finish at each iteration.
 
     Trials of one course are trained once and branch off as they finish.
@@ -116,14 +127,21 @@ def fit_trials(pairs: DataFrame, trials: Trials) -> Iterator[Progress]:
         if finished:
             loss = {trial: progress.loss[origin[trial]] for trial in finished}
             seconds = {trial: setup + progress.seconds[origin[trial]] for trial in finished}
-            yield Progress(progress.iteration, progress.model.branch(finished, origin), loss, seconds)
+            yield Fitted(progress.model.branch(finished, origin), loss, seconds)
 
 
 def update_side(model: Model, side: str) -> DataFrame:
     """The vectors of one side after a single half-sweep."""
-    layout, vectors, other_moments = _prepare(model, [side], OPPOSITE[side])
-    swept = half_sweep(vectors[side], vectors[OPPOSITE[side]], other_moments, layout, model.trials, side=side)
-    return swept.vectors.select(*VECTOR_COLUMNS)
+    sides = distribute(model)
+    return vectors_of(half_sweep(sides[side], sides[OPPOSITE[side]], model.trials).blocks).select(*VECTOR_COLUMNS)
+
+
+def swept_loss(users: Side, items: Side, trials: Trials) -> dict[int, float]:
+    """The loss of each trial right after a half-sweep of the items, which has summed up the pairs already."""
+    return {
+        t: items.moments[t].pair_loss + sum(_loss_without_pairs(users.moments[t], items.moments[t], settings))
+        for t, settings in trials.items()
+    }
 
 
 def loss_terms(model: Model) -> dict[int, LossTerms]:
@@ -135,10 +153,10 @@ def loss_terms(model: Model) -> dict[int, LossTerms]:
     )
     sums = scored.groupBy("trial").agg(
         F.count("*"),
-        F.expr(f"sum(if(fresh, {per_trial(model.trials, lambda s: f'{s.w_new!r}D')}, 1D) * pow(1 - score, 2))"),
+        F.expr(f"sum(if(fresh, {setting(model.trials, 'w_new', 'double')}, 1D) * pow(1 - score, 2))"),
         F.expr("sum(c * score * score)"),
     )
-    rows, totals = concurrently(sums.collect, lambda: moments(model.vectors(), ["side", "trial"]))
+    rows, totals = concurrently(sums.collect, lambda: moments_by(model.vectors(), "side", "trial"))
     by_trial = {trial: figures for trial, *figures in rows}
     terms = {}
     for trial, settings in model.trials.items():
@@ -157,16 +175,3 @@ def share_out(seconds: float, effort: Mapping[int, float]) -> dict[int, float]:
 def _loss_without_pairs(users: Moments, items: Moments, settings: Settings) -> tuple[float, float]:
     """The missing-feedback term if every combination were missing, and the penalty term."""
     return float(np.sum(users.gram * items.gram)), settings.reg * (users.squares + items.squares)
-
-
-def _prepare(model: Model, moving: tuple | list, first_fixed: str) -> tuple[Layout, dict[str, DataFrame], dict[int, Moments]]:
-    """Lay out the lists of the moving sides, address the vectors, and sum up the side that is fixed first."""
-
-    def lay_out() -> tuple[Layout, dict[str, DataFrame]]:
-        links = both_ends(model.pairs, "fresh", "0 as step").where(F.col("side").isin(*moving))
-        layout = plan_layout(links, len(model.trials))
-        addressed = materialize(model.vectors().join(layout.readers(), ["side", "id"], "left").selectExpr("*", "0 as since"))
-        return layout, {side: addressed.where(f"side = '{side}'") for side in SIDES}
-
-    (layout, vectors), totals = concurrently(lay_out, lambda: moments(model.side(first_fixed)))
-    return layout, vectors, {trial: totals[trial,] for trial in model.trials}

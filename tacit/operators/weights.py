@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.session import measure
+from tacit.frames import measure
 
 
 @dataclass(frozen=True)

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacit.frames import counted, sql_array
 from tacit.operators.estimates import hash_sample, sample_size
-from tacit.operators.evaluation import GAIN, mark_known, metric_columns, outcome_sums, popularity_ranks, with_ranks
-from tacit.operators.interactions import PAIR
+from tacit.operators.evaluation import GAIN, mark_known, metric_columns, outcome_sums, pair_ranks, popularity_ranks
+from tacit.operators.interactions import PAIR, distinct_pairs
 from tacit.operators.weights import item_counts
 from tacit.plans.inputs import history_pairs, live_events, offline_split, stored_inputs
-from tacit.session import measure
 
 STATUS = """case when known_user is null then 'cold_user' when known_item is null then 'cold_item'
                  when seen then 'seen' when rank is not null then 'hit' else 'miss' end"""
@@ -21,25 +21,28 @@ STATUS = """case when known_user is null then 'cold_user' when known_item is nul
 def heldout_ranks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each live event, where the stored model ranked its item, or why it could not."""
     users, items, history = stored_inputs(spark, data_dir)
-    ranked = with_ranks(live_events(spark, data_dir), users, items, history, k)
-    marked = ranked.join(history_pairs(spark, data_dir).withColumn("seen", F.lit(True)), PAIR, "left")
-    return mark_known(marked, users, items).selectExpr("event_id", *PAIR, f"{STATUS} status", "rank", f"{GAIN} gain")
+    events = live_events(spark, data_dir)
+    ranked = pair_ranks(events, users, items, history, k)
+    marked = ranked.join(distinct_pairs(history).withColumn("seen", F.lit(True)), PAIR, "left")
+    outcomes = events.join(mark_known(marked, users, items), PAIR)
+    return outcomes.selectExpr("event_id", *PAIR, f"{STATUS} as status", "rank", f"{GAIN} as gain")
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (1, 5, 10, 20, 50, 100)) -> DataFrame:
     """Hit rate and NDCG of the stored model at several list lengths, from one ranking at the longest."""
-    ranked = with_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir), max(lengths))
+    ranked = pair_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir), max(lengths))
     at_length = (
-        f"struct({k} as k, count(*) as events, count_if(rank <= {k}) as hits, sum(if(rank <= {k}, {GAIN}, 0)) as gain)"
+        f"struct({k} as k, sum(events) as events, sum(if(rank <= {k}, events, 0)) as hits, "
+        f"sum(if(rank <= {k}, events * {GAIN}, 0)) as gain)"
         for k in lengths
     )
-    totals = ranked.selectExpr(f"array({', '.join(at_length)}) as totals").selectExpr("inline(totals)")
+    totals = ranked.selectExpr(f"{sql_array(at_length)} as totals").selectExpr("inline(totals)").fillna(0)
     return totals.select("k", "events", "hits", *metric_columns())
 
 
 def metrics_by_item_popularity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The stored model's metrics by the item's users, in powers of two: does it hit only bestsellers?"""
-    ranked = with_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir), k)
+    ranked = pair_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir), k)
     by_item = ranked.groupBy("item_id").agg(*outcome_sums())
     return (
         by_item.join(item_counts(history_pairs(spark, data_dir)), "item_id", "left")
@@ -51,10 +54,10 @@ def metrics_by_item_popularity(spark: SparkSession, data_dir: str, k: int = 10)
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10, error: float = 0.005) -> DataFrame:
     """Hit rate and NDCG within ``error``, from a sample whose size does not grow with the feed."""
-    events, counted = measure(live_events(spark, data_dir).select("event_id", *PAIR), events=F.count("*"))
-    sample = hash_sample(events, "event_id", sample_size(error, risk=1e-6), counted["events"])
-    totals = with_ranks(sample, *stored_inputs(spark, data_dir), k).agg(*outcome_sums())
-    return totals.select(F.lit(counted["events"]).cast("bigint").alias("events"), *metric_columns())
+    events, total = counted(live_events(spark, data_dir).select("event_id", *PAIR))
+    sample = hash_sample(events, "event_id", sample_size(error, risk=1e-6), total)
+    totals = pair_ranks(sample, *stored_inputs(spark, data_dir), k).agg(*outcome_sums())
+    return totals.select(F.lit(total).cast("bigint").alias("events"), *metric_columns())
 
 
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

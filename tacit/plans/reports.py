@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacit.frames import counted
 from tacit.operators import studies
-from tacit.operators.studies import FIGURES, PROTOCOLS, TRIAL_KEY
+from tacit.operators.protocols import PROTOCOLS
+from tacit.operators.studies import FIGURES, TRIAL_KEY
 from tacit.plans.presets import GRID, SWEEPS, sweep_file
-from tacit.session import measure
 from tacit.sources.result_files import FILE_KEY, finite_number, read_result_files, records, typed_records
 from tacit.sources.tables import ONLINE_PARAMETERS, SCHEMAS, TRIAL_FIGURES, TRIAL_PARAMETERS, read_table, table_path
 from tacit.sources.versions import VersionedFolder, Write, publish_table
@@ -39,9 +40,9 @@ def run_sweep_chart_series(spark: SparkSession, results_path: str, output_dir: s
         for protocol in PROTOCOLS
     )
     expected = files.select("study_id").distinct().selectExpr("study_id", f"inline(array({sweep_files}))")
-    missing, counted = measure(expected.join(files, FILE_KEY, "left_anti"), files=F.count("*"))
-    if counted["files"]:
-        log.warning("%d sweep files are missing; the table missing_files lists them", counted["files"])
+    missing, missing_count = counted(expected.join(files, FILE_KEY, "left_anti"))
+    if missing_count:
+        log.warning("%d sweep files are missing; the table missing_files lists them", missing_count)
 
     complete = files.join(expected.join(missing, ["study_id", "sweep"], "left_anti"), FILE_KEY).drop("file_name")
     x = F.expr(f"case sweep {' '.join(f'when {sweep.label!r} then {name}' for name, sweep in SWEEPS.items())} end")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacit.frames import measure
 from tacit.functions.numbers import ratio
 from tacit.functions.vectors import dot
 from tacit.operators.interactions import PAIR, distinct_pairs
@@ -16,7 +17,7 @@ from tacit.operators.weights import item_counts
 from tacit.plans.ingest import interactions_from_orders
 from tacit.plans.inputs import history_pairs, stored_inputs
 from tacit.plans.training import train_and_save
-from tacit.session import measure, scratch_folder
+from tacit.session import scratch_folder
 from tacit.settings import BASELINE, Settings
 from tacit.sources.rating_log import log_pairs, read_lines
 from tacit.sources.tables import read_table, table_path

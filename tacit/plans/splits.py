@@ -7,13 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacit.frames import local_frame
 from tacit.operators.estimates import time_cutoff
 from tacit.operators.interactions import complete_events
 from tacit.operators.splits import Split, offline_coverage, online_coverage
 from tacit.plans.inputs import offline_split, online_split
-from tacit.session import concurrently, local_frame
 from tacit.sources.tables import read_table
 from tacit.sources.versions import VersionedFolder
+from tacit.threads import concurrently
 
 
 def split_leave_one_out(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

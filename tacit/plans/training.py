@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacit.frames import local_frame, materialize
 from tacit.functions.vectors import entries, norm
 from tacit.operators.interactions import ITEM, PAIR, USER, complete_events, degrees, distinct_pairs, with_side
 from tacit.operators.model import ONLY, Model, among_known, new_model
@@ -18,11 +19,11 @@ from tacit.operators.moments import gram_table
 from tacit.operators.ordering import numbered
 from tacit.operators.training import iterate, loss_terms, train, trend, update_side
 from tacit.plans.inputs import history_pairs, read_stored_model, stored_inputs
-from tacit.session import concurrently, in_background, local_frame, materialize
 from tacit.settings import BASELINE, ENTRY_LIMIT, Settings
 from tacit.sources.models import load_model, load_vectors, save_model, vector_tables
 from tacit.sources.tables import read_table, table_path
 from tacit.sources.versions import VersionedFolder
+from tacit.threads import concurrently, in_background
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +130,7 @@ def retrain_on_new_positives(spark: SparkSession, data_dir: str, settings: Setti
     model = read_stored_model(spark, data_dir, settings)
     recent = distinct_pairs(complete_events(read_table(spark, data_dir, "live_events")))
     pairs = materialize(among_known(recent, model.users, model.items).selectExpr(*PAIR, "false as fresh"))
-    return train(replace(model, pairs=pairs)).model.vectors().select("side", "id", entries())
+    return train(replace(model, pairs=pairs)).vectors().select("side", "id", entries())
 
 
 def model_snapshot(

@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Joins on a hot user or item are split even where that takes one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every key, which is more than the heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training repeats a few plans many times: keep their compiled code, and let old checkpoints go.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_first_use = threading.Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended configuration; without ``master``, spark-submit decides."""
@@ -33,62 +35,31 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a large stage has in this session."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tacit-"))
+    with _first_use:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None and not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tacit-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared scratch space that nothing has used yet."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a reliable checkpoint, which also cuts its lineage."""
-    scratch_root(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``frame`` and evaluate the aggregates over it in the same pass."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return materialize(frame.observe(observation, *named)), observation.get
-
-
-def spill(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``frame`` to scratch Parquet and read it back, in ``spark`` if given.
-
-    Slower than a checkpoint, but later reads skip unneeded columns and row groups, and the
-    optimizer learns the true size.
-    """
-    spark = spark or frame.sparkSession
-    folder = scratch_folder(spark, "table")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few result rows. Keys outside the schema are ignored, missing ones are null."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
-
-
-def concurrently(*actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        return [future.result() for future in [in_background(pool, action) for action in actions]]
-
-
-def in_background(pool: ThreadPoolExecutor, action: Callable[[], Any]) -> Future:
-    """Submit an action that keeps the caller's job group, so that cancelling the caller cancels it too."""
-    return pool.submit(inheritable_thread_target(SparkSession.active())(action))

@@ -69,22 +69,24 @@ class Sizing:
     Each can be set in the session as ``spark.tacit.<name>``.
 
     Attributes:
-        page_links: Longest neighbour list kept in one row; longer ones are split into pages.
-        block_links: Pairs that one training group works on.
+        page_links: Longest neighbour list kept in one place; longer ones are split into pages.
+        block_links: Pairs and vectors that one training block holds.
         tile_items: Items that one ranking group scores against.
         shard_users: Users that one ranking group serves.
         chunk_rows: Rows that one group of an ordered scan holds.
         wave_factors: Summed vector length of the trials that are trained together.
         summary_cells: Numbers that may be collected unmerged; more are first summed by Spark.
+        broadcast_rows: Rows of ids that may be broadcast; more are joined by a shuffle.
     """
 
-    page_links: int = 50_000
-    block_links: int = 500_000
+    page_links: int = 100_000
+    block_links: int = 1_000_000
     tile_items: int = 65_536
     shard_users: int = 50_000
     chunk_rows: int = 250_000
     wave_factors: int = 512
     summary_cells: int = 250_000
+    broadcast_rows: int = 1_000_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Sizing:

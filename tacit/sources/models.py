@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tacit.operators.interactions import ITEM, PAIR, USER
 from tacit.operators.model import ONLY, Model
-from tacit.operators.online import Step
+from tacit.operators.online import Update
 from tacit.settings import Settings
 from tacit.sources.versions import Version, VersionedFolder, Write
 
@@ -34,13 +34,13 @@ def save_model(
     return folder.publish({**model_notes(model), **(notes or {})}, **tables)
 
 
-def step_changes(step: Step) -> dict[str, Write]:
-    """The upserts that turn a saved ``step.before`` into ``step.after``."""
-    moved = vector_tables(step.moved[USER], step.moved[ITEM])
+def model_changes(update: Update) -> dict[str, Write]:
+    """The upserts that turn the saved model from before the update into ``update.model``."""
+    moved = vector_tables(update.moved[USER], update.moved[ITEM])
     return {
         "users": Write(moved["users"], key=["user_id"]),
         "items": Write(moved["items"], key=["item_id"]),
-        "pairs": Write(step.events.selectExpr(*PAIR, "true as fresh").distinct(), key=PAIR),
+        "pairs": Write(update.pairs.selectExpr(*PAIR, "true as fresh"), key=PAIR),
     }
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tacit.operators.ordering import stack
-from tacit.session import concurrently, local_frame, scratch_folder
+from tacit.frames import local_frame, stack
+from tacit.session import scratch_folder
 from tacit.sources.files import Location
+from tacit.threads import concurrently
 
 Schema = StructType | str
 

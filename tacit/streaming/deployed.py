@@ -7,20 +7,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacit.frames import local_frame
 from tacit.functions.numbers import HOUR
-from tacit.operators.evaluation import METRICS, RANK_DECIMALS, count_hits, mark_known, metric_columns, outcome_sums
+from tacit.operators.evaluation import (
+    METRICS,
+    RANK_DECIMALS,
+    count_hits,
+    event_counts,
+    mark_known,
+    metric_columns,
+    outcome_sums,
+)
 from tacit.operators.interactions import PAIR, both_ends, complete_events, degrees, feed_events
 from tacit.operators.model import ONLY
 from tacit.operators.online import learn
 from tacit.operators.ranking import recommend
 from tacit.operators.requests import answer_as_of, distinct_requests
 from tacit.plans.inputs import read_stored_model, stored_inputs
-from tacit.session import concurrently, local_frame
 from tacit.settings import BASELINE
-from tacit.sources.models import load_model, model_notes, save_model, step_changes
+from tacit.sources.models import load_model, model_changes, model_notes, save_model
 from tacit.sources.tables import read_table, table_path
 from tacit.sources.versions import VersionedFolder, Write
 from tacit.streaming.runner import Batch, Changes, Pace, open_folder, run_stream, watch
+from tacit.threads import concurrently
 
 VECTOR_KEY = ["side", "id"]
 UPDATE_TABLES = {
@@ -50,22 +59,23 @@ def run_model_update(
     if "stream_start" not in latest.notes:
         folder.publish({"stream_start": latest.number}, **UPDATE_TABLES)
 
-    def update(batch: Batch) -> Changes:
+    def test_and_learn(batch: Batch) -> Changes:
         saved = load_model(batch.version)
         settings = replace(saved.settings, w_new=w_new, online_iter=online_iter, top_k=top_k)
         model = replace(saved, trials={ONLY: settings})
-        hits, step = concurrently(lambda: count_hits(model, batch.rows, RANK_DECIMALS), lambda: learn(model, batch.rows))
-        if step is None:
+        events = batch.rows
+        hits, update = concurrently(lambda: count_hits(model, events, RANK_DECIMALS), lambda: learn(model, events))
+        if update is None:
             return Changes()
-        row = {"batch": batch.number, "events": step.event_count, **hits[ONLY].metrics(step.event_count)}
-        counts = both_ends(batch.rows).groupBy(*VECTOR_KEY).agg(F.count("*").alias("events"))
+        row = {"batch": batch.number, "events": update.event_count, **hits[ONLY].metrics(update.event_count)}
+        counts = both_ends(events).groupBy(*VECTOR_KEY).agg(F.count("*").alias("events"))
         records = {
             "batch_metrics": Write(local_frame(spark, [row], UPDATE_TABLES["batch_metrics"]), append=True),
             "event_counts": Write(batch.running_totals("event_counts", counts, VECTOR_KEY), key=VECTOR_KEY),
         }
-        return Changes(step_changes(step) | records, model_notes(step.after))
+        return Changes(model_changes(update) | records, model_notes(update.model))
 
-    version = run_stream(feed_events(watch(spark, feed_path, "live_events", pace)), folder, update, pace)
+    version = run_stream(feed_events(watch(spark, feed_path, "live_events", pace)), folder, test_and_learn, pace)
     model, start = load_model(version), load_model(folder.version(version.notes["stream_start"]))
     return (
         model.vectors()
@@ -92,20 +102,25 @@ def stream_ranking_metrics(
     """
     users, items, history = stored_inputs(spark, data_dir)
 
+    def start() -> dict[str, DataFrame | str]:
+        return {"lists": recommend(users, items, history, k), "hourly": HOURLY_SCHEMA}
+
     def score(batch: Batch) -> Changes:
-        ranked = mark_known(batch.rows.join(batch.version.table("lists"), PAIR, "left"), users, items)
-        cold = F.expr("count_if(known_user is null or known_item is null) as cold_events")
-        sums = ranked.groupBy(F.expr(f"ts - pmod(ts, {HOUR}) as hour_start")).agg(*outcome_sums(), cold)
+        pairs = event_counts(batch.rows.selectExpr(*PAIR, f"ts - pmod(ts, {HOUR}) as hour_start"), "hour_start")
+        ranked = mark_known(pairs.join(batch.version.table("lists"), PAIR, "left"), users, items)
+        cold = F.expr("sum(if(known_user and known_item, 0, events)) as cold_events")
+        sums = ranked.groupBy("hour_start").agg(*outcome_sums(), cold)
         hours = batch.running_totals("hourly", sums, ["hour_start"])
         hours = hours.select("hour_start", "events", "cold_events", "gain", "hits", *metric_columns())
         return Changes({"hourly": Write(hours, key=["hour_start"])})
 
     events = feed_events(watch(spark, table_path(data_dir, "live_events"), "live_events", pace))
-    folder = open_folder(spark, output_dir, lambda: {"lists": recommend(users, items, history, k), "hourly": HOURLY_SCHEMA})
-    return run_stream(events, folder, score, pace).table("hourly").drop("gain")
+    return run_stream(events, open_folder(spark, output_dir, start), score, pace).table("hourly").drop("gain")
 
 
-def stream_recommend(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_recommend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append one answer per arriving request to ``answers``, leaving out what its user had seen by then."""
 
     def respond(batch: Batch) -> Changes:

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacit.frames import materialize
 from tacit.functions.numbers import HOUR
 from tacit.operators.interactions import IS_COMPLETE, PAIR, USER, complete_events, distinct_pairs, feed_events
 from tacit.operators.neighbours import neighbour_pages, whole_lists
 from tacit.operators.weights import item_counts, popularity_of_counts
-from tacit.session import materialize
 from tacit.settings import BASELINE, Settings
 from tacit.sources.rating_log import log_pairs
 from tacit.sources.tables import is_parquet, table_path

@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacit.session import spill
+from tacit.frames import spill
 from tacit.sources.files import Location
 from tacit.sources.tables import SCHEMAS
 from tacit.sources.versions import Schema, Version, VersionedFolder, Write

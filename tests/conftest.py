@@ -8,15 +8,16 @@ import pytest
 from tacit.session import build_session
 from tests import made_up
 
-# Sizes so small that a few hundred rows need pages, overflow blocks, many tiles, shards, chunks and waves.
+# Sizes so small that a few hundred rows need pages, many blocks, tiles, shards, chunks and waves.
 TINY_SIZING = {
     "page_links": 12,
     "block_links": 150,
     "tile_items": 7,
-    "shard_users": 25,
+    "shard_users": 6,
     "chunk_rows": 16,
     "wave_factors": 12,
     "summary_cells": 1,
+    "broadcast_rows": 1,
 }
 
 
@@ -25,6 +26,7 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }

@@ -2,8 +2,8 @@
 
 import numpy as np
 
+from tacit.frames import local_frame
 from tacit.operators.model import ONLY, random_start
-from tacit.session import local_frame
 from tests.brute_force import DenseModel
 
 

@@ -67,7 +67,7 @@ def test_a_stopped_daily_replay_goes_on_with_the_next_day(spark, awkward_dir, ti
 
 
 def test_batches_of_one_event_are_the_strict_protocol(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(operators, "PLANNED_BATCHES", 4)
+    monkeypatch.setattr(operators, "STRETCH_BATCHES", 4)
     rows = feed_of(awkward_dir)[:7]
     settings = replace(BASELINE, w0=3.0)
     dense, start = DenseModel.stored(awkward_dir, settings), start_vectors(spark, pairs_of(rows), settings)
@@ -76,7 +76,7 @@ def test_batches_of_one_event_are_the_strict_protocol(spark, awkward_dir, monkey
     order = f"array_position(array({', '.join(str(row['event_id']) for row in rows)}), event_id) as batch"
     events = live_events(spark, awkward_dir).selectExpr("*", order).where("batch > 0")
     *_, last = operators.replay(read_stored_model(spark, awkward_dir, settings), events)
-    assert_same_rows(last.after.vectors().select("side", "id", entries()).collect(), dense.entries())
+    assert_same_rows(last.update.model.vectors().select("side", "id", entries()).collect(), dense.entries())
 
 
 def test_parameter_sweep(spark, awkward_dir):
