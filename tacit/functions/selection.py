@@ -21,6 +21,11 @@ NOISE = 1e-14
 IndexPairs = tuple[np.ndarray, np.ndarray]
 
 
+def quantum(decimals: int | None) -> float:
+    """How far apart two scores can be and still be ranked as equal."""
+    return 0.0 if decimals is None else 10.0**-decimals
+
+
 def rank_keys(scores: np.ndarray, decimals: int | None) -> np.ndarray:
     """What items are ranked by: their scores, rounded if asked."""
     return scores if decimals is None else scores.round(decimals)
@@ -51,36 +56,55 @@ def top_unseen(
         ceiling: Per user, a key at which to give up: once ``k`` items exceed it, they are returned.
         decimals: Rank by scores rounded to this many decimals.
     """
-    user_norms, item_norms = np.linalg.norm(users, axis=1), np.linalg.norm(items, axis=1)
-    quantum = 0.0 if decimals is None else 10.0**-decimals
-    by_user, depths = seen[0].argsort(), np.minimum(k, len(items))
+    depths, by_user = np.minimum(k, len(items)), seen[0].argsort()
+    seen = seen[0][by_user], seen[1][by_user]
     owners, picks = [np.empty(0, int)], [np.empty(0, int)]
     for depth in np.unique(depths[depths > 0]):
-        these, theirs = np.flatnonzero(depths == depth), by_user[depths[seen[0][by_user]] == depth]
-        vectors, hidden = users[these], (these.searchsorted(seen[0][theirs]), seen[1][theirs])
-        keys, best = np.full((len(these), depth), -np.inf), np.full((len(these), depth), -1)
-        for strip in _strips(item_norms, depth):
-            bound = user_norms[these] * item_norms[strip].max()
-            bar = np.maximum(keys[:, -1], floor[these]) - NOISE * bound - quantum
-            active = np.flatnonzero(np.minimum(bound, ceiling[these]) >= bar)
-            if not len(active):
-                break
-            for rows, scores in _unseen_scores(vectors, items, active, strip, hidden):
-                at, columns = _contenders(scores, bar[rows], depth, NOISE * bound[rows], decimals)
-                found = rank_keys(pair_scores(vectors[rows[at]], items[strip[columns]]), decimals)
-                _merge(keys, best, rows[at], strip[columns], found)
-        owners.append(these[np.nonzero(best >= 0)[0]])
+        these = depths == depth
+        hidden = these[seen[0]]
+        their_seen = (these.cumsum() - 1)[seen[0][hidden]], seen[1][hidden]
+        best = _best_items(users[these], items, depth, their_seen, floor[these], ceiling[these], decimals)
+        owners.append(np.flatnonzero(these).repeat(np.count_nonzero(best >= 0, axis=1)))
         picks.append(best[best >= 0])
     order = np.concatenate(owners).argsort(kind="stable")
     return np.concatenate(owners)[order], np.concatenate(picks)[order]
 
 
+def _best_items(
+    users: np.ndarray,
+    items: np.ndarray,
+    k: int,
+    seen: IndexPairs,
+    floor: np.ndarray,
+    ceiling: np.ndarray,
+    decimals: int | None,
+) -> np.ndarray:
+    """Per user, the indexes of the ``k`` best items, padded with -1. ``seen`` ascends by user."""
+    keys, best = np.full((len(users), k), -np.inf), np.full((len(users), k), -1)
+    user_norms, item_norms = np.linalg.norm(users, axis=1), np.linalg.norm(items, axis=1)
+    for strip in _strips(item_norms, k):
+        bound = user_norms * item_norms[strip].max()
+        slack = NOISE * bound + quantum(decimals)
+        bar = np.maximum(keys[:, -1], floor) - slack
+        # Where every key is zero, only an earlier item can enter a full list.
+        settled = (bound <= quantum(decimals) / 4) & (keys[:, -1] >= 0) & (best[:, -1] < strip[0])
+        active = np.flatnonzero((np.minimum(bound, ceiling) >= bar) & ~settled)
+        for rows, scores in _unseen_scores(users, items, active, strip, seen):
+            at, columns = _contenders(users[rows], items[strip], scores, bar[rows], slack[rows], k, decimals)
+            found = rank_keys(pair_scores(users[rows[at]], items[strip[columns]]), decimals)
+            _merge(keys, best, rows[at], strip[columns], found)
+    return best
+
+
 def _strips(norms: np.ndarray, k: int) -> Iterator[np.ndarray]:
-    """Item indexes in growing strips by falling length, ascending within each strip."""
-    order = np.argsort(-norms, kind="stable")
+    """Item indexes in growing strips by falling length, ascending within each strip.
+
+    The first strip also holds the earliest items, which win for users whose scores all tie.
+    """
+    order = np.lexsort((-norms, np.arange(len(norms)) >= 2 * k))
     start = 0
     while start < len(order):
-        stop = start + max(min(start, WIDEST_STRIP), FIRST_STRIP, 2 * k)
+        stop = start + max(min(start, WIDEST_STRIP), FIRST_STRIP, 4 * k)
         yield np.sort(order[start:stop])
         start = stop
 
@@ -89,6 +113,8 @@ def _unseen_scores(
     users: np.ndarray, items: np.ndarray, active: np.ndarray, strip: np.ndarray, seen: IndexPairs
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of active users with their scores on the strip, minus infinity where seen."""
+    if not len(active):
+        return
     row_of, column_of = np.full(len(users), -1), np.full(len(items), -1)
     row_of[active], column_of[strip] = np.arange(len(active)), np.arange(len(strip))
     in_strip = np.flatnonzero((column_of >= 0)[seen[1]])
@@ -103,18 +129,30 @@ def _unseen_scores(
         yield batch, scores
 
 
-def _contenders(scores: np.ndarray, bar: np.ndarray, k: int, noise: np.ndarray, decimals: int | None) -> IndexPairs:
-    """Rows and columns of the scores that reach the bar. A row with many keeps only its best ``k``."""
+def _contenders(
+    users: np.ndarray,
+    items: np.ndarray,
+    scores: np.ndarray,
+    bar: np.ndarray,
+    slack: np.ndarray,
+    k: int,
+    decimals: int | None,
+) -> IndexPairs:
+    """Rows and columns of the scores that reach the bar and may be among their row's best ``k``."""
     reached = scores >= np.maximum(bar, np.finfo(float).min)[:, None]
-    rows, columns = np.divmod(np.flatnonzero(reached), scores.shape[1])
+    rows, columns = np.divmod(np.flatnonzero(reached), len(items))
     crowded = np.flatnonzero(np.bincount(rows) > 2 * k)
     if not len(crowded):
         return rows, columns
-    keys = rank_keys(scores[crowded], decimals)
-    margin = keys - np.partition(keys, -k, axis=1)[:, -k, None]
-    above, tied = margin > noise[crowded, None], np.abs(margin) <= noise[crowded, None]
-    reached[crowded] = above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k))
-    return np.divmod(np.flatnonzero(reached), scores.shape[1])
+    kth = np.partition(scores[crowded], -k, axis=1)[:, -k]
+    reached[crowded] = scores[crowded] >= (kth - slack[crowded])[:, None]
+
+    # Among many near-equal scores the noise of the matrix product must not choose, so they are redone.
+    tied = crowded[np.count_nonzero(reached[crowded], axis=1) > 2 * k]
+    keys = np.where(reached[tied], rank_keys(np.einsum("nk,mk->nm", users[tied], items), decimals), -np.inf)
+    reached[tied] = False
+    reached[tied[:, None], np.argsort(-keys, axis=1, kind="stable")[:, :k]] = True
+    return np.divmod(np.flatnonzero(reached), len(items))
 
 
 def _merge(keys: np.ndarray, best: np.ndarray, rows: np.ndarray, columns: np.ndarray, found: np.ndarray) -> None:

@@ -14,19 +14,18 @@ def norm(vector: str) -> Column:
     return F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + x * x))")
 
 
-def normal_vector(key: str, length: str, mean: str, stdev: str) -> Column:
-    """Independent normal draws that depend on nothing but the ``key`` columns.
+def normal_vector(key: str, length: int, mean: float, stdev: float) -> Column:
+    """Independent normal draws that depend on nothing but ``key``, a list of SQL expressions.
 
     Unlike ``randn``, the draws survive any repartitioning or task retry: two hashes of the key and
-    the position give two uniform numbers, and the Box-Muller transform makes them normal. All
-    arguments are SQL expressions; ``key`` may list several.
+    the position give two uniform numbers, and the Box-Muller transform makes them normal.
     """
 
     def uniform(stream: int) -> str:
         return f"((shiftrightunsigned(xxhash64({key}, f, {stream}), 12) + 0.5D) / {2**52}D)"
 
     draw = f"sqrt(-2D * ln({uniform(0)})) * cos(2D * pi() * {uniform(1)})"
-    return F.expr(f"transform(sequence(0, {length} - 1), f -> {mean} + {stdev} * {draw})")
+    return F.expr(f"transform(sequence(0, {length - 1}), f -> {mean}D + {stdev}D * {draw})")
 
 
 def entries(vector: str = "vec") -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tacit.frames import materialize
 from tacit.functions.numbers import ratio
+from tacit.functions.selection import quantum
 from tacit.functions.vectors import dot
 from tacit.operators.interactions import PAIR
 from tacit.operators.model import ONLY, Model, for_each_trial, setting
@@ -81,7 +82,7 @@ def listed_ranks(
     with_user = tests.join(users.selectExpr("trial", "id as user_id", "vec", "k"), ["trial", "user_id"])
     tested = with_user.join(items.selectExpr("trial", "id as item_id", "vec as item_vec"), ["trial", "item_id"])
     by_user = tested.withColumn("score", dot("vec", "item_vec")).groupBy("trial", F.col("user_id").alias("id"), "k")
-    margin = (1e-9 + (0.0 if decimals is None else 10.0**-decimals)) * (1 + F.abs("score"))
+    margin = (1e-9 + quantum(decimals)) * (1 + F.abs("score"))
     seekers = by_user.agg(
         F.first("vec").alias("vec"),
         F.min(F.col("score") - margin).alias("floor"),

@@ -102,14 +102,16 @@ def for_each_trial(rows: DataFrame, trials: Trials) -> DataFrame:
 
 
 def random_start(ids: DataFrame, side: str, trials: Trials) -> DataFrame:
-    """Add ``trial`` and a start vector ``vec`` to each ``id``. Trials with equal seeds draw alike."""
-    vector = normal_vector(
-        key=f"{setting(trials, 'seed', 'bigint')}, '{side}', id",
-        length=setting(trials, "factors", "int"),
-        mean=setting(trials, "init_mean", "double"),
-        stdev=setting(trials, "init_stdev", "double"),
-    )
-    return for_each_trial(ids, trials).withColumn("vec", vector)
+    """Add ``trial`` and a start vector ``vec`` to each ``id``. Trials with equal seeds share their draws."""
+    starts = {trial: (s.seed, s.init_mean, s.init_stdev) for trial, s in trials.items()}
+    columns = {start: f"draws_{trial}" for trial, start in starts.items()}
+    longest = max(settings.factors for settings in trials.values())
+    draws = {
+        column: normal_vector(f"{seed}L, '{side}', id", longest, mean, stdev)
+        for (seed, mean, stdev), column in columns.items()
+    }
+    vector = by_trial({trial: f"slice({columns[starts[trial]]}, 1, {s.factors})" for trial, s in trials.items()})
+    return for_each_trial(ids.withColumns(draws), trials).selectExpr("trial", *ids.columns, f"{vector} as vec")
 
 
 def new_model(pairs: DataFrame, trials: Trials) -> Model:

@@ -35,6 +35,14 @@ def numbered(frame: DataFrame, order: Sequence[Column | str], name: str, start:
     return Counted(ranges.withColumn(name, number).drop("_place"), sum(sizes.values()))
 
 
+def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows by ``order``, numbered from 1. A few are found without sorting the rest."""
+    if count > Sizing.of(frame.sparkSession).chunk_rows:
+        return numbered(frame, order, name).rows.where(F.col(name) <= count)
+    # A limit leaves one partition, in which the ids count from 0.
+    return frame.orderBy(*order).limit(count).withColumn(name, F.monotonically_increasing_id() + 1)
+
+
 def chunked(frame: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Cut a total order into runs of bounded length. Rows get their ``place`` and their run as ``group``.
 

@@ -10,17 +10,18 @@ everything brings no group more than a tile.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacit.frames import Counted, broadcast_if_small, counted, local_frame, materialize, measure, sql_array, stack
 from tacit.functions.arrays import positions, unpacked, vector_column
-from tacit.functions.selection import pair_scores, rank_keys, top_unseen
+from tacit.functions.selection import pair_scores, quantum, rank_keys, top_unseen
 from tacit.functions.vectors import norm
 from tacit.operators.groups import apply_to_groups, pack_rows
 from tacit.operators.model import by_trial
@@ -66,6 +67,9 @@ class Catalogue:
     tiles: int
     tile_items: int
 
+    def within(self, tiles: range) -> DataFrame:
+        return self.items.where(f"tile between {tiles[0]} and {tiles[-1]}")
+
 
 def top_lists(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int | None = None) -> DataFrame:
     """Each user's ``k`` best items outside ``seen``, by descending score; ties go to the smaller item.
@@ -92,9 +96,8 @@ def top_lists(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int
         return local_frame(users.sparkSession, [], LIST_SCHEMA)
 
     lists, seen = _search(Counted(users, demand["users"]), demand["entries"], seen, catalogue, range(1), decimals)
-    slack = 0.0 if decimals is None else 10.0**-decimals
-    for tiles, longest in _waves(catalogue):
-        hopeful = norm("vec") * F.expr(longest) * (1 + 1e-12) + slack >= F.expr(BAR)
+    for tiles in _waves(catalogue.tiles):
+        hopeful = _could_gain(catalogue, tiles, decimals)
         lists, demand = measure(
             lists.withColumn("hopeful", hopeful), users=F.count_if("hopeful"), entries=F.expr("sum(if(hopeful, k, 0))")
         )
@@ -119,7 +122,10 @@ def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, k: int, decim
 
 
 def tile_catalogue(items: DataFrame) -> Catalogue:
-    """Cut the items into tiles by falling vector length. A catalogue of about one tile is not sorted."""
+    """Cut the items into tiles by falling vector length. A catalogue of about one tile is not sorted.
+
+    The first tile also holds the smallest ids, which win for users whose scores all tie.
+    """
     tile_items = Sizing.of(items.sparkSession).tile_items
     items = items.select("trial", "id", "vec")
     items, size = measure(items, ids=F.approx_count_distinct("id"), trials=F.collect_set("trial"))
@@ -127,7 +133,9 @@ def tile_catalogue(items: DataFrame) -> Catalogue:
     if size["ids"] <= tile_items:
         return Catalogue(items.selectExpr("*", "0 as tile"), trials, min(size["ids"], 1), size["ids"])
     lengths = items.groupBy("id").agg(F.max(norm("vec")).alias("norm"))
-    order, item_count = numbered(lengths, [F.desc("norm"), "id"], "place", start=0)
+    smallest = items.where(f"trial = {trials[-1]}").select("id").orderBy("id").limit(tile_items // 64 + 1)
+    is_large = F.col("id") > smallest.agg(F.max("id")).first()[0]
+    order, item_count = numbered(lengths, [is_large, F.desc("norm"), "id"], "place", start=0)
     tiled = items.join(order.selectExpr("id", f"int(place div {tile_items}) as tile"), "id")
     return Catalogue(materialize(tiled), trials, math.ceil(item_count / tile_items), tile_items)
 
@@ -136,17 +144,22 @@ def _with_defaults(rows: DataFrame, **defaults: float) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in rows.columns})
 
 
-def _waves(catalogue: Catalogue) -> list[tuple[range, str]]:
-    """The tiles after the first in growing runs, each with SQL for its longest vector by trial."""
-    waves, start = [], 1
-    while start < catalogue.tiles:
-        waves.append(range(start, min(start * WAVE_GROWTH, catalogue.tiles)))
+def _waves(tiles: int) -> Iterator[range]:
+    """The tiles after the first, in growing runs."""
+    start = 1
+    while start < tiles:
+        yield range(start, min(start * WAVE_GROWTH, tiles))
         start *= WAVE_GROWTH
-    if not waves:
-        return []
-    maxima = (F.max(F.when(F.col("tile").between(wave[0], wave[-1]), norm("vec")).otherwise(0.0)) for wave in waves)
-    longest = catalogue.items.groupBy("trial").agg(*maxima).collect()
-    return [(wave, by_trial({row.trial: f"{row[n]!r}D" for row in longest})) for n, wave in enumerate(waves, start=1)]
+
+
+def _could_gain(catalogue: Catalogue, tiles: range, decimals: int | None) -> Column:
+    """Whether some item of the tiles might enter a list, judging by their longest vector and smallest id."""
+    extremes = catalogue.within(tiles).groupBy("trial").agg(F.max(norm("vec")), F.min("id")).collect()
+    bound = norm("vec") * F.expr(by_trial({trial: f"{longest!r}D" for trial, longest, _ in extremes})) * (1 + 1e-12)
+    first_id = min(first for _, _, first in extremes)
+    wins_ties = F.expr(f"size(best) = k and get(best, k - 1).cost <= 0 and get(best, k - 1).item_id < {first_id}")
+    settled = (bound <= quantum(decimals) / 4) & wins_ties
+    return F.coalesce((bound + quantum(decimals) >= F.expr(BAR)) & ~settled, F.lit(False))
 
 
 def _search(
@@ -171,7 +184,7 @@ def _search(
 def _group_rows(seekers: DataFrame, seen: DataFrame, catalogue: Catalogue, tiles: range, shards: int) -> DataFrame:
     """Seekers, candidates and seen pairs, packed and copied to each ``(trial, tile, shard)`` that needs them."""
     shard = f"int(pmod(xxhash64(id), {shards})) as shard"
-    items = catalogue.items.where(f"tile between {tiles[0]} and {tiles[-1]}")
+    items = catalogue.within(tiles)
     tile_of = items.where(f"trial = {catalogue.trials[-1]}").selectExpr("id as item_id", "tile")
     tiled = seen.dropna().join(broadcast_if_small(tile_of, len(tiles) * catalogue.tile_items), "item_id")
 

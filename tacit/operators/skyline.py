@@ -29,7 +29,8 @@ def unbeaten(rows: DataFrame, key: str, x: Column, y: Column, z: Column) -> Data
     by_x, bands = chunked(located.select(*POINT).distinct(), POINT)
     survivors = apply_to_groups(by_x.selectExpr("*", "group as x_band"), bands, _scan_band, BANDED_SCHEMA)
     by_y, bands = chunked(materialize(survivors.drop("group")), ["key", "y", "x", "z"])
-    survivors = materialize(apply_to_groups(by_y, bands, _scan_band, BANDED_SCHEMA).withColumnRenamed("group", "y_band"))
+    survivors = apply_to_groups(by_y, bands, _scan_band, BANDED_SCHEMA)
+    survivors = materialize(survivors.withColumnRenamed("group", "y_band"))
     points = survivors.join(_lowest_before(survivors), CELL).where("lowest is null or z < lowest")
     return located.join(points, POINT, "left_semi").select(*rows.columns)
 

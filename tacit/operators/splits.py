@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import counted, materialize
+from tacit.frames import Counted, counted, materialize
 from tacit.operators.interactions import PAIR
 from tacit.operators.ordering import numbered
 from tacit.threads import concurrently
@@ -35,11 +35,16 @@ def leave_one_out(pairs: DataFrame) -> Split:
     return Split(pairs.join(test, PAIR, "left_anti"), test, total - held_out, held_out)
 
 
-def chronological(events: DataFrame, tie_break: str, train_percent: int = 90) -> Split:
-    """Train on the earliest share of events and test on the rest. Both get ``event_no``, from 1."""
-    ordered, total = numbered(events, ["ts", tie_break], "event_no")
+def in_time_order(events: DataFrame, tie_break: str) -> Counted:
+    """The events with their place by ``ts`` as ``event_no``, from 1."""
+    return numbered(events, ["ts", tie_break], "event_no")
+
+
+def chronological(ordered: Counted, train_percent: int = 90) -> Split:
+    """Train on the earliest share of events ``in_time_order`` and test on the rest."""
+    events, total = ordered
     cut = total * train_percent // 100
-    return Split(ordered.where(f"event_no <= {cut}"), ordered.where(f"event_no > {cut}"), cut, total - cut)
+    return Split(events.where(f"event_no <= {cut}"), events.where(f"event_no > {cut}"), cut, total - cut)
 
 
 def offline_coverage(split: Split) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacit.operators.interactions import PAIR, complete_events
-from tacit.operators.ordering import numbered
+from tacit.operators.ordering import first_rows
+from tacit.operators.splits import in_time_order
 from tacit.sources.business import feedback_from_props, purchases
 from tacit.sources.rating_log import line_statuses, log_events, log_pairs, read_lines
 from tacit.sources.tables import read_table, table_path
@@ -21,7 +22,7 @@ def run_load_interactions(spark: SparkSession, log_path: str, output_dir: str |
 
 def run_load_events(spark: SparkSession, log_path: str, output_dir: str | None = None) -> DataFrame:
     """Publish the log's complete lines in time order, numbered as ``event_no``, as the table ``events``."""
-    events = numbered(log_events(read_lines(spark, log_path)), ["ts", "line_no"], "event_no").rows
+    events = in_time_order(log_events(read_lines(spark, log_path)), "line_no").rows
     return publish_table("events", events, output_dir)
 
 
@@ -52,9 +53,13 @@ def log_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_events(spark: SparkSession, data_dir: str, count: int = 10_000) -> DataFrame:
     """The first ``count`` complete events of the history, as a small input for trying things out."""
-    order = ["ts", "seq"]
-    earliest = complete_events(read_table(spark, data_dir, "rating_events")).orderBy(*order).limit(count)
-    return numbered(earliest, order, "event_no").rows
+    return first_rows(complete_events(read_table(spark, data_dir, "rating_events")), ["ts", "seq"], count, "event_no")
+
+
+def first_interactions(spark: SparkSession, data_dir: str, count: int = 10_000) -> DataFrame:
+    """The ``count`` distinct pairs that appear first in the raw log, as a small input for offline trials."""
+    pairs = log_pairs(read_lines(spark, table_path(data_dir, "rating_lines")))
+    return first_rows(pairs.select(*PAIR, "first_line_no", "first_ts"), ["first_line_no"], count, "pair_no")
 
 
 def interactions_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacit.operators.interactions import PAIR, SIDES, complete_events, distinct_pairs, feed_events, timed_pairs
 from tacit.operators.model import Model, as_trial, stored_model
-from tacit.operators.splits import Split, chronological, leave_one_out
+from tacit.operators.splits import Split, chronological, in_time_order, leave_one_out
 from tacit.settings import BASELINE, Settings
 from tacit.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def offline_split(spark: SparkSession, data_dir: str) -> Split:
 def online_split(spark: SparkSession, data_dir: str) -> Split:
     """The history's complete events, with the latest tenth held out."""
     events = complete_events(read_table(spark, data_dir, "rating_events"))
-    return chronological(events.select("seq", *PAIR, "ts"), "seq")
+    return chronological(in_time_order(events.select("seq", *PAIR, "ts"), "seq"))
 
 
 def stored_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -19,6 +19,7 @@ from tacit.plans.inputs import history_pairs, stored_inputs
 from tacit.plans.training import train_and_save
 from tacit.session import scratch_folder
 from tacit.settings import BASELINE, Settings
+from tacit.sources.models import load_model
 from tacit.sources.rating_log import log_pairs, read_lines
 from tacit.sources.tables import read_table, table_path
 from tacit.sources.versions import VersionedFolder, publish_table
@@ -68,6 +69,20 @@ def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
 
 
+def run_recommend(spark: SparkSession, model_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Publish every user's ``k`` best unseen items under the latest model version in ``model_dir``."""
+    model = load_model(VersionedFolder(spark, model_dir).current())
+    return publish_table(RECOMMENDATIONS, recommend(model.users, model.items, model.pairs, k), output_dir)
+
+
+def run_export(spark: SparkSession, output_dir: str, table: str, target_path: str | None = None) -> DataFrame:
+    """The current rows of a published table. With a new ``target_path``, also written there as plain Parquet."""
+    rows = VersionedFolder(spark, output_dir).current().table(table)
+    if target_path:
+        rows.write.parquet(target_path)
+    return rows
+
+
 def fit_and_publish(pairs: DataFrame, output_dir: str | None, settings: Settings) -> DataFrame:
     """Save a model of ``pairs`` under ``model`` and publish its lists as ``recommendations``."""
     spark = pairs.sparkSession

@@ -88,6 +88,12 @@ class VersionedFolder:
         name = Location(self.spark, f"{self.root}/_versions").last_name()
         return self.version(int(name.removesuffix(".json"))) if name else None
 
+    def current(self) -> Version:
+        """The newest complete version. Raises ``FileNotFoundError`` if there is none."""
+        if (latest := self.latest()) is None:
+            raise FileNotFoundError(f"nothing has been published in {self.root}")
+        return latest
+
     def version(self, number: int) -> Version:
         """An earlier or the current version; the first has number 1."""
         return Version(self.spark, self.root, number, **json.loads(self._manifest(number).read_text()))

@@ -54,8 +54,7 @@ def run_model_update(
     every user and item with its number of events and pairs, and whether the stream added it.
     """
     folder = VersionedFolder(spark, model_dir)
-    if (latest := folder.latest()) is None:
-        raise FileNotFoundError(f"{model_dir} holds no model; fit or snapshot one first")
+    latest = folder.current()
     if "stream_start" not in latest.notes:
         folder.publish({"stream_start": latest.number}, **UPDATE_TABLES)
 

@@ -1,6 +1,5 @@
 """Comparing query results with plain SQL and with expected rows."""
 
-import math
 from pathlib import Path
 
 import duckdb
@@ -8,23 +7,31 @@ import pyarrow.parquet as pq
 import pytest
 
 from tacit.plans.definitions import sql_definitions
+from tacit.sources.versions import VersionedFolder
 
 
 def table_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def published(spark, folder, name):
+    """The current rows of a table in an output folder."""
+    return VersionedFolder(spark, str(folder)).current().table(name).collect()
+
+
 def assert_same_rows(actual, expected):
     """Equal tuples in any order; floats may differ by rounding."""
 
     def order(row):
         return repr([f"{value + 0.0:.6g}" if isinstance(value, float) else value for value in row])
 
+    def close(value):
+        return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
     actual, expected = sorted(map(tuple, actual), key=order), sorted(map(tuple, expected), key=order)
     assert len(actual) == len(expected)
     for row, wanted in zip(actual, expected):
-        close = [pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) and math.isfinite(v) else v for v in wanted]
-        assert list(row) == close
+        assert list(row) == [close(value) for value in wanted]
 
 
 def assert_matches_definition(result, name, data_dir):

@@ -42,13 +42,13 @@ CORRUPTED_LINES = [
     "1 6 .5 2024-01-01",
     "1 7 5. 9223372036854775808",
     "9223372036854775808 3 4 5",
-    "1 3 4 5",
-    "﻿1 3 4 5",
-    "１ 3 4 5",
+    "1\N{NO-BREAK SPACE}3 4 5",
+    "\N{BYTE ORDER MARK}1 3 4 5",
+    "\N{FULLWIDTH DIGIT ONE} 3 4 5",
     "1 3x 4 5",
     "1.0 3 4 5",
     "1,3,4,5",
-    "1 8 4 5 ",
+    "1 8 4 5\u2028",
     "1\x0b9\x0c4\r5 pasted text " + "x " * 500,
 ]
 PROPS = [
@@ -116,13 +116,16 @@ def awkward_tables():
     history = [feedback(USERS[:50], ITEMS[:34], -2 * DAY, 9) for _ in range(700)]
     history = [(*row[:3], sometimes(row[3], None, 0)) for row in history] + [(CRAWLER, i, 1.0, 5) for i in ITEMS[:34]]
     live = [feedback(USERS, ITEMS, 8 * DAY, 3) for _ in range(150)] + [(CRAWLER, ITEMS[34], 2.0, 9 * DAY)]
-    live = [(900 - n, *row[:3], sometimes(row[3] - rng.choice([0, 3600, 3601]), None), row[3]) for n, row in enumerate(live)]
+    live = [
+        (900 - n, *fields, sometimes(received - rng.choice([0, 3600, 3601]), None), received)
+        for n, (*fields, received) in enumerate(live)
+    ]
     requests = [
         (n, sometimes(rng.choice([3, *rng.sample(USERS, 2)]), None), rng.choice([None, -1, 0, 1, 3, 100]), live[n][5])
         for n in range(120)
     ]
     lines = ["\t".join(map(str, row)) for row in history] + CORRUPTED_LINES
-    moments = [None, datetime.datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime.datetime(2024, 3, 10, 2, 30, 0, 9)]
+    times = [None, datetime.datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime.datetime(2024, 3, 10, 2, 30, 0, 9)]
     file_names = ["notes.txt", "a.CSV", "experiment_results.csv"]
     file_names += [f"{s}_sweep_{p}.csv" for s in ("k", "iteration", "scalability") for p in ("offline", "online")]
     runs = _trial_runs(rng)
@@ -139,9 +142,9 @@ def awkward_tables():
         "trial_runs": runs + rng.sample(runs, 40),
         "training_log": [(n, rng.randrange(9), rng.choice(iterations), rng.choice(losses)) for n in range(120)],
         "result_files": [(n, rng.randrange(5), rng.choice(file_names), rng.choice(RESULT_TEXTS)) for n in range(70)],
-        "orders": [(n, sometimes(n % 9, None), rng.choice(moments)) for n in range(40)],
+        "orders": [(n, sometimes(n % 9, None), rng.choice(times)) for n in range(40)],
         "lineitem": [(rng.randrange(45), sometimes(rng.randrange(12), None)) for _ in range(200)],
-        "events": [(n // 2, moments[n % 3], sometimes(n, None), sometimes(1.5, None), PROPS[n // 3]) for n in range(72)],
+        "events": [(n // 2, times[n % 3], sometimes(n, None), sometimes(1.5, None), PROPS[n // 3]) for n in range(72)],
     }
 
 

@@ -18,6 +18,7 @@ def start_vectors(spark, pairs, settings):
 
 def dense_fit(spark, pairs, settings):
     start = start_vectors(spark, pairs, settings)
-    model = DenseModel({u: start("user", u) for u, _ in pairs}, {i: start("item", i) for _, i in pairs}, pairs, settings)
+    users, items = {u: start("user", u) for u, _ in pairs}, {i: start("item", i) for _, i in pairs}
+    model = DenseModel(users, items, pairs, settings)
     model.train(settings.max_iter)
     return model

@@ -1,5 +1,6 @@
 """Online updates against the dense brute-force model."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -8,13 +9,14 @@ import pytest
 from tacit import BASELINE
 from tacit.functions.vectors import entries
 from tacit.operators import online as operators
+from tacit.operators.training import loss_terms
 from tacit.plans import online
 from tacit.plans.inputs import live_events, read_stored_model
 from tacit.plans.serving import recommend_all_users
 from tacit.sources.models import load_model
 from tacit.sources.versions import VersionedFolder
 from tests.brute_force import DenseModel, days_of, feed_of, metrics, pairs_of
-from tests.compare import assert_same_rows, table_rows
+from tests.compare import assert_same_rows, published, table_rows
 from tests.starts import dense_fit, start_vectors
 
 
@@ -44,8 +46,8 @@ def test_refresh_replaces_the_touched_lists_and_leaves_the_others(spark, awkward
     users = dense.learn(pairs_of(feed_of(awkward_dir)))["user"]
     lists = [(u, rank, *entry) for u in users for rank, entry in enumerate(dense.top(u, 10), start=1)]
     assert_same_rows(online.refresh_recommendations(spark, awkward_dir, str(tmp_path)).collect(), lists)
-    table = VersionedFolder(spark, str(tmp_path)).latest().table("recommendations")
-    assert_same_rows(table.collect(), lists + [row for row in served if row.user_id not in users])
+    untouched = [row for row in served if row.user_id not in users]
+    assert_same_rows(published(spark, tmp_path, "recommendations"), lists + untouched)
 
 
 def test_daily_replay(spark, sample_dir, tmp_path):
@@ -79,6 +81,35 @@ def test_batches_of_one_event_are_the_strict_protocol(spark, awkward_dir, monkey
     assert_same_rows(last.update.model.vectors().select("side", "id", entries()).collect(), dense.entries())
 
 
+def test_a_small_batch_is_learned_from_its_neighbourhood_alone(spark, sample_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    settings = replace(BASELINE, online_iter=2)
+    dense = DenseModel.stored(sample_dir, settings)
+    user, item = min(dense.pairs, key=lambda pair: (dense.c[pair[1]], pair))
+    pairs = [(user, item), (-5, item), (user, -6)]
+    touched = dense.learn(pairs, start_vectors(spark, pairs, settings))
+    events = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], ["arrival", "user_id", "item_id"])
+    model, moved, *_ = operators.learn(read_stored_model(spark, sample_dir, settings), events)
+    assert_same_rows(model.vectors().select("side", "id", entries()).collect(), dense.entries())
+    assert {side: {row.id for row in rows.collect()} for side, rows in moved.items()} == touched
+    assert [model.user_count, model.item_count] == [len(vectors) for vectors in dense.vectors.values()]
+    assert loss_terms(model)[0].loss == pytest.approx(dense.loss())
+
+
+def test_every_event_is_ranked_before_its_batch_is_learned(spark, awkward_dir, configure, monkeypatch):
+    configure({"spark.tacit.tile_items": 16})
+    monkeypatch.setattr(operators, "STRETCH_BATCHES", 3)
+    feed = feed_of(awkward_dir)
+    dense, start = DenseModel.stored(awkward_dir, BASELINE), start_vectors(spark, pairs_of(feed), BASELINE)
+    size, expected = math.ceil(len(feed) / 4), []
+    for batch in range(4):
+        rows = feed[batch * size : (batch + 1) * size]
+        expected += [(row["event_id"], batch, gain) for row, gain in zip(rows, dense.gains(pairs_of(rows)))]
+        dense.learn(pairs_of(rows), start)
+    result = online.online_event_ranks(spark, awkward_dir, batches=4)
+    assert_same_rows(result.select("event_id", "batch", "gain").collect(), expected)
+
+
 def test_parameter_sweep(spark, awkward_dir):
     *earlier, newest = days_of(awkward_dir).values()
     expected = []
@@ -114,17 +145,17 @@ def test_new_ids_continue_the_stored_ones_in_order_of_arrival(spark, awkward_dir
     for row in feed_of(awkward_dir):
         if row[f"{side}_id"] not in stored:
             firsts.setdefault(row[f"{side}_id"], row["event_id"])
-    added = sorted(getattr(online, f"cold_start_{side}s")(spark, awkward_dir, str(tmp_path)).collect(), key=lambda r: r[2])
+    added = getattr(online, f"cold_start_{side}s")(spark, awkward_dir, str(tmp_path)).orderBy(f"{side}_idx").collect()
     assert [row[:3] for row in added] == [(*first, idx) for idx, first in enumerate(firsts.items(), len(stored))]
     assert side == "user" or all(row.c == 1 / (row.item_idx + 1) for row in added)
-    enlarged = dict(VersionedFolder(spark, str(tmp_path)).latest().table(f"{side}s").collect())
+    enlarged = dict(published(spark, tmp_path, f"{side}s"))
     assert enlarged == stored | {row[0]: row.vec for row in added}
 
 
 def test_registering_the_same_feed_again_changes_no_weight(spark, awkward_dir, tmp_path):
     first = online.register_events(spark, awkward_dir, str(tmp_path)).drop("change").collect()
     online.register_events(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(VersionedFolder(spark, str(tmp_path)).latest().table("positives").collect(), first)
+    assert_same_rows(published(spark, tmp_path, "positives"), first)
 
 
 @pytest.mark.parametrize(
@@ -134,6 +165,7 @@ def test_registering_the_same_feed_again_changes_no_weight(spark, awkward_dir, t
         (online.online_update_batch, 0),
         (online.refresh_recommendations, 0),
         (online.online_daily_replay, 0),
+        (online.online_event_ranks, 0),
         (online.online_parameter_sweep, 8),
     ],
 )
