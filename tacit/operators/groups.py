@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -17,6 +18,9 @@ from tacit.session import parallelism
 # Arrow batches that are packed together.
 PACKED_BATCHES = 25
 
+# Copies of its rows that one task may write.
+DIRECT_COPIES = 64
+
 
 def apply_to_groups(
     rows: DataFrame, groups: int, function: Callable[[pa.Table], pa.Table], schema: str, group: str = "group"
@@ -41,10 +45,24 @@ def pack_rows(rows: DataFrame, key: Sequence[str], drop_repeats: bool = False) -
     must be numbers or arrays of numbers, without nulls; ``arrays.unpacked`` reads them back.
     """
     schema = ", ".join(f"{name} {'int' if name in key else 'binary'}" for name in rows.columns)
-    return rows.mapInArrow(partial(_pack_batches, list(key), drop_repeats), parse_schema(schema))
+    return rows.mapInArrow(partial(pack_batches, list(key), drop_repeats), parse_schema(schema))
+
+
+def copied(rows: DataFrame, name: str, copies: int, key: Sequence[str]) -> DataFrame:
+    """Each row ``copies`` times, numbered from 0 as ``name``.
+
+    Many copies are made in two stages, so that the few tasks that hold a ``key`` do not write them all.
+    """
+    if copies <= DIRECT_COPIES:
+        return rows.selectExpr("*", f"explode(sequence(0, {copies - 1})) as {name}")
+    stride = math.isqrt(copies)
+    seeds = rows.selectExpr("*", f"explode(sequence(0, {stride - 1})) as _first")
+    spread = seeds.repartition(parallelism(rows.sparkSession), *key, "_first")
+    return spread.selectExpr(*rows.columns, f"explode(sequence(_first, {copies - 1}, {stride})) as {name}")
 
 
-def _pack_batches(key: list[str], drop_repeats: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack_batches(key: list[str], drop_repeats: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a task: what ``pack_rows`` does to a stream of batches."""
     while some := list(islice(batches, PACKED_BATCHES)):
         table = pa.Table.from_batches(some)
         if drop_repeats:

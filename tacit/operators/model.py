@@ -138,9 +138,9 @@ def stored_model(users: DataFrame, items: DataFrame, history: DataFrame, setting
         lambda: _count_valid(items, ITEM, settings.factors),
         lambda: counted(known),
     )
-    popular = popularity(item_counts(pairs), pair_count, [settings.alpha])
-    shared = items.join(popular.items.selectExpr("item_id as id", "share"), "id", "left")
-    return Model(_unit_weights(users), _weights(shared, popular, trials), pairs, trials, user_count, item_count)
+    counts = items.join(item_counts(pairs).withColumnRenamed("item_id", "id"), "id", "left")
+    popular = popularity(counts, pair_count, [settings.alpha])
+    return Model(_unit_weights(users), _weights(popular.items, popular, trials), pairs, trials, user_count, item_count)
 
 
 def as_trial(vectors: DataFrame, side: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import materialize, measure, spill
+from tacit.frames import Counted, broadcast_if_small, counted, materialize, measure
 from tacit.operators.groups import apply_to_groups
 from tacit.operators.interactions import ITEM, PAIR, SIDES, USER, degrees
 from tacit.settings import Sizing
@@ -28,10 +28,11 @@ def core(pairs: DataFrame, minimum: int) -> DataFrame:
         counts, found = measure(degrees(pairs), rare=F.count_if(is_rare))
         if not found["rare"]:
             return _with_counts(pairs, counts)
-        doomed = counts.where(is_rare) if passes < PLAIN_PASSES else _chase_cascades(pairs, counts, minimum)
+        rare = Counted(counts.where(is_rare), found["rare"])
+        doomed = rare if passes < PLAIN_PASSES else _chase_cascades(pairs, counts, minimum)
         for side in SIDES:
-            ids = doomed.where(f"side = '{side}'").selectExpr(f"id as {side}_id")
-            pairs = pairs.join(ids, f"{side}_id", "left_anti")
+            ids = doomed.rows.where(f"side = '{side}'").selectExpr(f"id as {side}_id")
+            pairs = pairs.join(broadcast_if_small(ids, doomed.total), f"{side}_id", "left_anti")
         pairs = materialize(pairs.select(*PAIR))
 
 
@@ -42,18 +43,17 @@ def _with_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, "user_pairs", "item_pairs")
 
 
-def _chase_cascades(pairs: DataFrame, counts: DataFrame, minimum: int) -> DataFrame:
+def _chase_cascades(pairs: DataFrame, counts: DataFrame, minimum: int) -> Counted:
     """``(side, id)`` that are sure to go, following chains of removals as far as one group can see.
 
     A chain runs through ids just above the minimum, so only their pairs are examined, in groups of
     bounded size. A group knows the true counts but only its own removals: it never dooms an id wrongly,
     and what it misses is left to the next pass.
     """
-    fragile = _with_counts(pairs, counts).where(f"least(user_pairs, item_pairs) < {2 * minimum}")
-    fragile, size = measure(fragile, rows=F.count("*"))
-    groups = math.ceil(size["rows"] / Sizing.of(pairs.sparkSession).chunk_rows)
+    fragile, total = counted(_with_counts(pairs, counts).where(f"least(user_pairs, item_pairs) < {2 * minimum}"))
+    groups = math.ceil(total / Sizing.of(pairs.sparkSession).chunk_rows)
     by_weaker_end = f"pmod(xxhash64(if(user_pairs <= item_pairs, user_id, item_id)), {groups})"
-    return spill(apply_to_groups(fragile, groups, partial(_peel, minimum), "side string, id bigint", by_weaker_end))
+    return counted(apply_to_groups(fragile, groups, partial(_peel, minimum), "side string, id bigint", by_weaker_end))
 
 
 def _peel(minimum: int, pairs: pa.Table) -> pa.Table:

@@ -23,7 +23,7 @@ from tacit.frames import Counted, broadcast_if_small, counted, local_frame, mate
 from tacit.functions.arrays import positions, unpacked, vector_column
 from tacit.functions.selection import pair_scores, quantum, rank_keys, top_unseen
 from tacit.functions.vectors import norm
-from tacit.operators.groups import apply_to_groups, pack_rows
+from tacit.operators.groups import apply_to_groups, copied, pack_rows
 from tacit.operators.model import by_trial
 from tacit.operators.ordering import numbered
 from tacit.session import cores
@@ -32,12 +32,10 @@ from tacit.threads import concurrently
 
 # A *seeker* is a user for whom a list is wanted.
 SEEKER_COLUMNS = ["trial", "id", "vec", "k", "floor", "ceiling"]
+SEEKER_SCHEMA = "trial int, id bigint, vec array<double>, k int, floor double, ceiling double"
 
 # ``best`` is a list, best first. Its ``cost`` is the negated ranking key, so that lists merge by sorting.
-LIST_SCHEMA = (
-    "trial int, id bigint, vec array<double>, k int, floor double, ceiling double, "
-    "best array<struct<cost: double, item_id: bigint, score: double>>"
-)
+LIST_SCHEMA = f"{SEEKER_SCHEMA}, best array<struct<cost: double, item_id: bigint, score: double>>"
 
 # The key that an item must reach to enter a list.
 BAR = "greatest(-get(best, k - 1).cost, floor)"
@@ -85,10 +83,9 @@ def top_lists(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int
     Returns:
         The users with their list ``best``. Those without any candidate are left out.
     """
-    users = _with_defaults(users, floor=-math.inf, ceiling=math.inf).select(*SEEKER_COLUMNS)
     seen = _with_defaults(seen, since=0).selectExpr("bigint(user_id) as id", "bigint(item_id) as item_id", "since")
     (users, demand), catalogue, seen = concurrently(
-        lambda: measure(users, users=F.count("*"), entries=F.sum("k")),
+        lambda: measure(as_seekers(users), users=F.count("*"), entries=F.sum("k")),
         lambda: tile_catalogue(items),
         lambda: Counted(seen, seen.count()),
     )
@@ -105,7 +102,7 @@ def top_lists(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int
             open_lists = lists.where("hopeful").withColumn("floor", F.expr(BAR)).drop("hopeful")
             seekers = Counted(open_lists, demand["users"])
             found, seen = _search(seekers, demand["entries"], seen, catalogue, tiles, decimals)
-            lists = stack(lists.where("not hopeful"), _merge_lists(open_lists.unionByName(found)))
+            lists = stack(lists.where("not hopeful"), merge_lists(open_lists.unionByName(found)))
         lists = lists.drop("hopeful")
     return lists.where("size(best) > 0")
 
@@ -140,6 +137,11 @@ def tile_catalogue(items: DataFrame) -> Catalogue:
     return Catalogue(materialize(tiled), trials, math.ceil(item_count / tile_items), tile_items)
 
 
+def as_seekers(users: DataFrame) -> DataFrame:
+    """The ``SEEKER_COLUMNS`` of users; without a ``floor`` or ``ceiling``, all scores are of interest."""
+    return _with_defaults(users, floor=-math.inf, ceiling=math.inf).select(*SEEKER_COLUMNS)
+
+
 def _with_defaults(rows: DataFrame, **defaults: float) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in rows.columns})
 
@@ -178,7 +180,7 @@ def _search(
     rows = _group_rows(seekers.rows, seen.rows, catalogue, tiles, shards)
     slot = f"(array_position({sql_array(trials)}, trial) - 1) * {len(tiles)} + tile - {tiles[0]}"
     groups, group = len(trials) * len(tiles) * shards, f"({slot}) * {shards} + shard"
-    return apply_to_groups(rows, groups, partial(_score_group, decimals), LIST_SCHEMA, group), seen
+    return apply_to_groups(rows, groups, partial(score_group, decimals), LIST_SCHEMA, group), seen
 
 
 def _group_rows(seekers: DataFrame, seen: DataFrame, catalogue: Catalogue, tiles: range, shards: int) -> DataFrame:
@@ -194,19 +196,19 @@ def _group_rows(seekers: DataFrame, seen: DataFrame, catalogue: Catalogue, tiles
     pairs = pack_rows(pairs, ["since", "tile", "shard"], drop_repeats=True)
     return stack(
         users.selectExpr("*", f"explode(sequence({tiles[0]}, {tiles[-1]})) as tile"),
-        candidates.selectExpr("*", f"explode(sequence(0, {shards - 1})) as shard"),
+        copied(candidates, "shard", shards, ["trial", "tile"]),
         pairs.selectExpr("*", f"explode({sql_array(catalogue.trials)}) as trial").where("trial >= since"),
     )
 
 
-def _merge_lists(lists: DataFrame) -> DataFrame:
+def merge_lists(lists: DataFrame) -> DataFrame:
     """One list per user out of one per tile; a user whose merged list lies above the ceiling drops out."""
     by_user = lists.groupBy("trial", "id", "k", "floor", "ceiling")
     merged = by_user.agg(F.first("vec").alias("vec"), F.flatten(F.collect_list("best")).alias("entries"))
     return merged.selectExpr(*SEEKER_COLUMNS, "slice(sort_array(entries), 1, k) as best").where(f"{BAR} <= ceiling")
 
 
-def _score_group(decimals: int | None, rows: pa.Table) -> pa.Table:
+def score_group(decimals: int | None, rows: pa.Table) -> pa.Table:
     """The group's seekers, each with the list ``best`` of the group's candidates."""
     ids, k = unpacked(rows["id"], np.int64), unpacked(rows["k"], np.int32)
     floor, ceiling = unpacked(rows["floor"]), unpacked(rows["ceiling"])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tacit.frames import materialize, stack
+from tacit.frames import broadcast_if_small, counted, materialize, stack
 from tacit.functions.vectors import dot
 from tacit.operators.groups import apply_to_groups
 from tacit.operators.interactions import PAIR
@@ -46,16 +46,18 @@ def answer_as_of(
 ) -> DataFrame:
     """``(request_id, user_id, item_list)``, leaving out ``history`` and what was seen before ``requested_ts``.
 
-    ``sightings`` has one row ``(user_id, item_id, seen_ts)`` per pair. A list can only hold items that the
+    ``sightings`` has rows ``(user_id, item_id, seen_ts)``. A list can only hold items that the
     user never sees, of which the best ``k`` suffice, or items that they see later. Going back in time,
     such candidates only ever join, so one backward scan over a user's candidates and requests answers
     them all. The scan is cut into chunks; each passes its best candidates on to the earlier times.
     """
-    seekers = materialize(_seekers(requests, users))
+    seekers, seeker_count = counted(_seekers(requests, users))
     owners = seekers.selectExpr("id as user_id", "vec", "k as depth")
-    ever_seen = history.select(*PAIR).unionByName(sightings.select(*PAIR))
+    asking = broadcast_if_small(owners.select("user_id"), seeker_count)
+    theirs = stack(history.select(*PAIR), sightings).join(asking, "user_id", "left_semi")
+    ever_seen = materialize(theirs.groupBy(*PAIR).agg(F.expr("if(any(seen_ts is null), null, min(seen_ts)) as time")))
     never_seen = list_entries(top_lists(seekers, items, ever_seen)).selectExpr(*PAIR, f"{END_OF_TIME} as time")
-    seen_later = sightings.join(history, PAIR, "left_anti").selectExpr(*PAIR, "seen_ts as time")
+    seen_later = ever_seen.where("time is not null")
     candidates = (
         stack(never_seen, seen_later)
         .join(items.selectExpr("id as item_id", "vec as item_vec"), "item_id")

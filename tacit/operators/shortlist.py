@@ -1,51 +1,162 @@
-"""Approximate recommendations from a shortlist of the catalogue.
+"""Approximate recommendations from shortlists, for catalogues too large to search for every user.
 
-Few items ever reach anyone's top ten. Some users act as *scouts*: they search the whole catalogue, and
-the items near the top of their lists form the shortlist that serves everybody. The scouts also prove
-the shortlist: if nearly every top item of a scout was found by another scout too, it would have served
-that scout, and so it serves a user like them. Until then, more scouts are sent.
+Users whose vectors point the same way like the same items. So a sample of users act as *guides*: each
+shortlists the items that score almost as well for it as its own top ones, and every user searches only
+the shortlist of the nearest guide. What "almost" must mean is measured on the guides themselves, by
+asking how far their true top items fall short for the nearest other guide.
 """
 
 from __future__ import annotations
 
-import logging
+import math
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import materialize, measure
-from tacit.operators.estimates import hash_sample
-from tacit.operators.ranking import list_entries, top_lists
+from tacit.frames import broadcast_if_small, materialize, stack
+from tacit.functions.arrays import matrix
+from tacit.functions.selection import pair_scores
+from tacit.functions.vectors import norm
+from tacit.operators.groups import apply_to_groups, pack_batches, pack_rows
+from tacit.operators.model import ONLY
+from tacit.operators.ranking import (
+    LIST_SCHEMA,
+    SEEKER_COLUMNS,
+    SEEKER_SCHEMA,
+    as_seekers,
+    list_entries,
+    merge_lists,
+    recommend,
+    score_group,
+    top_lists,
+)
+from tacit.settings import Sizing
+from tacit.threads import concurrently
 
-log = logging.getLogger(__name__)
+# Enough guides to measure the recall, and few enough to hand to every task.
+MIN_GUIDES, MAX_GUIDES = 256, 4_096
 
-FIRST_SCOUTS = 1_000
-SCOUT_GROWTH = 4
+# Vectors that are compared with all guides at a time.
+BATCH_ROWS = 500
 
-# Scouts search this many times deeper than the lists that are served.
-SCOUT_DEPTH = 2
+SHORTLIST_SCHEMA = "item_id binary, item_vec binary, guide int, tile int"
 
 
-def shortlist_recommend(users: DataFrame, items: DataFrame, seen: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
+class Guides(NamedTuple):
+    """Per guide, its vector scaled to length 1, and the score from which it shortlists an item."""
+
+    directions: np.ndarray
+    thresholds: np.ndarray
+
+
+def shortlist_recommend(users: DataFrame, items: DataFrame, seen: DataFrame, k: int, recall: float = 0.96) -> DataFrame:
     """Like ``ranking.recommend``, but only about the share ``recall`` of the rows is truly in the top ``k``.
 
-    Scores are exact, and a user whom the shortlist cannot give ``k`` items searches the whole catalogue.
+    Scores are exact, and a user whose shortlist has fewer than ``k`` unseen items searches the whole
+    catalogue. So does everyone where that is cheaper: if the items fit one tile or the users one shard.
     """
-    users = users.withColumn("k", F.lit(k))
-    total, scouts = users.count(), FIRST_SCOUTS
-    while scouts < total:
-        sent = hash_sample(users, "id", scouts, total).withColumn("k", F.lit(SCOUT_DEPTH * k))
-        finds = list_entries(top_lists(sent, items, seen)).groupBy(F.col("item_id").alias("id"))
-        shortlist, proof = measure(
-            finds.agg(F.count("*").alias("scouts"), F.count_if(F.col("rank") <= k).alias("top")),
-            items=F.count("*"),
-            recall=F.expr("coalesce(try_divide(sum(if(scouts > 1, top, 0)), sum(top)), 0D)"),
-        )
-        log.info("%d scouts shortlist %d items, estimated recall %.3f", scouts, proof["items"], proof["recall"])
-        if proof["recall"] >= recall:
-            lists = top_lists(users, items.join(shortlist, "id", "left_semi"), seen)
-            served = materialize(lists.where("size(best) = k"))
-            unserved = users.join(served, "id", "left_anti")
-            return list_entries(served.unionByName(top_lists(unserved, items, seen)))
-        scouts *= SCOUT_GROWTH
-    return list_entries(top_lists(users, items, seen))
+    user_count, item_count = concurrently(users.count, items.count)
+    sizing = Sizing.of(users.sparkSession)
+    if item_count <= sizing.tile_items or user_count <= sizing.shard_users:
+        return recommend(users, items, seen, k)
+    seekers = as_seekers(users.withColumn("k", F.lit(k)))
+    directed = seekers.where(norm("vec") > 0)
+    sample = directed.orderBy(F.xxhash64("id")).limit(min(max(math.isqrt(user_count), MIN_GUIDES), MAX_GUIDES))
+    guides = _train_guides(sample, items, seen, k, recall)
+    if guides is None:
+        return recommend(users, items, seen, k)
+    served = materialize(_search_shortlists(directed, items, seen, guides).where("size(best) = k"))
+    return list_entries(served.unionByName(top_lists(seekers.join(served, "id", "left_anti"), items, seen)))
+
+
+def _train_guides(sample: DataFrame, items: DataFrame, seen: DataFrame, k: int, recall: float) -> Guides | None:
+    """Guides from the sampled users that have a full list; ``None`` if these are too few to measure on."""
+    entries = list_entries(top_lists(sample, items, seen).where("size(best) = k"), "vec")
+    found = entries.join(items.selectExpr("id as item_id", "vec as item_vec"), "item_id").toArrow()
+    if found.num_rows < k * MIN_GUIDES // 2:
+        return None
+    found = found.sort_by([("user_id", "ascending"), ("rank", "ascending")])
+    vectors, tops = (matrix(found[name].combine_chunks()) for name in ("vec", "item_vec"))
+    directions = vectors[::k] / np.linalg.norm(vectors[::k], axis=1, keepdims=True)
+    bars = pair_scores(directions, tops[k - 1 :: k])
+
+    likeness = directions @ directions.T
+    np.fill_diagonal(likeness, -np.inf)
+    nearest = likeness.argmax(axis=1).repeat(k)
+    shortfall = np.quantile(bars[nearest] - pair_scores(directions[nearest], tops), recall)
+    return Guides(directions, bars - shortfall - 1e-9 * np.abs(tops).max())
+
+
+def _search_shortlists(seekers: DataFrame, items: DataFrame, seen: DataFrame, guides: Guides) -> DataFrame:
+    """Each seeker's list from the shortlist of their guide. A guide with many users or items gets many groups."""
+    spark = seekers.sparkSession
+    items = items.selectExpr("id as item_id", "vec as item_vec", "xxhash64(id) as hash")
+    followers, listed = concurrently(
+        lambda: materialize(seekers.mapInArrow(partial(_followers, guides), f"{SEEKER_SCHEMA}, guide int")),
+        lambda: materialize(items.mapInArrow(partial(_listings, guides, ["item_id"]), "item_id bigint, guide int")),
+    )
+    shards, tiles = concurrently(
+        lambda: _parts(followers, guides, Sizing.of(spark).shard_users),
+        lambda: _parts(listed, guides, Sizing.of(spark).tile_items),
+    )
+    first_group = np.cumsum(shards * tiles) - shards * tiles
+    grids = pa.table({"guide": np.arange(len(shards)), "shards": shards, "tiles": tiles, "first_group": first_group})
+    grids = broadcast_if_small(spark.createDataFrame(grids), MAX_GUIDES)
+
+    def addressed(rows: DataFrame, shard: str, tile: str, *columns: str) -> DataFrame:
+        placed = rows.join(grids, "guide").selectExpr("*", f"{shard} as to_shard", f"{tile} as to_tile")
+        return placed.selectExpr("int(first_group + to_shard * tiles + to_tile) as group", *columns)
+
+    own_shard, all_shards = "pmod(xxhash64(id), shards)", "explode(sequence(0, shards - 1))"
+    own_tile, all_tiles = "pmod(xxhash64(item_id), tiles)", "explode(sequence(0, tiles - 1))"
+    shortlists = items.mapInArrow(partial(_packed_shortlists, guides, tiles), SHORTLIST_SCHEMA)
+    hidden = seen.selectExpr("bigint(user_id) as id", "bigint(item_id) as item_id").distinct().join(followers, "id")
+    hidden = hidden.join(listed, ["guide", "item_id"], "left_semi")
+    rows = stack(
+        pack_rows(addressed(followers, own_shard, all_tiles, *SEEKER_COLUMNS[1:]), ["group"]),
+        pack_rows(addressed(hidden, own_shard, own_tile, "id as seen_user", "item_id as seen_item"), ["group"]),
+        addressed(shortlists, all_shards, "tile", "item_id", "item_vec"),
+    ).selectExpr("*", f"{ONLY} as trial", "0 as tile")
+    return merge_lists(apply_to_groups(rows, int(shards @ tiles), partial(score_group, None), LIST_SCHEMA))
+
+
+def _parts(rows: DataFrame, guides: Guides, part_rows: int) -> np.ndarray:
+    """Per guide, into how many parts of about ``part_rows`` its rows are cut; at least one."""
+    counts = dict(rows.groupBy("guide").count().collect())
+    return np.array([math.ceil(counts.get(guide, 1) / part_rows) for guide in range(len(guides.thresholds))])
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, BATCH_ROWS) for batch in batches for first in range(0, len(batch), BATCH_ROWS))
+
+
+def _followers(guides: Guides, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Users with their nearest ``guide``."""
+    for users in _slices(batches):
+        nearest = (matrix(users["vec"]) @ guides.directions.T).argmax(axis=1)
+        yield users.append_column("guide", pa.array(nearest, pa.int32()))
+
+
+def _listings(guides: Guides, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some columns of the items, once for each ``guide`` that shortlists them."""
+    for items in _slices(batches):
+        listed, guide = np.nonzero(matrix(items["item_vec"]) @ guides.directions.T >= guides.thresholds)
+        yield items.select(columns).take(listed).append_column("guide", pa.array(guide, pa.int32()))
+
+
+def _packed_shortlists(
+    guides: Guides, tiles: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The listings with their vectors, packed by guide and tile before they leave the task."""
+
+    def tiled(listings: pa.RecordBatch) -> pa.RecordBatch:
+        tile = listings["hash"].to_numpy() % tiles[listings["guide"].to_numpy()]
+        return listings.drop_columns("hash").append_column("tile", pa.array(tile, pa.int32()))
+
+    listings = _listings(guides, ["item_id", "item_vec", "hash"], batches)
+    return pack_batches(["guide", "tile"], False, map(tiled, listings))

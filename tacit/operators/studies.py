@@ -18,7 +18,7 @@ TRIAL_KEY = ["study_id", "sweep", "protocol", *GRID_PARAMETERS, "top_k", "w_new"
 FIGURES = ["final_loss", "hr_at_k", "ndcg_at_k", "runtime_seconds"]
 
 # Iterations of a training log that one window holds.
-ITERATION_BAND = 65_536
+ITERATION_BAND = 8_192
 
 
 def current_runs(runs: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def iterate(model: Model, done: int = 0) -> Iterator[Progress]:
         seconds = {trial: seconds[trial] + shares[trial] for trial in trials}
         losses = swept_loss(users, items, trials)
         for trial, loss in losses.items():
-            log.info("trial %d, iteration %d: loss %.6f [%s]", trial, iteration, loss, trend(loss, previous[trial]))
+            mark = trend(loss, previous[trial])
+            log.info("trial %d, iteration %d: loss %.6f [%s], %.1f s", trial, iteration, loss, mark, seconds[trial])
         previous = losses
         yield Progress(iteration, losses, seconds, model, {USER: users, ITEM: items})
         clock = time.perf_counter()

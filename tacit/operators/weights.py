@@ -17,7 +17,7 @@ from tacit.frames import measure
 
 @dataclass(frozen=True)
 class Popularity:
-    """Items as ``(item_id, users, share)``, and the sums that turn shares into weights."""
+    """Items with their ``users`` and their ``share`` of all pairs, and the sums that turn shares into weights."""
 
     items: DataFrame
     item_count: int

@@ -85,7 +85,7 @@ class Sizing:
     shard_users: int = 50_000
     chunk_rows: int = 250_000
     wave_factors: int = 512
-    summary_cells: int = 250_000
+    summary_cells: int = 1_000_000
     broadcast_rows: int = 1_000_000
 
     @classmethod

@@ -124,7 +124,7 @@ def stream_recommend(
 
     def respond(batch: Batch) -> Changes:
         feed = complete_events(read_table(spark, data_dir, "live_events"))
-        sightings = feed.groupBy(*PAIR).agg(F.min("received_ts").alias("seen_ts"))
+        sightings = feed.selectExpr(*PAIR, "received_ts as seen_ts")
         answers = answer_as_of(batch.rows, *stored_inputs(spark, data_dir), sightings)
         return Changes({"answers": Write(answers, append=True)})
 

@@ -110,7 +110,9 @@ def run_item_weights(
         return weights(item_counts(distinct_pairs(history)).selectExpr("*", "0L as new_users"))
 
     def add(batch: Batch) -> Changes:
-        new = batch.rows.join(history, PAIR, "left_anti").selectExpr("item_id", "1L as users", "1L as new_users")
+        # Cut down to the batch's pairs first, the history is only scanned and not shuffled.
+        known = distinct_pairs(history).join(batch.rows, PAIR, "left_semi")
+        new = batch.rows.join(known, PAIR, "left_anti").selectExpr("item_id", "1L as users", "1L as new_users")
         counts = batch.version.table("weights").drop("c").unionByName(new).groupBy("item_id")
         return Changes(weights(counts.agg(F.sum("users").alias("users"), F.sum("new_users").alias("new_users"))))
 

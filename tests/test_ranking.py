@@ -7,12 +7,11 @@ from hypothesis import strategies as st
 
 from tacit.frames import local_frame
 from tacit.functions.selection import pair_scores, rank_keys, top_unseen
-from tacit.operators import shortlist
 from tacit.operators.interactions import PAIR
 from tacit.operators.ranking import recommend
 from tacit.plans import evaluation, serving
 from tests.brute_force import pairs_of
-from tests.compare import assert_same_rows, table_rows
+from tests.compare import assert_matches_definition, assert_same_rows, table_rows
 
 VECTORS = "trial int, id bigint, vec array<double>"
 
@@ -61,16 +60,20 @@ def test_lists_do_not_depend_on_the_tiles(spark, configure):
     assert_same_rows(recommend(user_rows, item_rows, seen_rows, 3).drop("score").collect(), expected)
 
 
-def test_a_shortlist_serves_everyone_and_finds_most_top_items(spark, larger_dir, monkeypatch):
-    monkeypatch.setattr(shortlist, "FIRST_SCOUTS", 150)
+def test_shortlists_serve_everyone_and_find_most_top_items(spark, larger_dir, configure):
     exact = serving.recommend_all_users(spark, larger_dir).orderBy("rank").collect()
+    configure({"spark.tacit.tile_items": 150, "spark.tacit.shard_users": 20})
     rough = serving.approx_recommend_all_users(spark, larger_dir).collect()
     last_score = {row.user_id: row.score for row in exact}
     assert sorted(row[:2] for row in rough) == sorted(row[:2] for row in exact)
-    assert np.mean([row.score >= last_score[row.user_id] for row in rough]) >= 0.9
+    assert 0.9 <= np.mean([row.score >= last_score[row.user_id] for row in rough]) < 1
     assert not set(pairs_of(rough)) & set(pairs_of(table_rows(larger_dir, "rating_events")))
 
 
+def test_a_catalogue_of_one_tile_is_searched_in_full(spark, sample_dir):
+    assert_matches_definition(serving.approx_recommend_all_users(spark, sample_dir), "recommend_all_users", sample_dir)
+
+
 @pytest.mark.parametrize("error", [0.005, 0.08])
 def test_sampled_metrics_stay_within_their_error(spark, larger_dir, error):
     exact = evaluation.ranking_metrics(spark, larger_dir, [10]).first()
