@@ -14,11 +14,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tacit.frames import counted, sql_array
+from tacit.frames import Counted, counted, sql_array
 from tacit.functions.vectors import normal_vector
 from tacit.operators.interactions import ITEM, PAIR, USER, distinct_pairs, with_side
-from tacit.operators.weights import Popularity, item_counts, popularity
+from tacit.operators.weights import Popularity, item_counts, popularity, weight_formula
+from tacit.session import parallelism
 from tacit.settings import Settings
 from tacit.threads import concurrently
 
@@ -29,6 +31,9 @@ ONLY = 0
 
 VECTOR_COLUMNS = ["trial", "id", "vec", "c"]
 
+# Ids take few bytes and so few partitions, but drawing their vectors is worth a task for this many.
+MIN_TASK_VECTORS = 5_000
+
 
 @dataclass(frozen=True)
 class Model:
@@ -85,15 +90,14 @@ class Model:
         return replace(self, users=users, items=items, trials={**self.trials, **other.trials})
 
 
-def by_trial(expressions: Mapping[int, str]) -> str:
-    """SQL that picks an expression by the ``trial`` column; null for other trials."""
-    return f"case trial {' '.join(f'when {trial} then {sql}' for trial, sql in expressions.items())} end"
+def by_trial(constants: Mapping[int, object]) -> str:
+    """SQL that picks a constant by the ``trial`` column; null for other trials."""
+    return f"try_element_at(map({', '.join(f'{trial}, {sql}' for trial, sql in constants.items())}), trial)"
 
 
 def setting(trials: Trials, name: str, sql_type: str) -> str:
     """SQL for the named setting of each row's trial."""
-    values = {trial: f"{sql_type}('{getattr(settings, name)}')" for trial, settings in trials.items()}
-    return by_trial(values) if len(set(values.values())) > 1 else values[min(trials)]
+    return by_trial({trial: f"{sql_type}('{getattr(settings, name)}')" for trial, settings in trials.items()})
 
 
 def for_each_trial(rows: DataFrame, trials: Trials) -> DataFrame:
@@ -101,29 +105,30 @@ def for_each_trial(rows: DataFrame, trials: Trials) -> DataFrame:
     return rows.selectExpr(f"explode({sql_array(trials)}) as trial", "*")
 
 
-def random_start(ids: DataFrame, side: str, trials: Trials) -> DataFrame:
+def random_start(ids: Counted, side: str, trials: Trials) -> DataFrame:
     """Add ``trial`` and a start vector ``vec`` to each ``id``. Trials with equal seeds share their draws."""
-    starts = {trial: (s.seed, s.init_mean, s.init_stdev) for trial, s in trials.items()}
-    columns = {start: f"draws_{trial}" for trial, start in starts.items()}
-    longest = max(settings.factors for settings in trials.values())
-    draws = {
-        column: normal_vector(f"{seed}L, '{side}', id", longest, mean, stdev)
-        for (seed, mean, stdev), column in columns.items()
-    }
-    vector = by_trial({trial: f"slice({columns[starts[trial]]}, 1, {s.factors})" for trial, s in trials.items()})
-    return for_each_trial(ids.withColumns(draws), trials).selectExpr("trial", *ids.columns, f"{vector} as vec")
+    rows, longest = ids.rows, max(settings.factors for settings in trials.values())
+    tasks = min(ids.total * len(trials) // MIN_TASK_VECTORS, parallelism(rows.sparkSession))
+    if tasks > 1:
+        rows = rows.repartition(tasks, "id")
+    starts: dict[tuple, int] = {}
+    start_of = {t: starts.setdefault((s.seed, s.init_mean, s.init_stdev), len(starts)) for t, s in trials.items()}
+    draws = F.array(*(normal_vector(f"{seed}L, '{side}', id", longest, mean, stdev) for seed, mean, stdev in starts))
+    vector = f"slice(draws[{by_trial(start_of)}], 1, {setting(trials, 'factors', 'int')}) as vec"
+    return for_each_trial(rows.withColumn("draws", draws), trials).selectExpr("trial", *rows.columns, vector)
 
 
 def new_model(pairs: DataFrame, trials: Trials) -> Model:
     """An untrained model of the distinct ``pairs``: random vectors and popularity weights."""
     pairs, pair_count = counted(pairs.selectExpr(*(f"bigint({name}) as {name}" for name in PAIR), "false as fresh"))
-    (user_ids, user_count), popular = concurrently(
+    user_ids, popular = concurrently(
         lambda: counted(pairs.selectExpr("user_id as id").distinct()),
         lambda: popularity(item_counts(pairs), pair_count, (s.alpha for s in trials.values())),
     )
+    item_ids = Counted(popular.items.withColumnRenamed("item_id", "id"), popular.item_count)
     users = _unit_weights(random_start(user_ids, USER, trials))
-    items = _weights(random_start(popular.items.withColumnRenamed("item_id", "id"), ITEM, trials), popular, trials)
-    return Model(users, items, pairs, trials, user_count, popular.item_count)
+    items = _weights(random_start(item_ids, ITEM, trials), popular, trials)
+    return Model(users, items, pairs, trials, user_ids.total, item_ids.total)
 
 
 def stored_model(users: DataFrame, items: DataFrame, history: DataFrame, settings: Settings) -> Model:
@@ -159,7 +164,8 @@ def _unit_weights(users: DataFrame) -> DataFrame:
 
 
 def _weights(items: DataFrame, popular: Popularity, trials: Trials) -> DataFrame:
-    weight = by_trial({trial: popular.weight(s.w0, s.alpha) for trial, s in trials.items()})
+    normaliser = by_trial({trial: f"{popular.normalisers[s.alpha]}D" for trial, s in trials.items()})
+    weight = weight_formula(setting(trials, "w0", "double"), setting(trials, "alpha", "double"), normaliser)
     return items.selectExpr("trial", "id", "vec", f"{weight} as c")
 
 

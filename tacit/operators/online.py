@@ -117,9 +117,9 @@ def admit(events: DataFrame, side: str, known: Counted, trials: Trials) -> Count
     older weights stay as they are until the next full training.
     """
     firsts = events.groupBy(F.col(f"{side}_id").alias("id")).agg(F.min("arrival").alias("arrival"))
-    indexed, total = numbered(firsts.join(known.rows, "id", "left_anti"), ["arrival", "id"], "idx", start=known.total)
+    indexed = numbered(firsts.join(known.rows, "id", "left_anti"), ["arrival", "id"], "idx", start=known.total)
     weight = "1D" if side == USER else f"{setting(trials, 'w0', 'double')} / (idx + 1)"
-    return Counted(random_start(indexed, side, trials).selectExpr("*", f"{weight} as c"), total)
+    return Counted(random_start(indexed, side, trials).selectExpr("*", f"{weight} as c"), indexed.total)
 
 
 def replay(model: Model, events: DataFrame, new_ids: str = RANDOM) -> Iterator[Step]:

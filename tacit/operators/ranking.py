@@ -157,7 +157,7 @@ def _waves(tiles: int) -> Iterator[range]:
 def _could_gain(catalogue: Catalogue, tiles: range, decimals: int | None) -> Column:
     """Whether some item of the tiles might enter a list, judging by their longest vector and smallest id."""
     extremes = catalogue.within(tiles).groupBy("trial").agg(F.max(norm("vec")), F.min("id")).collect()
-    bound = norm("vec") * F.expr(by_trial({trial: f"{longest!r}D" for trial, longest, _ in extremes})) * (1 + 1e-12)
+    bound = norm("vec") * F.expr(by_trial({trial: f"{longest}D" for trial, longest, _ in extremes})) * (1 + 1e-12)
     first_id = min(first for _, _, first in extremes)
     wins_ties = F.expr(f"size(best) = k and get(best, k - 1).cost <= 0 and get(best, k - 1).item_id < {first_id}")
     settled = (bound <= quantum(decimals) / 4) & wins_ties

@@ -38,6 +38,9 @@ from tacit.operators.ranking import (
 from tacit.settings import Sizing
 from tacit.threads import concurrently
 
+# An exact search of up to this many shards times tiles costs less than making shortlists.
+EXACT_GROUPS = 50
+
 # Enough guides to measure the recall, and few enough to hand to every task.
 MIN_GUIDES, MAX_GUIDES = 256, 4_096
 
@@ -58,11 +61,12 @@ def shortlist_recommend(users: DataFrame, items: DataFrame, seen: DataFrame, k:
     """Like ``ranking.recommend``, but only about the share ``recall`` of the rows is truly in the top ``k``.
 
     Scores are exact, and a user whose shortlist has fewer than ``k`` unseen items searches the whole
-    catalogue. So does everyone where that is cheaper: if the items fit one tile or the users one shard.
+    catalogue. So does everyone where that is cheaper than making shortlists.
     """
     user_count, item_count = concurrently(users.count, items.count)
     sizing = Sizing.of(users.sparkSession)
-    if item_count <= sizing.tile_items or user_count <= sizing.shard_users:
+    shards, tiles = user_count / sizing.shard_users, item_count / sizing.tile_items
+    if min(shards, tiles) <= 1 or shards * tiles <= EXACT_GROUPS:
         return recommend(users, items, seen, k)
     seekers = as_seekers(users.withColumn("k", F.lit(k)))
     directed = seekers.where(norm("vec") > 0)

@@ -34,7 +34,7 @@ def pending_trials(runs: DataFrame, grid: Mapping[str, Sequence[float]]) -> Data
     """Per study, the combinations of ``grid`` without a grid run that has a hit rate, numbered from 1."""
     types = dict(runs.dtypes)
     combinations = (
-        ", ".join(f"{types[name]}({value!r}) as {name}" for name, value in zip(grid, values))
+        ", ".join(f"{types[name]}({value}) as {name}" for name, value in zip(grid, values))
         for values in itertools.product(*map(sorted, grid.values()))
     )
     trials = F.expr(f"array({', '.join(f'struct({fields})' for fields in combinations)})")

@@ -24,9 +24,13 @@ class Popularity:
     normalisers: Mapping[float, float]
 
     def weight(self, w0: float, alpha: float, share: str = "share") -> str:
-        """SQL for the weight of an item; 0 where its share is null."""
-        total = self.normalisers[alpha]
-        return f"coalesce({w0!r}D * pow({share}, {alpha!r}D) / {total!r}D, 0D)" if total else "0D"
+        """SQL for the weight of an item."""
+        return weight_formula(f"{w0}D", f"{alpha}D", f"{self.normalisers[alpha]}D", share)
+
+
+def weight_formula(w0: str, alpha: str, normaliser: str, share: str = "share") -> str:
+    """SQL for a weight, from SQL for its parts; 0 where the share is null."""
+    return f"coalesce(try_divide({w0} * pow({share}, {alpha}), {normaliser}), 0D)"
 
 
 def item_counts(pairs: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tacit.frames import counted, sql_array
 from tacit.operators.estimates import hash_sample, sample_size
 from tacit.operators.evaluation import GAIN, mark_known, metric_columns, outcome_sums, pair_ranks, popularity_ranks
-from tacit.operators.interactions import PAIR, distinct_pairs
-from tacit.operators.weights import item_counts
+from tacit.operators.interactions import ITEM, PAIR, USER, distinct_pairs
 from tacit.plans.inputs import history_pairs, live_events, offline_split, stored_inputs
 
 STATUS = """case when known_user is null then 'cold_user' when known_item is null then 'cold_item'
@@ -42,14 +41,12 @@ def ranking_metrics(spark: SparkSession, data_dir: str, lengths: Sequence[int] =
 
 def metrics_by_item_popularity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The stored model's metrics by the item's users, in powers of two: does it hit only bestsellers?"""
-    ranked = pair_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir), k)
-    by_item = ranked.groupBy("item_id").agg(*outcome_sums())
-    return (
-        by_item.join(item_counts(history_pairs(spark, data_dir)), "item_id", "left")
-        .groupBy(F.expr("coalesce(shiftleft(1L, length(bin(users)) - 1), 0) as band"))
-        .agg(*(F.sum(name).alias(name) for name in ("events", "hits", "gain")))
-        .select("band", "events", "hits", *metric_columns())
-    )
+    return _metrics_by_band(spark, data_dir, ITEM, k)
+
+
+def metrics_by_user_activity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The stored model's metrics by the user's items, in powers of two: how much history does it need?"""
+    return _metrics_by_band(spark, data_dir, USER, k)
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10, error: float = 0.005) -> DataFrame:
@@ -64,3 +61,17 @@ def popularity_baseline_metrics(spark: SparkSession, data_dir: str, k: int = 10)
     """The offline protocol's metrics for simply recommending the most popular unseen items."""
     totals = popularity_ranks(offline_split(spark, data_dir), k).agg(*outcome_sums())
     return totals.select(F.col("events").alias("test_interactions"), "hits", *metric_columns())
+
+
+def _metrics_by_band(spark: SparkSession, data_dir: str, side: str, k: int) -> DataFrame:
+    """Metrics by the greatest power of two not above an id's number of pairs in the history; 0 for none."""
+    ranked = pair_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir), k)
+    pairs = history_pairs(spark, data_dir).groupBy(f"{side}_id").count()
+    return (
+        ranked.groupBy(f"{side}_id")
+        .agg(*outcome_sums())
+        .join(pairs, f"{side}_id", "left")
+        .groupBy(F.expr("coalesce(shiftleft(1L, length(bin(count)) - 1), 0) as band"))
+        .agg(*(F.sum(name).alias(name) for name in ("events", "hits", "gain")))
+        .select("band", "events", "hits", *metric_columns())
+    )

@@ -77,7 +77,7 @@ def missing_weight_ranges(
         F.count("*").alias("item_count"), F.min("share").alias("rarest"), F.max("share").alias("commonest")
     )
     ranges = (
-        f"struct({alpha!r}D as alpha, {w0!r}D as w0, item_count, {popular.weight(w0, alpha, 'rarest')} as weight_min, "
+        f"struct({alpha}D as alpha, {w0}D as w0, item_count, {popular.weight(w0, alpha, 'rarest')} as weight_min, "
         f"{popular.weight(w0, alpha, 'commonest')} as weight_max)"
         for alpha in alphas
         for w0 in w0s

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Counts observed during a job arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
 }
 
 _first_use = threading.Lock()

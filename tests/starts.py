@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tacit.frames import local_frame
+from tacit.frames import Counted, local_frame
 from tacit.operators.model import ONLY, random_start
 from tests.brute_force import DenseModel
 
@@ -12,7 +12,8 @@ def start_vectors(spark, pairs, settings):
     drawn = {}
     for side, ids in zip(("user", "item"), zip(*pairs)):
         frame = local_frame(spark, ({"id": key} for key in set(ids)), "id bigint")
-        drawn |= {(side, row.id): np.array(row.vec) for row in random_start(frame, side, {ONLY: settings}).collect()}
+        rows = random_start(Counted(frame, len(set(ids))), side, {ONLY: settings}).collect()
+        drawn |= {(side, row.id): np.array(row.vec) for row in rows}
     return lambda side, key: drawn[side, key]
 
 

@@ -1,17 +1,23 @@
-"""What must hold for the jobs to work on a cluster: bounded blocks, checked broadcasts and pruned scans."""
+"""What a cluster asks of the jobs: bounded blocks, retries, checked broadcasts and pruned scans."""
 
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from tacit import BASELINE
 from tacit.frames import broadcast_if_small
 from tacit.functions.arrays import load_arrays
-from tacit.operators.blocks import Lists, distribute
+from tacit.operators import sweep
+from tacit.operators.blocks import Lists, by_block, distribute
+from tacit.operators.groups import copied
 from tacit.operators.interactions import OPPOSITE
 from tacit.operators.model import new_model
 from tacit.operators.neighbours import neighbour_pages
+from tacit.operators.training import iterate
 from tacit.plans import ingest, matrix, reports
+from tacit.plans.inputs import read_stored_model
+from tests.brute_force import DenseModel
 
 
 def physical_plan(frame, capsys):
@@ -30,6 +36,29 @@ def test_an_id_with_a_third_of_the_pairs_fills_no_block(spark, configure, side):
     assert sum(sizes) == 12_000 and max(sizes) < 300
 
 
+def test_a_task_that_fails_midway_is_not_counted_twice(spark, awkward_dir, tiny_sizing, configure, monkeypatch):
+    configure({"spark.tacit.block_links": 25})
+
+    def failing_once(rows, trials, block_count, function, schema):
+        def update(table):
+            if table["block"][0].as_py() == block_count - 1 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("stopped by the test")
+            return function(table)
+
+        return by_block(rows, trials, block_count, update, schema)
+
+    monkeypatch.setattr(sweep, "by_block", failing_once)
+    states = iterate(read_stored_model(spark, awkward_dir, replace(BASELINE, max_iter=1)))
+    assert [state.loss[0] for state in states] == pytest.approx(DenseModel.stored(awkward_dir, BASELINE).train(1))
+
+
+def test_many_copies_are_written_by_many_tasks(spark):
+    copies = copied(spark.range(2, numPartitions=1), "copy", 150, ["id"])
+    rows = copies.selectExpr("*", "spark_partition_id() as task").collect()
+    assert sorted(row[:2] for row in rows) == [(key, copy) for key in range(2) for copy in range(150)]
+    assert len({row.task for row in rows}) > 2
+
+
 def test_a_table_is_broadcast_only_below_the_limit(spark, configure, capsys):
     configure({"spark.tacit.broadcast_rows": 10, "spark.sql.autoBroadcastJoinThreshold": -1})
     small, large = (spark.range(99).join(broadcast_if_small(spark.range(rows), rows), "id") for rows in (10, 11))
