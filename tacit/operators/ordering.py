@@ -39,8 +39,8 @@ def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int, name
     """The first ``count`` rows by ``order``, numbered from 1. A few are found without sorting the rest."""
     if count > Sizing.of(frame.sparkSession).chunk_rows:
         return numbered(frame, order, name).rows.where(F.col(name) <= count)
-    # A limit leaves one partition, in which the ids count from 0.
-    return frame.orderBy(*order).limit(count).withColumn(name, F.monotonically_increasing_id() + 1)
+    first = frame.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn(name, F.monotonically_increasing_id() + 1)
 
 
 def chunked(frame: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:

@@ -11,32 +11,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import Counted, broadcast_if_small, counted, materialize, measure
+from tacit.frames import Counted, broadcast_if_small, counted, materialize, measure, stack
 from tacit.operators.groups import apply_to_groups
-from tacit.operators.interactions import ITEM, PAIR, SIDES, USER, degrees
+from tacit.operators.interactions import ITEM, PAIR, SIDES, USER, both_ends, degrees
 from tacit.settings import Sizing
 
+ID = ["side", "id"]
+
 # Passes that remove only the ids already below the minimum. They do nearly all the work on real data.
 PLAIN_PASSES = 4
 
 
 def core(pairs: DataFrame, minimum: int) -> DataFrame:
-    """The largest subset of ``pairs`` in which every id has ``minimum`` pairs, with both ids' counts."""
+    """The largest subset of ``pairs`` in which every id has ``minimum`` pairs, with both ids' counts.
+
+    A pass removes some ids and lowers the counts of their neighbours. The pairs are scanned but never rewritten.
+    """
     pairs = materialize(pairs.select(*PAIR))
-    is_rare = F.col("pairs") < minimum
+    counts, is_rare = degrees(pairs), F.col("pairs") < minimum
     for passes in itertools.count():
-        counts, found = measure(degrees(pairs), rare=F.count_if(is_rare))
+        counts, found = measure(counts, rare=F.count_if(is_rare))
         if not found["rare"]:
             return _with_counts(pairs, counts)
-        rare = Counted(counts.where(is_rare), found["rare"])
-        doomed = rare if passes < PLAIN_PASSES else _chase_cascades(pairs, counts, minimum)
-        for side in SIDES:
-            ids = doomed.rows.where(f"side = '{side}'").selectExpr(f"id as {side}_id")
-            pairs = pairs.join(broadcast_if_small(ids, doomed.total), f"{side}_id", "left_anti")
-        pairs = materialize(pairs.select(*PAIR))
+        rare = Counted(counts.where(is_rare).select(*ID), found["rare"])
+        doomed = broadcast_if_small(*(rare if passes < PLAIN_PASSES else _chase_cascades(pairs, counts, minimum)))
+        cut = both_ends(pairs).join(doomed, ID, "left_semi")
+        losses = cut.selectExpr(f"if(side = '{USER}', '{ITEM}', '{USER}') as side", "other as id", "-1L as pairs")
+        survivors = counts.join(doomed, ID, "left_anti")
+        totals = stack(survivors, losses).groupBy(*ID).agg(F.sum("pairs").alias("left"), F.max("pairs").alias("before"))
+        counts = totals.where("before >= 0").selectExpr(*ID, "left as pairs")
 
 
 def _with_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """The pairs whose user and item are both still counted, with their counts."""
     for side in SIDES:
         of_side = counts.where(f"side = '{side}'").selectExpr(f"id as {side}_id", f"pairs as {side}_pairs")
         pairs = pairs.join(of_side, f"{side}_id")

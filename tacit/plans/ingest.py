@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tacit.frames import local_frame
 from tacit.operators.interactions import PAIR, complete_events
 from tacit.operators.ordering import first_rows
 from tacit.operators.splits import in_time_order
 from tacit.sources.business import feedback_from_props, purchases
-from tacit.sources.rating_log import line_statuses, log_events, log_pairs, read_lines
+from tacit.sources.rating_log import LINE_STATUSES, line_statuses, log_events, log_pairs, read_lines
 from tacit.sources.tables import read_table, table_path
 from tacit.sources.versions import publish_table
 
@@ -28,9 +29,16 @@ def run_load_events(spark: SparkSession, log_path: str, output_dir: str | None =
 
 def run_log_line_audit(spark: SparkSession, log_path: str, output_dir: str | None = None) -> DataFrame:
     """Count the log's lines by what is wrong with them, and set the faulty ones aside as ``quarantine``."""
-    lines = line_statuses(read_lines(spark, log_path))
+    # The counts are taken while the quarantine is written, so the log is parsed once.
+    observation = Observation()
+    tallies = (
+        F.expr(f"struct(count_if(status = '{status}'), min(if(status = '{status}', line_no, null))) as {status}")
+        for status in LINE_STATUSES
+    )
+    lines = line_statuses(read_lines(spark, log_path)).observe(observation, *tallies)
     publish_table("quarantine", lines.where("status != 'ok'"), output_dir)
-    counts = lines.groupBy("status").agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
+    rows = ({"status": status, "lines": n, "first_line_no": first} for status, (n, first) in observation.get.items())
+    counts = local_frame(spark, rows, "status string, lines bigint, first_line_no bigint").where("lines > 0")
     return counts.selectExpr(
         "*", "status in ('ok', 'bad_rating', 'bad_ts') as kept_offline", "status = 'ok' as kept_online"
     )

@@ -8,6 +8,8 @@ from tacit.operators.ordering import numbered
 from tacit.sources.tables import SCHEMAS, is_parquet
 
 FIELDS = ("user_id", "item_id", "rating", "ts")
+FIELD_FAULTS = ("bad_user", "bad_item", "bad_rating", "bad_ts")
+LINE_STATUSES = ("blank", *FIELD_FAULTS, "ok")
 
 
 def read_lines(spark: SparkSession, path: str, with_line_no: bool = True) -> DataFrame:
@@ -67,6 +69,6 @@ def log_events(lines: DataFrame) -> DataFrame:
 def line_statuses(lines: DataFrame) -> DataFrame:
     """Each line with the first thing that is wrong with it as ``status``, or ``ok``."""
     status = F.when(F.col("value").rlike(r"\A\s*\z"), "blank")
-    for field in FIELDS:
-        status = status.when(F.col(field).isNull(), f"bad_{field.removesuffix('_id')}")
+    for field, fault in zip(FIELDS, FIELD_FAULTS):
+        status = status.when(F.col(field).isNull(), fault)
     return parse_lines(lines).select("line_no", "value", status.otherwise("ok").alias("status"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
@@ -12,7 +11,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 State = TypeVar("State")
-Result = TypeVar("Result")
 
 
 def in_background(pool: ThreadPoolExecutor, action: Callable[[], Any]) -> Future:
@@ -26,16 +24,10 @@ def concurrently(*actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in [in_background(pool, action) for action in actions]]
 
 
-def alongside(
-    states: Iterable[State], examine: Callable[[State], Result], workers: int = 3
-) -> Iterator[tuple[State, Result]]:
-    """Each state with the result of ``examine``, in order. Later states are computed while it runs."""
-    pending: deque[tuple[State, Future]] = deque()
-    with ThreadPoolExecutor(workers) as pool:
-        for state in states:
-            pending.append((state, in_background(pool, partial(examine, state))))
-            while pending and (pending[0][1].done() or len(pending) > workers):
-                oldest, result = pending.popleft()
-                yield oldest, result.result()
-        for state, result in pending:
-            yield state, result.result()
+def prefetched(states: Iterator[State]) -> Iterator[State]:
+    """The same states, each being computed while the caller still works on the one before."""
+    with ThreadPoolExecutor(1) as pool:
+        upcoming = in_background(pool, partial(next, states, None))
+        while (state := upcoming.result()) is not None:
+            upcoming = in_background(pool, partial(next, states, None))
+            yield state

@@ -88,7 +88,8 @@ def test_a_small_batch_is_learned_from_its_neighbourhood_alone(spark, sample_dir
     user, item = min(dense.pairs, key=lambda pair: (dense.c[pair[1]], pair))
     pairs = [(user, item), (-5, item), (user, -6)]
     touched = dense.learn(pairs, start_vectors(spark, pairs, settings))
-    events = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], ["arrival", "user_id", "item_id"])
+    rows = [(arrival, *pair) for arrival, pair in enumerate([*pairs, (None, item)])]
+    events = spark.createDataFrame(rows, ["arrival", "user_id", "item_id"])
     model, moved, *_ = operators.learn(read_stored_model(spark, sample_dir, settings), events)
     assert_same_rows(model.vectors().select("side", "id", entries()).collect(), dense.entries())
     assert {side: {row.id for row in rows.collect()} for side, rows in moved.items()} == touched

@@ -50,9 +50,10 @@ def test_nine_tenths_rounded_down_are_trained_on(spark, events, trained):
     assert [row.seq for row in split.test.orderBy("seq").collect()] == list(range(trained, events))
 
 
+@pytest.mark.parametrize("chunk_rows", [16, 250_000])
 @pytest.mark.parametrize("count", [5, 300, 2_000])
-def test_first_rows_are_numbered_in_order_across_ranges(spark, tiny_sizing, configure, count):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_first_rows_are_numbered_in_order_across_ranges(spark, configure, count, chunk_rows):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.tacit.chunk_rows": chunk_rows})
     rows = spark.range(1_000).selectExpr("id", "id * 37 % 3 as hot_key")
     expected = sorted(range(1_000), key=lambda n: (n * 37 % 3, n))[:count]
     result = first_rows(rows, ["hot_key", "id"], count, "place")
