@@ -26,6 +26,11 @@ def positions(ids: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(ids, value_set=pa.array(among)).fill_null(-1).to_numpy()
 
 
+def distinct_rows(table: pa.Table) -> pa.Table:
+    """Each row of a table once."""
+    return table.group_by(table.column_names, use_threads=False).aggregate([])
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, followed by where the last one ends."""
     is_bound = np.ones(len(keys[0]) + 1, bool)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tacit.frames import parse_schema
-from tacit.functions.arrays import packed, run_bounds
+from tacit.functions.arrays import distinct_rows, packed, run_bounds
 from tacit.session import parallelism
 
 # Arrow batches that are packed together.
@@ -66,7 +66,7 @@ def pack_batches(key: list[str], drop_repeats: bool, batches: Iterator[pa.Record
     while some := list(islice(batches, PACKED_BATCHES)):
         table = pa.Table.from_batches(some)
         if drop_repeats:
-            table = table.group_by(table.column_names, use_threads=False).aggregate([])
+            table = distinct_rows(table)
         table = table.sort_by([(name, "ascending") for name in key])
         bounds = run_bounds(*(table[name].to_numpy() for name in key))
         cells = {}

@@ -38,15 +38,16 @@ def complete_events(feedback: DataFrame) -> DataFrame:
     return feedback.where(IS_COMPLETE)
 
 
-def feed_events(feed: DataFrame) -> DataFrame:
-    """The complete events of a feed that delivers at least once, each once. Works on streams too.
-
-    ``arrival`` orders the events as the collector received them.
-    """
-    events = complete_events(feed).select("event_id", *PAIR, "ts", "received_ts").distinct()
+def with_arrival(events: DataFrame) -> DataFrame:
+    """Add ``arrival``, which orders the events of a feed as the collector received them."""
     return events.withColumn("arrival", F.struct("received_ts", "event_id"))
 
 
+def feed_events(feed: DataFrame) -> DataFrame:
+    """The complete events of a feed that delivers at least once, each once and ``with_arrival``."""
+    return with_arrival(complete_events(feed).select("event_id", *PAIR, "ts", "received_ts").distinct())
+
+
 def both_ends(pairs: DataFrame, *keep: str) -> DataFrame:
     """Each pair twice, as ``(side, id, other)``: once seen from its user and once from its item."""
     ends = (f"struct('{side}' as side, {side}_id as id, {OPPOSITE[side]}_id as other)" for side in SIDES)

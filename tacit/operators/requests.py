@@ -23,9 +23,9 @@ NO_ITEMS = "cast(array() as array<bigint>)"
 END_OF_TIME = 2**63 - 1
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with the default length where it names none. Works on streams too."""
-    return requests.dropDuplicates(["request_id"]).fillna(DEFAULT_K, ["k"])
+def with_default_length(requests: DataFrame) -> DataFrame:
+    """The requests, with the default ``k`` where they name none."""
+    return requests.fillna(DEFAULT_K, ["k"])
 
 
 def answer(requests: DataFrame, users: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tacit.functions.vectors import dot
 from tacit.operators.interactions import PAIR, distinct_pairs
 from tacit.operators.model import ONLY, new_model
 from tacit.operators.ranking import recommend
-from tacit.operators.requests import answer, distinct_requests
+from tacit.operators.requests import answer, with_default_length
 from tacit.operators.shortlist import shortlist_recommend
 from tacit.operators.weights import item_counts
 from tacit.plans.ingest import interactions_from_orders
@@ -51,7 +51,7 @@ def approx_recommend_all_users(spark: SparkSession, data_dir: str, k: int = 10)
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list per request, as long as it asks; an unknown user gets an empty one."""
     requests = read_table(spark, data_dir, "rec_requests").select("request_id", "user_id", "k")
-    return answer(distinct_requests(requests), *stored_inputs(spark, data_dir))
+    return answer(with_default_length(requests.distinct()), *stored_inputs(spark, data_dir))
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -18,17 +18,17 @@ from tacit.operators.evaluation import (
     metric_columns,
     outcome_sums,
 )
-from tacit.operators.interactions import PAIR, both_ends, complete_events, degrees, feed_events
+from tacit.operators.interactions import PAIR, both_ends, complete_events, degrees, with_arrival
 from tacit.operators.model import ONLY
 from tacit.operators.online import learn
 from tacit.operators.ranking import recommend
-from tacit.operators.requests import answer_as_of, distinct_requests
+from tacit.operators.requests import answer_as_of, with_default_length
 from tacit.plans.inputs import read_stored_model, stored_inputs
 from tacit.settings import BASELINE
 from tacit.sources.models import load_model, model_changes, model_notes, save_model
 from tacit.sources.tables import read_table, table_path
 from tacit.sources.versions import VersionedFolder, Write
-from tacit.streaming.runner import Batch, Changes, Pace, open_folder, run_stream, watch
+from tacit.streaming.runner import Batch, Changes, Pace, once, open_folder, run_stream, watch, watch_feed
 from tacit.threads import concurrently
 
 VECTOR_KEY = ["side", "id"]
@@ -74,7 +74,8 @@ def run_model_update(
         }
         return Changes(model_changes(update) | records, model_notes(update.model))
 
-    version = run_stream(feed_events(watch(spark, feed_path, "live_events", pace)), folder, test_and_learn, pace)
+    feed = with_arrival(complete_events(watch_feed(spark, feed_path, pace)))
+    version = run_stream(feed, folder, test_and_learn, pace)
     model, start = load_model(version), load_model(folder.version(version.notes["stream_start"]))
     return (
         model.vectors()
@@ -113,7 +114,7 @@ def stream_ranking_metrics(
         hours = hours.select("hour_start", "events", "cold_events", "gain", "hits", *metric_columns())
         return Changes({"hourly": Write(hours, key=["hour_start"])})
 
-    events = feed_events(watch(spark, table_path(data_dir, "live_events"), "live_events", pace))
+    events = complete_events(watch_feed(spark, table_path(data_dir, "live_events"), pace))
     return run_stream(events, open_folder(spark, output_dir, start), score, pace).table("hourly").drop("gain")
 
 
@@ -128,6 +129,7 @@ def stream_recommend(
         answers = answer_as_of(batch.rows, *stored_inputs(spark, data_dir), sightings)
         return Changes({"answers": Write(answers, append=True)})
 
-    requests = distinct_requests(watch(spark, table_path(data_dir, "rec_requests"), "rec_requests", pace))
+    arriving = watch(spark, table_path(data_dir, "rec_requests"), "rec_requests", pace)
+    requests = with_default_length(once(arriving, ["request_id"], "requested_ts", pace))
     tables = {"answers": "request_id bigint, user_id bigint, item_list array<bigint>"}
     return run_stream(requests, open_folder(spark, output_dir, lambda: tables), respond, pace).table("answers")

@@ -1,6 +1,6 @@
 """Streams that clean and accumulate feedback.
 
-No event is ever too late for these jobs, so they set no watermark, and Spark's state keeps one entry per
+Unless ``Pace.remember_seconds`` is set, no event is ever too late, and Spark's state keeps one entry per
 key. The recommended session stores that state in RocksDB rather than on the heap.
 """
 
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tacit.frames import materialize
 from tacit.functions.numbers import HOUR
-from tacit.operators.interactions import IS_COMPLETE, PAIR, USER, complete_events, distinct_pairs, feed_events
+from tacit.operators.interactions import IS_COMPLETE, PAIR, USER, complete_events, distinct_pairs
 from tacit.operators.neighbours import neighbour_pages, whole_lists
 from tacit.operators.weights import item_counts, popularity_of_counts
 from tacit.settings import BASELINE, Settings
 from tacit.sources.rating_log import log_pairs
 from tacit.sources.tables import is_parquet, table_path
 from tacit.sources.versions import Write
-from tacit.streaming.runner import Batch, Changes, Pace, open_folder, run_stream, watch
+from tacit.streaming.runner import Batch, Changes, Pace, once, open_folder, run_stream, watch, watch_feed
 
 HISTORY_TABLES = {
     "activity": "user_id bigint, events bigint, added bigint",
@@ -47,8 +47,7 @@ def run_event_guard(
     """Append each event once: to ``accepted``, or with status ``incomplete`` or ``late`` to ``quarantine``."""
     is_late = f"cast(received_ts as decimal(20)) - ts > {late_seconds}"
     status = f"case when not ({IS_COMPLETE}) then 'incomplete' when {is_late} then 'late' else 'accepted' end"
-    events = watch(spark, feed_path, "live_events", pace).dropDuplicates(["event_id"])
-    events = events.withColumn("status", F.expr(status))
+    events = watch_feed(spark, feed_path, pace).withColumn("status", F.expr(status))
     tables = {"accepted": "status = 'accepted'", "quarantine": "status != 'accepted'"}
 
     def sort_out(batch: Batch) -> Changes:
@@ -84,7 +83,7 @@ def run_user_histories(
             }
         )
 
-    events = feed_events(watch(spark, feed_path, "live_events", pace))
+    events = complete_events(watch_feed(spark, feed_path, pace))
     version = run_stream(events, open_folder(spark, output_dir, lambda: HISTORY_TABLES), extend, pace)
     lists = whole_lists(version.table("histories")).selectExpr("id as user_id", "neighbours as item_list")
     return version.table("activity").join(lists, "user_id")
@@ -116,7 +115,7 @@ def run_item_weights(
         counts = batch.version.table("weights").drop("c").unionByName(new).groupBy("item_id")
         return Changes(weights(counts.agg(F.sum("users").alias("users"), F.sum("new_users").alias("new_users"))))
 
-    pairs = distinct_pairs(complete_events(watch(spark, feed_path, "live_events", pace)))
+    pairs = once(complete_events(watch(spark, feed_path, "live_events", pace)).select(*PAIR), PAIR)
     return run_stream(pairs, open_folder(spark, output_dir, start), add, pace).table("weights")
 
 

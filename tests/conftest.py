@@ -1,24 +1,14 @@
 """The session, and the data folders that tests run on."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tacit.session import build_session
 from tests import made_up
-
-# Sizes so small that a few hundred rows need pages, many blocks, tiles, shards, chunks and waves.
-TINY_SIZING = {
-    "page_links": 12,
-    "block_links": 150,
-    "tile_items": 7,
-    "shard_users": 6,
-    "chunk_rows": 16,
-    "wave_factors": 12,
-    "summary_cells": 1,
-    "broadcast_rows": 1,
-}
+from tests.sizing import TINY_SIZING, configured
 
 
 @pytest.fixture(scope="session")
@@ -39,24 +29,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def tiny_sizing(configure):
-    configure({f"spark.tacit.{name}": value for name, value in TINY_SIZING.items()})
+    configure(TINY_SIZING)
 
 
 @pytest.fixture(scope="session")

@@ -1,25 +1,35 @@
 """Every query with an SQL definition returns what that definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tacit.cli import jobs
 from tacit.plans.definitions import sql_definitions
 from tests.compare import assert_matches_definition
+from tests.sizing import TINY_SIZING, configured
 
-each_query = pytest.mark.parametrize("name", sorted(sql_definitions()))
+# By the fixture of a data folder, the session settings that it is run with.
+SCENARIOS = {
+    "sample_dir": {},
+    "awkward_dir": TINY_SIZING | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
 
-@each_query
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_definition(jobs()[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(spark, request):
+    """By query, its comparison on one data folder. They are small, so they run a few at a time."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(name):
+        assert_matches_definition(jobs()[name](spark, data_dir), name, data_dir)
 
-@each_query
-def test_awkward_rows_cut_into_tiny_pieces(spark, awkward_dir, tiny_sizing, configure, name):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_definition(jobs()[name](spark, awkward_dir), name, awkward_dir)
+    with configured(spark, SCENARIOS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in sorted(sql_definitions())}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(jobs()[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("name", sorted(sql_definitions()))
+def test_query_equals_its_definition(comparisons, name):
+    comparisons[name].result()

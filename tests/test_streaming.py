@@ -113,3 +113,15 @@ def test_text_lines_can_be_ingested_as_they_arrive(spark, tmp_path):
     (tmp_path / "log" / "a.txt").write_text("1 2 5 30\nuser item\n1\t2\t5\t10\n")
     pairs = feedback.run_log_ingest(spark, str(tmp_path / "log"))
     assert pairs.drop("first_line_no").collect() == [(1, 2, 2, 10, 30)]
+
+
+def test_a_stream_that_forgets_still_passes_no_event_twice(spark, tmp_path):
+    def deliver(name, *receipts):
+        made_up.write_table(tmp_path / "feed" / name, "live_events", [(n, 1, 2, 3.0, at, at) for n, at in receipts])
+        pace = Pace(remember_seconds=100)
+        return feedback.run_event_guard(spark, str(tmp_path / "feed"), str(tmp_path / "out"), pace=pace)
+
+    old, recent, in_time, too_late = (1, 1_000), (2, 5_000), (3, 4_950), (4, 2_000)
+    deliver("first.parquet", old, old, recent)
+    passed = deliver("second.parquet", old, recent, in_time, too_late)
+    assert sorted(row.event_id for row in passed.collect()) == [1, 2, 3]
