@@ -35,6 +35,7 @@ def jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="tacit", description="Recommendations from implicit feedback, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
@@ -48,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print the first rows of its result."""
     given = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tacit").setLevel(logging.INFO)

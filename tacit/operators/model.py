@@ -63,9 +63,11 @@ class Model:
         return settings
 
     def side(self, side: str) -> DataFrame:
+        """The ``users`` or the ``items``."""
         return self.users if side == USER else self.items
 
     def count(self, side: str) -> int:
+        """How many ids a side has."""
         return self.user_count if side == USER else self.item_count
 
     def ids(self, side: str) -> DataFrame:

@@ -38,6 +38,7 @@ class Moments(NamedTuple):
     gram: np.ndarray | float = 0.0
 
     def plus(self, other: Moments) -> Moments:
+        """The moments of both sets together."""
         return Moments(*(mine + theirs for mine, theirs in zip(self, other)))
 
 

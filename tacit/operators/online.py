@@ -93,6 +93,7 @@ class Step:
 
     @cached_property
     def update(self) -> Update:
+        """The model after the batch, and what the batch changed in it."""
         start, pairs = self.stretch.start, self.stretch.pairs
         rows = {side: vectors_of(self.after[side].blocks) for side in SIDES}
         model = Model(

@@ -2,7 +2,7 @@
 
 The catalogue is cut into *tiles* of bounded size, longest vectors first, and users into *shards*. A
 group scores one shard against one tile and returns only short lists. All users meet the first tile.
-Later tiles come in growing *waves*, and a user joins a wave only if its longest vector could still
+Later tiles come in growing *waves*, and a user goes on only while the longest remaining vector could
 beat their k-th best score. What a user has seen travels per tile, so a crawler that has seen
 everything brings no group more than a tile.
 """
@@ -40,8 +40,12 @@ LIST_SCHEMA = f"{SEEKER_SCHEMA}, best array<struct<cost: double, item_id: bigint
 # The key that an item must reach to enter a list.
 BAR = "greatest(-get(best, k - 1).cost, floor)"
 
+# Each wave ends this many times further into the catalogue than it starts.
 WAVE_GROWTH = 4
 
+# One place in this many of the first tile is kept for the smallest ids.
+SMALL_ID_PLACES = 64
+
 # Below this many scores, starting one more task costs more than it saves.
 MIN_GROUP_SCORES = 5_000_000
 
@@ -66,6 +70,7 @@ class Catalogue:
     tile_items: int
 
     def within(self, tiles: range) -> DataFrame:
+        """The items of some tiles."""
         return self.items.where(f"tile between {tiles[0]} and {tiles[-1]}")
 
 
@@ -94,7 +99,8 @@ def top_lists(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int
 
     lists, seen = _search(Counted(users, demand["users"]), demand["entries"], seen, catalogue, range(1), decimals)
     for tiles in _waves(catalogue.tiles):
-        hopeful = _could_gain(catalogue, tiles, decimals)
+        # Measured against all tiles that remain, a user who drops out never returns, and their seen items can go.
+        hopeful = _could_gain(catalogue, range(tiles.start, catalogue.tiles), decimals)
         lists, demand = measure(
             lists.withColumn("hopeful", hopeful), users=F.count_if("hopeful"), entries=F.expr("sum(if(hopeful, k, 0))")
         )
@@ -130,7 +136,7 @@ def tile_catalogue(items: DataFrame) -> Catalogue:
     if size["ids"] <= tile_items:
         return Catalogue(items.selectExpr("*", "0 as tile"), trials, min(size["ids"], 1), size["ids"])
     lengths = items.groupBy("id").agg(F.max(norm("vec")).alias("norm"))
-    smallest = items.where(f"trial = {trials[-1]}").select("id").orderBy("id").limit(tile_items // 64 + 1)
+    smallest = items.where(f"trial = {trials[-1]}").select("id").orderBy("id").limit(tile_items // SMALL_ID_PLACES + 1)
     is_large = F.col("id") > smallest.agg(F.max("id")).first()[0]
     order, item_count = numbered(lengths, [is_large, F.desc("norm"), "id"], "place", start=0)
     tiled = items.join(order.selectExpr("id", f"int(place div {tile_items}) as tile"), "id")
@@ -155,7 +161,7 @@ def _waves(tiles: int) -> Iterator[range]:
 
 
 def _could_gain(catalogue: Catalogue, tiles: range, decimals: int | None) -> Column:
-    """Whether some item of the tiles might enter a list, judging by their longest vector and smallest id."""
+    """Whether some item of the tiles might enter a list, going by their longest vector and smallest id."""
     extremes = catalogue.within(tiles).groupBy("trial").agg(F.max(norm("vec")), F.min("id")).collect()
     bound = norm("vec") * F.expr(by_trial({trial: f"{longest}D" for trial, longest, _ in extremes})) * (1 + 1e-12)
     first_id = min(first for _, _, first in extremes)
@@ -170,6 +176,7 @@ def _search(
     """A list per seeker and tile, and the part of ``seen`` that may concern them. They want ``entries`` in all."""
     spark, trials = seekers.rows.sparkSession, catalogue.trials
     shard_users = Sizing.of(spark).shard_users
+    # Loads are in users' worth of memory. If the seen items would decide the shards, those of others go first.
     load = max(seekers.total, min(entries, seekers.total * catalogue.tile_items) / ENTRIES_PER_USER) / len(trials)
     if seen.total / ENTRIES_PER_USER > max(load, shard_users):
         seen = counted(seen.rows.join(broadcast_if_small(seekers.rows.select("id"), seekers.total), "id", "left_semi"))
@@ -209,7 +216,10 @@ def merge_lists(lists: DataFrame) -> DataFrame:
 
 
 def score_group(decimals: int | None, rows: pa.Table) -> pa.Table:
-    """The group's seekers, each with the list ``best`` of the group's candidates."""
+    """Inside a task: the group's seekers, each with the list ``best`` of the group's candidates.
+
+    The rows hold, packed, the seeker columns, ``(item_id, item_vec)`` and ``(seen_user, seen_item)``.
+    """
     ids, k = unpacked(rows["id"], np.int64), unpacked(rows["k"], np.int32)
     floor, ceiling = unpacked(rows["floor"]), unpacked(rows["ceiling"])
     item_ids = unpacked(rows["item_id"], np.int64)

@@ -43,6 +43,7 @@ class Progress:
 
     @cached_property
     def model(self) -> Model:
+        """The model as it stands after this iteration."""
         users, items = (vectors_of(self.sides[side].blocks).select(*VECTOR_COLUMNS) for side in SIDES)
         trials = {trial: self.start.trials[trial] for trial in self.loss}
         return replace(self.start, users=users, items=items, trials=trials)
@@ -66,6 +67,7 @@ class LossTerms(NamedTuple):
 
     @property
     def loss(self) -> float:
+        """The total of the three sums."""
         return self.observed_loss + self.missing_loss + self.reg_loss
 
 

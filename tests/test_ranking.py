@@ -60,6 +60,16 @@ def test_lists_do_not_depend_on_the_tiles(spark, configure):
     assert_same_rows(recommend(user_rows, item_rows, seen_rows, 3).drop("score").collect(), expected)
 
 
+def test_a_user_with_nothing_to_gain_from_one_wave_keeps_their_seen_items_for_the_next(spark, configure):
+    configure({"spark.tacit.tile_items": 1, "spark.tacit.shard_users": 1})
+    lengths = {0: [10.0, 9.0, 8.0, 7.0, 6.0], 1: [1.0, 0.1, 0.1, 0.1, 5.0]}
+    items = ({"trial": trial, "id": n, "vec": [x]} for trial, row in lengths.items() for n, x in enumerate(row))
+    users = ({"trial": trial, "id": trial, "vec": [1.0]} for trial in lengths)
+    seen = spark.range(400).selectExpr("id % 2 as user_id", "id % 2 * 4 as item_id")
+    lists = recommend(local_frame(spark, users, VECTORS), local_frame(spark, items, VECTORS), seen, 1)
+    assert sorted(lists.select(*PAIR).collect()) == [(0, 1), (1, 0)]
+
+
 def test_shortlists_serve_everyone_and_find_most_top_items(spark, larger_dir, configure):
     exact = serving.recommend_all_users(spark, larger_dir).orderBy("rank").collect()
     configure({"spark.tacit.tile_items": 150, "spark.tacit.shard_users": 20})
