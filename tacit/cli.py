@@ -39,8 +39,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tacit", description="Recommendations from implicit feedback, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        text = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
+        groups = (inspect.getdoc(p.annotation) for p in _parameters(job) if is_dataclass(p.default))
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=inspect.getdoc(job),
+            epilog="\n\n".join(groups),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         for option, hint, default in _options(job):

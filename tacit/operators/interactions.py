@@ -23,14 +23,19 @@ HAS_IDS = "user_id is not null and item_id is not null"
 IS_COMPLETE = f"{HAS_IDS} and ts is not null and rating is not null and not isnan(rating)"
 
 
+def with_ids(feedback: DataFrame) -> DataFrame:
+    """The rows that have both ids, which become 64-bit integers if they were narrower."""
+    return feedback.where(HAS_IDS).withColumns({name: F.col(name).cast("bigint") for name in PAIR})
+
+
 def distinct_pairs(feedback: DataFrame) -> DataFrame:
     """The pairs of a feedback table."""
-    return feedback.where(HAS_IDS).select(*PAIR).distinct()
+    return with_ids(feedback).select(*PAIR).distinct()
 
 
 def timed_pairs(feedback: DataFrame) -> DataFrame:
     """The pairs with their earliest time as ``first_ts``, null if none of their rows has one."""
-    return feedback.where(HAS_IDS).groupBy(*PAIR).agg(F.min("ts").alias("first_ts"))
+    return with_ids(feedback).groupBy(*PAIR).agg(F.min("ts").alias("first_ts"))
 
 
 def complete_events(feedback: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tacit.frames import Counted, counted, sql_array
 from tacit.functions.vectors import normal_vector
-from tacit.operators.interactions import ITEM, PAIR, USER, distinct_pairs, with_side
+from tacit.operators.interactions import ITEM, PAIR, USER, distinct_pairs, with_ids, with_side
 from tacit.operators.weights import Popularity, item_counts, popularity, weight_formula
 from tacit.session import parallelism
 from tacit.settings import Settings
@@ -122,7 +122,7 @@ def random_start(ids: Counted, side: str, trials: Trials) -> DataFrame:
 
 def new_model(pairs: DataFrame, trials: Trials) -> Model:
     """An untrained model of the distinct ``pairs``: random vectors and popularity weights."""
-    pairs, pair_count = counted(pairs.selectExpr(*(f"bigint({name}) as {name}" for name in PAIR), "false as fresh"))
+    pairs, pair_count = counted(with_ids(pairs).selectExpr(*PAIR, "false as fresh"))
     user_ids, popular = concurrently(
         lambda: counted(pairs.selectExpr("user_id as id").distinct()),
         lambda: popularity(item_counts(pairs), pair_count, (s.alpha for s in trials.values())),

@@ -18,22 +18,27 @@ def hot_ids(pairs: DataFrame, side: str) -> Counted:
 
 
 def neighbour_pages(pairs: DataFrame, side: str) -> DataFrame:
-    """Rows ``(id, page, neighbours)`` of one side. A hot id is salted into many, built by many tasks."""
+    """Rows ``(id, page, neighbours)`` of one side. A hot id is salted into many pages, built by many tasks.
+
+    Any other id has one row, whose ``page`` is null.
+    """
     pairs = materialize(pairs.select(*PAIR))
-    salted = pairs.join(broadcast_if_small(*hot_ids(pairs, side)), f"{side}_id", "left").selectExpr(
-        f"{side}_id as id",
-        f"coalesce(pmod(xxhash64({OPPOSITE[side]}_id), {side}_pages), 0) as page",
-        f"{OPPOSITE[side]}_id as other",
-    )
+    links, page = pairs, "bigint(null)"
+    if (hot := hot_ids(pairs, side)).total:
+        links = pairs.join(broadcast_if_small(*hot), f"{side}_id", "left")
+        page = f"pmod(xxhash64({OPPOSITE[side]}_id), {side}_pages)"
+    salted = links.selectExpr(f"{side}_id as id", f"{page} as page", f"{OPPOSITE[side]}_id as other")
     # After a shuffled join Spark would otherwise reuse its partitioning and keep a hot id in one task.
     pages = salted.repartition("id", "page").groupBy("id", "page")
     return pages.agg(F.sort_array(F.collect_list("other")).alias("neighbours"))
 
 
 def whole_lists(pages: DataFrame) -> DataFrame:
-    """One row ``(id, neighbours)`` per id, ascending.
+    """One row ``(id, neighbours)`` per id, ascending. Only the pages of hot ids are shuffled.
 
     This is for consumers that insist on one array per id, and it is as long as the id is popular.
     Training and ranking work on pages and never call it.
     """
-    return pages.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    joined = F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
+    hot = pages.where("page is not null").groupBy("id").agg(joined)
+    return pages.where("page is null").drop("page").unionByName(hot)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tacit.frames import Counted, broadcast_if_small, counted, materialize, sql_array
 from tacit.operators.blocks import LAST_STEP, PRESENT, Side, distribute, vectors_of
-from tacit.operators.interactions import HAS_IDS, ITEM, OPPOSITE, PAIR, SIDES, USER, with_side
+from tacit.operators.interactions import ITEM, OPPOSITE, PAIR, SIDES, USER, with_ids, with_side
 from tacit.operators.model import VECTOR_COLUMNS, Model, Trials, among_known, random_start, setting
 from tacit.operators.moments import Moments, moments_by
 from tacit.operators.ordering import numbered
@@ -163,7 +163,7 @@ def learn(model: Model, events: DataFrame, new_ids: str = RANDOM) -> Update | No
 
 
 def _usable(model: Model, events: DataFrame, new_ids: str) -> DataFrame:
-    events = events.where(HAS_IDS).withColumns({name: F.col(name).cast("bigint") for name in PAIR})
+    events = with_ids(events)
     return among_known(events, model.ids(USER), model.ids(ITEM)) if new_ids == IGNORED else events
 
 

@@ -89,6 +89,8 @@ def test_a_wider_grid_runs_only_its_unsaved_trials(spark, log_path, log_in_order
     first, second = search([2]).collect(), search([2, 3]).collect()
     assert set(first) < set(second)
     assert len(csv_rows(tmp_path / "experiment_results.csv")) == len(second) == 4
+    with pytest.raises(ValueError, match="use another folder"):
+        experiments.run_grid_search(spark, log_path, str(tmp_path), seed=7)
     for row in second:
         settings = Settings(factors=row.factors, max_iter=1, reg=0.1, w0=2.0, alpha=row.alpha)
         assert [row[name] for name in OUTCOME] == pytest.approx(offline_outcome(spark, log_in_order[0], settings))

@@ -110,6 +110,7 @@ def test_the_model_learns_each_event_once_after_being_tested_on_it(spark, awkwar
 
 def test_text_lines_can_be_ingested_as_they_arrive(spark, tmp_path):
     (tmp_path / "log").mkdir()
+    # Made-up lines, with a header in the middle on purpose.
     (tmp_path / "log" / "a.txt").write_text("1 2 5 30\nuser item\n1\t2\t5\t10\n")
     pairs = feedback.run_log_ingest(spark, str(tmp_path / "log"))
     assert pairs.drop("first_line_no").collect() == [(1, 2, 2, 10, 30)]
