@@ -50,5 +50,6 @@ def chunked(frame: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame,
     """
     spark = frame.sparkSession
     rows, total = numbered(frame, order, "place", start=0)
-    length = min(Sizing.of(spark).chunk_rows, max(MIN_CHUNK_ROWS, math.ceil(total / cores(spark))))
+    busy_cores = max(2, min(cores(spark), total // MIN_CHUNK_ROWS))
+    length = min(Sizing.of(spark).chunk_rows, max(1, math.ceil(total / busy_cores)))
     return rows.selectExpr("*", f"place div {length} as group"), math.ceil(total / length)
