@@ -5,9 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacit.llm import decontamination, personal_data, quality
+from tacit.llm import (
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    sentence_pieces,
+    url_filter,
+    warc,
+)
+from tacit.llm.piece_lattice import PieceModel
+from tacit.llm.storage import tokenizer_file
+from tacit.session import scratch_folder
 from tacit.sources.tables import read_table
 
+# The default vocabularies, as files in TOKENIZER_DIR.
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its word and repetition counts, the boilerplate that it loses, and whether it is kept."""
@@ -43,3 +61,69 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the smallest id and the size of its group of exact and near copies."""
+    grouped = near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "class_id", "class_size", "is_duplicate")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes and runs that repeated 400-byte strings cover, and a digest of what remains."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names licenses, their labels with those of its notices, and the best containment."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        F.concat_ws(",", F.sort_array(F.array_distinct("phrases.label"))).alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"),
+        "score",
+    )
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SentencePiece ids and whether they decode to its text."""
+    return checked_piece_ids(read_table(spark, data_dir, "documents"))
+
+
+def checked_piece_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Encode ``docs`` and decode them again: ``doc_id``, ``n_tokens``, ``ids`` and whether the ``round_trip`` holds."""
+    model = PieceModel.load(model_path or tokenizer_file(PIECE_MODEL))
+    round_trip = F.xxhash64(sentence_pieces.decode("ids", model)) == F.col("text_hash")
+    encoded = sentence_pieces.encode(docs, model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into NumPy shards in the scratch space, read back as one row per training sequence."""
+    folder = scratch_folder(spark, "packed")
+    ranks = packing.load_ranks(tokenizer_file(BYTE_RANKS))
+    packing.write_packed(read_table(spark, data_dir, "documents"), folder, ranks)
+    return packing.read_packed(spark, folder).drop("position_ids")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages archived in the scratch space, and each one's record as its URL finds it through the index."""
+    pages, folder = read_table(spark, data_dir, "pages"), scratch_folder(spark, "archive")
+    warc.write_archive(pages, folder)
+    records = warc.fetch_records(pages, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per page, the verdict of the rules on its URL, or else that of a classifier trained on ``labelled``."""
+    judged = url_filter.judge_urls(pages, url_filter.train_url_model(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")

@@ -27,6 +27,21 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """The SHA-256 of the whole text, which can stand for it across a corpus of any size."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def distinct_texts(features: DataFrame) -> DataFrame:
+    """One stored row per ``content``, with its smallest ``doc_id``, its ``copies`` and a unique number ``node``.
+
+    The other columns must depend on the text alone.
+    """
+    others = (F.first(name).alias(name) for name in features.columns if name not in ROW_KEY)
+    texts = features.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *others)
+    return store(texts.withColumn("node", F.monotonically_increasing_id()))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. The optimizer would otherwise inline it into every lambda call."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
