@@ -78,7 +78,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     windows = _seeded_windows(texts, store(_seeds(items, matching)), size["shingles"], matching)
     windows = store(windows.withColumn("fingerprint", simhash(F.col("shingles"))))
-    near = store(_within_radius(windows, items, size["items"], matching))
+    near = store(within_radius(windows, items, size["items"], matching))
     near = lookup(near, items.select("item", "item_id", F.col("shingles").alias("theirs")), "item", "doc_id")
     scored = near.withColumn("similarity", weighted_jaccard(F.col("shingles"), F.col("theirs")))
     match = F.struct("item_id", "similarity", "distance", "first_word")
@@ -196,7 +196,7 @@ def _seeded_windows(texts: DataFrame, seeds: DataFrame, most_seeds: int, matchin
     return starts.select(*ROW_KEY, "size", "first_word", window(F.col("first_word")).alias("shingles"))
 
 
-def _within_radius(windows: DataFrame, items: DataFrame, item_count: int, matching: Matching) -> DataFrame:
+def within_radius(windows: DataFrame, items: DataFrame, item_count: int, matching: Matching) -> DataFrame:
     """Each pair of a window and an ``item`` of its size whose fingerprints are within the radius, once.
 
     Such a pair differs in at most ``radius // blocks`` bits in some block. The index lists an item under every
