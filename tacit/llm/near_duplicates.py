@@ -32,8 +32,8 @@ from tacit.frames import stack
 from tacit.joins import lookup
 from tacit.llm import batches
 from tacit.llm.alignment import is_within_edits
-from tacit.llm.components import connected_components
 from tacit.llm.tables import ROW_KEY, annotate, bind, distinct_texts, store, store_measured, text_digest, whole_text
+from tacit.operators.components import connected_components
 
 TILE_NODES = 128
 
@@ -131,10 +131,11 @@ def _classes(docs: DataFrame, sketching: Sketching) -> DataFrame:
     wanted = nodes.select("node", *ROW_KEY).join(suspects, "node", "left_semi")
     suspect_texts = store(lookup(texts, wanted, ROW_KEY, "doc_id").select("node", "text").dropDuplicates(["node"]))
 
-    roots = connected_components(_aligned(store(_pivot_pairs(suspects)), suspect_texts, sketching))
+    roots = connected_components(_aligned(store(_pivot_pairs(suspects)), suspect_texts, sketching), store)
     remaining, size = store_measured(_remaining_candidates(suspects, roots, sketching), pairs=F.count("*"))
     if size["pairs"]:
-        roots = connected_components(stack(roots.toDF("a", "b"), _aligned(remaining, suspect_texts, sketching)))
+        links = stack(roots.toDF("a", "b"), _aligned(remaining, suspect_texts, sketching))
+        roots = connected_components(links, store)
 
     members = store(_with_roots(nodes.select("node", "copies", *ROW_KEY), roots))
     classes = members.groupBy("root").agg(
@@ -175,8 +176,12 @@ def _suspects(nodes: DataFrame, sketching: Sketching) -> DataFrame:
 
 def _pivot_pairs(suspects: DataFrame) -> DataFrame:
     """Each node with every other node that is the pivot of at least two of its buckets."""
-    repeated = bind(F.sort_array("buckets.pivot"), lambda all: F.filter(all, lambda one, at: F.get(all, at + 1) == one))
-    pairs = suspects.select(F.col("node").alias("a"), F.explode(F.array_distinct(repeated)).alias("b"))
+
+    def repeated(pivots: Column) -> Column:
+        return F.array_distinct(F.filter(pivots, lambda pivot, at: F.get(pivots, at + 1) == pivot))
+
+    pivots = bind(F.sort_array("buckets.pivot"), repeated)
+    pairs = suspects.select(F.col("node").alias("a"), F.explode(pivots).alias("b"))
     return pairs.filter(F.col("a") != F.col("b"))
 
 

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from tacit.frames import local_frame
 from tacit.llm import near_duplicates
 from tacit.llm.alignment import banded_distance, is_within_edits
-from tacit.llm.components import connected_components
 from tacit.llm.near_duplicates import Sketching, drop_near_duplicates, group_near_duplicates, order_minhash
+from tacit.operators.components import connected_components
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, with_columns
 
 
