@@ -44,15 +44,15 @@ def counted(frame: DataFrame) -> Counted:
     return Counted(rows, size["rows"])
 
 
-def spill(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def spill(frame: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` to scratch Parquet and read it back, in ``spark`` if given.
 
-    Slower than a checkpoint, but later reads skip unneeded columns and row groups, and the
-    optimizer learns the true size.
+    Slower than a checkpoint, but later reads skip unneeded columns, row groups and values of
+    ``partition_by``, and the optimizer learns the true size.
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "table")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -17,17 +17,24 @@ HOT_ROWS = 100
 HOT_KEYS = 100_000
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], spread: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
     """``facts`` joined to a ``table`` that has few rows per key, with hot keys split over many tasks.
 
-    A first pass counts the facts per value of the first key column, so ``facts`` should be cheap to read twice.
-    The facts of a hot value are then salted by their partition and their column ``spread``, and its table rows are
-    repeated once per salt. Null keys match each other.
+    A first pass counts the facts per value of the first key column. If they are costly to read twice, it can count
+    the rows of ``like``, which has the same values. The facts of a hot value are then salted by their partition and
+    their column ``spread``, and its table rows are repeated once per salt. Null keys match each other.
     """
     keys = [on] if isinstance(on, str) else list(on)
     slot, salts, salt = (unused_name(stem, facts, table) for stem in ("slot", "salts", "salt"))
-    counts = facts.groupBy(F.xxhash64(keys[0]).alias(slot)).count().filter(F.col("count") > HOT_ROWS)
-    counts, size = measure(counts, rows=F.sum("count"))
+    counts = (facts if like is None else like).groupBy(F.xxhash64(keys[0]).alias(slot)).count()
+    counts, size = measure(counts.filter(F.col("count") > HOT_ROWS), rows=F.sum("count"))
     if size["rows"]:
         share = max(HOT_ROWS, size["rows"] / HOT_KEYS)
         hot = counts.filter(F.col("count") > share).select(slot, F.ceil(F.col("count") / share).alias(salts))
@@ -44,11 +51,20 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], spread:
 
 
 def lookup_sized(
-    facts: DataFrame, table: DataFrame, most_rows: int, on: str | Sequence[str], spread: str, how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    size: int,
+    on: str | Sequence[str],
+    spread: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup`` in a narrow table of at most ``most_rows`` rows without null keys. If they are few, it is broadcast."""
-    if most_rows > Sizing.of(facts.sparkSession).broadcast_rows:
-        return lookup(facts, table, on, spread, how)
+    """``lookup`` in a table without null keys, which is broadcast if it is small.
+
+    Its ``size`` is a bound on its rows if they are narrow, and else on the numbers in them.
+    """
+    if size > Sizing.of(facts.sparkSession).broadcast_rows:
+        return lookup(facts, table, on, spread, how, like)
     return facts.join(F.broadcast(table), on if isinstance(on, str) else list(on), how)
 
 

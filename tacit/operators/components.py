@@ -1,12 +1,17 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacit.frames import materialize, stack
 from tacit.joins import lookup
+from tacit.operators.groups import apply_to_groups
+from tacit.settings import Sizing
 
 
 def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
@@ -22,6 +27,23 @@ def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame
     return edges
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """Fewer links with the same components: stored links between integers, turned into stars in bounded groups."""
+    groups = max(1, math.ceil(links.count() / Sizing.of(links.sparkSession).chunk_rows))
+    return apply_to_groups(links, groups, _stars, "a bigint, b bigint", f"pmod(xxhash64(a, b), {groups})")
+
+
+def _stars(links: pa.Table) -> pa.Table:
+    nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return pa.table({"a": nodes, "b": nodes[roots]})
+
+
 def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
