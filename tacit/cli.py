@@ -8,24 +8,26 @@ import logging
 import typing
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, is_dataclass, replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tacit.plans import evaluation, experiments, ingest, matrix, online, reports, serving, splits, training
+from tacit.plans import evaluation, experiments, ingest, lifecycle, matrix, online, reports, serving, splits, training
 from tacit.session import build_session
 from tacit.streaming import deployed, feedback
 
-JOB_MODULES = (ingest, matrix, splits, training, serving, evaluation, online, experiments, reports, feedback, deployed)
+BATCH_MODULES = (ingest, matrix, splits, training, serving, evaluation, online, lifecycle, experiments, reports)
+JOB_MODULES = (*BATCH_MODULES, feedback, deployed)
 
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """By name, the public functions of the job modules that take a session."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -34,11 +36,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="tacit", description="Recommendations from implicit feedback, on Spark.")
+    parser = argparse.ArgumentParser(prog="tacit", description="Data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         groups = (inspect.getdoc(p.annotation) for p in _parameters(job) if is_dataclass(p.default))
         command = commands.add_parser(
@@ -50,14 +52,15 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
+        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead")
         for option, hint, default in _options(job):
             _add_option(command, option, hint, default)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print the first rows of its result."""
-    given = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run the job that the arguments name, and save its result or print its first rows."""
+    given = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tacit").setLevel(logging.INFO)
     values = {
@@ -66,7 +69,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         else given[parameter.name]
         for parameter in _parameters(given["job"])
     }
-    given["job"](build_session(), **values).show(given["show"])
+    result = given["job"](build_session(), **values)
+    if given["save"]:
+        result.write.parquet(given["save"])
+    else:
+        result.show(given["show"])
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:

@@ -9,18 +9,24 @@ from tacit.settings import ENTRY_LIMIT
 # Numbers in the largest temporary array of a batch; small enough to stay in the processor's cache.
 BATCH_CELLS = 200_000
 
+# A sweep over the entries works on one entry's slice of the batch at a time, so its batches can be larger.
+SWEEP_CELLS = 2_000_000
 
-def padded_batches(lengths: np.ndarray, wanted: np.ndarray, factors: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def padded_batches(
+    lengths: np.ndarray, wanted: np.ndarray, factors: int, as_system: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batch the wanted ragged lists by similar length, so that one matrix product serves a whole batch.
 
     Yields the indexes of some lists and, for each, the indexes of its elements among all lists laid
-    end to end, padded with -1. The padded width depends on a list's own length only.
+    end to end, padded with -1. The padded width depends on a list's own length only. Lists that are solved
+    ``as_system`` need room for a square matrix each.
     """
     starts = np.cumsum(lengths) - lengths
     widths = np.ceil(1.5 ** np.ceil(np.log(lengths) / np.log(1.5)) + 1e-9).astype(np.int64)
     for width in np.unique(widths[wanted]):
         members = np.flatnonzero(wanted & (widths == width))
-        size = max(1, BATCH_CELLS // (factors * max(factors, width)))
+        size = max(1, (BATCH_CELLS // max(factors, width) if as_system else SWEEP_CELLS // width) // factors)
         offsets = np.arange(width)
         for first in range(0, len(members), size):
             lists = members[first : first + size]
@@ -51,6 +57,32 @@ def solve_entrywise(a: np.ndarray, b: np.ndarray, start: np.ndarray) -> np.ndarr
     return x
 
 
+def sweep_entrywise(
+    neighbours: np.ndarray,
+    w: np.ndarray,
+    curvature: np.ndarray,
+    c: np.ndarray,
+    gram: np.ndarray,
+    reg: float,
+    start: np.ndarray,
+) -> np.ndarray:
+    """``solve_entrywise`` without forming the systems, in time proportional to pairs times entries.
+
+    The system of a list is ``sum(curvature * y y') + c * gram + reg * I`` over its ``neighbours`` ``y``, and its
+    right side is ``sum(w * y)``. The scores of the pairs are kept current as the entries move.
+    """
+    x, scores = start.copy(), (neighbours @ start[..., None])[..., 0]
+    targets = vector_sums(neighbours, w)
+    with np.errstate(all="ignore"):
+        for f, y in enumerate(np.ascontiguousarray(neighbours.transpose(2, 0, 1))):
+            weighted = curvature * y
+            slope = targets[:, f] - np.einsum("nk,nk->n", weighted, scores) - c * (x @ gram[f]) - reg * x[:, f]
+            best = x[:, f] + slope / (np.einsum("nk,nk->n", weighted, y) + c * gram[f, f] + reg)
+            x[:, f] = np.where(np.isfinite(best), best.clip(-ENTRY_LIMIT, ENTRY_LIMIT), start[:, f])
+            scores += y * (x[:, f] - start[:, f])[:, None]
+    return x
+
+
 def solve_vectorwise(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The exact minimiser of each system; the shortest one where there are several."""
     try:

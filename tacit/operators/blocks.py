@@ -1,11 +1,15 @@
 """The form in which a model is trained: each side cut into *blocks* of bounded size.
 
-Ids are hashed into blocks. A block is one row that holds its members' vectors, their neighbour lists,
-and which blocks of the other side read which vector. So the pairs are sorted once, not in every
-iteration, and a vector travels once per block that needs it, not once per pair.
+Ids are hashed into blocks. A block's *structure* is one row with its members' neighbour lists and with which blocks
+of the other side read which vector. It is built once and serves all trials and iterations. The vectors are one more
+row per trial, and only those are ever written again. So the pairs are sorted once, and a vector travels once per
+block that needs it, not once per pair.
 
 The list of a hot id is salted into *pages* that lie in different blocks. An item with a third of all
 pairs is therefore worked on by as many tasks as it needs.
+
+Online learning goes in *steps*, one per batch. Each step has its own structure and vectors, which hold only the
+lists of the ids that move in it and the vectors that those lists read.
 """
 
 from __future__ import annotations
@@ -14,34 +18,38 @@ import math
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tacit.frames import Counted, broadcast_if_small, materialize, measure, parse_schema, sql_array, stack
+from tacit.frames import Counted, broadcast_if_small, materialize, measure, parse_schema, spill, stack
 from tacit.functions.arrays import dump_arrays, load_arrays, positions, run_bounds, unpacked, vector_column
-from tacit.operators.groups import apply_to_groups, pack_rows
-from tacit.operators.interactions import OPPOSITE, PAIR, SIDES
-from tacit.operators.model import Model, Trials, for_each_trial
+from tacit.operators.groups import apply_to_groups, pack_rows, rows_by
+from tacit.operators.interactions import OPPOSITE, SIDES
+from tacit.operators.model import Model, Trials
 from tacit.operators.moments import Moments, moment_cells, sum_cells, total_moments
 from tacit.operators.neighbours import hot_ids
 from tacit.session import cores
 from tacit.settings import Sizing
 from tacit.threads import concurrently
 
-# Pairs and ids join a model in steps: the history, the fresh pairs that it has learned, then batches to come.
-HISTORY, PRESENT, LAST_STEP = 0, 1, 15
-
-# ``step`` is how far the block has learned, and ``cells`` are the moments of its members.
-BLOCK_SCHEMA = "trial int, block int, step int, members binary, lists binary, routes binary, cells array<double>"
-VECTOR_SCHEMA = "trial int, step int, id bigint, vec array<double>, c double, moved boolean"
+# ``turn`` counts the updates within a step, ``before`` are the vectors that the update replaced, and ``cells`` the
+# moments of the members.
+BLOCK_SCHEMA = "trial int, block int, step int, turn int, members binary, before binary, cells array<double>"
+VECTOR_SCHEMA = "trial int, step int, id bigint, vec array<double>, c double, since int"
 
 # Below this many pairs, starting one more task costs more than it saves.
 MIN_BLOCK_LINKS = 50_000
 
+# Blocks get fewer pairs if the vectors of all trials together are longer than this.
+BLOCK_FACTORS = 32
+
+_BUILT_SCHEMA = f"{BLOCK_SCHEMA}, lists binary, routes binary"
+
 
 class Members(NamedTuple):
     """A block's ids, ascending, each with its vector, weight, first step, and whether the last update moved it."""
@@ -52,6 +60,10 @@ class Members(NamedTuple):
     since: np.ndarray
     moved: np.ndarray
 
+    def at(self, places: np.ndarray) -> Members:
+        """Some of the members."""
+        return Members(*(column[places] for column in self))
+
 
 class Lists(NamedTuple):
     """A block's neighbour lists, laid end to end.
@@ -61,14 +73,14 @@ class Lists(NamedTuple):
         homes: Per list, the owner's block if the list is only a page; -1 if it is whole.
         lengths: Per list, its number of pairs.
         neighbours: Per pair, the other id's place among all that the block mentions, ascending.
-        steps: Per pair, a bit for each step in which it occurs.
+        fresh: Per pair, whether it was learned online.
     """
 
     owners: np.ndarray
     homes: np.ndarray
     lengths: np.ndarray
     neighbours: np.ndarray
-    steps: np.ndarray
+    fresh: np.ndarray
 
 
 class Routes(NamedTuple):
@@ -83,13 +95,15 @@ class Side:
     """The users or the items of a model, in blocks.
 
     Attributes:
-        blocks: One row of ``BLOCK_SCHEMA`` per trial and block.
-        moments: By trial, the moments of all members.
-        block_count: Blocks per trial.
+        blocks: Rows of ``BLOCK_SCHEMA``. Those with a ``turn`` hold only changes, to be laid over the one without.
+        structure: ``(block, step, lists, routes)``.
+        moments: By trial, the moments of all vectors of the side.
+        block_count: How many blocks there are.
         paged: Whether some list is split into pages.
     """
 
     blocks: DataFrame
+    structure: DataFrame
     moments: Mapping[int, Moments]
     block_count: int
     paged: bool
@@ -102,64 +116,86 @@ class Side:
         return replace(self, blocks=blocks, moments={trial: self.moments[trial] for trial in trials})
 
 
-def distribute(
-    model: Model, coming_pairs: DataFrame | None = None, coming_ids: Mapping[str, Counted] | None = None
+def distribute(model: Model) -> dict[str, Side]:
+    """Cut both sides of a whole model into blocks."""
+    pairs = model.pairs.withColumn("step", F.lit(0))
+    find_hot = (partial(_hot_ids, pairs, side, model.count(OPPOSITE[side])) for side in SIDES)
+    pair_count, *found = concurrently(pairs.count, *find_hot)
+    hot = dict(zip(SIDES, found))
+    block_count = _block_count(pairs.sparkSession, pair_count + max(map(model.count, SIDES)), model.trials)
+    for side in SIDES:
+        pairs = _address(pairs, side, hot[side], block_count)
+
+    def build(side: str) -> Side:
+        lists = _list_rows(pairs, side, f"{OPPOSITE[side]}_block as reader")
+        # A block learns who reads a member from the member's list, which it lacks for a hot id.
+        reads = lists.where("home >= 0").selectExpr("step", "home as block", "owner as read_id", "reader as read_by")
+        links = [lists, reads.distinct()] if hot[side] else [lists]
+        built = _build(model.side(side).withColumn("since", F.lit(0)), links, model.trials, block_count, whole=True)
+        return _side(*keep_blocks(built, model.trials, block_count), block_count, bool(hot[side]))
+
+    return dict(zip(SIDES, concurrently(*(partial(build, side) for side in SIDES))))
+
+
+def distribute_steps(
+    links: Mapping[str, Counted], vectors: Mapping[str, DataFrame], trials: Trials, steps: int
 ) -> dict[str, Side]:
-    """Cut both sides of a model into blocks.
+    """Cut what some steps need into blocks, stored so that a step reads only its own. The sides have no moments.
 
-    For online learning the blocks also take what later steps bring: the distinct ``(user_id, item_id, step)``
-    of their events and, by side, the vectors of their new ids with the step ``since`` which they exist.
+    By side, ``links`` has ``(step, user_id, item_id, fresh)`` for the pairs of the ids that move in each step, and
+    ``vectors`` those that the other side's links mention, with the step ``since`` which they exist.
     """
-    pairs = model.pairs.selectExpr(*PAIR, f"if(fresh, {PRESENT}, {HISTORY}) as step")
-    if coming_pairs is not None:
-        pairs = pairs.unionByName(coming_pairs)
-    vectors = {side: model.side(side).selectExpr("*", f"{HISTORY} as since") for side in SIDES}
-    sizes = {side: model.count(side) for side in SIDES}
-    for side, new in (coming_ids or {}).items():
-        vectors[side], sizes[side] = vectors[side].unionByName(new.rows), sizes[side] + new.total
+    spark = vectors[SIDES[0]].sparkSession
+    hot = dict(zip(SIDES, concurrently(*(partial(_hot_ids, links[s].rows, s, links[s].total) for s in SIDES))))
+    block_count = _block_count(spark, max(links[side].total for side in SIDES), trials, steps)
+    addressed = {side: _address(links[side].rows, side, hot[side], block_count) for side in SIDES}
 
-    spark = pairs.sparkSession
-    sizing = Sizing.of(spark)
-    may_be_hot = [side for side in SIDES if sizes[OPPOSITE[side]] > sizing.page_links]
-    pair_count, *found = concurrently(pairs.count, *(partial(hot_ids, pairs, side) for side in may_be_hot))
-    hot = {side: ids for side, ids in zip(may_be_hot, found) if ids.total}
+    def build(side: str) -> Side:
+        other, home = OPPOSITE[side], f"{_home(f'{side}_id', block_count)} as block"
+        reads = addressed[other].selectExpr("step", home, f"{side}_id as read_id", f"{other}_block as read_by")
+        built = _build(vectors[side], [_list_rows(addressed[side], side), reads], trials, block_count, whole=False)
+        stored = spill(built, partition_by="step") if steps > 1 else materialize(built)
+        return _side(stored, {}, block_count, bool(hot[side]))
 
-    load = pair_count + max(sizes.values())
-    busy_cores = min(cores(spark) / len(model.trials), load / MIN_BLOCK_LINKS)
-    block_count = math.ceil(max(load / sizing.block_links, busy_cores, 2))
-    links = _address(pairs, hot, block_count)
-    build = (partial(_build_side, vectors[side], links, side, model.trials, block_count, side in hot) for side in SIDES)
-    return dict(zip(SIDES, concurrently(*build)))
+    return dict(zip(SIDES, concurrently(*(partial(build, side) for side in SIDES))))
 
 
-def vectors_of(blocks: DataFrame) -> DataFrame:
-    """The members that have joined the blocks so far, as rows of ``VECTOR_SCHEMA``."""
-    return blocks.select("trial", "step", "members").mapInArrow(_member_rows, parse_schema(VECTOR_SCHEMA))
+def vectors_of(blocks: DataFrame, column: str = "members") -> DataFrame:
+    """The members of the blocks, or their state ``before`` their update, as rows of ``VECTOR_SCHEMA``."""
+    return blocks.select("trial", "step", column).mapInArrow(_member_rows, parse_schema(VECTOR_SCHEMA))
 
 
-def by_block(rows: DataFrame, trials: Trials, block_count: int, function: Callable, schema: str) -> DataFrame:
-    """Apply ``function`` to the rows of each ``trial`` and ``block``."""
-    group = f"(array_position({sql_array(trials)}, trial) - 1) * {block_count} + block"
-    return apply_to_groups(rows, len(trials) * block_count, function, schema, group)
+def by_block(rows: DataFrame, block_count: int, function: Callable, schema: str) -> DataFrame:
+    """Apply ``function`` to the rows of each ``block``."""
+    return apply_to_groups(rows, block_count, function, schema, "block")
 
 
-def keep_blocks(blocks: DataFrame, trials: Trials, block_count: int, paged: bool) -> Side:
+def keep_blocks(blocks: DataFrame, trials: Trials, block_count: int) -> tuple[DataFrame, dict[int, Moments]]:
     """Checkpoint computed blocks and total their moments: on the way if they are few, else in an aggregation."""
     cells = block_count * sum(settings.factors**2 for settings in trials.values())
     if cells <= Sizing.of(blocks.sparkSession).summary_cells:
-        blocks, seen = measure(blocks, partials=F.expr("sort_array(collect_list(struct(block, trial, cells)))"))
+        partials = F.expr("sort_array(collect_list(if(trial is null, null, struct(block, trial, cells))))")
+        blocks, seen = measure(blocks, partials=partials)
         totals = total_moments(row[1:] for row in seen["partials"])
     else:
         blocks = materialize(blocks)
         totals = total_moments(sum_cells(blocks, ["trial"]).collect())
-    return Side(blocks, {trial: totals[trial,] for trial in trials}, block_count, paged)
+    return blocks, {trial: totals[trial,] for trial in trials}
 
 
-def block_row(block: Mapping[str, Any], members: Members, pair_loss: float = 0.0, seconds: float = 0.0) -> pa.Table:
-    """Inside a task: the row of ``block`` with these members and their moments."""
-    present = members.since <= block["step"]
-    cells = moment_cells(members.vectors[present], members.c[present], pair_loss, seconds)
-    return pa.Table.from_pylist([{**block, "members": dump_arrays(members), "cells": cells}])
+def _block_count(spark: SparkSession, load: int, trials: Trials, steps: int = 1) -> int:
+    """Blocks for so many pairs and vectors: enough to bound each, and to keep the cores busy in every step."""
+    width = max(1, sum(settings.factors for settings in trials.values()) / BLOCK_FACTORS)
+    busy_cores = min(cores(spark), load * max(width, len(trials)) / steps / MIN_BLOCK_LINKS)
+    return math.ceil(max(load * width / Sizing.of(spark).block_links, busy_cores, 2))
+
+
+def _hot_ids(pairs: DataFrame, side: str, longest_list: int) -> Counted | None:
+    """The ids whose lists need pages, if there are any. No list is longer than ``longest_list``."""
+    if longest_list <= Sizing.of(pairs.sparkSession).page_links:
+        return None
+    hot = hot_ids(pairs, side)
+    return hot if hot.total else None
 
 
 def _home(column: str, block_count: int) -> str:
@@ -167,79 +203,94 @@ def _home(column: str, block_count: int) -> str:
     return f"int(pmod(xxhash64({column}), {block_count}))"
 
 
-def _address(pairs: DataFrame, hot: Mapping[str, Counted], block_count: int) -> DataFrame:
-    """Add, per side, the ``<side>_block`` that lists each pair, and ``<side>_home`` as in ``Lists.homes``."""
-    columns = []
-    for side in SIDES:
-        home = _home(f"{side}_id", block_count)
-        if side in hot:
-            pairs = pairs.join(broadcast_if_small(*hot[side]), f"{side}_id", "left")
-            page = f"coalesce(pmod(xxhash64({OPPOSITE[side]}_id), {side}_pages), 0)"
-            columns.append(f"int(({home} + {page}) % {block_count}) as {side}_block")
-            columns.append(f"if({side}_pages is null, -1, {home}) as {side}_home")
-        else:
-            columns += [f"{home} as {side}_block", f"-1 as {side}_home"]
-    return pairs.selectExpr(*PAIR, "step", *columns)
-
-
-def _build_side(vectors: DataFrame, links: DataFrame, side: str, trials: Trials, block_count: int, paged: bool) -> Side:
-    other = OPPOSITE[side]
-    members = vectors.selectExpr("trial", f"{_home('id', block_count)} as block", "id", "vec", "c", "since")
-    lists = links.selectExpr(
-        f"{side}_block as block",
-        f"{side}_id as owner",
-        f"{side}_home as home",
-        f"{other}_id as neighbour",
-        f"{other}_block as reader",
-        "step",
+def _address(pairs: DataFrame, side: str, hot: Counted | None, block_count: int) -> DataFrame:
+    """Add the ``<side>_block`` that lists each pair, and ``<side>_home`` as in ``Lists.homes``."""
+    home = _home(f"{side}_id", block_count)
+    if hot is None:
+        return pairs.selectExpr("*", f"{home} as {side}_block", f"-1 as {side}_home")
+    page = f"coalesce(pmod(xxhash64({OPPOSITE[side]}_id), {side}_pages), 0)"
+    return pairs.join(broadcast_if_small(*hot), f"{side}_id", "left").selectExpr(
+        *pairs.columns,
+        f"int(({home} + {page}) % {block_count}) as {side}_block",
+        f"if({side}_pages is null, -1, {home}) as {side}_home",
     )
-    structure = pack_rows(lists, ["block"])
-    if paged:
-        # A block learns who reads a member from the member's list, which it lacks for a hot id.
-        readers = lists.where("home >= 0").selectExpr("home as block", "owner as hot_id", "reader as hot_reader")
-        structure = stack(structure, pack_rows(readers.distinct(), ["block"]))
-    rows = stack(pack_rows(members, ["trial", "block"]), for_each_trial(structure, trials))
+
+
+def _list_rows(pairs: DataFrame, side: str, *more: str) -> DataFrame:
+    ends = f"{side}_id as owner", f"{side}_home as home", f"{OPPOSITE[side]}_id as neighbour"
+    return pairs.selectExpr("step", f"{side}_block as block", *ends, "int(fresh) as fresh", *more)
+
+
+def _build(vectors: DataFrame, links: list[DataFrame], trials: Trials, block_count: int, whole: bool) -> DataFrame:
+    """Rows of structure, whose ``trial`` is null, and of members. ``links`` are list rows, then rows of reads."""
+    members = vectors.selectExpr("trial", f"{_home('id', block_count)} as block", "id", "vec", "c", "since")
+    packed = (pack_rows(rows, ["step", "block"], drop_repeats="read_id" in rows.columns) for rows in links)
     factors = {trial: settings.factors for trial, settings in trials.items()}
-    blocks = by_block(rows, trials, block_count, partial(_build_block, factors), BLOCK_SCHEMA)
-    return keep_blocks(blocks, trials, block_count, paged)
+    build = partial(_build_block, factors, whole, to_arrow_schema(parse_schema(_BUILT_SCHEMA)))
+    return by_block(stack(pack_rows(members, ["trial", "block"]), *packed), block_count, build, _BUILT_SCHEMA)
 
 
-def _build_block(factors: Mapping[int, int], rows: pa.Table) -> pa.Table:
-    trial = rows["trial"][0].as_py()
-    ids = unpacked(rows["id"], np.int64)
-    vectors = unpacked(rows["vec"]).reshape(len(ids), factors[trial])
-    columns = (ids, vectors, unpacked(rows["c"]), unpacked(rows["since"], np.int32), np.zeros(len(ids), bool))
-    order = ids.argsort()
-    members = Members(*(column[order] for column in columns))
-    structure = {"lists": dump_arrays(_lists(rows)), "routes": dump_arrays(_routes(rows, members.ids))}
-    return block_row({"trial": trial, "block": rows["block"][0].as_py(), "step": PRESENT, **structure}, members)
+def _side(built: DataFrame, moments: Mapping[int, Moments], block_count: int, paged: bool) -> Side:
+    structure = built.where("trial is null").select("block", "step", "lists", "routes")
+    return Side(built.where("trial is not null").drop("lists", "routes"), structure, moments, block_count, paged)
+
+
+def _build_block(factors: Mapping[int, int], whole: bool, schema: pa.Schema, rows: pa.Table) -> pa.Table:
+    """A block's rows for each step. Unless the model is ``whole``, a step gets only the members that are read."""
+    of_trial, of_step = rows_by(rows, "trial"), rows_by(rows, "step")
+    members = {trial: _members(of_trial.get(trial, rows[:0]), length) for trial, length in factors.items()}
+    ids, built = members[min(members)].ids, []
+    for step, links in (of_step or {0: rows[:0]}).items():
+        senders, readers = _reads(links)
+        needed = np.arange(len(ids)) if whole else np.unique(positions(senders, ids))
+        labels = {"block": rows["block"][0].as_py(), "step": step}
+        routes = _routes(positions(senders, ids[needed]), readers)
+        built.append(labels | {"lists": dump_arrays(_lists(links)), "routes": dump_arrays(routes)})
+        for trial in members:
+            some = members[trial].at(needed)
+            cells = moment_cells(some.vectors, some.c) if whole else None
+            built.append(labels | {"trial": trial, "turn": 0, "members": dump_arrays(some), "cells": cells})
+    return pa.Table.from_pylist(built, schema)
+
+
+def _members(rows: pa.Table, factors: int) -> Members:
+    ids, since = unpacked(rows["id"], np.int64), unpacked(rows["since"], np.int32)
+    vectors = unpacked(rows["vec"]).reshape(len(ids), factors)
+    return Members(ids, vectors, unpacked(rows["c"]), since, np.zeros(len(ids), bool)).at(ids.argsort())
 
 
 def _lists(rows: pa.Table) -> Lists:
     owners, owner = np.unique(unpacked(rows["owner"], np.int64), return_inverse=True)
     _, neighbour = np.unique(unpacked(rows["neighbour"], np.int64), return_inverse=True)
     pairs, pair = np.unique(owner << 32 | neighbour, return_inverse=True)
-    homes, steps = np.empty(len(owners), np.int32), np.zeros(len(pairs), np.uint16)
+    homes, fresh = np.empty(len(owners), np.int32), np.zeros(len(pairs), bool)
     homes[owner] = unpacked(rows["home"], np.int32)
-    np.bitwise_or.at(steps, pair, (1 << unpacked(rows["step"], np.int32)).astype(np.uint16))
-    return Lists(owners, homes, np.bincount(pairs >> 32), pairs.astype(np.int32), steps)
+    fresh[pair[unpacked(rows["fresh"], np.int32) > 0]] = True
+    return Lists(owners, homes, np.bincount(pairs >> 32), pairs.astype(np.int32), fresh)
+
+
+def _reads(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of members and the blocks that read them, from the lists that name their readers and from rows of reads."""
+    senders, readers = [], []
+    if "reader" in rows.column_names:
+        whole = unpacked(rows["home"], np.int32) < 0
+        senders.append(unpacked(rows["owner"], np.int64)[whole])
+        readers.append(unpacked(rows["reader"], np.int32)[whole])
+    if "read_id" in rows.column_names:
+        senders.append(unpacked(rows["read_id"], np.int64))
+        readers.append(unpacked(rows["read_by"], np.int32))
+    return np.concatenate(senders), np.concatenate(readers)
 
 
-def _routes(rows: pa.Table, ids: np.ndarray) -> Routes:
-    whole = unpacked(rows["home"], np.int32) < 0
-    senders, readers = unpacked(rows["owner"], np.int64)[whole], unpacked(rows["reader"], np.int32)[whole]
-    if "hot_id" in rows.column_names:
-        senders = np.append(senders, unpacked(rows["hot_id"], np.int64))
-        readers = np.append(readers, unpacked(rows["hot_reader"], np.int32))
-    routes = np.sort(readers.astype(np.int64) << 32 | positions(senders, ids))
+def _routes(members: np.ndarray, readers: np.ndarray) -> Routes:
+    routes = np.sort(readers.astype(np.int64) << 32 | members)
     routes = routes[run_bounds(routes)[:-1]]
     return Routes((routes >> 32).astype(np.int32), routes.astype(np.int32))
 
 
 def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in batch.to_pylist():
-            ids, vectors, c, since, moved = load_arrays(block["members"])
-            labels = {name: np.full(len(ids), block[name], np.int32) for name in ("trial", "step")}
-            rows = pa.record_batch({**labels, "id": ids, "vec": vector_column(vectors), "c": c, "moved": moved})
-            yield rows.filter(since <= block["step"])
+        for trial, step, members in zip(*batch.to_pydict().values()):
+            ids, vectors, c, since, _ = load_arrays(members)
+            labels = {"trial": np.full(len(ids), trial, np.int32), "step": np.full(len(ids), step, np.int32)}
+            yield pa.record_batch({**labels, "id": ids, "vec": vector_column(vectors), "c": c, "since": since})

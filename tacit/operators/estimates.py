@@ -56,15 +56,3 @@ def time_cutoff(events: DataFrame, share: float, error: float) -> dict[str, int
         cutoff = ordered.where(F.col("place") == max(1, math.ceil(share * total))).first()["ts"]
         before, at = around(cutoff)
     return {"events": total, "cutoff_ts": cutoff, "events_before": before, "events_at": at}
-
-
-def sample_size(error: float, risk: float) -> int:
-    """Rows for which a mean of values in [0, 1] is off by over ``error`` with at most this risk (Hoeffding)."""
-    return math.ceil(math.log(2 / risk) / (2 * error**2))
-
-
-def hash_sample(rows: DataFrame, key: str, wanted: int, total: int) -> DataFrame:
-    """About ``wanted`` of ``total`` rows, or all. The same keys are drawn in every run."""
-    if wanted >= total:
-        return rows
-    return rows.where(f"shiftrightunsigned(xxhash64({key}, 'sample'), 1) < {2**63 * wanted // total}")

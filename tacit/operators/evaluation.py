@@ -15,10 +15,11 @@ from tacit.frames import materialize
 from tacit.functions.numbers import ratio
 from tacit.functions.selection import quantum
 from tacit.functions.vectors import dot
-from tacit.operators.interactions import PAIR
+from tacit.joins import lookup
+from tacit.operators.interactions import OPPOSITE, PAIR, SIDES, USER
 from tacit.operators.model import ONLY, Model, for_each_trial, setting
 from tacit.operators.ordering import numbered
-from tacit.operators.ranking import list_entries, top_lists
+from tacit.operators.ranking import Catalogue, list_entries, top_lists
 from tacit.operators.splits import Split
 from tacit.operators.weights import item_counts
 
@@ -27,6 +28,10 @@ METRICS = "hits bigint, hr_at_k double, ndcg_at_k double"
 # With one relevant item per event the ideal gain is 1, so the mean gain is the NDCG.
 GAIN = "coalesce(1 / log2(rank + 1), 0D)"
 
+# Why a test pair has, or lacks, a rank.
+STATUS = """case when known_user is not true then 'cold_user' when known_item is not true then 'cold_item'
+                 when seen then 'seen' when rank is not null then 'hit' else 'miss' end"""
+
 # Scores of updated vectors are ranked after rounding, so that noise in their last bits decides nothing.
 RANK_DECIMALS = 9
 
@@ -53,8 +58,11 @@ def metric_columns() -> list[Column]:
 
 def mark_known(events: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``known_user`` and ``known_item``: true if the id has a vector, else null."""
-    with_user = events.join(users.selectExpr("id as user_id", "true as known_user"), "user_id", "left")
-    return with_user.join(items.selectExpr("id as item_id", "true as known_item"), "item_id", "left")
+    marked = events = materialize(events)
+    for side, vectors in zip(SIDES, (users, items)):
+        known = vectors.selectExpr(f"id as {side}_id", f"true as known_{side}")
+        marked = lookup(marked, known, f"{side}_id", f"{OPPOSITE[side]}_id", "left", like=events)
+    return marked
 
 
 def outcome_sums() -> list[Column]:
@@ -72,24 +80,37 @@ def event_counts(events: DataFrame, *key: str) -> DataFrame:
 
 
 def listed_ranks(
-    users: DataFrame, items: DataFrame, seen: DataFrame, tests: DataFrame, decimals: int | None = None
+    users: DataFrame,
+    items: DataFrame,
+    seen: DataFrame,
+    tests: DataFrame,
+    decimals: int | None = None,
+    catalogue: DataFrame | Catalogue | None = None,
 ) -> DataFrame:
     """``(trial, user_id, item_id, rank)``, covering each ``(trial, user_id, item_id)`` of ``tests`` that is listed.
 
-    ``users`` has the list length ``k``. Most test pairs miss, and a miss is certain once ``k`` items
-    beat the best of a user's test items, so most users meet only a sliver of the catalogue.
+    ``users`` has the list length ``k``. If a ``catalogue`` is given, ``items`` need only hold the tested ones.
     """
     with_user = tests.join(users.selectExpr("trial", "id as user_id", "vec", "k"), ["trial", "user_id"])
     tested = with_user.join(items.selectExpr("trial", "id as item_id", "vec as item_vec"), ["trial", "item_id"])
-    by_user = tested.withColumn("score", dot("vec", "item_vec")).groupBy("trial", F.col("user_id").alias("id"), "k")
+    scored = tested.withColumns({"score": dot("vec", "item_vec"), "step": F.lit(0)})
+    return ranks_around(scored, catalogue or items, seen, decimals).drop("step")
+
+
+def ranks_around(scored: DataFrame, items: DataFrame | Catalogue, seen: DataFrame, decimals: int | None) -> DataFrame:
+    """``(trial, step, user_id, item_id, rank)`` of the listed items that score about as the ``scored`` pairs do.
+
+    Those have ``(trial, step, user_id, vec, k, score)``. Most test pairs miss, and a miss is certain once ``k``
+    items beat the best of a user's test items, so most users meet only a sliver of the catalogue.
+    """
     margin = (1e-9 + quantum(decimals)) * (1 + F.abs("score"))
-    seekers = by_user.agg(
+    seekers = scored.groupBy("trial", "step", F.col("user_id").alias("id"), "k").agg(
         F.first("vec").alias("vec"),
         F.min(F.col("score") - margin).alias("floor"),
         F.max(F.col("score") + margin).alias("ceiling"),
     )
-    entries = list_entries(top_lists(seekers, items, seen, decimals), "trial", "ceiling")
-    return entries.where("score <= ceiling").select("trial", *PAIR, "rank")
+    entries = list_entries(top_lists(seekers, items, seen, decimals), "trial", "step", "ceiling")
+    return entries.where("score <= ceiling").select("trial", "step", *PAIR, "rank")
 
 
 def pair_ranks(events: DataFrame, users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
@@ -99,14 +120,29 @@ def pair_ranks(events: DataFrame, users: DataFrame, items: DataFrame, seen: Data
     return tests.join(ranks.drop("trial"), PAIR, "left")
 
 
+def hit_pairs(
+    model: Model,
+    events: DataFrame,
+    decimals: int | None = None,
+    seen: DataFrame | None = None,
+    catalogue: Catalogue | None = None,
+) -> DataFrame:
+    """``(trial, user_id, item_id, events, rank)`` of the events' pairs that are among the trial's ``top_k``.
+
+    Lists leave out ``seen``, by default the model's pairs. A ``catalogue`` of the model's items saves tiling them.
+    """
+    tests = for_each_trial(event_counts(events), model.trials)
+    users, items = (model.vectors_near(side, events.select(f"{side}_id")) for side in SIDES)
+    users = users.selectExpr("*", f"{setting(model.trials, 'top_k', 'int')} as k")
+    seen = model.pairs_near(USER, events.select("user_id")) if seen is None else seen
+    return listed_ranks(users, items, seen, tests, decimals, catalogue or model.items).join(tests, ["trial", *PAIR])
+
+
 def count_hits(
     model: Model, events: DataFrame, decimals: int | None = None, seen: DataFrame | None = None
 ) -> dict[int, Hits]:
     """Per trial, how the events fare in lists of its ``top_k`` items outside ``seen``, by default the model's pairs."""
-    tests = for_each_trial(event_counts(events), model.trials)
-    users = model.users.selectExpr("*", f"{setting(model.trials, 'top_k', 'int')} as k")
-    ranks = listed_ranks(users, model.items, model.pairs if seen is None else seen, tests, decimals)
-    return total_hits(ranks.join(tests, ["trial", *PAIR]))
+    return total_hits(hit_pairs(model, events, decimals, seen))
 
 
 def total_hits(ranked: DataFrame) -> dict[int, Hits]:
@@ -124,7 +160,8 @@ def popularity_ranks(split: Split, k: int) -> DataFrame:
     train = materialize(split.train.select(*PAIR))
     places = numbered(item_counts(train), [F.desc("users"), "item_id"], "place").rows.drop("users")
     tests = materialize(split.test.select(*PAIR).join(places, "item_id", "left"))
-    rivals = train.join(tests.selectExpr("user_id", "place as test_place"), "user_id").join(places, "item_id")
+    rivals = lookup(train, tests.selectExpr("user_id", "place as test_place"), "user_id", "item_id")
+    rivals = lookup(rivals, places, "item_id", "user_id", like=train)
     skipped = rivals.where("place < test_place").groupBy("user_id").count()
     rank = F.col("place") - F.coalesce("count", F.lit(0))
     ranked = tests.join(skipped, "user_id", "left")

@@ -8,6 +8,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,7 +24,7 @@ DIRECT_COPIES = 64
 
 
 def apply_to_groups(
-    rows: DataFrame, groups: int, function: Callable[[pa.Table], pa.Table], schema: str, group: str = "group"
+    rows: DataFrame, groups: int, function: Callable[[pa.Table], pa.Table | None], schema: str, group: str = "group"
 ) -> DataFrame:
     """Apply ``function`` to each set of rows with equal ``group``, which is SQL for a number below ``groups``.
 
@@ -35,7 +36,29 @@ def apply_to_groups(
     arrow_schema = to_arrow_schema(struct)
     dealt = rows.selectExpr("*", f"int(({group}) % {tasks}) as _task", f"{group} as _group")
     grouped = dealt.repartitionById(tasks, "_task").groupBy("_task", "_group")
-    return grouped.applyInArrow(lambda table: function(table).select(arrow_schema.names).cast(arrow_schema), struct)
+
+    def conforming(table: pa.Table) -> pa.Table:
+        result = function(table)
+        return arrow_schema.empty_table() if result is None else result.select(arrow_schema.names).cast(arrow_schema)
+
+    return grouped.applyInArrow(lambda table: conforming(table), struct)
+
+
+def rows_by(rows: pa.Table, name: str) -> dict[int, pa.Table]:
+    """Inside a task: the rows of each value of a column. Those with a null are left out."""
+    values = sorted(rows[name].drop_null().unique().to_pylist())
+    return {value: rows.filter(pc.equal(rows[name], value)) for value in values}
+
+
+def per_trial(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table | None]:
+    """A group function that runs ``function`` once per ``trial``. Rows with a null trial are shared by all."""
+
+    def run(rows: pa.Table) -> pa.Table | None:
+        shared = rows.filter(rows["trial"].is_null())
+        results = [function(pa.concat_tables([own, shared])) for own in rows_by(rows, "trial").values()]
+        return pa.concat_tables(results, promote_options="permissive") if results else None
+
+    return run
 
 
 def pack_rows(rows: DataFrame, key: Sequence[str], drop_repeats: bool = False) -> DataFrame:

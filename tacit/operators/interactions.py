@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacit.frames import materialize
+from tacit.joins import lookup
 from tacit.operators.ordering import numbered
 from tacit.threads import concurrently
 
@@ -94,9 +95,10 @@ def dense_indexes(pairs: DataFrame) -> dict[str, DataFrame]:
 
 def encode_matrix(pairs: DataFrame) -> DataFrame:
     """The pairs as cells ``(user_idx, item_idx, weight)`` of a sparse matrix, next to their raw ids."""
-    cells = materialize(pairs)
-    for side, index in dense_indexes(cells).items():
-        cells = cells.join(index.selectExpr(f"id as {side}_id", f"idx as {side}_idx"), f"{side}_id")
+    cells = pairs = materialize(pairs)
+    for side, index in dense_indexes(pairs).items():
+        index = index.selectExpr(f"id as {side}_id", f"idx as {side}_idx")
+        cells = lookup(cells, index, f"{side}_id", f"{OPPOSITE[side]}_id", like=pairs)
     return cells.selectExpr(*PAIR, "user_idx", "item_idx", "1D as weight")
 
 

@@ -11,12 +11,14 @@ and ids. They move through every Spark job together, so a parameter sweep costs
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import Counted, counted, sql_array
+from tacit.frames import Counted, broadcast_if_small, counted, materialize, sql_array
 from tacit.functions.vectors import normal_vector
 from tacit.operators.interactions import ITEM, PAIR, USER, distinct_pairs, with_ids, with_side
 from tacit.operators.weights import Popularity, item_counts, popularity, weight_formula
@@ -78,18 +80,82 @@ class Model:
         """Users and items as one table with a ``side``."""
         return with_side(self.users, self.items)
 
+    def vectors_near(self, side: str, ids: DataFrame) -> DataFrame:
+        """Vectors among which are those of the one-column ``ids``. A model with an index reads little else."""
+        return self.side(side)
+
+    def pairs_near(self, side: str, ids: DataFrame) -> DataFrame:
+        """Pairs among which are all those of the one-column ``ids``. A model with an index reads little else."""
+        return self.pairs
+
+    def vectors_of(self, side: str, ids: Counted) -> DataFrame:
+        """The vectors of the one-column ``ids``, which may repeat or be unknown."""
+        wanted = broadcast_if_small(ids.rows.toDF("id").distinct(), ids.total)
+        return self.vectors_near(side, ids.rows).join(wanted, "id", "left_semi")
+
+    def patched(self, patch: Patch, user_count: int, item_count: int) -> PatchedModel:
+        """This model with a patch laid over it, which brings it to these sizes."""
+        users, items = (patch.over_vectors(side, self.side(side)) for side in (USER, ITEM))
+        pairs = patch.over_pairs(self.pairs)
+        return PatchedModel(users, items, pairs, self.trials, user_count, item_count, self, patch)
+
     def branch(self, trials: Trials, origin: Mapping[int, int]) -> Model:
         """New trials, each continuing from the vectors of the present trial that ``origin`` names."""
         heirs = {old: [new for new in trials if origin[new] == old] for old in self.trials}
         lists = by_trial({old: sql_array(new) for old, new in heirs.items() if new})
         columns = [f"explode({lists}) as trial", *VECTOR_COLUMNS[1:]]
         users, items = self.users.selectExpr(*columns), self.items.selectExpr(*columns)
-        return replace(self, users=users, items=items, trials=trials)
+        return Model(users, items, self.pairs, trials, self.user_count, self.item_count)
 
     def beside(self, other: Model) -> Model:
         """The trials of two models over the same pairs, as one model."""
         users, items = self.users.unionByName(other.users), self.items.unionByName(other.items)
-        return replace(self, users=users, items=items, trials={**self.trials, **other.trials})
+        return Model(users, items, self.pairs, {**self.trials, **other.trials}, self.user_count, self.item_count)
+
+
+class Patch(NamedTuple):
+    """What online learning changed: at most ``size`` distinct ``pairs``, and the vectors at their ends."""
+
+    users: DataFrame
+    items: DataFrame
+    pairs: DataFrame
+    size: int
+
+    def over_vectors(self, side: str, vectors: DataFrame) -> DataFrame:
+        """The vectors with those of the patch replacing or joining them."""
+        changed = broadcast_if_small(self.pairs.selectExpr(f"{side}_id as id").distinct(), self.size)
+        kept = vectors.join(changed, "id", "left_anti").select(*VECTOR_COLUMNS)
+        return kept.unionByName(self.users if side == USER else self.items)
+
+    def over_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The pairs with those of the patch inserted, or marked as fresh where they are known."""
+        kept = pairs.join(broadcast_if_small(self.pairs, self.size), PAIR, "left_anti")
+        return kept.unionByName(self.pairs.selectExpr(*PAIR, "true as fresh"))
+
+
+@dataclass(frozen=True)
+class PatchedModel(Model):
+    """A ``base`` model, which is never rewritten, under one ``patch``."""
+
+    base: Model
+    patch: Patch
+
+    def vectors_near(self, side: str, ids: DataFrame) -> DataFrame:
+        return self.patch.over_vectors(side, self.base.vectors_near(side, ids))
+
+    def pairs_near(self, side: str, ids: DataFrame) -> DataFrame:
+        return self.patch.over_pairs(self.base.pairs_near(side, ids))
+
+    def patched(self, patch: Patch, user_count: int, item_count: int) -> PatchedModel:
+        users, items = patch.over_vectors(USER, self.patch.users), patch.over_vectors(ITEM, self.patch.items)
+        both = Patch(users, items, self.patch.pairs.union(patch.pairs).distinct(), self.patch.size + patch.size)
+        return self.base.patched(both, user_count, item_count)
+
+    def settled(self) -> PatchedModel:
+        """The same model with its patch checkpointed, so that plans do not grow from patch to patch."""
+        *tables, size = self.patch
+        stored = concurrently(*(partial(materialize, table) for table in tables))
+        return self.base.patched(Patch(*stored, size), self.user_count, self.item_count)
 
 
 def by_trial(constants: Mapping[int, object]) -> str:

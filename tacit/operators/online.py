@@ -2,12 +2,15 @@
 
 A batch of events is learned by adding its unknown ids, marking its pairs as fresh, and updating first
 the users and then the items that it touches. All other vectors stay.
+
+A batch costs what it touches. It shuffles the lists of its own ids and the vectors that those lists read, and it
+writes the vectors that moved. All other vectors count through the Gram matrices, which are corrected by the
+difference between the new and the old vectors.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -15,24 +18,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import Counted, broadcast_if_small, counted, materialize, sql_array
-from tacit.operators.blocks import LAST_STEP, PRESENT, Side, distribute, vectors_of
-from tacit.operators.interactions import ITEM, OPPOSITE, PAIR, SIDES, USER, with_ids, with_side
-from tacit.operators.model import VECTOR_COLUMNS, Model, Trials, among_known, random_start, setting
+from tacit.frames import Counted, broadcast_if_small, counted, materialize, measure, sql_array, stack
+from tacit.functions.vectors import dot
+from tacit.joins import lookup_sized
+from tacit.operators.blocks import Side, distribute_steps, vectors_of
+from tacit.operators.interactions import ITEM, OPPOSITE, PAIR, SIDES, USER, with_ids
+from tacit.operators.model import VECTOR_COLUMNS, Model, Patch, Trials, among_known, random_start, setting
 from tacit.operators.moments import Moments, moments_by
 from tacit.operators.ordering import numbered
 from tacit.operators.sweep import half_sweep
-from tacit.operators.training import swept_loss
+from tacit.operators.training import loss_without_pairs
 from tacit.threads import concurrently
 
 # What becomes of ids that the model does not know: they start at random or at zero, or their events are dropped.
 RANDOM, ZERO, IGNORED = "random", "zero", "ignored"
 
-# The model is cut into blocks once for this many batches.
-STRETCH_BATCHES = LAST_STEP - PRESENT
+# The neighbourhoods of this many batches are looked up in the model together.
+STRETCH_BATCHES = 16
 
-# A batch is small if the model has this many times more ids than the batch has events.
-SMALL_BATCH_RATIO = 20
+# By side and trial, the moments of all vectors of a model.
+Totals = Mapping[tuple[str, int], Moments]
 
 
 class Update(NamedTuple):
@@ -40,28 +45,32 @@ class Update(NamedTuple):
 
     Attributes:
         model: The model that has learned the batch.
-        moved: By side, the rows of that model that the batch added or updated.
+        moved: By side, the rows of that model that the batch added, which ``is_new`` marks, or updated.
         pairs: The batch's distinct pairs.
         event_count: The batch's number of events.
+        totals: The moments of that model.
     """
 
     model: Model
     moved: Mapping[str, DataFrame]
     pairs: DataFrame
     event_count: int
+    totals: Totals
 
 
 @dataclass(frozen=True, eq=False)
 class Stretch:
-    """Consecutive batches that are learned in the same blocks.
+    """Consecutive batches, numbered as steps from 1, that are prepared together.
 
     Attributes:
         start: The model before the first of them.
         pairs: ``(step, user_id, item_id, events)``: the distinct pairs of each batch.
+        seen: ``(user_id, item_id, fresh, since)``: all pairs of the batches' users, with the step that brought them.
     """
 
     start: Model
-    pairs: DataFrame
+    pairs: Counted
+    seen: DataFrame
 
 
 @dataclass(frozen=True)
@@ -73,42 +82,50 @@ class Step:
         event_count: Its number of events.
         stretch: The batches among which it was learned.
         number: Its step in that stretch.
-        before: By side, the blocks that have not seen it, to be tested on it.
-        after: By side, the blocks that have learned it.
-        effort: By trial, the task time of the update.
+        changes: By side, the blocks of changes of the stretch up to this step.
+        before: The moments of the model before the batch.
+        after: The moments of the model after it.
     """
 
     batch: int
     event_count: int
     stretch: Stretch
     number: int
-    before: Mapping[str, Side]
-    after: Mapping[str, Side]
-    effort: Mapping[int, float]
+    changes: Mapping[str, DataFrame]
+    before: Totals
+    after: Totals
+
+    def effort(self, trial: int) -> float:
+        """The task time of a trial's update."""
+        return sum(self.after[side, trial].seconds - self.before[side, trial].seconds for side in SIDES)
+
+    def loss_from_moves(self, trial: int) -> float:
+        """How much the new and the moved vectors changed the loss, with the batch's pairs already registered."""
 
-    @property
-    def loss(self) -> dict[int, float]:
-        """By trial, the loss after the batch."""
-        return swept_loss(self.after[USER], self.after[ITEM], self.stretch.start.trials)
+        def tracked(totals: Totals) -> float:
+            users, items, settings = totals[USER, trial], totals[ITEM, trial], self.stretch.start.trials[trial]
+            return users.pair_loss + items.pair_loss + sum(loss_without_pairs(users, items, settings))
+
+        return tracked(self.after) - tracked(self.before)
+
+    def versions(self, side: str, first_step: int = 1) -> DataFrame:
+        """The vectors that each step up to this one left behind, with their ``step``."""
+        last_turn = setting(self.stretch.start.trials, "online_iter", "int")
+        return vectors_of(self.changes[side].where(f"turn = {last_turn} and step >= {first_step}"))
 
     @cached_property
     def update(self) -> Update:
         """The model after the batch, and what the batch changed in it."""
-        start, pairs = self.stretch.start, self.stretch.pairs
-        rows = {side: vectors_of(self.after[side].blocks) for side in SIDES}
-        model = Model(
-            *(rows[side].select(*VECTOR_COLUMNS) for side in SIDES),
-            register_pairs(start.pairs, pairs.where(f"step <= {self.number}").select(*PAIR).distinct()),
-            start.trials,
-            *(int(self.after[side].moments[min(start.trials)].vectors) for side in SIDES),
-        )
-        moved = {side: rows[side].where("moved").select(*VECTOR_COLUMNS) for side in SIDES}
-        return Update(model, moved, pairs.where(f"step = {self.number}").select(*PAIR), self.event_count)
-
-
-def register_pairs(pairs: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Insert the distinct ``fresh`` pairs, or mark them as fresh where they are known."""
-    return pairs.join(fresh, PAIR, "left_anti").unionByName(fresh.selectExpr(*PAIR, "true as fresh"))
+        pairs, total = self.stretch.pairs
+        so_far = pairs.where(f"step <= {self.number}")
+        latest = F.max_by("vec", "step").alias("vec"), F.first("c").alias("c")
+        vectors = (self.versions(side).groupBy("trial", "id").agg(*latest) for side in SIDES)
+        patch = Patch(*vectors, so_far.select(*PAIR).distinct(), total)
+        counts = (round(self.after[side, min(self.stretch.start.trials)].vectors) for side in SIDES)
+        columns = *VECTOR_COLUMNS, "since = step as is_new"
+        moved = {side: self.versions(side, self.number).selectExpr(*columns) for side in SIDES}
+        own_pairs = so_far.where(f"step = {self.number}").select(*PAIR)
+        return Update(self.stretch.start.patched(patch, *counts), moved, own_pairs, self.event_count, self.after)
 
 
 def admit(events: DataFrame, side: str, known: Counted, trials: Trials) -> Counted:
@@ -123,121 +140,143 @@ def admit(events: DataFrame, side: str, known: Counted, trials: Trials) -> Count
     return Counted(random_start(indexed, side, trials).selectExpr("*", f"{weight} as c"), indexed.total)
 
 
-def replay(model: Model, events: DataFrame, new_ids: str = RANDOM) -> Iterator[Step]:
+def replay(model: Model, events: DataFrame, new_ids: str = RANDOM, totals: Totals | None = None) -> Iterator[Step]:
     """Learn ``(batch, arrival, user_id, item_id)`` events batch by batch, in ascending order.
 
     ``arrival`` orders the events within a batch. With one event per batch this is the strict
-    one-at-a-time protocol, at the price of some Spark jobs per event.
+    one-at-a-time protocol, at the price of some Spark jobs per event. Unless the model's ``totals``
+    are given, all its vectors are read once for them.
     """
-    events = materialize(_usable(model, events, new_ids).select("batch", "arrival", *PAIR))
-    sizes = sorted(events.groupBy("batch").count().collect())
-    for first in range(0, len(sizes), STRETCH_BATCHES):
-        for step in _learn_stretch(model, events, dict(sizes[first : first + STRETCH_BATCHES]), new_ids):
+    events = with_ids(events).select("batch", "arrival", *PAIR)
+    events = materialize(among_known(events, model.ids(USER), model.ids(ITEM)) if new_ids == IGNORED else events)
+    while sizes := events.groupBy("batch").count().orderBy("batch").take(STRETCH_BATCHES + 1):
+        for step in _learn_stretch(model, events, dict(sizes[:STRETCH_BATCHES]), new_ids, totals):
             yield step
-        if first + STRETCH_BATCHES < len(sizes):
-            model = replace(step.update.model, pairs=materialize(step.update.model.pairs))
-
-
-def learn(model: Model, events: DataFrame, new_ids: str = RANDOM) -> Update | None:
-    """Learn ``(arrival, user_id, item_id)`` events as one batch; ``None`` if there are none.
+        if len(sizes) <= STRETCH_BATCHES:
+            return
+        model, totals, events = step.update.model.settled(), step.after, events.where(F.col("batch") > step.batch)
 
-    For a small batch, only the pairs of the touched ids and the vectors at their ends are shuffled. All
-    other vectors count through their Gram matrix alone.
-    """
-    events, total = counted(_usable(model, events, new_ids).selectExpr("0 as batch", "arrival", *PAIR))
-    if not total:
-        return None
-    if total * SMALL_BATCH_RATIO > model.user_count + model.item_count:
-        return next(_learn_stretch(model, events, {0: total}, new_ids)).update
-
-    near, far = _split_by_reach(model, Counted(events, total))
-    outside = moments_by(with_side(far[USER], far[ITEM]), "side", "trial")
-    update = next(_learn_stretch(near, events, {0: total}, new_ids, outside)).update
-    whole = Model(
-        *(update.model.side(side).unionByName(far[side]) for side in SIDES),
-        register_pairs(model.pairs, update.pairs),
-        model.trials,
-        *(update.model.count(side) + int(outside[side, min(model.trials)].vectors) for side in SIDES),
-    )
-    return update._replace(model=whole)
 
+def learn(model: Model, events: DataFrame, new_ids: str = RANDOM, totals: Totals | None = None) -> Update | None:
+    """Learn ``(arrival, user_id, item_id)`` events as one batch; ``None`` if there are none."""
+    step = next(replay(model, events.withColumn("batch", F.lit(0)), new_ids, totals), None)
+    return step and step.update
 
-def _usable(model: Model, events: DataFrame, new_ids: str) -> DataFrame:
-    events = with_ids(events)
-    return among_known(events, model.ids(USER), model.ids(ITEM)) if new_ids == IGNORED else events
 
+def totals_of(model: Model) -> Totals:
+    """The moments of a model, from all its vectors."""
+    return moments_by(model.vectors(), "side", "trial")
 
-def _split_by_reach(model: Model, events: Counted) -> tuple[Model, dict[str, DataFrame]]:
-    """The model cut down to the pairs of the ids that the events touch, and by side the vectors left out."""
-    marked = model.pairs
-    for side in SIDES:
-        touched = events.rows.selectExpr(f"{side}_id", f"true as {side}_touched").distinct()
-        marked = marked.join(broadcast_if_small(touched, events.total), f"{side}_id", "left")
-    pairs, pair_count = counted(marked.where("user_touched or item_touched").select(*PAIR, "fresh"))
-    ends = pairs.select(*PAIR).unionByName(events.rows.select(*PAIR))
 
-    def vectors(side: str, how: str) -> DataFrame:
-        reached = broadcast_if_small(ends.selectExpr(f"{side}_id as id").distinct(), pair_count + events.total)
-        return model.side(side).join(reached, "id", how)
+def pairs_before_learning(steps: Sequence[Step]) -> DataFrame:
+    """Per trial, the pairs of the first steps of a stretch as the model saw them just before their batch.
 
-    near = replace(model, users=vectors(USER, "left_semi"), items=vectors(ITEM, "left_semi"), pairs=pairs)
-    return near, {side: vectors(side, "left_anti") for side in SIDES}
+    Beside ``trial``, ``step``, ``batch``, the pair and its ``events``, a row has the user's ``vec``, the pair's
+    ``score``, whether it had a ``known_user`` and a ``known_item`` and was ``seen`` already, and as ``added_loss``
+    how much registering it raised the loss.
+    """
+    stretch, changes = steps[-1].stretch, steps[-1].changes
+    (pairs, total), trials = stretch.pairs, stretch.start.trials
+    earlier = stretch.seen.join(broadcast_if_small(pairs.drop("events"), total), PAIR).where("since < step")
+    known = earlier.groupBy("step", *PAIR).agg(F.max("fresh").alias("fresh"))
+    rows = pairs.join(broadcast_if_small(known, total), ["step", *PAIR], "left")
+
+    users, items = (vectors_of(changes[side].where("turn = 1"), "before") for side in SIDES)
+    users = users.selectExpr("trial", "step", "id as user_id", "vec", "since < step as known_user")
+    items = items.selectExpr("trial", "step", "id as item_id", "vec as item_vec", "c", "since < step as known_item")
+    entries = total * sum(settings.factors for settings in trials.values())
+    rows = lookup_sized(rows, users, entries, ["user_id", "step"], "item_id")
+    rows = lookup_sized(rows, items, entries, ["item_id", "step", "trial"], "user_id")
+
+    w_new = setting(trials, "w_new", "double")
+    old_loss = f"if(fresh is null, c * score * score, if(fresh, {w_new}, 1D) * pow(1 - score, 2))"
+    return rows.withColumn("score", dot("vec", "item_vec")).selectExpr(
+        "trial",
+        "step",
+        f"{sql_array(f'{step.batch}L' for step in steps)}[step - 1] as batch",
+        *PAIR,
+        "events",
+        "vec",
+        "score",
+        "known_user",
+        "known_item",
+        "fresh is not null as seen",
+        f"{w_new} * pow(1 - score, 2) - {old_loss} as added_loss",
+    )
 
 
 def _learn_stretch(
-    model: Model,
-    events: DataFrame,
-    sizes: Mapping[int, int],
-    new_ids: str,
-    outside: Mapping[tuple, Moments] | None = None,
+    model: Model, events: DataFrame, sizes: Mapping[int, int], new_ids: str, totals: Totals | None
 ) -> Iterator[Step]:
-    """Learn the batches that ``sizes`` counts. ``outside`` sums up, by side and trial, vectors that ``model`` lacks."""
+    """Learn the batches that ``sizes`` counts."""
     place = f"array_position({sql_array(f'{batch}L' for batch in sizes)}, bigint(batch))"
-    events = events.selectExpr("*", f"{PRESENT} + int({place}) as step").where(f"step > {PRESENT}")
-    pairs, *admitted = concurrently(
-        lambda: materialize(events.groupBy("step", *PAIR).agg(F.count("*").alias("events"))),
-        *(partial(_newcomers, model, events, side, new_ids) for side in SIDES if new_ids != IGNORED),
+    events = events.selectExpr("*", f"int({place}) as step").where("step > 0")
+    pairs = counted(events.groupBy("step", *PAIR).agg(F.count("*").alias("events")))
+    totals, *found = concurrently(
+        lambda: totals_of(model) if totals is None else totals,
+        *(partial(_lists_of_movers, model, pairs, side) for side in SIDES),
+        *(partial(_newcomers, model, events, pairs, side, new_ids) for side in SIDES if new_ids != IGNORED),
     )
-    newcomers = {side: new for side, new in zip(SIDES, admitted) if new.total}
-    sides, arriving = concurrently(
-        lambda: distribute(model, pairs.drop("events"), newcomers),
-        lambda: moments_by(newcomers[ITEM].rows, "since", "trial") if ITEM in newcomers else {},
+    lists = dict(zip(SIDES, found))
+    newcomers = {side: new.rows for side, new in zip(SIDES, found[len(SIDES) :]) if new.total}
+    sides, *arriving = concurrently(
+        partial(_distribute, model, lists, newcomers, len(sizes)),
+        *(partial(moments_by, new, "since", "trial") for new in newcomers.values()),
     )
-
-    stretch = Stretch(model, pairs)
-    for number, (batch, event_count) in enumerate(sizes.items(), start=PRESENT + 1):
-        before, effort = sides, Counter()
-        # Users move first, and must already see the batch's new items among their missing pairs.
-        sides = {USER: sides[USER], ITEM: _including(sides[ITEM], arriving, number)}
-        for done in range(max(settings.online_iter for settings in model.trials.values())):
-            trials = {trial: settings for trial, settings in model.trials.items() if settings.online_iter > done}
+    stretch, changes = Stretch(model, pairs, lists[USER].rows.drop("steps")), {}
+
+    def as_of(side: str, number: int) -> Side:
+        blocks, structure = (rows.where(f"step = {number}") for rows in (sides[side].blocks, sides[side].structure))
+        blocks = blocks.unionByName(changes[side]) if side in changes else blocks
+        moments = {trial: totals[side, trial] for trial in model.trials}
+        return replace(sides[side], blocks=blocks, structure=structure, moments=moments)
+
+    for number, (batch, event_count) in enumerate(sizes.items(), start=1):
+        before = {(side, trial): totals[side, trial] for side in SIDES for trial in model.trials}
+        # New ids count among the missing pairs from the start of their batch.
+        totals = dict(before)
+        for side, moments in zip(newcomers, arriving):
+            totals |= {(side, trial): totals[side, trial].plus(moments[number, trial]) for trial in model.trials}
+        for turn in range(1, max(settings.online_iter for settings in model.trials.values()) + 1):
+            trials = {trial: settings for trial, settings in model.trials.items() if settings.online_iter >= turn}
             for side, other in OPPOSITE.items():
-                fixed = _including(sides[other], outside or {}, other)
-                swept = half_sweep(sides[side], fixed, trials, number, with_loss=side == ITEM)
-                effort.update({trial: swept.moments[trial].seconds for trial in trials})
-                sides[side] = _with_resting(swept, sides[side])
-        yield Step(batch, event_count, stretch, number, before, sides, effort)
+                moved = half_sweep(as_of(side, number), as_of(other, number), trials, turn)
+                totals |= {(side, trial): totals[side, trial].plus(moved.moments[trial]) for trial in trials}
+                changes[side] = changes[side].union(moved.blocks) if side in changes else moved.blocks
+        yield Step(batch, event_count, stretch, number, dict(changes), before, totals)
 
 
-def _newcomers(model: Model, events: DataFrame, side: str, new_ids: str) -> Counted:
-    """The start vectors of one side's new ids, with the step ``since`` which they exist."""
-    at_zero = {trial: replace(settings, init_mean=0.0, init_stdev=0.0) for trial, settings in model.trials.items()}
-    in_order = events.withColumn("arrival", F.struct("step", "arrival"))
-    known = Counted(model.ids(side), model.count(side))
-    new, total = admit(in_order, side, known, at_zero if new_ids == ZERO else model.trials)
-    return Counted(new.selectExpr(*VECTOR_COLUMNS, "arrival.step as since"), total)
+def _lists_of_movers(model: Model, pairs: Counted, side: str) -> Counted:
+    """The pairs of the ids that move, with the ``steps`` in which each is needed. All those needs are counted."""
+    key = f"{side}_id"
+    movers = pairs.rows.groupBy(key).agg(F.collect_set("step").alias("steps"))
+    known = model.pairs_near(side, pairs.rows.select(key)).selectExpr(*PAIR, "fresh", "0 as since")
+    candidates = known.union(pairs.rows.selectExpr(*PAIR, "true", "step"))
+    lists = lookup_sized(candidates, movers, pairs.total, key, f"{OPPOSITE[side]}_id")
+    lists = lists.withColumn("steps", F.expr("filter(steps, step -> step >= since)"))
+    lists, size = measure(lists, links=F.sum(F.size("steps")))
+    return Counted(lists, size["links"])
 
 
-def _including(side: Side, more: Mapping[tuple, Moments], key: object) -> Side:
-    """The side with the moments of further vectors, found under ``(key, trial)``, added to its own."""
-    moments = {trial: own.plus(more.get((key, trial), Moments())) for trial, own in side.moments.items()}
-    return replace(side, moments=moments)
+def _distribute(
+    model: Model, lists: Mapping[str, Counted], newcomers: Mapping[str, DataFrame], steps: int
+) -> dict[str, Side]:
+    """Cut the lists of the movers, and the vectors that they read, into the blocks of each step."""
 
+    def read_vectors(side: str) -> DataFrame:
+        rows, total = lists[OPPOSITE[side]]
+        known = model.vectors_of(side, Counted(rows.select(f"{side}_id"), total)).withColumn("since", F.lit(0))
+        return stack(known, newcomers[side]) if side in newcomers else known
 
-def _with_resting(swept: Side, before: Side) -> Side:
-    """The swept trials, and the others as they were."""
-    resting = [trial for trial in before.moments if trial not in swept.moments]
-    if not resting:
-        return swept
-    blocks = swept.blocks.unionByName(before.only(resting).blocks)
-    return replace(swept, blocks=blocks, moments={**before.moments, **swept.moments})
+    vectors = dict(zip(SIDES, concurrently(*(partial(read_vectors, side) for side in SIDES))))
+    links = {side: Counted(rows.withColumn("step", F.explode("steps")), total) for side, (rows, total) in lists.items()}
+    return distribute_steps(links, vectors, model.trials, steps)
+
+
+def _newcomers(model: Model, events: DataFrame, pairs: Counted, side: str, new_ids: str) -> Counted:
+    """The start vectors of one side's new ids, with the step ``since`` which they exist."""
+    at_zero = {trial: replace(settings, init_mean=0.0, init_stdev=0.0) for trial, settings in model.trials.items()}
+    in_order = events.withColumn("arrival", F.struct("step", "arrival"))
+    known = model.vectors_of(side, Counted(pairs.rows.select(f"{side}_id"), pairs.total)).select("id")
+    new, total = admit(in_order, side, Counted(known, model.count(side)), at_zero if new_ids == ZERO else model.trials)
+    return Counted(new.selectExpr(*VECTOR_COLUMNS, "arrival.step as since"), total)

@@ -3,76 +3,54 @@
 from __future__ import annotations
 
 import itertools
-import math
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import Counted, broadcast_if_small, counted, materialize, measure, stack
-from tacit.operators.groups import apply_to_groups
-from tacit.operators.interactions import ITEM, PAIR, SIDES, USER, both_ends, degrees
-from tacit.settings import Sizing
-
-ID = ["side", "id"]
+from tacit.frames import Counted, counted, materialize, measure
+from tacit.joins import lookup_sized
+from tacit.operators.components import connected_components
+from tacit.operators.interactions import OPPOSITE, PAIR, SIDES, degrees
 
 # Passes that remove only the ids already below the minimum. They do nearly all the work on real data.
-PLAIN_PASSES = 4
+PLAIN_PASSES = 6
 
 
 def core(pairs: DataFrame, minimum: int) -> DataFrame:
     """The largest subset of ``pairs`` in which every id has ``minimum`` pairs, with both ids' counts.
 
-    A pass removes some ids and lowers the counts of their neighbours. The pairs are scanned but never rewritten.
+    Each pass removes some ids with their pairs, so later passes read only what is left.
     """
     pairs = materialize(pairs.select(*PAIR))
-    counts, is_rare = degrees(pairs), F.col("pairs") < minimum
     for passes in itertools.count():
-        counts, found = measure(counts, rare=F.count_if(is_rare))
+        counts, found = measure(degrees(pairs), ids=F.count("*"), rare=F.count_if(F.col("pairs") < minimum))
         if not found["rare"]:
-            return _with_counts(pairs, counts)
-        rare = Counted(counts.where(is_rare).select(*ID), found["rare"])
-        doomed = broadcast_if_small(*(rare if passes < PLAIN_PASSES else _chase_cascades(pairs, counts, minimum)))
-        cut = both_ends(pairs).join(doomed, ID, "left_semi")
-        losses = cut.selectExpr(f"if(side = '{USER}', '{ITEM}', '{USER}') as side", "other as id", "-1L as pairs")
-        survivors = counts.join(doomed, ID, "left_anti")
-        totals = stack(survivors, losses).groupBy(*ID).agg(F.sum("pairs").alias("left"), F.max("pairs").alias("before"))
-        counts = totals.where("before >= 0").selectExpr(*ID, "left as pairs")
+            return _between(pairs, Counted(counts, found["ids"])).select(*PAIR, "user_pairs", "item_pairs")
+        if passes < PLAIN_PASSES:
+            doomed = Counted(counts.where(F.col("pairs") < minimum), found["rare"])
+        else:
+            doomed = _cascades(pairs, counted(counts.where(F.col("pairs") <= minimum)), minimum)
+        pairs = materialize(_between(pairs, doomed, "left_anti").select(*PAIR))
 
 
-def _with_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """The pairs whose user and item are both still counted, with their counts."""
+def _between(pairs: DataFrame, counts: Counted, how: str = "inner") -> DataFrame:
+    """The pairs whose user and item are both among the ids, with their counts; or, as an anti join, neither."""
+    rows = pairs
     for side in SIDES:
-        of_side = counts.where(f"side = '{side}'").selectExpr(f"id as {side}_id", f"pairs as {side}_pairs")
-        pairs = pairs.join(of_side, f"{side}_id")
-    return pairs.select(*PAIR, "user_pairs", "item_pairs")
+        ids = counts.rows.where(f"side = '{side}'").selectExpr(f"id as {side}_id", f"pairs as {side}_pairs")
+        rows = lookup_sized(rows, ids, counts.total, f"{side}_id", f"{OPPOSITE[side]}_id", how, like=pairs)
+    return rows
 
 
-def _chase_cascades(pairs: DataFrame, counts: DataFrame, minimum: int) -> Counted:
-    """``(side, id)`` that are sure to go, following chains of removals as far as one group can see.
+def _cascades(pairs: DataFrame, critical: Counted, minimum: int) -> Counted:
+    """Of the ``critical`` ids, which have no pair to spare, those that are sure to go.
 
-    A chain runs through ids just above the minimum, so only their pairs are examined, in groups of
-    bounded size. A group knows the true counts but only its own removals: it never dooms an id wrongly,
-    and what it misses is left to the next pass.
+    Such an id goes as soon as any neighbour does. So a connected set of them goes whole if it holds one rare id,
+    and a chain of removals takes a number of steps that is logarithmic in its length.
     """
-    fragile, total = counted(_with_counts(pairs, counts).where(f"least(user_pairs, item_pairs) < {2 * minimum}"))
-    groups = math.ceil(total / Sizing.of(pairs.sparkSession).chunk_rows)
-    by_weaker_end = f"pmod(xxhash64(if(user_pairs <= item_pairs, user_id, item_id)), {groups})"
-    return counted(apply_to_groups(fragile, groups, partial(_peel, minimum), "side string, id bigint", by_weaker_end))
-
-
-def _peel(minimum: int, pairs: pa.Table) -> pa.Table:
-    (users, user_node), (items, item_index) = (np.unique(pairs[name].to_numpy(), return_inverse=True) for name in PAIR)
-    item_node = len(users) + item_index
-    ends, partners = np.concatenate([user_node, item_node]), np.concatenate([item_node, user_node])
-    left = np.empty(len(users) + len(items), np.int64)
-    left[ends] = np.concatenate([pairs["user_pairs"].to_numpy(), pairs["item_pairs"].to_numpy()])
-    neighbours = np.split(partners[ends.argsort()], np.bincount(ends).cumsum()[:-1])
-    doomed = np.flatnonzero(left < minimum).tolist()
-    for node in doomed:
-        left[neighbours[node]] -= 1
-        doomed.extend(neighbours[node][left[neighbours[node]] == minimum - 1].tolist())
-    nodes = np.array(doomed, np.int64)
-    return pa.table({"side": np.where(nodes < len(users), USER, ITEM), "id": np.concatenate([users, items])[nodes]})
+    ends = (F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES)
+    roots = connected_components(_between(pairs, critical).select(*ends).toDF("a", "b"))
+    ids = critical.rows.withColumn("node", F.struct("side", "id")).join(roots, "node", "left")
+    ids = materialize(ids.withColumn("root", F.coalesce("root", "node")))
+    falling = ids.where(F.col("pairs") < minimum).select("root").distinct()
+    return counted(lookup_sized(ids, falling, critical.total, "root", "id", "left_semi").select("side", "id", "pairs"))

@@ -4,26 +4,29 @@ The catalogue is cut into *tiles* of bounded size, longest vectors first, and us
 group scores one shard against one tile and returns only short lists. All users meet the first tile.
 Later tiles come in growing *waves*, and a user goes on only while the longest remaining vector could
 beat their k-th best score. What a user has seen travels per tile, so a crawler that has seen
-everything brings no group more than a tile.
+everything brings no group more than a tile. All trials meet in the same groups and share the seen pairs.
+
+A model that changes in steps is ranked in all its states at once. A user then names a ``step``, and item versions
+and seen pairs name the step ``since`` which they count, so nothing is copied per state.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tacit.frames import Counted, broadcast_if_small, counted, local_frame, materialize, measure, sql_array, stack
-from tacit.functions.arrays import positions, unpacked, vector_column
+from tacit.frames import Counted, broadcast_if_small, counted, local_frame, measure, spill, stack
+from tacit.functions.arrays import positions, run_bounds, unpacked, vector_column
 from tacit.functions.selection import pair_scores, quantum, rank_keys, top_unseen
 from tacit.functions.vectors import norm
-from tacit.operators.groups import apply_to_groups, copied, pack_rows
+from tacit.joins import lookup_sized
+from tacit.operators.groups import apply_to_groups, copied, pack_rows, per_trial
 from tacit.operators.model import by_trial
 from tacit.operators.ordering import numbered
 from tacit.session import cores
@@ -31,8 +34,8 @@ from tacit.settings import Sizing
 from tacit.threads import concurrently
 
 # A *seeker* is a user for whom a list is wanted.
-SEEKER_COLUMNS = ["trial", "id", "vec", "k", "floor", "ceiling"]
-SEEKER_SCHEMA = "trial int, id bigint, vec array<double>, k int, floor double, ceiling double"
+SEEKER_COLUMNS = ["trial", "step", "id", "vec", "k", "floor", "ceiling"]
+SEEKER_SCHEMA = "trial int, step int, id bigint, vec array<double>, k int, floor double, ceiling double"
 
 # ``best`` is a list, best first. Its ``cost`` is the negated ranking key, so that lists merge by sorting.
 LIST_SCHEMA = f"{SEEKER_SCHEMA}, best array<struct<cost: double, item_id: bigint, score: double>>"
@@ -58,31 +61,44 @@ class Catalogue:
     """The items to choose from.
 
     Attributes:
-        items: ``(trial, id, vec, tile)``; an item has the same tile in all trials.
-        trials: The trials, ascending.
+        items: ``(trial, id, vec, since, tile, wave)``; an item has the same tile in all trials and versions.
         tiles: How many tiles there are.
         tile_items: Items in a full tile.
+        extremes: Per ``trial`` and later ``wave``, the ``longest`` vector and the ``first`` id.
     """
 
     items: DataFrame
-    trials: list[int]
     tiles: int
     tile_items: int
+    extremes: list[Row]
+
+    def waves(self) -> list[range]:
+        """The tiles in growing runs, of which the first is the first tile."""
+        ends = [1]
+        while ends[-1] < self.tiles:
+            ends.append(min(ends[-1] * WAVE_GROWTH, self.tiles))
+        return list(map(range, [0, *ends], ends))
 
-    def within(self, tiles: range) -> DataFrame:
-        """The items of some tiles."""
-        return self.items.where(f"tile between {tiles[0]} and {tiles[-1]}")
+    def with_changes(self, changed: Counted) -> Catalogue:
+        """The catalogue with some items replaced or added. They join the first tile, so they should be few."""
+        kept = self.items.join(broadcast_if_small(changed.rows.select("id"), changed.total), "id", "left_anti")
+        items = kept.unionByName(changed.rows.selectExpr("trial", "id", "vec", "0 as since", "0 as tile", "0 as wave"))
+        return replace(self, items=items, tiles=max(1, self.tiles), tile_items=self.tile_items + changed.total)
 
 
-def top_lists(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int | None = None) -> DataFrame:
+def top_lists(
+    users: DataFrame, items: DataFrame | Catalogue, seen: DataFrame, decimals: int | None = None
+) -> DataFrame:
     """Each user's ``k`` best items outside ``seen``, by descending score; ties go to the smaller item.
 
     Args:
-        users: ``(trial, id, vec, k)`` with ``k >= 1``. Two optional columns save work: items that score
-            below ``floor`` may be missing, and a user with ``k`` items above ``ceiling`` gets no list.
-        items: ``(trial, id, vec)``; the last trial has all ids.
+        users: ``(trial, id, vec, k)`` with ``k >= 1``, and optionally a ``step``. Two more optional columns save
+            work: items that score below ``floor`` may be missing, and a user with ``k`` items above ``ceiling``
+            gets no list.
+        items: ``(trial, id, vec)``, or a catalogue of them that is tiled already. With a column ``since``, an
+            item may have several versions, and a step sees the latest that it has reached.
         seen: ``(user_id, item_id)``; repeats, nulls and unknown ids do no harm. With a column ``since``,
-            a row counts from that trial on.
+            a row counts from that step on.
         decimals: Rank by scores rounded to this many decimals.
 
     Returns:
@@ -91,26 +107,25 @@ def top_lists(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int
     seen = _with_defaults(seen, since=0).selectExpr("bigint(user_id) as id", "bigint(item_id) as item_id", "since")
     (users, demand), catalogue, seen = concurrently(
         lambda: measure(as_seekers(users), users=F.count("*"), entries=F.sum("k")),
-        lambda: tile_catalogue(items),
+        lambda: items if isinstance(items, Catalogue) else tile_catalogue(items),
         lambda: Counted(seen, seen.count()),
     )
     if not demand["users"] or not catalogue.tiles:
         return local_frame(users.sparkSession, [], LIST_SCHEMA)
 
-    lists, seen = _search(Counted(users, demand["users"]), demand["entries"], seen, catalogue, range(1), decimals)
-    for tiles in _waves(catalogue.tiles):
+    lists, seen = _search(Counted(users, demand["users"]), demand["entries"], seen, catalogue, 0, decimals)
+    for wave in range(1, len(catalogue.waves())):
         # Measured against all tiles that remain, a user who drops out never returns, and their seen items can go.
-        hopeful = _could_gain(catalogue, range(tiles.start, catalogue.tiles), decimals)
+        hopeful = _could_gain(catalogue, wave, decimals)
         lists, demand = measure(
             lists.withColumn("hopeful", hopeful), users=F.count_if("hopeful"), entries=F.expr("sum(if(hopeful, k, 0))")
         )
-        if demand["users"]:
-            open_lists = lists.where("hopeful").withColumn("floor", F.expr(BAR)).drop("hopeful")
-            seekers = Counted(open_lists, demand["users"])
-            found, seen = _search(seekers, demand["entries"], seen, catalogue, tiles, decimals)
-            lists = stack(lists.where("not hopeful"), merge_lists(open_lists.unionByName(found)))
-        lists = lists.drop("hopeful")
-    return lists.where("size(best) > 0")
+        if not demand["users"]:
+            break
+        open_lists = lists.where("hopeful").withColumn("floor", F.expr(BAR)).drop("hopeful")
+        found, seen = _search(Counted(open_lists, demand["users"]), demand["entries"], seen, catalogue, wave, decimals)
+        lists = stack(lists.where("not hopeful"), merge_lists(open_lists.unionByName(found)))
+    return lists.drop("hopeful").where("size(best) > 0")
 
 
 def list_entries(lists: DataFrame, *keep: str) -> DataFrame:
@@ -130,87 +145,84 @@ def tile_catalogue(items: DataFrame) -> Catalogue:
     The first tile also holds the smallest ids, which win for users whose scores all tie.
     """
     tile_items = Sizing.of(items.sparkSession).tile_items
-    items = items.select("trial", "id", "vec")
-    items, size = measure(items, ids=F.approx_count_distinct("id"), trials=F.collect_set("trial"))
-    trials = sorted(size["trials"])
+    items = _with_defaults(items, since=0).select("trial", "id", "vec", "since")
+    items, size = measure(items, ids=F.approx_count_distinct("id"))
     if size["ids"] <= tile_items:
-        return Catalogue(items.selectExpr("*", "0 as tile"), trials, min(size["ids"], 1), size["ids"])
+        return Catalogue(items.selectExpr("*", "0 as tile", "0 as wave"), min(size["ids"], 1), size["ids"], [])
     lengths = items.groupBy("id").agg(F.max(norm("vec")).alias("norm"))
-    smallest = items.where(f"trial = {trials[-1]}").select("id").orderBy("id").limit(tile_items // SMALL_ID_PLACES + 1)
+    smallest = lengths.select("id").orderBy("id").limit(tile_items // SMALL_ID_PLACES + 1)
     is_large = F.col("id") > smallest.agg(F.max("id")).first()[0]
     order, item_count = numbered(lengths, [is_large, F.desc("norm"), "id"], "place", start=0)
-    tiled = items.join(order.selectExpr("id", f"int(place div {tile_items}) as tile"), "id")
-    return Catalogue(materialize(tiled), trials, math.ceil(item_count / tile_items), tile_items)
+    catalogue = Catalogue(items, math.ceil(item_count / tile_items), tile_items, [])
+    wave = " + ".join(f"int(tile >= {tiles.stop})" for tiles in catalogue.waves())
+    order = order.selectExpr("id", f"int(place div {tile_items}) as tile").selectExpr("*", f"{wave} as wave")
+    tiled = spill(items.join(order, "id"), partition_by="wave")
+    extremes = tiled.where("wave > 0").groupBy("trial", "wave")
+    extremes = extremes.agg(F.max(norm("vec")).alias("longest"), F.min("id").alias("first"))
+    return replace(catalogue, items=tiled, extremes=extremes.collect())
 
 
 def as_seekers(users: DataFrame) -> DataFrame:
     """The ``SEEKER_COLUMNS`` of users; without a ``floor`` or ``ceiling``, all scores are of interest."""
-    return _with_defaults(users, floor=-math.inf, ceiling=math.inf).select(*SEEKER_COLUMNS)
+    return _with_defaults(users, step=0, floor=-math.inf, ceiling=math.inf).select(*SEEKER_COLUMNS)
 
 
 def _with_defaults(rows: DataFrame, **defaults: float) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in rows.columns})
 
 
-def _waves(tiles: int) -> Iterator[range]:
-    """The tiles after the first, in growing runs."""
-    start = 1
-    while start < tiles:
-        yield range(start, min(start * WAVE_GROWTH, tiles))
-        start *= WAVE_GROWTH
-
-
-def _could_gain(catalogue: Catalogue, tiles: range, decimals: int | None) -> Column:
-    """Whether some item of the tiles might enter a list, going by their longest vector and smallest id."""
-    extremes = catalogue.within(tiles).groupBy("trial").agg(F.max(norm("vec")), F.min("id")).collect()
-    bound = norm("vec") * F.expr(by_trial({trial: f"{longest}D" for trial, longest, _ in extremes})) * (1 + 1e-12)
-    first_id = min(first for _, _, first in extremes)
+def _could_gain(catalogue: Catalogue, wave: int, decimals: int | None) -> Column:
+    """Whether an item of this or a later wave might enter a list, going by their longest vector and smallest id."""
+    remaining = sorted((row for row in catalogue.extremes if row.wave >= wave), key=lambda row: row.longest)
+    bound = norm("vec") * F.expr(by_trial({row.trial: f"{row.longest}D" for row in remaining})) * (1 + 1e-12)
+    first_id = min(row.first for row in remaining)
     wins_ties = F.expr(f"size(best) = k and get(best, k - 1).cost <= 0 and get(best, k - 1).item_id < {first_id}")
     settled = (bound <= quantum(decimals) / 4) & wins_ties
     return F.coalesce((bound + quantum(decimals) >= F.expr(BAR)) & ~settled, F.lit(False))
 
 
 def _search(
-    seekers: Counted, entries: int, seen: Counted, catalogue: Catalogue, tiles: range, decimals: int | None
+    seekers: Counted, entries: int, seen: Counted, catalogue: Catalogue, wave: int, decimals: int | None
 ) -> tuple[DataFrame, Counted]:
     """A list per seeker and tile, and the part of ``seen`` that may concern them. They want ``entries`` in all."""
-    spark, trials = seekers.rows.sparkSession, catalogue.trials
+    spark, tiles = seekers.rows.sparkSession, catalogue.waves()[wave]
     shard_users = Sizing.of(spark).shard_users
     # Loads are in users' worth of memory. If the seen items would decide the shards, those of others go first.
-    load = max(seekers.total, min(entries, seekers.total * catalogue.tile_items) / ENTRIES_PER_USER) / len(trials)
+    load = max(seekers.total, min(entries, seekers.total * catalogue.tile_items) / ENTRIES_PER_USER)
     if seen.total / ENTRIES_PER_USER > max(load, shard_users):
         seen = counted(seen.rows.join(broadcast_if_small(seekers.rows.select("id"), seekers.total), "id", "left_semi"))
     bounded = max(load, seen.total / ENTRIES_PER_USER) / shard_users
     busy_cores = max(2, min(cores(spark), seekers.total * len(tiles) * catalogue.tile_items / MIN_GROUP_SCORES))
-    shards = math.ceil(max(bounded, busy_cores / (len(trials) * len(tiles))))
+    shards = math.ceil(max(bounded, busy_cores / len(tiles)))
 
-    rows = _group_rows(seekers.rows, seen.rows, catalogue, tiles, shards)
-    slot = f"(array_position({sql_array(trials)}, trial) - 1) * {len(tiles)} + tile - {tiles[0]}"
-    groups, group = len(trials) * len(tiles) * shards, f"({slot}) * {shards} + shard"
-    return apply_to_groups(rows, groups, partial(score_group, decimals), LIST_SCHEMA, group), seen
+    rows = _group_rows(seekers.rows, seen.rows, catalogue, wave, shards)
+    score, group = per_trial(partial(score_group, decimals)), f"(tile - {tiles[0]}) * {shards} + shard"
+    return apply_to_groups(rows, len(tiles) * shards, score, LIST_SCHEMA, group), seen
 
 
-def _group_rows(seekers: DataFrame, seen: DataFrame, catalogue: Catalogue, tiles: range, shards: int) -> DataFrame:
-    """Seekers, candidates and seen pairs, packed and copied to each ``(trial, tile, shard)`` that needs them."""
+def _group_rows(seekers: DataFrame, seen: DataFrame, catalogue: Catalogue, wave: int, shards: int) -> DataFrame:
+    """Seekers, candidates and seen pairs, packed and copied to each ``(tile, shard)`` that needs them."""
     shard = f"int(pmod(xxhash64(id), {shards})) as shard"
-    items = catalogue.within(tiles)
-    tile_of = items.where(f"trial = {catalogue.trials[-1]}").selectExpr("id as item_id", "tile")
-    tiled = seen.dropna().join(broadcast_if_small(tile_of, len(tiles) * catalogue.tile_items), "item_id")
+    items, tiles = catalogue.items.where(f"wave = {wave}"), catalogue.waves()[wave]
+    if catalogue.tiles == 1:
+        tiled = seen.dropna().withColumn("tile", F.lit(0))
+    else:
+        tile_of = items.selectExpr("id as item_id", "tile").distinct()
+        tiled = lookup_sized(seen.dropna(), tile_of, len(tiles) * catalogue.tile_items, "item_id", "id")
 
     users = pack_rows(seekers.selectExpr(shard, *SEEKER_COLUMNS), ["trial", "shard"])
-    candidates = pack_rows(items.selectExpr("trial", "tile", "id as item_id", "vec as item_vec"), ["trial", "tile"])
-    pairs = tiled.selectExpr("since", "tile", shard, "id as seen_user", "item_id as seen_item")
-    pairs = pack_rows(pairs, ["since", "tile", "shard"], drop_repeats=True)
+    candidates = items.selectExpr("trial", "tile", "id as item_id", "vec as item_vec", "since as item_since")
+    pairs = tiled.selectExpr("tile", shard, "id as seen_user", "item_id as seen_item", "since as seen_since")
     return stack(
         users.selectExpr("*", f"explode(sequence({tiles[0]}, {tiles[-1]})) as tile"),
-        copied(candidates, "shard", shards, ["trial", "tile"]),
-        pairs.selectExpr("*", f"explode({sql_array(catalogue.trials)}) as trial").where("trial >= since"),
+        copied(pack_rows(candidates, ["trial", "tile"]), "shard", shards, ["trial", "tile"]),
+        pack_rows(pairs, ["tile", "shard"], drop_repeats=True),
     )
 
 
 def merge_lists(lists: DataFrame) -> DataFrame:
     """One list per user out of one per tile; a user whose merged list lies above the ceiling drops out."""
-    by_user = lists.groupBy("trial", "id", "k", "floor", "ceiling")
+    by_user = lists.groupBy("trial", "step", "id", "k", "floor", "ceiling")
     merged = by_user.agg(F.first("vec").alias("vec"), F.flatten(F.collect_list("best")).alias("entries"))
     return merged.selectExpr(*SEEKER_COLUMNS, "slice(sort_array(entries), 1, k) as best").where(f"{BAR} <= ceiling")
 
@@ -218,25 +230,36 @@ def merge_lists(lists: DataFrame) -> DataFrame:
 def score_group(decimals: int | None, rows: pa.Table) -> pa.Table:
     """Inside a task: the group's seekers, each with the list ``best`` of the group's candidates.
 
-    The rows hold, packed, the seeker columns, ``(item_id, item_vec)`` and ``(seen_user, seen_item)``.
+    The rows hold, packed, the seeker columns, ``(item_id, item_vec)`` and ``(seen_user, seen_item)``. The latter
+    two may have an ``item_since`` and a ``seen_since``.
     """
-    ids, k = unpacked(rows["id"], np.int64), unpacked(rows["k"], np.int32)
+    ids, steps, k = unpacked(rows["id"], np.int64), unpacked(rows["step"], np.int32), unpacked(rows["k"], np.int32)
     floor, ceiling = unpacked(rows["floor"]), unpacked(rows["ceiling"])
-    item_ids = unpacked(rows["item_id"], np.int64)
+    item_ids, seen_users, seen_items = (unpacked(rows[n], np.int64) for n in ("item_id", "seen_user", "seen_item"))
     users, items = unpacked(rows["vec"]), unpacked(rows["item_vec"])
     factors = (users.size + items.size) // max(1, len(ids) + len(item_ids))
-    users, items = users.reshape(len(ids), factors), items.reshape(len(item_ids), factors)[item_ids.argsort()]
-    item_ids = np.sort(item_ids)
-    seen_users = positions(unpacked(rows["seen_user"], np.int64), ids)
-    seen_items = positions(unpacked(rows["seen_item"], np.int64), item_ids)
-    relevant = (seen_users >= 0) & (seen_items >= 0)
+    users, items = users.reshape(len(ids), factors), items.reshape(len(item_ids), factors)
+    item_since, seen_since = (
+        unpacked(rows[name], np.int32) if name in rows.column_names else np.zeros(len(like), np.int32)
+        for name, like in (("item_since", item_ids), ("seen_since", seen_users))
+    )
+
+    by_id, found = np.lexsort((item_since, item_ids)), [np.empty((2, 0), int)]
+    for step in np.unique(steps):
+        now, reached = np.flatnonzero(steps == step), by_id[item_since[by_id] <= step]
+        latest = reached[run_bounds(item_ids[reached])[1:] - 1]
+        seen = np.stack([positions(seen_users, ids[now]), positions(seen_items, item_ids[latest])])
+        seen = seen[:, (seen >= 0).all(axis=0) & (seen_since <= step)]
+        owner, pick = top_unseen(users[now], items[latest], k[now], tuple(seen), floor[now], ceiling[now], decimals)
+        found.append(np.stack([now[owner], latest[pick]]))
+    found = np.hstack(found)
+    owner, pick = found[:, found[0].argsort(kind="stable")]
 
-    owner, pick = top_unseen(users, items, k, (seen_users[relevant], seen_items[relevant]), floor, ceiling, decimals)
     scores = pair_scores(users[owner], items[pick])
     keys = rank_keys(scores, decimals)
     entries = pa.StructArray.from_arrays([-keys, item_ids[pick], scores], ["cost", "item_id", "score"])
     offsets = owner.searchsorted(np.arange(len(ids) + 1)).astype(np.int32)
-    columns = np.full(len(ids), rows["trial"][0].as_py()), ids, vector_column(users), k, floor, ceiling
+    columns = np.full(len(ids), rows["trial"][0].as_py()), steps, ids, vector_column(users), k, floor, ceiling
     lists = pa.table([*columns, pa.ListArray.from_arrays(offsets, entries)], names=[*SEEKER_COLUMNS, "best"])
 
     # The first tile passes on everyone who is still in the running; a later one only what it found.

@@ -5,18 +5,17 @@ A user is ranked once, as deep as their longest request, however often they ask.
 
 from __future__ import annotations
 
-from bisect import insort
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tacit.frames import broadcast_if_small, counted, materialize, stack
+from tacit.frames import materialize, measure, stack
 from tacit.functions.vectors import dot
-from tacit.operators.groups import apply_to_groups
+from tacit.joins import lookup, lookup_sized
 from tacit.operators.interactions import PAIR
 from tacit.operators.ordering import chunked
-from tacit.operators.ranking import list_entries, top_lists
+from tacit.operators.ranking import Catalogue, list_entries, top_lists
 
 DEFAULT_K = 10
 NO_ITEMS = "cast(array() as array<bigint>)"
@@ -29,47 +28,59 @@ def with_default_length(requests: DataFrame) -> DataFrame:
 
 
 def answer(requests: DataFrame, users: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add ``known_user`` and ``item_list``, which is empty for unknown users and for ``k`` below 1."""
+    """Add ``known_user``, ``item_list`` and its ``scores``. Lists are empty for unknown users and for ``k`` below 1."""
     requests = materialize(requests)
-    lists = top_lists(_seekers(requests, users), items, seen).selectExpr("id as user_id", "best.item_id as best")
-    known = users.selectExpr("id as user_id", "true as known")
-    served = requests.join(known, "user_id", "left").join(lists, "user_id", "left")
-    return served.selectExpr(
-        *requests.columns,
-        "known is not null as known_user",
-        f"coalesce(slice(best, 1, greatest(k, 0)), {NO_ITEMS}) as item_list",
+    lists = top_lists(_seekers(requests, users), items, seen).select("id", "best")
+    asking = users.join(requests.selectExpr("user_id as id").distinct(), "id", "left_semi")
+    known = asking.select("id").join(lists, "id", "left").selectExpr("id as user_id", "true as known", "best")
+    served = lookup(requests, known, "user_id", "request_id", "left")
+    return served.withColumn("best", F.expr("coalesce(slice(best, 1, greatest(k, 0)), array())")).selectExpr(
+        *requests.columns, "known is not null as known_user", "best.item_id as item_list", "best.score as scores"
     )
 
 
 def answer_as_of(
-    requests: DataFrame, users: DataFrame, items: DataFrame, history: DataFrame, sightings: DataFrame
+    requests: DataFrame,
+    users: DataFrame,
+    catalogue: Catalogue,
+    sightings: DataFrame,
+    items_near: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """``(request_id, user_id, item_list)``, leaving out ``history`` and what was seen before ``requested_ts``.
+    """``(request_id, user_id, item_list)``, leaving out what the user had seen before ``requested_ts``.
 
-    ``sightings`` has rows ``(user_id, item_id, seen_ts)``. A list can only hold items that the
-    user never sees, of which the best ``k`` suffice, or items that they see later. Going back in time,
-    such candidates only ever join, so one backward scan over a user's candidates and requests answers
-    them all. The scan is cut into chunks; each passes its best candidates on to the earlier times.
+    ``sightings`` has rows ``(user_id, item_id, seen_ts)``, in which a null time means long ago. ``items_near`` gives
+    ``(id, vec)`` rows that include those of some ids.
+
+    A list can only hold items that the user never sees, of which the best ``k`` suffice, or items that they see
+    later and that beat the last of those. Each request filters these few candidates by its time. The timeline of
+    a very active user is cut into chunks, each of which passes its best candidates on to the earlier times.
     """
-    seekers, seeker_count = counted(_seekers(requests, users))
+    seekers, size = measure(_seekers(requests, users), entries=F.coalesce(F.sum(F.size("vec")), F.lit(0)))
     owners = seekers.selectExpr("id as user_id", "vec", "k as depth")
-    asking = broadcast_if_small(owners.select("user_id"), seeker_count)
-    theirs = stack(history.select(*PAIR), sightings).join(asking, "user_id", "left_semi")
-    ever_seen = materialize(theirs.groupBy(*PAIR).agg(F.expr("if(any(seen_ts is null), null, min(seen_ts)) as time")))
-    never_seen = list_entries(top_lists(seekers, items, ever_seen)).selectExpr(*PAIR, f"{END_OF_TIME} as time")
-    seen_later = ever_seen.where("time is not null")
-    candidates = (
-        stack(never_seen, seen_later)
-        .join(items.selectExpr("id as item_id", "vec as item_vec"), "item_id")
-        .join(owners, "user_id")
-        .select(*PAIR, "time", "depth", dot("vec", "item_vec").alias("score"))
-    )
+    first_seen = sightings.groupBy(*PAIR).agg(F.expr("if(any(seen_ts is null), null, min(seen_ts)) as time"))
+    ever_seen = lookup_sized(first_seen, owners, size["entries"], "user_id", "item_id", "left_semi", like=sightings)
+    ever_seen = materialize(ever_seen)
+    lists = materialize(top_lists(seekers, catalogue, ever_seen))
+    never_seen = list_entries(lists).selectExpr(*PAIR, f"{END_OF_TIME} as time")
+    candidates = materialize(stack(never_seen, ever_seen.where("time is not null")))
+
+    items = items_near(candidates.select("item_id")).selectExpr("id as item_id", "vec as item_vec")
+    owners = owners.join(lists.selectExpr("id as user_id", "get(best, k - 1).score as bar"), "user_id", "left")
+    scored = lookup(candidates, items, "item_id", "user_id")
+    scored = lookup_sized(scored, owners, size["entries"], "user_id", "item_id", like=candidates)
+    scored = scored.select(*PAIR, "time", "depth", "bar", dot("vec", "item_vec").alias("score"))
+    contenders = scored.where("bar is null or score >= bar - 1e-9 * (1 + abs(bar))").drop("bar")
     asked = requests.where("k >= 1").selectExpr("user_id", "request_id", "k", "requested_ts as time")
     backwards = ["user_id", F.desc("time"), F.asc_nulls_first("request_id"), "item_id"]
-    timeline, chunks = chunked(materialize(stack(candidates, asked)), backwards)
+    timeline, _ = chunked(materialize(stack(contenders, asked)), backwards)
 
-    scanned = timeline.unionByName(_passed_on(timeline))
-    lists = apply_to_groups(scanned, chunks, _scan_back, "request_id bigint, item_list array<bigint>")
+    chunks = timeline.unionByName(_passed_on(timeline)).groupBy("user_id", "group")
+    chunks = chunks.agg(
+        F.expr("sort_array(collect_list(if(item_id is null, null, struct(-score, item_id, time)))) as ranked"),
+        F.expr("collect_list(if(request_id is null, null, struct(request_id, k, time))) as asked"),
+    )
+    unseen = "slice(filter(ranked, candidate -> candidate.time >= time), 1, k).item_id as item_list"
+    lists = chunks.selectExpr("ranked", "inline(asked)").selectExpr("request_id", unseen)
     answered = requests.join(lists, "request_id", "left")
     return answered.selectExpr("request_id", "user_id", f"coalesce(item_list, {NO_ITEMS}) as item_list")
 
@@ -93,18 +104,3 @@ def _passed_on(timeline: DataFrame) -> DataFrame:
         .withColumn("group", F.expr("explode(sequence(group + 1, last))"))
         .select(*timeline.columns)
     )
-
-
-def _scan_back(timeline: pa.Table) -> pa.Table:
-    rows = timeline.sort_by("place").select(["user_id", "item_id", "score", "depth", "request_id", "k"])
-    request_ids, lists, best, current = [], [], [], None
-    for user, item, score, depth, request_id, k in zip(*rows.to_pydict().values()):
-        if user != current:
-            best, current = [], user
-        if request_id is None:
-            insort(best, (-score, item))
-            del best[depth:]
-        else:
-            request_ids.append(request_id)
-            lists.append([item for _, item in best[:k]])
-    return pa.table({"request_id": request_ids, "item_list": pa.array(lists, pa.list_(pa.int64()))})

@@ -38,11 +38,8 @@ from tacit.operators.ranking import (
 from tacit.settings import Sizing
 from tacit.threads import concurrently
 
-# An exact search of up to this many shards times tiles costs less than making shortlists.
-EXACT_GROUPS = 50
-
-# Enough guides to measure the recall, and few enough to hand to every task.
-MIN_GUIDES, MAX_GUIDES = 256, 4_096
+# Guides grow as the cube root of the users: 320 for a thousand users, 3,200 for a million, 32,000 for a billion.
+GUIDES_PER_CUBE_ROOT = 32
 
 # Vectors that are compared with all guides at a time.
 BATCH_ROWS = 500
@@ -60,17 +57,11 @@ class Guides(NamedTuple):
 def shortlist_recommend(users: DataFrame, items: DataFrame, seen: DataFrame, k: int, recall: float = 0.96) -> DataFrame:
     """Like ``ranking.recommend``, but only about the share ``recall`` of the rows is truly in the top ``k``.
 
-    Scores are exact, and a user whose shortlist has fewer than ``k`` unseen items searches the whole
-    catalogue. So does everyone where that is cheaper than making shortlists.
+    Scores are exact, and a user whose shortlist has fewer than ``k`` unseen items searches the whole catalogue.
     """
-    user_count, item_count = concurrently(users.count, items.count)
-    sizing = Sizing.of(users.sparkSession)
-    shards, tiles = user_count / sizing.shard_users, item_count / sizing.tile_items
-    if min(shards, tiles) <= 1 or shards * tiles <= EXACT_GROUPS:
-        return recommend(users, items, seen, k)
     seekers = as_seekers(users.withColumn("k", F.lit(k)))
     directed = seekers.where(norm("vec") > 0)
-    sample = directed.orderBy(F.xxhash64("id")).limit(min(max(math.isqrt(user_count), MIN_GUIDES), MAX_GUIDES))
+    sample = directed.orderBy(F.xxhash64("id")).limit(math.ceil(GUIDES_PER_CUBE_ROOT * users.count() ** (1 / 3)))
     guides = _train_guides(sample, items, seen, k, recall)
     if guides is None:
         return recommend(users, items, seen, k)
@@ -79,19 +70,22 @@ def shortlist_recommend(users: DataFrame, items: DataFrame, seen: DataFrame, k:
 
 
 def _train_guides(sample: DataFrame, items: DataFrame, seen: DataFrame, k: int, recall: float) -> Guides | None:
-    """Guides from the sampled users that have a full list; ``None`` if these are too few to measure on."""
+    """Guides from the sampled users that have a full list; ``None`` if there is no such user."""
     entries = list_entries(top_lists(sample, items, seen).where("size(best) = k"), "vec")
     found = entries.join(items.selectExpr("id as item_id", "vec as item_vec"), "item_id").toArrow()
-    if found.num_rows < k * MIN_GUIDES // 2:
+    if not found.num_rows:
         return None
     found = found.sort_by([("user_id", "ascending"), ("rank", "ascending")])
     vectors, tops = (matrix(found[name].combine_chunks()) for name in ("vec", "item_vec"))
     directions = vectors[::k] / np.linalg.norm(vectors[::k], axis=1, keepdims=True)
     bars = pair_scores(directions, tops[k - 1 :: k])
 
-    likeness = directions @ directions.T
-    np.fill_diagonal(likeness, -np.inf)
-    nearest = likeness.argmax(axis=1).repeat(k)
+    nearest = np.empty(len(directions), int)
+    for first in range(0, len(directions), BATCH_ROWS):
+        likeness = directions[first : first + BATCH_ROWS] @ directions.T
+        np.fill_diagonal(likeness[:, first:], -np.inf)
+        nearest[first : first + BATCH_ROWS] = likeness.argmax(axis=1)
+    nearest = nearest.repeat(k)
     shortfall = np.quantile(bars[nearest] - pair_scores(directions[nearest], tops), recall)
     return Guides(directions, bars - shortfall - 1e-9 * np.abs(tops).max())
 
@@ -110,7 +104,7 @@ def _search_shortlists(seekers: DataFrame, items: DataFrame, seen: DataFrame, gu
     )
     first_group = np.cumsum(shards * tiles) - shards * tiles
     grids = pa.table({"guide": np.arange(len(shards)), "shards": shards, "tiles": tiles, "first_group": first_group})
-    grids = broadcast_if_small(spark.createDataFrame(grids), MAX_GUIDES)
+    grids = broadcast_if_small(spark.createDataFrame(grids), len(shards))
 
     def addressed(rows: DataFrame, shard: str, tile: str, *columns: str) -> DataFrame:
         placed = rows.join(grids, "guide").selectExpr("*", f"{shard} as to_shard", f"{tile} as to_tile")

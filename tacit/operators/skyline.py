@@ -1,15 +1,14 @@
 """The rows that no other row of their group beats on three figures at once.
 
-Neither a group nor its unbeaten rows need fit one task, and no pairs of rows are formed. The points are
-cut into bands by the first figure, and again by the second. A point is beaten either by one in its own
-band of either kind, which a sorted scan finds, or by one in an earlier band of both kinds. Of those,
-only the lowest third figure per cell of the grid of bands matters.
+Neither a group nor its unbeaten rows need fit one task, and no pairs of rows are formed. Most points fall
+to a neighbour in a small bucket. The rest are cut into bands by the first figure, and again by the second.
+A point is beaten either by one in its own band of either kind, which a sorted scan finds, or by one in
+an earlier band of both kinds. Of those, only the lowest third figure per cell of the grid of bands matters.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +21,15 @@ POINT = ["key", "x", "y", "z"]
 CELL = ["key", "x_band", "y_band"]
 BANDED_SCHEMA = "key bigint, x double, y double, z double, x_band bigint, group bigint"
 
+# Points that are compared with each other directly, in a bucket and in a step of a scan.
+BUCKET_POINTS = 64
+SCAN_POINTS = 512
+
 
 def unbeaten(rows: DataFrame, key: str, x: Column, y: Column, z: Column) -> DataFrame:
     """The rows for which no row of equal ``key`` is at most as high in ``x``, ``y`` and ``z`` and lower in one."""
     located = rows.withColumns(dict(zip(POINT, (F.col(key), x, y, z))))
-    by_x, bands = chunked(located.select(*POINT).distinct(), POINT)
+    by_x, bands = chunked(_thinned(located.select(*POINT)).distinct(), POINT)
     survivors = apply_to_groups(by_x.selectExpr("*", "group as x_band"), bands, _scan_band, BANDED_SCHEMA)
     by_y, bands = chunked(materialize(survivors.drop("group")), ["key", "y", "x", "z"])
     survivors = apply_to_groups(by_y, bands, _scan_band, BANDED_SCHEMA)
@@ -35,18 +38,28 @@ def unbeaten(rows: DataFrame, key: str, x: Column, y: Column, z: Column) -> Data
     return located.join(points, POINT, "left_semi").select(*rows.columns)
 
 
+def _thinned(points: DataFrame) -> DataFrame:
+    """The points without those that are beaten within their bucket: a few of one key that lie in one partition."""
+    bucket = F.expr(f"monotonically_increasing_id() div {BUCKET_POINTS}")
+    buckets = points.sortWithinPartitions(*POINT).withColumn("bucket", bucket).groupBy("key", "bucket")
+    beaten = "exists(points, q -> q.x <= p.x and q.y <= p.y and q.z <= p.z and q != p)"
+    gathered = buckets.agg(F.collect_list(F.struct("x", "y", "z")).alias("points"))
+    return gathered.selectExpr("key", f"inline(filter(points, p -> not {beaten}))")
+
+
 def _scan_band(points: pa.Table) -> pa.Table:
-    """Scan by ``x``, keeping the staircase of ``(y, z)`` so far: ``y`` rises along it and ``z`` falls."""
+    """Scan by ``x``, keeping the staircase of the last key's points so far: ``y`` rises along it and ``z`` falls."""
     points = points.sort_by([(name, "ascending") for name in POINT])
-    keep, steps_y, steps_z, current = [], [], [], None
-    for key, y, z in zip(*points.select(["key", "y", "z"]).to_pydict().values()):
-        if key != current:
-            steps_y, steps_z, current = [], [], key
-        before = bisect_right(steps_y, y)
-        keep.append(not before or z < steps_z[before - 1])
-        if keep[-1]:
-            covered = slice(bisect_left(steps_y, y), bisect_right(steps_z, -z, key=lambda step: -step))
-            steps_y[covered], steps_z[covered] = [y], [z]
+    key, y, z = (points[name].to_numpy() for name in ("key", "y", "z"))
+    keep, stairs = np.empty(len(key), bool), np.empty(0, int)
+    for at in np.array_split(np.arange(len(key)), range(SCAN_POINTS, len(key), SCAN_POINTS)):
+        by_neighbour = np.tril((key[at, None] == key[at]) & (y[at, None] >= y[at]) & (z[at, None] >= z[at]), -1)
+        lowest = np.append(np.inf, z[stairs])[y[stairs].searchsorted(y[at], "right")]
+        keep[at] = ~by_neighbour.any(axis=1) & ((key[at] != key[at[0] - 1]) | (z[at] < lowest))
+        stairs = np.append(stairs, at[keep[at]])
+        stairs = stairs[key[stairs] == key[at[-1]]]
+        stairs = stairs[np.lexsort((z[stairs], y[stairs]))]
+        stairs = stairs[z[stairs] == np.minimum.accumulate(z[stairs])]
     return points.filter(keep).select([*POINT, "x_band", "group"])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacit.frames import Counted, counted, materialize
+from tacit.joins import lookup
 from tacit.operators.interactions import PAIR
 from tacit.operators.ordering import numbered
 from tacit.threads import concurrently
@@ -72,7 +73,8 @@ def online_coverage(split: Split) -> DataFrame:
 
     users, items = concurrently(lambda: debuts("user_id"), lambda: debuts("item_id"))
     is_new = f"first_no > {split.train_rows}"
-    firsts = pairs.where(is_new).join(users, "user_id").join(items, "item_id")
+    new = pairs.where(is_new)
+    firsts = lookup(lookup(new, users, "user_id", "item_id"), items, "item_id", "user_id", like=new)
     status = "if(first_no = user_id_debut, 'cold_user', if(first_no = item_id_debut, 'cold_item', 'reachable'))"
     repeats = pairs.selectExpr("'repeat' as status", f"tested - int({is_new}) as test_rows").where("test_rows > 0")
     return firsts.selectExpr(f"{status} as status", "1L as test_rows").unionByName(repeats)

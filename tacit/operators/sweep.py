@@ -12,165 +12,199 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-
-from tacit.frames import parse_schema, stack
-from tacit.functions.arrays import load_arrays, packed, run_bounds, unpacked
-from tacit.functions.least_squares import outer_sums, padded_batches, solve_entrywise, solve_vectorwise, vector_sums
-from tacit.operators.blocks import (
-    BLOCK_SCHEMA,
-    HISTORY,
-    PRESENT,
-    Lists,
-    Members,
-    Routes,
-    Side,
-    block_row,
-    by_block,
-    keep_blocks,
+from pyspark.sql import DataFrame
+
+from tacit.frames import stack
+from tacit.functions.arrays import dump_arrays, load_arrays, packed, positions, run_bounds, unpacked
+from tacit.functions.least_squares import (
+    outer_sums,
+    padded_batches,
+    solve_entrywise,
+    solve_vectorwise,
+    sweep_entrywise,
+    vector_sums,
 )
+from tacit.operators.blocks import BLOCK_SCHEMA, Lists, Members, Routes, Side, by_block, keep_blocks
+from tacit.operators.groups import per_trial
 from tacit.operators.model import Trials
+from tacit.operators.moments import moment_cells
 from tacit.settings import ENTRYWISE
 
 DELIVERY_SCHEMA = "trial int, block int, other_ids binary, other_vectors binary, other_c binary"
 
 # Blocks whose hot members are yet to be updated, and the sums that the pages of those send to them.
-UNFINISHED_SCHEMA = f"{BLOCK_SCHEMA}, pair_loss double, seconds double, hot_id bigint, sender int, sums binary"
+UNFINISHED_SCHEMA = (
+    "trial int, block int, step int, members binary, before binary, pair_loss double, seconds double, "
+    "hot_id bigint, sender int, sums binary"
+)
+
+# Up to this vector length, one matrix product per list is quicker than a pass over the list for every entry.
+SYSTEM_FACTORS = 32
 
 
 class _Objective(NamedTuple):
-    """What the loss of one trial holds besides the pairs."""
+    """What the loss of one trial holds besides the pairs, and the turn of the update."""
 
     gram: np.ndarray
     reg: float
     w_new: float
     solver: str
+    turn: int
 
 
-def half_sweep(own: Side, other: Side, trials: Trials, step: int = PRESENT, with_loss: bool = True) -> Side:
-    """Update ``own`` in the given trials, in one shuffle and one checkpoint. Hot ids take a second shuffle.
+def half_sweep(own: Side, other: Side, trials: Trials, turn: int = 0) -> Side:
+    """Update every member of ``own`` that has a list, in the given trials. Only vectors and moments are written.
 
-    At the ``PRESENT`` step every member with a pair moves; at a later one only those with an event in it.
-    Without ``with_loss`` the pairs of the others are skipped, and the moments' ``pair_loss`` lacks them.
+    With a ``turn``, the result holds just the changes: the members that moved, with their vectors from before,
+    and how much they changed the moments and the pairs' part of the loss.
     """
     own, other = own.only(trials), other.only(trials)
-    objectives = {t: _Objective(other.moments[t].gram, s.reg, s.w_new, s.solver) for t, s in trials.items()}
-    update = partial(_update_block, objectives, step, with_loss, own.paged)
-    deliveries = other.blocks.select("trial", "members", "routes").mapInArrow(_deliver, parse_schema(DELIVERY_SCHEMA))
-    schema = UNFINISHED_SCHEMA if own.paged else BLOCK_SCHEMA
-    blocks = by_block(stack(own.blocks, deliveries), trials, own.block_count, update, schema)
+    objectives = {t: _Objective(other.moments[t].gram, s.reg, s.w_new, s.solver, turn) for t, s in trials.items()}
+    deliveries = by_block(_with_structure(other, "routes"), other.block_count, per_trial(_deliver), DELIVERY_SCHEMA)
+    rows, update = stack(_with_structure(own, "lists"), deliveries), partial(_update_block, objectives, own.paged)
+    blocks = by_block(rows, own.block_count, per_trial(update), UNFINISHED_SCHEMA if own.paged else BLOCK_SCHEMA)
     if own.paged:
-        blocks = by_block(blocks, trials, own.block_count, partial(_update_hot_members, objectives), BLOCK_SCHEMA)
-    return keep_blocks(blocks, trials, own.block_count, own.paged)
+        blocks = by_block(blocks, own.block_count, per_trial(partial(_update_hot_members, objectives)), BLOCK_SCHEMA)
+    blocks, moments = keep_blocks(blocks, trials, own.block_count)
+    return replace(own, blocks=blocks, moments=moments)
 
 
-def _deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, one row per block of the other side, with the vectors that it reads."""
-    for batch in batches:
-        for block in batch.to_pylist():
-            members, routes = Members(*load_arrays(block["members"])), Routes(*load_arrays(block["routes"]))
-            bounds = run_bounds(routes.readers)
-            readers = routes.readers[bounds[:-1]]
-            sent = {"other_ids": members.ids, "other_vectors": members.vectors, "other_c": members.c}
-            cells = {name: packed(values.take(routes.members, axis=0), bounds) for name, values in sent.items()}
-            yield pa.record_batch({"trial": np.full_like(readers, block["trial"]), "block": readers, **cells})
+def _with_structure(side: Side, part: str) -> DataFrame:
+    """The side's members, and one part of its structure in rows that all trials share."""
+    members = side.blocks.selectExpr("trial", "block", "step", "turn", "members", f"null as {part}")
+    shared = side.structure.selectExpr("null", "block", "step", "null", "null", part)
+    return members.union(shared).coalesce(side.block_count)
 
 
-def _update_block(
-    objectives: Mapping[int, _Objective], step: int, with_loss: bool, paged: bool, rows: pa.Table
-) -> pa.Table:
+def _current(rows: pa.Table) -> tuple[dict[str, Any], Members]:
+    """The labels of the group's block, and its members with all changes laid over them."""
+    found = rows.select(["trial", "block", "step", "turn", "members"]).drop_null().to_pylist()
+    start, *changes = sorted(found, key=lambda row: (row["turn"] > 0, row["step"], row["turn"]))
+    members = Members(*load_arrays(start.pop("members")))
+    for ids, vectors, *_ in (load_arrays(change["members"]) for change in changes):
+        at = positions(ids, members.ids)
+        members.vectors[at[at >= 0]] = vectors[at >= 0]
+    return start, members
+
+
+def _shared(rows: pa.Table, part: str) -> Iterator[np.ndarray]:
+    return load_arrays(rows[part].drop_null()[0].as_py())
+
+
+def _deliver(rows: pa.Table) -> pa.Table:
+    """One row per block of the other side, with the vectors that it reads."""
+    (block, members), routes = _current(rows), Routes(*_shared(rows, "routes"))
+    bounds = run_bounds(routes.readers)
+    readers = routes.readers[bounds[:-1]]
+    sent = {"other_ids": members.ids, "other_vectors": members.vectors, "other_c": members.c}
+    cells = {name: packed(values.take(routes.members, axis=0), bounds) for name, values in sent.items()}
+    return pa.table({"trial": np.full_like(readers, block["trial"]), "block": readers, **cells})
+
+
+def _update_block(objectives: Mapping[int, _Objective], paged: bool, rows: pa.Table) -> pa.Table:
     """Update the members whose whole list is here, and sum up the pages for their owners' blocks."""
     started = time.perf_counter()
-    block = _block_among(rows) | {"step": step}
-    objective = objectives[block["trial"]]
-    members, lists = Members(*load_arrays(block["members"])), Lists(*load_arrays(block["lists"]))
+    (block, members), lists = _current(rows), Lists(*_shared(rows, "lists"))
+    objective, before, is_page = objectives[block["trial"]], members.vectors.copy(), lists.homes >= 0
     members.moved[:] = False
-    moving, is_page = _moving(lists, step), lists.homes >= 0
 
-    pair_loss = 0.0
-    for batch, vectors, w, c in _gather(rows, lists, ~is_page & (moving | with_loss), objective, step):
+    pair_loss, as_system = 0.0, objective.solver != ENTRYWISE or before.shape[1] <= SYSTEM_FACTORS
+    for batch, vectors, w, c in _gather(rows, lists, ~is_page, objective, as_system):
         at = members.ids.searchsorted(lists.owners[batch])
-        a = outer_sums(vectors, w - members.c[at, None] * c)
-        pair_loss += w.sum() + _solve(members, at, moving[batch], a, vector_sums(vectors, w), objective)
+        curvature = w - members.c[at, None] * c
+        if as_system:
+            new = _solve(outer_sums(vectors, curvature), vector_sums(vectors, w), members.at(at), objective)
+        else:
+            new = sweep_entrywise(vectors, w, curvature, members.c[at], objective.gram, objective.reg, before[at])
+        members.vectors[at], members.moved[at] = new, True
+        old_loss = _list_loss(vectors, w, curvature, before[at]) if objective.turn else -w.sum()
+        pair_loss += _list_loss(vectors, w, curvature, new) - old_loss
     if not paged:
-        return block_row(block, members, pair_loss, time.perf_counter() - started)
+        return _finished(block, members, before, objective, pair_loss, time.perf_counter() - started)
 
     pages = []
-    for batch, vectors, w, c in _gather(rows, lists, is_page, objective, step):
-        sums = (moving[batch], w.sum(axis=1), vector_sums(vectors, w), outer_sums(vectors, w), outer_sums(vectors, c))
+    for batch, vectors, w, c in _gather(rows, lists, is_page, objective, as_system=True):
+        sums = (w.sum(axis=1), vector_sums(vectors, w), outer_sums(vectors, w), outer_sums(vectors, c))
         cells = packed(np.hstack([part.reshape(len(batch), -1) for part in sums]), np.arange(len(batch) + 1))
         labels = {"trial": [block["trial"]] * len(batch), "sender": [block["block"]] * len(batch)}
         pages.append(pa.table({**labels, "block": lists.homes[batch], "hot_id": lists.owners[batch], "sums": cells}))
+    state = {"members": dump_arrays(members), "before": dump_arrays([before])}
     so_far = {"pair_loss": pair_loss, "seconds": time.perf_counter() - started}
-    unfinished = block_row(block | so_far | dict.fromkeys(["hot_id", "sender", "sums"]), members)
+    unfinished = pa.Table.from_pylist([block | state | so_far | dict.fromkeys(["hot_id", "sender", "sums"])])
     return pa.concat_tables([unfinished, *pages], promote_options="permissive")
 
 
 def _update_hot_members(objectives: Mapping[int, _Objective], rows: pa.Table) -> pa.Table:
     """Add up the sums of each hot member's pages, always in the same order, and update the member."""
-    block = _block_among(rows)
-    members = Members(*load_arrays(block["members"]))
+    (block,) = rows.filter(rows["members"].is_valid()).to_pylist()
+    members, (before,) = Members(*load_arrays(block["members"])), load_arrays(block["before"])
     pages = rows.select(["hot_id", "sender", "sums"]).drop_null()
-    pair_loss = block["pair_loss"]
+    objective, pair_loss = objectives[block["trial"]], block["pair_loss"]
     if pages.num_rows:
         pages = pages.sort_by([("hot_id", "ascending"), ("sender", "ascending")])
         ids, factors = pages["hot_id"].to_numpy(), members.vectors.shape[1]
         firsts = run_bounds(ids)[:-1]
         sums = np.add.reduceat(unpacked(pages["sums"]).reshape(len(ids), -1), firsts)
-        moving, w, b, outer = np.hsplit(sums, [1, 2, 2 + factors])
+        w, b, outer = np.hsplit(sums, [1, 1 + factors])
         by_w, by_c = outer.reshape(-1, 2, factors, factors).swapaxes(0, 1)
         at = members.ids.searchsorted(ids[firsts])
         a = by_w - members.c[at, None, None] * by_c
-        pair_loss += w.sum() + _solve(members, at, moving[:, 0] > 0, a, b, objectives[block["trial"]])
-    return block_row(block, members, pair_loss, block["seconds"])
-
+        members.vectors[at], members.moved[at] = _solve(a, b, members.at(at), objective), True
+        old_loss = _system_loss(a, b, before[at]) if objective.turn else -w.sum()
+        pair_loss += _system_loss(a, b, members.vectors[at]) - old_loss
+    return _finished(block, members, before, objective, pair_loss, block["seconds"])
 
-def _block_among(rows: pa.Table) -> dict[str, Any]:
-    """The group's one block row."""
-    return rows.slice(rows["members"].is_valid().index(True).as_py(), 1).to_pylist()[0]
 
-
-def _steps_until(step: int) -> int:
-    """The bits of all steps up to and including ``step``."""
-    return (2 << step) - 1
-
-
-def _moving(lists: Lists, step: int) -> np.ndarray:
-    """Per list, whether one of its pairs makes the owner move in this step."""
-    triggers = lists.steps & (_steps_until(step) if step == PRESENT else 1 << step)
-    return np.bitwise_or.reduceat(triggers, lists.lengths.cumsum() - lists.lengths) > 0
+def _finished(
+    block: dict[str, Any], members: Members, before: np.ndarray, objective: _Objective, pair_loss: float, seconds: float
+) -> pa.Table:
+    """The row of an updated block: all its members, or in a turn just the changes."""
+    row, old_cells = block | {"turn": objective.turn, "before": None}, 0.0
+    if objective.turn:
+        members, old = members.at(members.moved), members._replace(vectors=before).at(members.moved)
+        row["before"], old_cells = dump_arrays(old), moment_cells(old.vectors, old.c)
+    cells = moment_cells(members.vectors, members.c, pair_loss, seconds) - old_cells
+    return pa.Table.from_pylist([row | {"members": dump_arrays(members), "cells": cells}])
 
 
 def _gather(
-    rows: pa.Table, lists: Lists, wanted: np.ndarray, objective: _Objective, step: int
+    rows: pa.Table, lists: Lists, wanted: np.ndarray, objective: _Objective, as_system: bool
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Padded batches of the wanted lists: their indexes, the neighbours' vectors, and each pair's ``w`` and ``c``.
 
-    Padding, and pairs that only a later step brings, weigh nothing.
+    Padding weighs nothing.
     """
     if not wanted.any():
         return
     ids = unpacked(rows["other_ids"], np.int64)
     vectors, c = unpacked(rows["other_vectors"]).reshape(len(ids), -1), unpacked(rows["other_c"])
     ascending = ids.argsort()
-    for batch, slots in padded_batches(lists.lengths, wanted, vectors.shape[1]):
-        picked = ascending[lists.neighbours[slots]]
-        steps = (lists.steps[slots] & _steps_until(step)) * (slots >= 0)
-        w = np.where(steps > 1 << HISTORY, float(objective.w_new), steps > 0)
-        yield batch, vectors.take(picked, axis=0), w, c[picked] * (steps > 0)
-
-
-def _solve(
-    members: Members, at: np.ndarray, moving: np.ndarray, a: np.ndarray, b: np.ndarray, objective: _Objective
-) -> float:
-    """Update the ``moving`` ones of the members ``at``, and return ``x'Ax - 2b'x`` summed over all of them."""
-    old = members.vectors[at]
-    system = a + members.c[at, None, None] * objective.gram + objective.reg * np.eye(old.shape[1])
-    new = solve_entrywise(system, b, old) if objective.solver == ENTRYWISE else solve_vectorwise(system, b)
-    x = np.where(moving[:, None], new, old)
-    members.vectors[at], members.moved[at] = x, moving
+    for batch, slots in padded_batches(lists.lengths, wanted, vectors.shape[1], as_system):
+        picked, is_pair = ascending[lists.neighbours[slots]], slots >= 0
+        w = np.where(lists.fresh[slots], float(objective.w_new), 1.0) * is_pair
+        yield batch, vectors.take(picked, axis=0), w, c[picked] * is_pair
+
+
+def _solve(a: np.ndarray, b: np.ndarray, members: Members, objective: _Objective) -> np.ndarray:
+    """The new vectors of the members, given the sums over their pairs."""
+    system = a + members.c[:, None, None] * objective.gram + objective.reg * np.eye(b.shape[1])
+    if objective.solver == ENTRYWISE:
+        return solve_entrywise(system, b, members.vectors)
+    return solve_vectorwise(system, b)
+
+
+def _list_loss(neighbours: np.ndarray, w: np.ndarray, curvature: np.ndarray, x: np.ndarray) -> float:
+    """The part of the pairs' loss that depends on the vectors ``x``, from their lists."""
+    scores = (neighbours @ x[..., None])[..., 0]
+    return float(np.sum(scores * (curvature * scores - 2 * w)))
+
+
+def _system_loss(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> float:
+    """The same from the sums over the lists: ``x'Ax - 2b'x``."""
     return float(np.sum(x * (np.einsum("nfk,nk->nf", a, x) - 2 * b)))

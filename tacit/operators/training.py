@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacit.functions.vectors import dot
+from tacit.joins import lookup_sized
 from tacit.operators.blocks import Side, distribute, vectors_of
 from tacit.operators.interactions import ITEM, OPPOSITE, SIDES, USER
 from tacit.operators.model import ONLY, VECTOR_COLUMNS, Model, Trials, new_model, setting
@@ -46,7 +47,7 @@ class Progress:
         """The model as it stands after this iteration."""
         users, items = (vectors_of(self.sides[side].blocks).select(*VECTOR_COLUMNS) for side in SIDES)
         trials = {trial: self.start.trials[trial] for trial in self.loss}
-        return replace(self.start, users=users, items=items, trials=trials)
+        return Model(users, items, self.start.pairs, trials, self.start.user_count, self.start.item_count)
 
 
 class Fitted(NamedTuple):
@@ -142,18 +143,19 @@ def update_side(model: Model, side: str) -> DataFrame:
 def swept_loss(users: Side, items: Side, trials: Trials) -> dict[int, float]:
     """The loss of each trial right after a half-sweep of the items, which has summed up the pairs already."""
     return {
-        t: items.moments[t].pair_loss + sum(_loss_without_pairs(users.moments[t], items.moments[t], settings))
+        t: items.moments[t].pair_loss + sum(loss_without_pairs(users.moments[t], items.moments[t], settings))
         for t, settings in trials.items()
     }
 
 
 def loss_terms(model: Model) -> dict[int, LossTerms]:
     """The loss of each trial: one pass over the pairs, while the Gram matrices cover what is missing."""
-    scored = (
-        model.pairs.join(model.users.selectExpr("trial", "id as user_id", "vec as p"), "user_id")
-        .join(model.items.selectExpr("trial", "id as item_id", "vec as q", "c"), ["trial", "item_id"])
-        .select("trial", "fresh", "c", dot("p", "q").alias("score"))
-    )
+    entries = sum(settings.factors for settings in model.trials.values())
+    users = model.users.selectExpr("trial", "id as user_id", "vec as p")
+    items = model.items.selectExpr("trial", "id as item_id", "vec as q", "c")
+    scored = lookup_sized(model.pairs, users, model.user_count * entries, "user_id", "item_id")
+    scored = lookup_sized(scored, items, model.item_count * entries, ["item_id", "trial"], "user_id", like=model.pairs)
+    scored = scored.select("trial", "fresh", "c", dot("p", "q").alias("score"))
     sums = scored.groupBy("trial").agg(
         F.count("*"),
         F.expr(f"sum(if(fresh, {setting(model.trials, 'w_new', 'double')}, 1D) * pow(1 - score, 2))"),
@@ -164,7 +166,7 @@ def loss_terms(model: Model) -> dict[int, LossTerms]:
     terms = {}
     for trial, settings in model.trials.items():
         pairs, observed, not_missing = by_trial.get(trial, (0, 0.0, 0.0))
-        all_missing, penalty = _loss_without_pairs(totals[USER, trial], totals[ITEM, trial], settings)
+        all_missing, penalty = loss_without_pairs(totals[USER, trial], totals[ITEM, trial], settings)
         terms[trial] = LossTerms(pairs, observed, max(all_missing - not_missing, 0.0), penalty)
     return terms
 
@@ -175,6 +177,6 @@ def share_out(seconds: float, effort: Mapping[int, float]) -> dict[int, float]:
     return {trial: seconds * (used / total if total else 1 / len(effort)) for trial, used in effort.items()}
 
 
-def _loss_without_pairs(users: Moments, items: Moments, settings: Settings) -> tuple[float, float]:
+def loss_without_pairs(users: Moments, items: Moments, settings: Settings) -> tuple[float, float]:
     """The missing-feedback term if every combination were missing, and the penalty term."""
     return float(np.sum(users.gram * items.gram)), settings.reg * (users.squares + items.squares)

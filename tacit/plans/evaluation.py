@@ -1,4 +1,7 @@
-"""Testing the stored model on the events of the live feed, and a yardstick to compare it with."""
+"""Testing a model on the events of a feed, and a yardstick to compare it with.
+
+The jobs on a data folder test its stored vectors, or else the model that any job has saved in ``model_dir``.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +10,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacit.frames import counted, sql_array
-from tacit.operators.estimates import hash_sample, sample_size
-from tacit.operators.evaluation import GAIN, mark_known, metric_columns, outcome_sums, pair_ranks, popularity_ranks
+from tacit.frames import sql_array
+from tacit.operators.evaluation import (
+    GAIN,
+    STATUS,
+    mark_known,
+    metric_columns,
+    outcome_sums,
+    pair_ranks,
+    popularity_ranks,
+)
 from tacit.operators.interactions import ITEM, PAIR, USER, distinct_pairs
-from tacit.plans.inputs import history_pairs, live_events, offline_split, stored_inputs
+from tacit.plans.inputs import live_events, offline_split, read_feed, stored_inputs
+from tacit.sources.models import serving_model
+
+LENGTHS = (1, 5, 10, 20, 50, 100)
+
 
-STATUS = """case when known_user is null then 'cold_user' when known_item is null then 'cold_item'
-                 when seen then 'seen' when rank is not null then 'hit' else 'miss' end"""
+def run_evaluate(spark: SparkSession, model_dir: str, feed_path: str, lengths: Sequence[int] = LENGTHS) -> DataFrame:
+    """Hit rate and NDCG of the model in ``model_dir`` on a Parquet feed, at several list lengths."""
+    model = serving_model(spark, model_dir)
+    ranked = pair_ranks(read_feed(spark, feed_path), model.users, model.items, model.pairs, max(lengths))
+    return _metrics_by_length(ranked, lengths)
 
 
-def heldout_ranks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def heldout_ranks(spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None) -> DataFrame:
     """For each live event, where the stored model ranked its item, or why it could not."""
-    users, items, history = stored_inputs(spark, data_dir)
+    users, items, history = stored_inputs(spark, data_dir, model_dir)
     events = live_events(spark, data_dir)
     ranked = pair_ranks(events, users, items, history, k)
     marked = ranked.join(distinct_pairs(history).withColumn("seen", F.lit(True)), PAIR, "left")
@@ -27,34 +44,35 @@ def heldout_ranks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return outcomes.selectExpr("event_id", *PAIR, f"{STATUS} as status", "rank", f"{GAIN} as gain")
 
 
-def ranking_metrics(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (1, 5, 10, 20, 50, 100)) -> DataFrame:
+def ranking_metrics(
+    spark: SparkSession, data_dir: str, lengths: Sequence[int] = LENGTHS, model_dir: str | None = None
+) -> DataFrame:
     """Hit rate and NDCG of the stored model at several list lengths, from one ranking at the longest."""
-    ranked = pair_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir), max(lengths))
-    at_length = (
-        f"struct({k} as k, sum(events) as events, sum(if(rank <= {k}, events, 0)) as hits, "
-        f"sum(if(rank <= {k}, events * {GAIN}, 0)) as gain)"
-        for k in lengths
-    )
-    totals = ranked.selectExpr(f"{sql_array(at_length)} as totals").selectExpr("inline(totals)").fillna(0)
-    return totals.select("k", "events", "hits", *metric_columns())
+    ranked = pair_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir, model_dir), max(lengths))
+    return _metrics_by_length(ranked, lengths)
 
 
-def metrics_by_item_popularity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def metrics_by_item_popularity(
+    spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """The stored model's metrics by the item's users, in powers of two: does it hit only bestsellers?"""
-    return _metrics_by_band(spark, data_dir, ITEM, k)
+    return _metrics_by_band(spark, data_dir, ITEM, k, model_dir)
 
 
-def metrics_by_user_activity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def metrics_by_user_activity(
+    spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """The stored model's metrics by the user's items, in powers of two: how much history does it need?"""
-    return _metrics_by_band(spark, data_dir, USER, k)
+    return _metrics_by_band(spark, data_dir, USER, k, model_dir)
 
 
-def approx_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10, error: float = 0.005) -> DataFrame:
-    """Hit rate and NDCG within ``error``, from a sample whose size does not grow with the feed."""
-    events, total = counted(live_events(spark, data_dir).select("event_id", *PAIR))
-    sample = hash_sample(events, "event_id", sample_size(error, risk=1e-6), total)
-    totals = pair_ranks(sample, *stored_inputs(spark, data_dir), k).agg(*outcome_sums())
-    return totals.select(F.lit(total).cast("bigint").alias("events"), *metric_columns())
+def approx_ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None) -> DataFrame:
+    """A cheap check of hit rate and NDCG: every event is ranked, but given up as soon as ``k`` items beat it.
+
+    That early exit is the whole saving, so the figures have no sampling error.
+    """
+    ranked = pair_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir, model_dir), k)
+    return ranked.agg(*outcome_sums()).select("events", *metric_columns())
 
 
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -63,10 +81,21 @@ def popularity_baseline_metrics(spark: SparkSession, data_dir: str, k: int = 10)
     return totals.select(F.col("events").alias("test_interactions"), "hits", *metric_columns())
 
 
-def _metrics_by_band(spark: SparkSession, data_dir: str, side: str, k: int) -> DataFrame:
+def _metrics_by_length(ranked: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    at_length = (
+        f"struct({k} as k, sum(events) as events, sum(if(rank <= {k}, events, 0)) as hits, "
+        f"sum(if(rank <= {k}, events * {GAIN}, 0)) as gain)"
+        for k in lengths
+    )
+    totals = ranked.selectExpr(f"{sql_array(at_length)} as totals").selectExpr("inline(totals)").fillna(0)
+    return totals.select("k", "events", "hits", *metric_columns())
+
+
+def _metrics_by_band(spark: SparkSession, data_dir: str, side: str, k: int, model_dir: str | None) -> DataFrame:
     """Metrics by the greatest power of two not above an id's number of pairs in the history; 0 for none."""
-    ranked = pair_ranks(live_events(spark, data_dir), *stored_inputs(spark, data_dir), k)
-    pairs = history_pairs(spark, data_dir).groupBy(f"{side}_id").count()
+    users, items, history = stored_inputs(spark, data_dir, model_dir)
+    ranked = pair_ranks(live_events(spark, data_dir), users, items, history, k)
+    pairs = distinct_pairs(history).groupBy(f"{side}_id").count()
     return (
         ranked.groupBy(f"{side}_id")
         .agg(*outcome_sums())

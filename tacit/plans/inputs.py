@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tacit.functions.numbers import DAY, floor_div
 from tacit.operators.interactions import PAIR, SIDES, complete_events, distinct_pairs, feed_events, timed_pairs
-from tacit.operators.model import Model, as_trial, stored_model
+from tacit.operators.model import ONLY, Model, as_trial, stored_model
 from tacit.operators.splits import Split, chronological, in_time_order, leave_one_out
 from tacit.settings import BASELINE, Settings
-from tacit.sources.tables import read_table
+from tacit.sources.models import serving_model
+from tacit.sources.tables import SCHEMAS, read_table, table_path
 
 
 def history_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +23,18 @@ def history_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete events of the live feed, each once."""
-    return feed_events(read_table(spark, data_dir, "live_events"))
+    return read_feed(spark, table_path(data_dir, "live_events"))
+
+
+def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
+    """The complete events of a Parquet feed, each once."""
+    return feed_events(spark.read.schema(SCHEMAS["live_events"]).parquet(feed_path))
+
+
+def by_day(events: DataFrame, after: int | None = None) -> DataFrame:
+    """The events of a feed with their day of receipt as ``batch``; only those ``after`` a day if one is given."""
+    events = events.withColumn("batch", floor_div("received_ts", DAY))
+    return events if after is None else events.where(F.col("batch") > after)
 
 
 def offline_split(spark: SparkSession, data_dir: str) -> Split:
@@ -32,12 +48,29 @@ def online_split(spark: SparkSession, data_dir: str) -> Split:
     return chronological(in_time_order(events.select("seq", *PAIR, "ts"), "seq"))
 
 
-def stored_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What ranking with the stored vectors needs: users, items, and the history as what is seen."""
+def stored_inputs(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What ranking needs: users, items, and what is seen.
+
+    Those are the data folder's stored vectors and history, or else the vectors and pairs saved in ``model_dir``.
+    """
+    if model_dir:
+        model = serving_model(spark, model_dir)
+        return model.users, model.items, model.pairs
     users, items = (as_trial(read_table(spark, data_dir, f"{side}_vectors"), side) for side in SIDES)
     return users, items, read_table(spark, data_dir, "rating_events")
 
 
-def read_stored_model(spark: SparkSession, data_dir: str, settings: Settings = BASELINE) -> Model:
-    """The stored vectors with the pairs and weights of the history, ready for training."""
-    return stored_model(*stored_inputs(spark, data_dir), settings)
+def read_stored_model(
+    spark: SparkSession, data_dir: str, settings: Settings = BASELINE, model_dir: str | None = None
+) -> Model:
+    """The stored vectors with the pairs and weights of the history, ready for training.
+
+    With ``model_dir`` it is the model saved there, which keeps its own vector length, pairs and weights.
+    """
+    if not model_dir:
+        return stored_model(*stored_inputs(spark, data_dir), settings)
+    model = serving_model(spark, model_dir)
+    own = {name: getattr(model.settings, name) for name in ("factors", "w0", "alpha")}
+    return replace(model, trials={ONLY: replace(settings, **own)})

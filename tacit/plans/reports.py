@@ -54,8 +54,8 @@ def run_sweep_chart_series(spark: SparkSession, results_path: str, output_dir: s
         .select(*point, "metric", "x", finite_number(F.col("value")).alias("value"))
         .dropna()
     )
-    folder = VersionedFolder(spark, output_dir)
-    return folder.publish(series=Write(series, partition_by=["sweep"]), missing_files=missing).table("series")
+    tables = {"series": Write(series, partition_by=["sweep"], plain=True), "missing_files": Write(missing, plain=True)}
+    return VersionedFolder(spark, output_dir).publish(**tables).table("series")
 
 
 def run_results_upsert(spark: SparkSession, runs_path: str, output_dir: str | None = None) -> DataFrame:

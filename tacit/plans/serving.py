@@ -1,4 +1,4 @@
-"""Scores and recommendation lists, from stored vectors or from a fresh fit."""
+"""Scores and recommendation lists, from stored vectors, from a model saved in ``model_dir``, or from a fresh fit."""
 
 from __future__ import annotations
 
@@ -8,34 +8,35 @@ from pyspark.sql import functions as F
 from tacit.frames import measure
 from tacit.functions.numbers import ratio
 from tacit.functions.vectors import dot
-from tacit.operators.interactions import PAIR, distinct_pairs
-from tacit.operators.model import ONLY, new_model
+from tacit.joins import lookup
+from tacit.operators.interactions import ITEM, PAIR, distinct_pairs
+from tacit.operators.model import ONLY, as_trial, new_model
 from tacit.operators.ranking import recommend
 from tacit.operators.requests import answer, with_default_length
 from tacit.operators.shortlist import shortlist_recommend
+from tacit.operators.similarity import most_similar
 from tacit.operators.weights import item_counts
 from tacit.plans.ingest import interactions_from_orders
 from tacit.plans.inputs import history_pairs, stored_inputs
 from tacit.plans.training import train_and_save
 from tacit.session import scratch_folder
 from tacit.settings import BASELINE, Settings
-from tacit.sources.models import load_model
+from tacit.sources.models import serving_model
 from tacit.sources.rating_log import log_pairs, read_lines
-from tacit.sources.tables import read_table, table_path
+from tacit.sources.tables import SCHEMAS, read_table, table_path
 from tacit.sources.versions import VersionedFolder, publish_table
 
 RECOMMENDATIONS = "recommendations"
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The stored model's score for each pair of the live feed; null where a vector is missing."""
-    users, items, _ = stored_inputs(spark, data_dir)
-    return (
-        distinct_pairs(read_table(spark, data_dir, "live_events"))
-        .join(users.selectExpr("id as user_id", "vec as p"), "user_id", "left")
-        .join(items.selectExpr("id as item_id", "vec as q"), "item_id", "left")
-        .select(*PAIR, dot("p", "q").alias("score"))
-    )
+    users, items, _ = stored_inputs(spark, data_dir, model_dir)
+    feed = read_table(spark, data_dir, "live_events")
+    pairs = distinct_pairs(feed)
+    pairs = lookup(pairs, users.selectExpr("id as user_id", "vec as p"), "user_id", "item_id", "left", feed)
+    pairs = lookup(pairs, items.selectExpr("id as item_id", "vec as q"), "item_id", "user_id", "left", feed)
+    return pairs.select(*PAIR, dot("p", "q").alias("score"))
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
@@ -43,15 +44,24 @@ def recommend_all_users(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish_table(RECOMMENDATIONS, recommend(*stored_inputs(spark, data_dir), k), output_dir)
 
 
-def approx_recommend_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def approx_recommend_all_users(
+    spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """``k`` good unseen items for every stored user, at least 90% of them truly in the top ``k``."""
-    return shortlist_recommend(*stored_inputs(spark, data_dir), k)
+    return shortlist_recommend(*stored_inputs(spark, data_dir, model_dir), k)
 
 
-def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_for_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """One list per request, as long as it asks; an unknown user gets an empty one."""
-    requests = read_table(spark, data_dir, "rec_requests").select("request_id", "user_id", "k")
-    return answer(with_default_length(requests.distinct()), *stored_inputs(spark, data_dir))
+    requests = _read_requests(spark, table_path(data_dir, "rec_requests"))
+    return answer(requests, *stored_inputs(spark, data_dir, model_dir)).drop("scores")
+
+
+def similar_items(spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None) -> DataFrame:
+    """Each stored item's ``k`` most alike others by the cosine of their vectors, for lists that need no user."""
+    if model_dir:
+        return most_similar(serving_model(spark, model_dir).items, k)
+    return most_similar(as_trial(read_table(spark, data_dir, "item_vectors"), ITEM), k)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -70,11 +80,22 @@ def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def run_recommend(spark: SparkSession, model_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
-    """Publish every user's ``k`` best unseen items under the latest model version in ``model_dir``."""
-    model = load_model(VersionedFolder(spark, model_dir).current())
+    """Publish every user's ``k`` best unseen items under the model in ``model_dir``."""
+    model = serving_model(spark, model_dir)
     return publish_table(RECOMMENDATIONS, recommend(model.users, model.items, model.pairs, k), output_dir)
 
 
+def run_answer_requests(
+    spark: SparkSession, model_dir: str, requests_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish as ``answers`` one scored list per request, from the model in ``model_dir``."""
+    model, requests = serving_model(spark, model_dir), _read_requests(spark, requests_path)
+    answers = answer(requests, model.users, model.items, model.pairs)
+    answers = lookup(answers, model.pairs.groupBy("user_id").count(), "user_id", "request_id", "left", requests)
+    sizes = "coalesce(count, 0) as seen_items", "item_list", "size(item_list) as list_length"
+    return publish_table("answers", answers.selectExpr(*requests.columns, "known_user", *sizes, "scores"), output_dir)
+
+
 def run_export(spark: SparkSession, output_dir: str, table: str, target_path: str | None = None) -> DataFrame:
     """The current rows of a published table. With a new ``target_path``, also written there as plain Parquet."""
     rows = VersionedFolder(spark, output_dir).current().table(table)
@@ -108,3 +129,8 @@ def order_recommendations(
 ) -> DataFrame:
     """Learn from purchases and publish, for each customer, parts that they have not bought."""
     return fit_and_publish(interactions_from_orders(spark, data_dir), output_dir, settings)
+
+
+def _read_requests(spark: SparkSession, path: str) -> DataFrame:
+    requests = spark.read.schema(SCHEMAS["rec_requests"]).parquet(path).select("request_id", "user_id", "k")
+    return with_default_length(requests.distinct())

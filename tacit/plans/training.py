@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +24,14 @@ from tacit.plans.inputs import history_pairs, read_stored_model, stored_inputs
 from tacit.settings import BASELINE, ENTRY_LIMIT, Settings
 from tacit.sources.models import load_model, load_vectors, save_model, vector_tables
 from tacit.sources.tables import read_table, table_path
-from tacit.sources.versions import VersionedFolder
+from tacit.sources.versions import Version, VersionedFolder
 from tacit.threads import concurrently, in_background
 
 log = logging.getLogger(__name__)
 
 
-def train_and_save(model: Model, folder: VersionedFolder) -> Model:
-    """Train ``model``, publish it as the folder's next version, and return it as it reads back.
+def train_and_save(model: Model, folder: VersionedFolder, notes: Mapping[str, Any] | None = None) -> Model:
+    """Train ``model``, publish it with any ``notes`` as the folder's next version, and return it as it reads back.
 
     Each finished iteration is saved under ``progress``. A rerun on the same start, pairs and settings
     goes on from there, or returns the finished model if that is the latest version.
@@ -46,12 +48,19 @@ def train_and_save(model: Model, folder: VersionedFolder) -> Model:
         saves = []
         for state in iterate(model, done):
             if state.iteration < model.settings.max_iter:
-                notes = {"stamp": stamp, "iteration": state.iteration}
+                reached = {"stamp": stamp, "iteration": state.iteration}
                 tables = vector_tables(state.model.users, state.model.items)
-                saves.append(in_background(saver, partial(progress.publish, notes, **tables)))
+                saves.append(in_background(saver, partial(progress.publish, reached, **tables)))
         for save in saves:
             save.result()
-    return load_model(save_model(folder, state.model, {"stamp": stamp}))
+    return load_model(save_model(folder, state.model, {"stamp": stamp, **(notes or {})}))
+
+
+def save_snapshot(folder: VersionedFolder, model: Model) -> Version:
+    """Publish a model with a ``dictionary`` that numbers the ids of each side from 0."""
+    ids = (model.users.select("id"), model.items.select("id"))
+    users, items = concurrently(*(partial(numbered, of_side, ["id"], "idx", start=0) for of_side in ids))
+    return save_model(folder, model, dictionary=with_side(users.rows, items.rows))
 
 
 def run_model_fit(
@@ -106,10 +115,14 @@ def item_half_sweep(spark: SparkSession, data_dir: str, settings: Settings = BAS
 
 
 def warm_start_fit(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: Settings = BASELINE
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: Settings = BASELINE,
+    start_dir: str | None = None,
 ) -> DataFrame:
-    """Train on from the stored vectors, save the result as a new model version, and return its entries."""
-    model = train_and_save(read_stored_model(spark, data_dir, settings), VersionedFolder(spark, model_dir))
+    """Train on from the stored vectors or the model in ``start_dir``, save a new version, and return its entries."""
+    model = train_and_save(read_stored_model(spark, data_dir, settings, start_dir), VersionedFolder(spark, model_dir))
     return model.vectors().select("side", "id", entries())
 
 
@@ -125,9 +138,11 @@ def warm_start_loss_history(
     return local_frame(spark, rows, "iteration int, loss double, trend string")
 
 
-def retrain_on_new_positives(spark: SparkSession, data_dir: str, settings: Settings = BASELINE) -> DataFrame:
-    """The entries after training on the live feed's pairs alone, from the stored vectors and weights."""
-    model = read_stored_model(spark, data_dir, settings)
+def retrain_on_new_positives(
+    spark: SparkSession, data_dir: str, settings: Settings = BASELINE, start_dir: str | None = None
+) -> DataFrame:
+    """The entries after training on the live feed's pairs alone, from the stored model or that in ``start_dir``."""
+    model = read_stored_model(spark, data_dir, settings, start_dir)
     recent = distinct_pairs(complete_events(read_table(spark, data_dir, "live_events")))
     pairs = materialize(among_known(recent, model.users, model.items).selectExpr(*PAIR, "false as fresh"))
     return train(replace(model, pairs=pairs)).vectors().select("side", "id", entries())
@@ -137,13 +152,8 @@ def model_snapshot(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: Settings = BASELINE
 ) -> DataFrame:
     """Save the stored vectors, pairs, weights and id dictionary as a model version; describe what loads back."""
-    folder, model = VersionedFolder(spark, model_dir), read_stored_model(spark, data_dir, settings)
-    ids = (model.users.select("id"), model.items.select("id"))
-    users, items = concurrently(*(partial(numbered, of_side, ["id"], "idx", start=0) for of_side in ids))
-    save_model(folder, model, dictionary=with_side(users.rows, items.rows))
-
-    version, key = folder.latest(), ["side", "id"]
-    saved = load_model(version)
+    version = save_snapshot(VersionedFolder(spark, model_dir), read_stored_model(spark, data_dir, settings))
+    saved, key = load_model(version), ["side", "id"]
     described = saved.vectors().join(version.table("dictionary"), key).join(degrees(saved.pairs), key, "left")
     return described.select(
         *key,

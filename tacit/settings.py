@@ -74,7 +74,7 @@ class Sizing:
         tile_items: Items that one ranking group scores against.
         shard_users: Users that one ranking group serves.
         chunk_rows: Rows that one group of an ordered scan holds.
-        wave_factors: Summed vector length of the trials that are trained together.
+        wave_factors: Summed vector length of the trials that are trained together, and saved as they finish.
         summary_cells: Numbers that may be collected unmerged; more are first summed by Spark.
         broadcast_rows: Rows of ids that may be broadcast; more are joined by a shuffle.
     """
@@ -84,7 +84,7 @@ class Sizing:
     tile_items: int = 65_536
     shard_users: int = 50_000
     chunk_rows: int = 250_000
-    wave_factors: int = 512
+    wave_factors: int = 160
     summary_cells: int = 1_000_000
     broadcast_rows: int = 1_000_000
 

@@ -37,8 +37,10 @@ def _integer_member(text: Column, member: str) -> Column:
     """A top-level integer of a JSON object; null if the text is anything but one well-formed object.
 
     Spark's parser stops at the first closing brace and keeps what it read before an error. So the text
-    is parsed inside an envelope, whose last member arrives only if everything before it is sound.
+    is parsed inside an envelope, whose last member arrives only if everything before it is sound. That seal
+    is a digest of the text, so no text can close the envelope itself.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"sealed":true}'))
-    parsed = F.from_json(envelope, f"body array<struct<`{member}`: bigint>>, sealed boolean", STRICT_JSON)
-    return F.when(parsed["sealed"] & (F.size(parsed["body"]) == 1), F.get(parsed["body"], 0)[member])
+    seal = F.sha2(text, 256)
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
+    parsed = F.from_json(envelope, f"body array<struct<`{member}`: bigint>>, seal string", STRICT_JSON)
+    return F.when((parsed["seal"] == seal) & (F.size(parsed["body"]) == 1), F.get(parsed["body"], 0)[member])

@@ -1,4 +1,6 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
+
+from __future__ import annotations
 
 import uuid
 
@@ -19,11 +21,29 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether this path, read as a pattern, matches a file or folder."""
+        return bool(self._fs.globStatus(self._path))
+
     def last_name(self) -> str | None:
         """The greatest name in this folder that is not hidden; ``None`` if there is none, or no folder."""
         found = self._fs.globStatus(self._jvm.org.apache.hadoop.fs.Path(self._path, "[^._]*"))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def first_bytes(self, count: int) -> bytes | None:
+        """The start of this file, or of one in this folder, skipping empty and hidden ones; ``None`` without any."""
+        files = self._fs.listFiles(self._path, True) if self.exists() else None
+        while files and files.hasNext():
+            found = files.next()
+            names = found.getPath().toString().removeprefix(self._fs.makeQualified(self._path).toString()).split("/")
+            if found.getLen() and not any(name.startswith(("_", ".")) for name in names):
+                stream = self._fs.open(found.getPath())
+                try:
+                    return bytes(stream.readNBytes(count))
+                finally:
+                    stream.close()
+        return None
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -41,3 +61,12 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer created {self._path.toString()}")
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. Fails if the target exists."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{self._path.toString()} cannot be moved to {target._path.toString()}")
+
+    def remove(self) -> None:
+        """Delete this file or folder, which the caller must have made itself in this run."""
+        self._fs.delete(self._path, True)

@@ -1,19 +1,47 @@
-"""Saving and loading a one-trial model as versions of the tables ``users``, ``items`` and ``pairs``."""
+"""Saving and loading a one-trial model as versions of the tables ``users``, ``items`` and ``pairs``.
+
+A model that takes many small updates is *indexed* first: its tables are clustered by id, its pairs are stored a
+second time as ``item_pairs``, and each version keeps the moments of all vectors. An update then reads only the
+neighbourhood of its events.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
-from tacit.operators.interactions import ITEM, PAIR, USER
+from tacit.operators.interactions import ITEM, PAIR, SIDES, USER
 from tacit.operators.model import ONLY, Model
-from tacit.operators.online import Update
+from tacit.operators.moments import Moments
+from tacit.operators.online import Totals, Update, totals_of
 from tacit.settings import Settings
 from tacit.sources.versions import Version, VersionedFolder, Write
 
+PAIR_TABLES = {USER: "pairs", ITEM: "item_pairs"}
+
+
+@dataclass(frozen=True)
+class IndexedModel(Model):
+    """The model of an indexed ``version``, which looks ids up in a few of its files."""
+
+    version: Version
+
+    def vectors_near(self, side: str, ids: DataFrame) -> DataFrame:
+        return _as_vectors(self.version.table(f"{side}s", ids), side)
+
+    def pairs_near(self, side: str, ids: DataFrame) -> DataFrame:
+        return self.version.table(PAIR_TABLES[side], ids)
+
+    @property
+    def totals(self) -> Totals:
+        """The moments that the version keeps."""
+        kept = self.version.notes["index"]
+        return {(side, ONLY): Moments(*kept[side][:2], gram=np.array(kept[side][2])) for side in SIDES}
+
 
 def vector_tables(users: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
     """A trial's vectors in their saved form."""
@@ -21,9 +49,9 @@ def vector_tables(users: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
 
 
 def model_notes(model: Model) -> dict[str, Any]:
-    """What a version records about its model besides the tables. Changing a model voids its training ``stamp``."""
+    """What a version records about its model besides the tables. A changed model is the one that serves."""
     sizes = {"user_count": model.user_count, "item_count": model.item_count}
-    return {"settings": asdict(model.settings), **sizes, "stamp": None}
+    return {"settings": asdict(model.settings), **sizes, **dict.fromkeys(["stamp", "index", "serving", "loss"])}
 
 
 def save_model(
@@ -34,22 +62,41 @@ def save_model(
     return folder.publish({**model_notes(model), **(notes or {})}, **tables)
 
 
-def model_changes(update: Update) -> dict[str, Write]:
-    """The upserts that turn the saved model from before the update into ``update.model``."""
-    moved = vector_tables(update.moved[USER], update.moved[ITEM])
-    return {
-        "users": Write(moved["users"], key=["user_id"]),
-        "items": Write(moved["items"], key=["item_id"]),
-        "pairs": Write(update.pairs.selectExpr(*PAIR, "true as fresh"), key=PAIR),
-    }
+def save_indexed(folder: VersionedFolder, model: Model) -> Version:
+    """Publish the whole model, indexed, as the folder's next version."""
+    vectors = vector_tables(model.users, model.items)
+    tables = {f"{side}s": Write(vectors[f"{side}s"], cluster_by=f"{side}_id") for side in SIDES}
+    tables |= {PAIR_TABLES[side]: Write(model.pairs, cluster_by=f"{side}_id") for side in SIDES}
+    return folder.publish({**model_notes(model), "index": _index_note(totals_of(model))}, **tables)
+
+
+def ensure_indexed(folder: VersionedFolder) -> Version:
+    """The folder's serving model as its newest version, indexed first if it is not yet."""
+    version = serving_version(folder)
+    if version.notes.get("index") and version.number == folder.current().number:
+        return version
+    return save_indexed(folder, load_model(version))
+
+
+def model_changes(before: Version, update: Update) -> tuple[dict[str, Any], dict[str, Write]]:
+    """The notes and upserts that turn the saved model from ``before`` the update into ``update.model``."""
+    moved, notes = vector_tables(update.moved[USER], update.moved[ITEM]), model_notes(update.model)
+    writes = {f"{side}s": Write(moved[f"{side}s"], key=[f"{side}_id"]) for side in SIDES}
+    writes["pairs"] = Write(update.pairs.selectExpr(*PAIR, "true as fresh"), key=PAIR)
+    if before.notes.get("index"):
+        notes["index"], writes["item_pairs"] = _index_note(update.totals), writes["pairs"]
+    return notes, writes
+
+
+def serving_version(folder: VersionedFolder) -> Version:
+    """The newest version, unless that is a candidate which names an earlier one as ``serving``."""
+    latest = folder.current()
+    return folder.version(number) if (number := latest.notes.get("serving")) else latest
 
 
 def load_vectors(version: Version) -> dict[str, DataFrame]:
     """The ``users`` and ``items`` of a version as a model holds them."""
-    return {
-        "users": version.table("users").selectExpr(f"{ONLY} as trial", "user_id as id", "vec", "1D as c"),
-        "items": version.table("items").selectExpr(f"{ONLY} as trial", "item_id as id", "vec", "c"),
-    }
+    return {f"{side}s": _as_vectors(version.table(f"{side}s"), side) for side in SIDES}
 
 
 def load_model(version: Version) -> Model:
@@ -61,3 +108,22 @@ def load_model(version: Version) -> Model:
         user_count=version.notes["user_count"],
         item_count=version.notes["item_count"],
     )
+
+
+def load_indexed(version: Version) -> IndexedModel:
+    """The model of an indexed version."""
+    return IndexedModel(**vars(load_model(version)), version=version)
+
+
+def serving_model(spark: SparkSession, model_dir: str) -> Model:
+    """The model that serves in a folder, whichever job saved it."""
+    return load_model(serving_version(VersionedFolder(spark, model_dir)))
+
+
+def _as_vectors(table: DataFrame, side: str) -> DataFrame:
+    return table.selectExpr(f"{ONLY} as trial", f"{side}_id as id", "vec", "1D as c" if side == USER else "c")
+
+
+def _index_note(totals: Totals) -> dict[str, list]:
+    of_side = {side: totals[side, ONLY] for side in SIDES}
+    return {side: [sums.vectors, sums.squares, np.asarray(sums.gram).tolist()] for side, sums in of_side.items()}

@@ -1,32 +1,43 @@
 """The raw feedback log: headerless lines of ``user item rating time``, separated by white space."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacit.frames import broadcast_if_small, local_frame
 from tacit.functions.text import parse_decimal, parse_integer
-from tacit.operators.ordering import numbered
 from tacit.sources.tables import SCHEMAS, is_parquet
 
 FIELDS = ("user_id", "item_id", "rating", "ts")
 FIELD_FAULTS = ("bad_user", "bad_item", "bad_rating", "bad_ts")
 LINE_STATUSES = ("blank", *FIELD_FAULTS, "ok")
 
+SPLIT = ["file_path", "file_block_start", "file_block_length"]
+STARTS = "file_path string, file_block_start bigint, file_block_length bigint, first bigint, lines bigint, start bigint"
+
 
 def read_lines(spark: SparkSession, path: str, with_line_no: bool = True) -> DataFrame:
     """The lines of a log as ``(line_no, value)``, from text files or from a Parquet table of that form.
 
-    Text files are numbered from 1, in the order of their names. That takes a sort, which a job
-    without use for ``line_no`` saves by switching it off.
+    Text files are numbered from 1, in the order of their names. That takes a pass to count the lines of each split,
+    which a job without use for ``line_no`` saves by switching it off. No line is shuffled.
     """
-    if is_parquet(path):
+    if is_parquet(spark, path):
         return spark.read.schema(SCHEMAS["rating_lines"]).parquet(path)
     text = spark.read.text(path)
     if not with_line_no:
         return text.select(F.lit(None).cast("bigint").alias("line_no"), "value")
-    placed = text.selectExpr(
-        "value", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() as place"
-    )
-    return numbered(placed, ["file_path", "file_block_start", "place"], "line_no").rows.select("line_no", "value")
+    placed = text.select("value", *(f"_metadata.{name}" for name in SPLIT))
+    placed = placed.withColumn("place", F.monotonically_increasing_id())
+    # One row per split, as in Spark's own plan of the scan.
+    splits = sorted(placed.groupBy(*SPLIT).agg(F.min("place").alias("first"), F.count("*").alias("lines")).collect())
+    starts = accumulate((split.lines for split in splits), initial=1)
+    starts = local_frame(spark, ({**split.asDict(), "start": start} for split, start in zip(splits, starts)), STARTS)
+    moved = F.raise_error(F.lit(f"{path} was split differently when it was read again"))
+    index = F.col("place") - F.col("first")
+    line_no = F.when(index.between(0, F.col("lines") - 1), F.col("start") + index).otherwise(moved).alias("line_no")
+    return placed.join(broadcast_if_small(starts, len(splits)), SPLIT, "left").select(line_no, "value")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

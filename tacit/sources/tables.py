@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tacit.sources.files import Location
+
+PARQUET_MAGIC = b"PAR1"
+
 TRIAL_PARAMETERS = "factors int, max_iter int, reg double, w0 double, alpha double, top_k int"
 ONLINE_PARAMETERS = "w_new double, online_iter int"
 TRIAL_FIGURES = (
@@ -32,9 +36,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def is_parquet(path: str) -> bool:
-    """Whether a path names a Parquet table rather than text files."""
-    return path.rstrip("/").endswith(".parquet")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds Parquet rather than text files: by their first bytes, or while it has none by its name."""
+    start = Location(spark, path).first_bytes(len(PARQUET_MAGIC))
+    return path.rstrip("/").endswith(".parquet") if start is None else start == PARQUET_MAGIC
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 A writer first puts its rows into new folders, the *layers*, and then creates one small manifest that lists
 the layers of every table. Readers follow the newest manifest, so they never see half a write, a stop
-midway leaves the previous version in force, and earlier versions stay readable. Nothing is ever deleted.
-One writer at a time may use a folder.
+midway leaves the previous version in force, and earlier versions stay readable. One writer at a time may
+use a folder. Nothing is deleted, except that a long-running writer can retire the versions that it made itself.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tacit.frames import local_frame, stack
+from tacit.frames import counted, local_frame, stack
 from tacit.session import scratch_folder
 from tacit.sources.files import Location
 from tacit.threads import concurrently
@@ -32,6 +34,15 @@ FOLD = 8
 # In an upserted layer, true for a row that only says that the key's earlier rows are gone.
 GONE = "_gone"
 
+# A clustered layer has one folder per hash bucket of its key. Their number is a power of two up to this one.
+BUCKET, MOST_BUCKETS = "key_bucket", 1 << 14
+
+# A lookup of up to this many ids hands them to the Parquet reader.
+NAMED_IDS = 256
+
+# In a plain table's folder, the file that says which layer it is.
+MARKER = "_layer"
+
 
 @dataclass(frozen=True)
 class Write:
@@ -42,7 +53,10 @@ class Write:
         key: With a key the write is an upsert: the rows replace all earlier rows of equal key.
         covers: Keys whose earlier rows an upsert removes even if it has no rows for them.
         append: Without a key, keep the earlier rows instead of replacing the table.
-        partition_by: Columns by which the files are laid out in folders.
+        partition_by: Columns by which the files are laid out, in folders named ``by_<column>``.
+        cluster_by: An id column by whose hash the files are laid out, so that a few ids can be looked up without
+            reading the table. Later upserts and appends follow it.
+        plain: Keep a table that is replaced at ``<root>/<name>``, where any Parquet reader finds it, until it changes.
     """
 
     rows: DataFrame
@@ -50,6 +64,8 @@ class Write:
     covers: DataFrame | None = None
     append: bool = False
     partition_by: Sequence[str] = ()
+    cluster_by: str | None = None
+    plain: bool = False
 
 
 @dataclass(frozen=True)
@@ -62,30 +78,60 @@ class Version:
     tables: Mapping[str, Mapping[str, Any]]
     notes: Mapping[str, Any]
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of a table as of this version."""
+    def table(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The rows of a table as of this version.
+
+        Of a clustered table, only the part that holds the one-column ids ``near`` is read. Other ids may come along.
+        """
         entry = self.tables[name]
-        if not entry["layers"]:
+        finest = max((layer.get("buckets", 1) for layer in entry["layers"]), default=1)
+        if near is None or finest == 1:
+            layers = self.layers(name, entry["layers"])
+        else:
+            buckets, wanted = _lookup(near.toDF(entry["cluster_by"]), finest)
+            layers = [rows.where(wanted) for rows in self.layers(name, entry["layers"], buckets)]
+        if not layers:
             return local_frame(self.spark, [], StructType.fromJson(entry["schema"]))
-        return _combine(self.layers(name, entry["layers"]), entry["key"]).where(f"{GONE} is null").drop(GONE)
-
-    def layers(self, name: str, layers: Sequence[Mapping[str, Any]]) -> list[DataFrame]:
-        """Some layers of a table as they are stored."""
-        schema = StructType.fromJson(self.tables[name]["schema"]).add(GONE, "boolean")
-        reader = self.spark.read.schema(schema)
-        return [reader.parquet(f"{self.root}/{layer['path']}").selectExpr(*schema.names) for layer in layers]
+        return _combine(layers, entry["key"]).where(f"{GONE} is null").drop(GONE)
+
+    def layers(
+        self, name: str, layers: Sequence[Mapping[str, Any]], buckets: Collection[int] | None = None
+    ) -> list[DataFrame]:
+        """Some layers of a table as they are stored, or what they have of some of its finest buckets."""
+        schema, found = StructType.fromJson(self.tables[name]["schema"]).add(GONE, "boolean"), []
+        for layer in layers:
+            path = f"{self.root}/{layer['path']}"
+            if layer.get("plain") and not Location(self.spark, path).exists():
+                path = f"{self.root}/{name}"
+            elif buckets is not None and layer.get("buckets", 1) > 1:
+                path += f"/{BUCKET}={{{','.join({str(bucket % layer['buckets']) for bucket in buckets})}}}"
+                if not Location(self.spark, path).matches_any():
+                    continue
+            found.append(self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names))
+        return found
+
+    def paths(self) -> set[str]:
+        """The layers of all tables."""
+        return {layer["path"] for entry in self.tables.values() for layer in entry["layers"]}
 
 
 class VersionedFolder:
-    """A folder of tables that are published together. Without a root it is a new scratch folder."""
+    """A folder of tables that are published together. Without a root it is a new scratch folder.
+
+    With ``keep``, only so many of the versions that this object publishes stay. It removes its older manifests,
+    and those of its own layers that no later version needs.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, keep: int = 0) -> None:
         self.spark = spark
         self.root = root or scratch_folder(spark, "output")
+        self._keep = keep
+        self._own_versions: deque[Version] = deque()
+        self._own_layers: set[str] = set()
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        name = Location(self.spark, f"{self.root}/_versions").last_name()
+        name = self._location("_versions").last_name()
         return self.version(int(name.removesuffix(".json"))) if name else None
 
     def current(self) -> Version:
@@ -101,46 +147,108 @@ class VersionedFolder:
     def publish(self, notes: Mapping[str, Any] | None = None, **tables: Write | DataFrame | Schema) -> Version:
         """Write the next version; tables and notes that are not given carry over.
 
-        A plain DataFrame replaces its table, and a schema declares an empty one.
+        A DataFrame replaces its table, and a schema declares an empty one.
         """
         previous = self.latest() or Version(self.spark, self.root, 0, {}, {})
         entries = concurrently(*(partial(self._write, previous, name, content) for name, content in tables.items()))
-        manifest = {
-            "tables": {**previous.tables, **dict(zip(tables, entries))},
-            "notes": {**previous.notes, **(notes or {})},
-        }
-        self._manifest(previous.number + 1).create_text(json.dumps(manifest, indent=1))
-        return Version(self.spark, self.root, previous.number + 1, **manifest)
+        all_tables = {**previous.tables, **dict(zip(tables, entries))}
+        return self._commit(previous, all_tables, {**previous.notes, **(notes or {})})
+
+    def restore(self, version: Version, notes: Mapping[str, Any]) -> Version:
+        """Make the next version equal to an earlier one, but for these notes. No rows are written."""
+        return self._commit(self.current(), version.tables, {**version.notes, **notes})
+
+    def _location(self, path: str) -> Location:
+        return Location(self.spark, f"{self.root}/{path}")
 
     def _manifest(self, number: int) -> Location:
-        return Location(self.spark, f"{self.root}/_versions/{number:010d}.json")
+        return self._location(f"_versions/{number:010d}.json")
+
+    def _commit(self, previous: Version, tables: Mapping[str, Any], notes: Mapping[str, Any]) -> Version:
+        version = Version(self.spark, self.root, previous.number + 1, tables, notes)
+        self._manifest(version.number).create_text(json.dumps({"tables": tables, "notes": notes}, indent=1))
+        for name, entry in tables.items():
+            if entry != previous.tables.get(name):
+                self._show(name, entry["layers"])
+        if self._keep:
+            self._own_versions.append(version)
+        if len(self._own_versions) > self._keep:
+            retired = self._own_versions.popleft()
+            self._manifest(retired.number).remove()
+            for path in self._own_layers & retired.paths().difference(*map(Version.paths, self._own_versions)):
+                self._location(path).remove()
+                self._own_layers.remove(path)
+        return version
+
+    def _show(self, name: str, layers: Sequence[Mapping[str, Any]]) -> None:
+        """Move the layer that was at ``<root>/<name>`` back among the others, and a new plain table there."""
+        if (marker := self._location(f"{name}/{MARKER}")).exists():
+            self._location(name).move_to(self._location(marker.read_text()))
+        if len(layers) == 1 and layers[0].get("plain"):
+            self._location(layers[0]["path"]).move_to(self._location(name))
 
     def _write(self, previous: Version, name: str, content: Write | DataFrame | Schema) -> dict[str, Any]:
         if isinstance(content, Schema):
             schema = StructType.fromDDL(content) if isinstance(content, str) else content
             return {"schema": schema.jsonValue(), "key": [], "layers": []}
         write = content if isinstance(content, Write) else Write(content)
+        if write.plain and self._location(name).exists() and not self._location(f"{name}/{MARKER}").exists():
+            raise FileExistsError(f"{self.root}/{name} is not a table of this folder")
         rows, adds = write.rows, bool(write.key or write.append)
         if write.covers is not None:
             rows = stack(rows, write.covers.withColumn(GONE, F.lit(True)))
 
         # A layer counts the writes in it. One that replaced the table counts 0 and is never rewritten.
-        kept = previous.tables[name]["layers"] if adds and name in previous.tables else []
-        writes, folded = int(adds), []
+        earlier = previous.tables.get(name, {}) if adds else {}
+        kept, writes, folded = earlier.get("layers", []), int(adds), []
         while [layer["writes"] for layer in kept[1 - FOLD :]] == [writes] * (FOLD - 1):
             kept, folded, writes = kept[: 1 - FOLD], kept[1 - FOLD :] + folded, writes * FOLD
         if folded:
             rows = _combine([*previous.layers(name, folded), rows], write.key)
 
-        path = f"{name}/{previous.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/{path}", partitionBy=list(write.partition_by) or None)
-        layers = [*kept, {"path": path, "writes": writes}]
-        return {"schema": write.rows.schema.jsonValue(), "key": list(write.key), "layers": layers}
+        cluster_by = write.cluster_by or earlier.get("cluster_by")
+        rows, buckets = _clustered(rows, cluster_by) if cluster_by else (rows, 1)
+        # A folder's name cannot tell an empty text from null, so the columns themselves stay in the files.
+        labels = {f"by_{column}": F.col(column) for column in write.partition_by}
+        path = f"_layers/{name}/{previous.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        folders = [*labels, BUCKET] if buckets > 1 else list(labels)
+        rows.withColumns(labels).write.parquet(f"{self.root}/{path}", partitionBy=folders or None)
+        self._own_layers.add(path)
+        if write.plain:
+            self._location(f"{path}/{MARKER}").create_text(path)
+        layers = [*kept, {"path": path, "writes": writes, "buckets": buckets, "plain": write.plain}]
+        layout = {"key": list(write.key), "cluster_by": cluster_by, "layers": layers}
+        return {"schema": write.rows.schema.jsonValue(), **layout}
 
 
 def publish_table(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
-    """Replace one table of an output folder and return it as it reads back."""
-    return VersionedFolder(rows.sparkSession, output_dir).publish(**{name: rows}).table(name)
+    """Replace the plain Parquet table ``<output_dir>/<name>`` and return it as it reads back."""
+    return VersionedFolder(rows.sparkSession, output_dir).publish(**{name: Write(rows, plain=True)}).table(name)
+
+
+def _bucket(column: str, buckets: int) -> str:
+    return f"int(pmod(xxhash64(bigint({column})), {buckets}))"
+
+
+def _lookup(ids: DataFrame, buckets: int) -> tuple[set[int], str]:
+    """The buckets of some ids, and a condition that they meet. A few ids are named, so that pages can be skipped."""
+    (column,), ids = ids.columns, ids.dropna()
+    found = dict(ids.distinct().selectExpr(column, _bucket(column, buckets)).take(NAMED_IDS + 1))
+    if len(found) > NAMED_IDS:
+        column = _bucket(column, buckets)
+        found = {bucket: bucket for (bucket,) in ids.selectExpr(column).distinct().collect()}
+    return set(found.values()), f"{column} in ({', '.join(map(str, found))})" if found else "false"
+
+
+def _clustered(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The rows with their bucket, and the number of buckets. That and their size both grow as the root of the rows."""
+    rows, total = counted(rows)
+    buckets = min(1 << (math.isqrt(total) // 16).bit_length(), MOST_BUCKETS)
+    if buckets == 1:
+        return rows, 1
+    # Ranges over a hash of the whole row let the bucket of a hot id be written by many tasks.
+    placed = rows.selectExpr("*", f"{_bucket(column, buckets)} as {BUCKET}")
+    return placed.repartitionByRange(BUCKET, F.xxhash64(*rows.columns)).sortWithinPartitions(BUCKET, column), buckets
 
 
 def _combine(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

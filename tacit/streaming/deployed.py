@@ -1,34 +1,49 @@
-"""Streams around a deployed model: updating it, monitoring it and answering requests with it."""
+"""Streams around a deployed model: updating it, monitoring it and answering requests with it.
+
+Each stream first stores what it looks up, clustered by id, and tiles the catalogue. A batch then reads only the part
+of those tables that holds its own users and items.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacit.frames import local_frame
+from tacit.frames import Counted, counted, local_frame, stack
 from tacit.functions.numbers import HOUR
 from tacit.operators.evaluation import (
     METRICS,
     RANK_DECIMALS,
-    count_hits,
     event_counts,
+    hit_pairs,
     mark_known,
     metric_columns,
     outcome_sums,
+    total_hits,
+)
+from tacit.operators.interactions import (
+    ITEM,
+    PAIR,
+    SIDES,
+    both_ends,
+    complete_events,
+    degrees,
+    distinct_pairs,
+    with_arrival,
 )
-from tacit.operators.interactions import PAIR, both_ends, complete_events, degrees, with_arrival
-from tacit.operators.model import ONLY
+from tacit.operators.model import ONLY, Model
 from tacit.operators.online import learn
-from tacit.operators.ranking import recommend
+from tacit.operators.ranking import Catalogue, recommend, tile_catalogue
 from tacit.operators.requests import answer_as_of, with_default_length
 from tacit.plans.inputs import read_stored_model, stored_inputs
-from tacit.settings import BASELINE
-from tacit.sources.models import load_model, model_changes, model_notes, save_model
-from tacit.sources.tables import read_table, table_path
-from tacit.sources.versions import VersionedFolder, Write
-from tacit.streaming.runner import Batch, Changes, Pace, once, open_folder, run_stream, watch, watch_feed
+from tacit.settings import BASELINE, Sizing
+from tacit.sources.models import ensure_indexed, load_indexed, load_model, model_changes, save_indexed
+from tacit.sources.tables import table_path
+from tacit.sources.versions import Version, VersionedFolder, Write
+from tacit.streaming.runner import Batch, Changes, Pace, open_folder, run_stream, watch, watch_feed
 from tacit.threads import concurrently
 
 VECTOR_KEY = ["side", "id"]
@@ -39,6 +54,26 @@ UPDATE_TABLES = {
 HOURLY_SCHEMA = f"hour_start bigint, events bigint, cold_events bigint, gain double, {METRICS}"
 
 
+class LiveCatalogue:
+    """The tiled items of a model that keeps changing. They are tiled anew only after a tile's worth has moved."""
+
+    def __init__(self) -> None:
+        self._tiled: Catalogue | None = None
+        self._moved: Counted | None = None
+
+    def of(self, model: Model) -> Catalogue:
+        """The catalogue of the model, all of whose changes since the last call were recorded."""
+        if self._tiled is None or self._moved and self._moved.total > Sizing.of(model.items.sparkSession).tile_items:
+            self._tiled, self._moved = tile_catalogue(model.items), None
+        return self._tiled.with_changes(self._moved) if self._moved else self._tiled
+
+    def record(self, moved: DataFrame) -> None:
+        """Take note of items that were added or updated."""
+        if self._moved:
+            moved = moved.unionByName(self._moved.rows.join(moved, "id", "left_anti"))
+        self._moved = counted(moved)
+
+
 def run_model_update(
     spark: SparkSession,
     feed_path: str,
@@ -54,25 +89,27 @@ def run_model_update(
     every user and item with its number of events and pairs, and whether the stream added it.
     """
     folder = VersionedFolder(spark, model_dir)
-    latest = folder.current()
+    latest, catalogue = ensure_indexed(folder), LiveCatalogue()
     if "stream_start" not in latest.notes:
         folder.publish({"stream_start": latest.number}, **UPDATE_TABLES)
 
     def test_and_learn(batch: Batch) -> Changes:
-        saved = load_model(batch.version)
+        saved, events = load_indexed(batch.version), batch.rows
         settings = replace(saved.settings, w_new=w_new, online_iter=online_iter, top_k=top_k)
         model = replace(saved, trials={ONLY: settings})
-        events = batch.rows
-        hits, update = concurrently(lambda: count_hits(model, events, RANK_DECIMALS), lambda: learn(model, events))
+        hits, update = concurrently(
+            lambda: total_hits(hit_pairs(model, events, RANK_DECIMALS, catalogue=catalogue.of(model))),
+            lambda: learn(model, events, totals=model.totals),
+        )
         if update is None:
             return Changes()
+        catalogue.record(update.moved[ITEM])
         row = {"batch": batch.number, "events": update.event_count, **hits[ONLY].metrics(update.event_count)}
         counts = both_ends(events).groupBy(*VECTOR_KEY).agg(F.count("*").alias("events"))
-        records = {
-            "batch_metrics": Write(local_frame(spark, [row], UPDATE_TABLES["batch_metrics"]), append=True),
-            "event_counts": Write(batch.running_totals("event_counts", counts, VECTOR_KEY), key=VECTOR_KEY),
-        }
-        return Changes(model_changes(update) | records, model_notes(update.model))
+        notes, writes = model_changes(batch.version, update)
+        writes["batch_metrics"] = Write(local_frame(spark, [row], UPDATE_TABLES["batch_metrics"]), append=True)
+        counts = batch.running_totals("event_counts", counts, VECTOR_KEY)
+        return Changes(writes | {"event_counts": Write(counts, key=VECTOR_KEY, cluster_by="id")}, notes)
 
     feed = with_arrival(complete_events(watch_feed(spark, feed_path, pace)))
     version = run_stream(feed, folder, test_and_learn, pace)
@@ -89,25 +126,35 @@ def run_model_update(
 
 def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model after learning the live feed as a stream."""
-    start = save_model(VersionedFolder(spark), read_stored_model(spark, data_dir))
+    start = save_indexed(VersionedFolder(spark), read_stored_model(spark, data_dir))
     return run_model_update(spark, table_path(data_dir, "live_events"), start.root)
 
 
 def stream_ranking_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    pace: Pace = Pace(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Monitor the stored model: hit rate and NDCG of its ``lists`` by the hour in which events happened.
 
-    However late an event comes, the row of its hour in the table ``hourly`` is upserted.
+    However late an event comes, the row of its hour in the table ``hourly`` is upserted. With ``model_dir``, the
+    lists are those of the model that is saved there when the stream first starts.
     """
-    users, items, history = stored_inputs(spark, data_dir)
 
-    def start() -> dict[str, DataFrame | str]:
-        return {"lists": recommend(users, items, history, k), "hourly": HOURLY_SCHEMA}
+    def start() -> dict[str, Write | str]:
+        users, items, history = stored_inputs(spark, data_dir, model_dir)
+        known = {f"{side}s": Write(rows.select("id"), cluster_by="id") for side, rows in zip(SIDES, (users, items))}
+        lists = Write(recommend(users, items, history, k), cluster_by="user_id")
+        return {"lists": lists, "hourly": HOURLY_SCHEMA, **known}
 
     def score(batch: Batch) -> Changes:
         pairs = event_counts(batch.rows.selectExpr(*PAIR, f"ts - pmod(ts, {HOUR}) as hour_start"), "hour_start")
-        ranked = mark_known(pairs.join(batch.version.table("lists"), PAIR, "left"), users, items)
+        lists = batch.version.table("lists", batch.rows.select("user_id"))
+        known = (batch.version.table(f"{side}s", batch.rows.select(f"{side}_id")) for side in SIDES)
+        ranked = mark_known(pairs.join(lists, PAIR, "left"), *known)
         cold = F.expr("sum(if(known_user and known_item, 0, events)) as cold_events")
         sums = ranked.groupBy("hour_start").agg(*outcome_sums(), cold)
         hours = batch.running_totals("hourly", sums, ["hour_start"])
@@ -119,17 +166,43 @@ def stream_ranking_metrics(
 
 
 def stream_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), model_dir: str | None = None
 ) -> DataFrame:
-    """Append one answer per arriving request to ``answers``, leaving out what its user had seen by then."""
+    """Append one answer per arriving request to ``answers``, leaving out what its user had seen by then.
+
+    The vectors are the stored ones, or those that are saved in ``model_dir`` when the stream first starts. The live
+    feed may go on growing: its new files are taken in before each batch.
+    """
+
+    def start() -> dict[str, Write | str]:
+        users, items, history = stored_inputs(spark, data_dir, model_dir)
+        return {
+            "users": Write(users, cluster_by="id"),
+            "items": Write(items, cluster_by="id"),
+            "history": Write(distinct_pairs(history), cluster_by="user_id"),
+            "answers": "request_id bigint, user_id bigint, item_list array<bigint>",
+        }
+
+    folder = open_folder(spark, output_dir, start)
+    catalogue = cache(lambda: tile_catalogue(folder.current().table("items")))
 
     def respond(batch: Batch) -> Changes:
-        feed = complete_events(read_table(spark, data_dir, "live_events"))
-        sightings = feed.selectExpr(*PAIR, "received_ts as seen_ts")
-        answers = answer_as_of(batch.rows, *stored_inputs(spark, data_dir), sightings)
+        feed = _take_in_feed(spark, table_path(data_dir, "live_events"), f"{folder.root}/feed")
+        asking, table = batch.rows.select("user_id"), batch.version.table
+        sightings = stack(table("history", asking), feed.table("sightings", asking))
+        answers = answer_as_of(batch.rows, table("users", asking), catalogue(), sightings, partial(table, "items"))
         return Changes({"answers": Write(answers, append=True)})
 
     arriving = watch(spark, table_path(data_dir, "rec_requests"), "rec_requests", pace)
-    requests = with_default_length(once(arriving, ["request_id"], "requested_ts", pace))
-    tables = {"answers": "request_id bigint, user_id bigint, item_list array<bigint>"}
-    return run_stream(requests, open_folder(spark, output_dir, lambda: tables), respond, pace).table("answers")
+    requests = with_default_length(arriving.dropDuplicates(["request_id"]))
+    return run_stream(requests, folder, respond, pace).table("answers")
+
+
+def _take_in_feed(spark: SparkSession, feed_path: str, root: str) -> Version:
+    """Append the feed's files that are new since the last call to the table ``sightings``, clustered by user."""
+    feed = complete_events(watch(spark, feed_path, "live_events", Pace())).selectExpr(*PAIR, "received_ts as seen_ts")
+
+    def append(batch: Batch) -> Changes:
+        return Changes({"sightings": Write(batch.rows, append=True, cluster_by="user_id")})
+
+    return run_stream(feed, open_folder(spark, root, lambda: {"sightings": feed.schema}), append, Pace())

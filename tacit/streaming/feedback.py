@@ -1,7 +1,7 @@
 """Streams that clean and accumulate feedback.
 
-Unless ``Pace.remember_seconds`` is set, no event is ever too late, and Spark's state keeps one entry per
-key. The recommended session stores that state in RocksDB rather than on the heap.
+No event is ever too late, and Spark's state keeps one entry per key. The recommended session stores that state in
+RocksDB rather than on the heap. The history is stored once, clustered by user, and a batch reads only its users' part.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tacit.settings import BASELINE, Settings
 from tacit.sources.rating_log import log_pairs
 from tacit.sources.tables import is_parquet, table_path
 from tacit.sources.versions import Write
-from tacit.streaming.runner import Batch, Changes, Pace, once, open_folder, run_stream, watch, watch_feed
+from tacit.streaming.runner import Batch, Changes, Pace, open_folder, run_stream, watch, watch_feed
 
 HISTORY_TABLES = {
     "activity": "user_id bigint, events bigint, added bigint",
@@ -28,7 +28,7 @@ HISTORY_TABLES = {
 
 def run_log_ingest(spark: SparkSession, log_path: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the table ``interactions`` current from arriving log lines. Text files have no ``first_line_no``."""
-    if is_parquet(log_path):
+    if is_parquet(spark, log_path):
         lines = watch(spark, log_path, "rating_lines", pace)
     else:
         lines = watch(spark, log_path, None, pace).withColumn("line_no", F.lit(None).cast("bigint"))
@@ -66,25 +66,26 @@ def run_user_histories(
     The table ``histories`` holds them in pages of bounded length, and ``activity`` counts each user's
     events and added items. A batch rewrites only its own users.
     """
-    history = spark.read.parquet(history_path)
+
+    def start() -> dict[str, Write | str]:
+        history = distinct_pairs(spark.read.parquet(history_path))
+        return {"history": Write(history, cluster_by="user_id"), **HISTORY_TABLES}
 
     def extend(batch: Batch) -> Changes:
         users = materialize(batch.rows.groupBy("user_id").agg(F.count("*").alias("events")))
-        saved = batch.version.table("histories").withColumnRenamed("id", "user_id").join(users, "user_id", "left_semi")
-        first_timers = users.join(batch.version.table("activity"), "user_id", "left_anti")
-        starting = distinct_pairs(history).join(first_timers, "user_id", "left_semi")
+        tables = "histories", "activity", "history"
+        saved, active, history = (batch.version.table(name, users.select("user_id")) for name in tables)
+        saved = saved.withColumnRenamed("id", "user_id").join(users, "user_id", "left_semi")
+        starting = history.join(users.join(active, "user_id", "left_anti"), "user_id", "left_semi")
         known = materialize(saved.selectExpr("user_id", "explode(neighbours) as item_id").unionByName(starting))
         added = materialize(distinct_pairs(batch.rows).join(known, PAIR, "left_anti"))
         sums = users.join(added.groupBy("user_id").agg(F.count("*").alias("added")), "user_id", "left").fillna(0)
-        return Changes(
-            {
-                "activity": Write(batch.running_totals("activity", sums, ["user_id"]), key=["user_id"]),
-                "histories": Write(neighbour_pages(known.unionByName(added), USER), key=["id"]),
-            }
-        )
+        activity = Write(batch.running_totals("activity", sums, ["user_id"]), key=["user_id"], cluster_by="user_id")
+        histories = Write(neighbour_pages(known.unionByName(added), USER), key=["id"], cluster_by="id")
+        return Changes({"activity": activity, "histories": histories})
 
     events = complete_events(watch_feed(spark, feed_path, pace))
-    version = run_stream(events, open_folder(spark, output_dir, lambda: HISTORY_TABLES), extend, pace)
+    version = run_stream(events, open_folder(spark, output_dir, start), extend, pace)
     lists = whole_lists(version.table("histories")).selectExpr("id as user_id", "neighbours as item_list")
     return version.table("activity").join(lists, "user_id")
 
@@ -98,24 +99,24 @@ def run_item_weights(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Publish item popularity and missing-feedback weights after each batch, ready for the next training."""
-    history = spark.read.parquet(history_path)
 
     def weights(counts: DataFrame) -> dict[str, DataFrame]:
         popular = popularity_of_counts(counts, [settings.alpha])
         c = popular.weight(settings.w0, settings.alpha)
         return {"weights": popular.items.selectExpr("item_id", "users", "new_users", f"{c} as c")}
 
-    def start() -> dict[str, DataFrame]:
-        return weights(item_counts(distinct_pairs(history)).selectExpr("*", "0L as new_users"))
+    def start() -> dict[str, Write | DataFrame]:
+        history = materialize(distinct_pairs(spark.read.parquet(history_path)))
+        counts = item_counts(history).selectExpr("*", "0L as new_users")
+        return {"history": Write(history, cluster_by="user_id"), **weights(counts)}
 
     def add(batch: Batch) -> Changes:
-        # Cut down to the batch's pairs first, the history is only scanned and not shuffled.
-        known = distinct_pairs(history).join(batch.rows, PAIR, "left_semi")
+        known = batch.version.table("history", batch.rows.select("user_id")).join(batch.rows, PAIR, "left_semi")
         new = batch.rows.join(known, PAIR, "left_anti").selectExpr("item_id", "1L as users", "1L as new_users")
         counts = batch.version.table("weights").drop("c").unionByName(new).groupBy("item_id")
         return Changes(weights(counts.agg(F.sum("users").alias("users"), F.sum("new_users").alias("new_users"))))
 
-    pairs = once(complete_events(watch(spark, feed_path, "live_events", pace)).select(*PAIR), PAIR)
+    pairs = complete_events(watch(spark, feed_path, "live_events", pace)).select(*PAIR).dropDuplicates()
     return run_stream(pairs, open_folder(spark, output_dir, start), add, pace).table("weights")
 
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacit.frames import spill
-from tacit.functions.arrays import distinct_rows
 from tacit.sources.files import Location
 from tacit.sources.tables import SCHEMAS
 from tacit.sources.versions import Schema, Version, VersionedFolder, Write
@@ -24,13 +22,12 @@ class Pace:
     Attributes:
         files_per_batch: Most files in one batch; 0 takes all that are there.
         interval_seconds: Keep watching for files at this interval; 0 stops after those that are there.
-        remember_seconds: Let the record of delivered events expire after this long, and drop any that is
-            delivered later than that after its receipt; 0 remembers and accepts all.
+        keep_versions: Retire the versions that this run has published, but for the latest so many; 0 keeps all.
     """
 
     files_per_batch: int = 0
     interval_seconds: int = 0
-    remember_seconds: int = 0
+    keep_versions: int = 100
 
 
 @dataclass(frozen=True)
@@ -49,10 +46,10 @@ class Batch(NamedTuple):
     version: Version
 
     def running_totals(self, table: str, sums: DataFrame, key: Sequence[str]) -> DataFrame:
-        """This batch's ``sums`` plus the table's rows of equal key."""
-        earlier = self.version.table(table).join(sums, list(key), "left_semi").select(*sums.columns)
+        """This batch's ``sums`` plus the table's rows of equal key. If it is clustered, then by the last key column."""
+        earlier = self.version.table(table, sums.select(key[-1])).join(sums, list(key), "left_semi")
         totals = (F.sum(name).alias(name) for name in sums.columns if name not in key)
-        return sums.unionByName(earlier).groupBy(*key).agg(*totals)
+        return sums.unionByName(earlier.select(*sums.columns)).groupBy(*key).agg(*totals)
 
 
 def watch(spark: SparkSession, path: str, table: str | None, pace: Pace) -> DataFrame:
@@ -64,26 +61,13 @@ def watch(spark: SparkSession, path: str, table: str | None, pace: Pace) -> Data
     return reader.load(f"{path[:-1]}[{path[-1]}]" if Location(spark, path).is_file() else path)
 
 
-def once(stream: DataFrame, key: Sequence[str], received: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Each ``key`` of a stream once, where rows of equal key are copies. ``received`` names their time of receipt.
-
-    Spark's own operator would shuffle all copies to one task, so each task first drops those that it sees itself.
-    """
-    thinned = stream.mapInArrow(_without_copies, stream.schema)
-    if not (received and pace.remember_seconds):
-        return thinned.dropDuplicates(list(key))
-    timed = thinned.withColumn("_time", F.timestamp_seconds(received))
-    expiring = timed.withWatermark("_time", f"{pace.remember_seconds} seconds")
-    return expiring.dropDuplicates([*key, "_time"]).drop("_time")
-
-
 def watch_feed(spark: SparkSession, feed_path: str, pace: Pace) -> DataFrame:
-    """The events of the live feed as a stream, each once."""
-    return once(watch(spark, feed_path, "live_events", pace), ["event_id"], "received_ts", pace)
+    """The events of the live feed as a stream, each once, however late it or its copies come."""
+    return watch(spark, feed_path, "live_events", pace).dropDuplicates(["event_id"])
 
 
 def open_folder(
-    spark: SparkSession, output_dir: str | None, start: Callable[[], Mapping[str, DataFrame | Schema]]
+    spark: SparkSession, output_dir: str | None, start: Callable[[], Mapping[str, Write | DataFrame | Schema]]
 ) -> VersionedFolder:
     """A stream's output folder; on first use it gets the tables that ``start`` gives."""
     folder = VersionedFolder(spark, output_dir)
@@ -99,7 +83,7 @@ def run_stream(
 
     A version records its batch, so one that Spark replays after a stop is recognised and changes nothing.
     """
-    spark = folder.spark
+    spark, folder = folder.spark, VersionedFolder(folder.spark, folder.root, pace.keep_versions)
 
     def publish(rows: DataFrame, number: int) -> None:
         # Even a replayed batch must be read to its end, or the stream's state would not be committed. Reading
@@ -117,8 +101,3 @@ def run_stream(
     writer = stream.writeStream.foreachBatch(publish).outputMode(mode).trigger(**trigger)
     writer.option("checkpointLocation", f"{folder.root}/_stream").start().awaitTermination()
     return folder.latest()
-
-
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from distinct_rows(pa.table(batch)).to_batches()

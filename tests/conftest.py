@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tacit.session import build_session
+from tacit.session import build_session, configured
 from tests import made_up
-from tests.sizing import TINY_SIZING, configured
+from tests.sizing import TINY_SIZING
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     # Each task may fail once, as on a cluster.
     session = build_session("local[*,2]", conf)

@@ -73,6 +73,8 @@ PROPS = [
     '{"k": 5}}',
     '{"k": 5},{"k": 6}',
     '{"k": 05}',
+    '{"k":1}],"sealed":true}',
+    '{"k":1}],"seal":""}',
     "7",
     "",
     None,
@@ -144,7 +146,7 @@ def awkward_tables():
         "result_files": [(n, rng.randrange(5), rng.choice(file_names), rng.choice(RESULT_TEXTS)) for n in range(70)],
         "orders": [(n, sometimes(n % 9, None), rng.choice(times)) for n in range(40)],
         "lineitem": [(rng.randrange(45), sometimes(rng.randrange(12), None)) for _ in range(200)],
-        "events": [(n // 2, times[n % 3], sometimes(n, None), sometimes(1.5, None), PROPS[n // 3]) for n in range(72)],
+        "events": [(n // 2, times[n % 3], sometimes(n, None), sometimes(1.5, None), PROPS[n // 3]) for n in range(78)],
     }
 
 
@@ -163,7 +165,7 @@ def _trial_runs(rng):
 
     rows = []
     for run_id in range(500):
-        sweep = rng.choice(["grid"] * 6 + ["Grid", "factors", "alpha", "w0", "max_iter", "row_limit"])
+        sweep = rng.choice(["grid"] * 6 + ["Grid", "", "factors", "alpha", "w0", "max_iter", "row_limit"])
         protocol = rng.choice(["offline", "online", "Online"])
         parameters = rng.choice([4, 8, 5]), rng.choice([3, 5]), 0.1, rng.choice([0.5, 1.0]), rng.choice([0.0, 0.5]), 10
         optional = rng.choice([None, 4.0]), None, rng.choice([None, 0, 100, 1_000])

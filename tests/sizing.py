@@ -1,6 +1,4 @@
-"""Temporary session settings."""
-
-from contextlib import contextmanager
+"""Session settings for the tests."""
 
 # Sizes so small that a few hundred rows need pages, many blocks, tiles, shards, chunks and waves.
 TINY_SIZING = {
@@ -13,19 +11,3 @@ TINY_SIZING = {
     "spark.tacit.summary_cells": 1,
     "spark.tacit.broadcast_rows": 1,
 }
-
-
-@contextmanager
-def configured(spark, settings):
-    """Apply the settings, and afterwards restore what was there."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

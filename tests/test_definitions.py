@@ -6,8 +6,9 @@ import pytest
 
 from tacit.cli import jobs
 from tacit.plans.definitions import sql_definitions
+from tacit.session import configured
 from tests.compare import assert_matches_definition
-from tests.sizing import TINY_SIZING, configured
+from tests.sizing import TINY_SIZING
 
 # By the fixture of a data folder, the session settings that it is run with.
 SCENARIOS = {

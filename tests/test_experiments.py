@@ -2,12 +2,14 @@
 
 import csv
 import math
+import time
 from dataclasses import replace
 
 import pytest
 
 from tacit import BASELINE, Settings
 from tacit.operators.interactions import timed_pairs
+from tacit.operators.protocols import offline_results
 from tacit.plans import experiments, ingest, reports, serving
 from tacit.sources.tables import read_table
 from tacit.sources.versions import VersionedFolder
@@ -82,6 +84,32 @@ def test_a_sweep_equals_its_trials_run_alone_and_feeds_the_charts(spark, log_pat
     assert_same_rows(series.select("protocol", "x", "value").collect(), [(r[0], float(r[1]), r[7]) for r in expected])
 
 
+def test_trials_that_are_timed_run_alone_and_a_stop_keeps_the_finished_ones(spark, log_path, tmp_path, monkeypatch):
+    spans = []
+
+    def recording(split, trials):
+        if len(spans) == 2:
+            spans.append(None)
+            raise InterruptedError
+        started, rows = time.perf_counter(), list(offline_results(split, trials))
+        spans.append(([settings.factors for settings in trials.values()], started, time.perf_counter()))
+        return rows
+
+    def online_results(split, trials, batches):
+        raise EOFError
+
+    monkeypatch.setattr(experiments, "offline_results", recording)
+    monkeypatch.setattr(experiments, "online_results", online_results)
+    for stop, saved in ((InterruptedError, 2), (EOFError, 3)):
+        with pytest.raises(stop):
+            experiments.run_parameter_sweep(spark, log_path, "factors", str(tmp_path), [1, 2, 3], SHORT, together=1)
+        rows = sorted(csv_rows(tmp_path / "k_sweep_offline.csv"), key=lambda row: row["factors"])
+        assert len(rows) == saved
+    factors, starts, ends = zip(*filter(None, spans))
+    assert factors == ([1], [2], [3]) and all(end <= start for end, start in zip(ends, starts[1:]))
+    assert all(0.2 < float(row["runtime_seconds"]) / (end - start) < 1 for row, start, end in zip(rows, starts, ends))
+
+
 def test_a_wider_grid_runs_only_its_unsaved_trials(spark, log_path, log_in_order, tmp_path):
     def search(factors):
         return experiments.run_grid_search(spark, log_path, str(tmp_path), factors, [1], [0.1], [2.0], [0.0, 0.75])

@@ -105,10 +105,13 @@ def test_every_event_is_ranked_before_its_batch_is_learned(spark, awkward_dir, c
     size, expected = math.ceil(len(feed) / 4), []
     for batch in range(4):
         rows = feed[batch * size : (batch + 1) * size]
-        expected += [(row["event_id"], batch, gain) for row, gain in zip(rows, dense.gains(pairs_of(rows)))]
+        for row, pair, gain in zip(rows, pairs_of(rows), dense.gains(pairs_of(rows))):
+            cold = [f"cold_{side}" for side, key in zip(dense.vectors, pair) if key not in dense.vectors[side]]
+            status = cold[0] if cold else "seen" if pair in dense.pairs else "hit" if gain else "miss"
+            expected.append((row["event_id"], batch, status, gain))
         dense.learn(pairs_of(rows), start)
     result = online.online_event_ranks(spark, awkward_dir, batches=4)
-    assert_same_rows(result.select("event_id", "batch", "gain").collect(), expected)
+    assert_same_rows(result.select("event_id", "batch", "status", "gain").collect(), expected)
 
 
 def test_parameter_sweep(spark, awkward_dir):
@@ -149,8 +152,9 @@ def test_new_ids_continue_the_stored_ones_in_order_of_arrival(spark, awkward_dir
     added = getattr(online, f"cold_start_{side}s")(spark, awkward_dir, str(tmp_path)).orderBy(f"{side}_idx").collect()
     assert [row[:3] for row in added] == [(*first, idx) for idx, first in enumerate(firsts.items(), len(stored))]
     assert side == "user" or all(row.c == 1 / (row.item_idx + 1) for row in added)
-    enlarged = dict(published(spark, tmp_path, f"{side}s"))
-    assert enlarged == stored | {row[0]: row.vec for row in added}
+    enlarged = published(spark, tmp_path, f"{side}s")
+    assert {row[0]: row.vec for row in enlarged} == stored | {row[0]: row.vec for row in added}
+    assert side == "user" or {row[0]: row.c for row in enlarged} == dict.fromkeys(stored) | {r[0]: r.c for r in added}
 
 
 def test_registering_the_same_feed_again_changes_no_weight(spark, awkward_dir, tmp_path):

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from tacit.frames import local_frame
+from tacit.operators import components, pruning
 from tacit.operators.estimates import time_cutoff
-from tacit.operators.interactions import PAIR
+from tacit.operators.interactions import PAIR, degrees
 from tacit.operators.ordering import first_rows
 from tacit.operators.pruning import core
 from tacit.operators.splits import chronological, in_time_order
@@ -36,12 +37,16 @@ def test_rare_users_and_items_are_removed(spark, larger_dir):
     assert_same_rows(matrix.min_interactions_filter(spark, larger_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("length, chunk_rows", [(2_000, 250_000), (6, 8)])
-def test_a_chain_of_removals_is_followed_to_its_end(spark, configure, length, chunk_rows):
-    configure({"spark.tacit.chunk_rows": chunk_rows})
+@pytest.mark.parametrize("length, broadcast_rows", [(2_000, 1_000_000), (6, 1)])
+def test_a_chain_of_removals_ends_within_few_passes(spark, configure, monkeypatch, length, broadcast_rows):
+    configure({"spark.tacit.chunk_rows": 8, "spark.tacit.broadcast_rows": broadcast_rows})
+    passes, is_done = [], components._is_forest_of_stars
+    monkeypatch.setattr(pruning, "degrees", lambda pairs: passes.append(1) or degrees(pairs))
+    monkeypatch.setattr(components, "_is_forest_of_stars", lambda edges: passes.append(1) or is_done(edges))
     ring = {(-1, -1), (-1, 0), (-2, -1), (-2, 0)}
     pairs = ring | {(n, n + step) for n in range(length) for step in (0, 1)}
     assert_same_rows(core(pair_frame(spark, pairs), 2).collect(), [(*pair, 2, 2) for pair in ring])
+    assert len(passes) < 30
 
 
 @pytest.mark.parametrize("events, trained", [(0, 0), (1, 0), (9, 8), (10, 9), (11, 9)])

@@ -11,7 +11,7 @@ from tacit.operators.interactions import PAIR
 from tacit.operators.ranking import recommend
 from tacit.plans import evaluation, serving
 from tests.brute_force import pairs_of
-from tests.compare import assert_matches_definition, assert_same_rows, table_rows
+from tests.compare import assert_same_rows, table_rows
 
 VECTORS = "trial int, id bigint, vec array<double>"
 
@@ -70,23 +70,21 @@ def test_a_user_with_nothing_to_gain_from_one_wave_keeps_their_seen_items_for_th
     assert sorted(lists.select(*PAIR).collect()) == [(0, 1), (1, 0)]
 
 
-def test_shortlists_serve_everyone_and_find_most_top_items(spark, larger_dir, configure):
-    exact = serving.recommend_all_users(spark, larger_dir).orderBy("rank").collect()
-    configure({"spark.tacit.tile_items": 150, "spark.tacit.shard_users": 20})
-    rough = serving.approx_recommend_all_users(spark, larger_dir).collect()
+@pytest.mark.parametrize("folder", ["sample_dir", "larger_dir"])
+def test_shortlists_serve_everyone_and_find_most_top_items_whatever_the_sizing(spark, request, configure, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = serving.recommend_all_users(spark, data_dir).orderBy("rank").collect()
+    rough = serving.approx_recommend_all_users(spark, data_dir).collect()
     last_score = {row.user_id: row.score for row in exact}
     assert sorted(row[:2] for row in rough) == sorted(row[:2] for row in exact)
-    assert 0.9 <= np.mean([row.score >= last_score[row.user_id] for row in rough]) < 1
-    assert not set(pairs_of(rough)) & set(pairs_of(table_rows(larger_dir, "rating_events")))
-
-
-def test_a_catalogue_of_one_tile_is_searched_in_full(spark, sample_dir):
-    assert_matches_definition(serving.approx_recommend_all_users(spark, sample_dir), "recommend_all_users", sample_dir)
+    true_share = np.mean([row.score >= last_score[row.user_id] for row in rough])
+    # Among the few users of the smaller folder, everyone is their own guide.
+    assert 0.9 <= true_share and (true_share < 1 or folder == "sample_dir")
+    assert not set(pairs_of(rough)) & set(pairs_of(table_rows(data_dir, "rating_events")))
+    configure({"spark.tacit.tile_items": 150, "spark.tacit.shard_users": 20})
+    assert_same_rows(serving.approx_recommend_all_users(spark, data_dir).collect(), rough)
 
 
-@pytest.mark.parametrize("error", [0.005, 0.08])
-def test_sampled_metrics_stay_within_their_error(spark, larger_dir, error):
-    exact = evaluation.ranking_metrics(spark, larger_dir, [10]).first()
-    rough = evaluation.approx_ranking_metrics(spark, larger_dir, error=error).first()
-    assert rough.events == exact.events
-    assert rough[1:] == pytest.approx((exact.hr_at_k, exact.ndcg_at_k), abs=error)
+def test_the_cheap_check_ranks_every_event(spark, larger_dir):
+    exact = evaluation.ranking_metrics(spark, larger_dir, [10]).drop("k", "hits").collect()
+    assert_same_rows(evaluation.approx_ranking_metrics(spark, larger_dir).collect(), exact)

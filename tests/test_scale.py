@@ -1,6 +1,8 @@
 """What a cluster asks of the jobs: bounded blocks, retries, checked broadcasts and pruned scans."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -12,12 +14,15 @@ from tacit.operators import sweep
 from tacit.operators.blocks import Lists, by_block, distribute
 from tacit.operators.groups import copied
 from tacit.operators.interactions import OPPOSITE
-from tacit.operators.model import new_model
+from tacit.operators.model import Model, new_model
 from tacit.operators.neighbours import neighbour_pages
+from tacit.operators.online import learn
 from tacit.operators.training import iterate
 from tacit.plans import ingest, matrix, reports
 from tacit.plans.inputs import read_stored_model
+from tacit.session import scratch_root
 from tests.brute_force import DenseModel
+from tests.traffic import traffic
 
 
 def physical_plan(frame, capsys):
@@ -29,7 +34,7 @@ def physical_plan(frame, capsys):
 def test_an_id_with_a_third_of_the_pairs_fills_no_block(spark, configure, side):
     configure({"spark.tacit.page_links": 200, "spark.tacit.block_links": 2_000})
     pairs = spark.range(12_000).selectExpr(f"if(id % 3 = 0, -1, id % 900) as {side}_id", f"id as {OPPOSITE[side]}_id")
-    blocks = distribute(new_model(pairs, {0: replace(BASELINE, factors=2)}))[side].blocks.collect()
+    blocks = distribute(new_model(pairs, {0: replace(BASELINE, factors=2)}))[side].structure.collect()
     sizes = [Lists(*load_arrays(block.lists)).lengths.sum() for block in blocks]
     assert sum(sizes) == 12_000 and max(sizes) < 2_000
     sizes = [len(page.neighbours) for page in neighbour_pages(pairs, side).collect()]
@@ -39,19 +44,54 @@ def test_an_id_with_a_third_of_the_pairs_fills_no_block(spark, configure, side):
 def test_a_task_that_fails_midway_is_not_counted_twice(spark, awkward_dir, tiny_sizing, configure, monkeypatch):
     configure({"spark.tacit.block_links": 25})
 
-    def failing_once(rows, trials, block_count, function, schema):
+    def failing_once(rows, block_count, function, schema):
         def update(table):
             if table["block"][0].as_py() == block_count - 1 and TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("stopped by the test")
             return function(table)
 
-        return by_block(rows, trials, block_count, update, schema)
+        return by_block(rows, block_count, update, schema)
 
     monkeypatch.setattr(sweep, "by_block", failing_once)
     states = iterate(read_stored_model(spark, awkward_dir, replace(BASELINE, max_iter=1)))
     assert [state.loss[0] for state in states] == pytest.approx(DenseModel.stored(awkward_dir, BASELINE).train(1))
 
 
+def test_trials_share_one_copy_of_the_lists_and_iterations_write_only_vectors(spark):
+    pairs = spark.range(20_000).selectExpr("id % 200 as user_id", "id div 200 as item_id")
+    trials = {n: replace(BASELINE, factors=2, max_iter=1, w0=n + 1.0) for n in range(5)}
+    users = next(iterate(new_model(pairs, trials))).sides["user"]
+    assert sum(Lists(*load_arrays(block.lists)).lengths.sum() for block in users.structure.collect()) == 20_000
+    written = sum(len(value) for block in users.blocks.collect() for value in block if isinstance(value, bytes))
+    assert written < 5 * 200 * 60
+
+
+def test_a_long_tail_batch_costs_the_same_when_the_history_grows_tenfold(spark, tmp_path):
+    def scratch_files():
+        return set(Path(urlparse(scratch_root(spark)).path).glob("*/part-*"))
+
+    def cost(ids):
+        vectors = spark.range(ids).selectExpr("0 as trial", "id", "array(sin(id), cos(id)) as vec", "1D as c")
+        pairs = spark.range(5 * ids).selectExpr("id div 5 as user_id", f"id % {ids} as item_id", "false as fresh")
+        model = Model(vectors, vectors, pairs, {0: replace(BASELINE, factors=2)}, ids, ids)
+        events, earlier = spark.range(9).selectExpr("id as arrival", "id as user_id", "id as item_id"), scratch_files()
+        with traffic(spark, tmp_path) as moved:
+            update = learn(model, events)
+        assert update.moved["user"].count() == 9
+        return moved["shuffled_bytes"], sum(path.stat().st_size for path in scratch_files() - earlier)
+
+    small, large = cost(5_000), cost(50_000)
+    assert large[0] < 1.2 * small[0] and large[1] < 50_000
+
+
+def test_a_text_log_is_audited_without_shuffling_its_lines(spark, tmp_path):
+    (tmp_path / "log.txt").write_text("1 2 3 4\nx\n" * 5_000)
+    with traffic(spark, tmp_path) as moved:
+        audit = ingest.run_log_line_audit(spark, str(tmp_path / "log.txt")).collect()
+    assert sorted(row[:3] for row in audit) == [("bad_user", 5_000, 2), ("ok", 5_000, 1)]
+    assert moved["scanned"] >= 10_000 and moved["shuffled"] < 10
+
+
 def test_many_copies_are_written_by_many_tasks(spark):
     copies = copied(spark.range(2, numPartitions=1), "copy", 150, ["id"])
     rows = copies.selectExpr("*", "spark_partition_id() as task").collect()

@@ -89,3 +89,29 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
 def test_a_folder_without_versions_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
         serving.run_recommend(spark, str(tmp_path))
+
+
+def test_a_parquet_log_is_known_by_its_content_and_a_rerun_leaves_a_plain_table(spark, awkward_dir, tmp_path):
+    spark.read.parquet(f"{awkward_dir}/rating_lines.parquet").write.parquet(str(tmp_path / "lines"))
+    for _ in range(2):
+        ingest.run_load_interactions(spark, str(tmp_path / "lines"), str(tmp_path / "out"))
+    earlier = VersionedFolder(spark, str(tmp_path / "out")).version(1).table("interactions")
+    for table in (spark.read.parquet(str(tmp_path / "out" / "interactions")), earlier):
+        assert_matches_definition(table, "load_interactions", awkward_dir)
+
+
+def test_a_folder_of_someone_else_is_not_replaced(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(FileExistsError):
+        versions.publish_table("table", key_values(spark, (1, 1)), str(tmp_path))
+
+
+def test_a_lookup_in_a_clustered_table_sees_every_upsert(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    folder.publish(table=Write(spark.range(20_000).selectExpr("id", "0 as value"), cluster_by="id"))
+    for value, count in ((1, 2_000), (2, 3)):
+        folder.publish(table=Write(spark.range(count).selectExpr("id", f"{value} as value"), key=["id"]))
+    near = folder.current().table("table", key_values(spark, (1, 0), (1_000, 0), (9_000, 0), (None, 0)).select("key"))
+    found = dict(near.collect())
+    assert {1, 1_000, 9_000} <= set(found) and len(found) == near.count() < 12_000
+    assert all(value == (key < 3) + (key < 2_000) for key, value in found.items())

@@ -8,14 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from tacit import BASELINE
 from tacit.functions.vectors import entries
+from tacit.operators.ranking import tile_catalogue
 from tacit.plans.training import model_snapshot
-from tacit.sources.versions import VersionedFolder
+from tacit.sources import versions
+from tacit.sources.versions import VersionedFolder, Write
 from tacit.streaming import deployed, feedback
-from tacit.streaming.runner import Pace
+from tacit.streaming.runner import Pace, run_stream
 from tests import made_up
 from tests.brute_force import DenseModel, feed_of, metrics, pairs_of
 from tests.compare import assert_matches_definition, assert_same_rows, published, table_rows
 from tests.starts import start_vectors
+from tests.traffic import traffic
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -116,13 +119,54 @@ def test_text_lines_can_be_ingested_as_they_arrive(spark, tmp_path):
     assert pairs.drop("first_line_no").collect() == [(1, 2, 2, 10, 30)]
 
 
-def test_a_stream_that_forgets_still_passes_no_event_twice(spark, tmp_path):
-    def deliver(name, *receipts):
-        made_up.write_table(tmp_path / "feed" / name, "live_events", [(n, 1, 2, 3.0, at, at) for n, at in receipts])
-        pace = Pace(remember_seconds=100)
-        return feedback.run_event_guard(spark, str(tmp_path / "feed"), str(tmp_path / "out"), pace=pace)
-
-    old, recent, in_time, too_late = (1, 1_000), (2, 5_000), (3, 4_950), (4, 2_000)
-    deliver("first.parquet", old, old, recent)
-    passed = deliver("second.parquet", old, recent, in_time, too_late)
-    assert sorted(row.event_id for row in passed.collect()) == [1, 2, 3]
+def test_every_event_lands_once_however_late_and_old_versions_are_retired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "FOLD", 2)
+    for n in range(6):
+        rows = [(n, 1, 2, 3.0, -n * 10**9, -n * 10**9), (0, 1, 2, 3.0, 0, 0)]
+        made_up.write_table(tmp_path / "feed" / f"{n}.parquet", "live_events", rows)
+    pace = Pace(files_per_batch=1, keep_versions=2)
+    passed = feedback.run_event_guard(spark, str(tmp_path / "feed"), str(tmp_path / "out"), pace=pace)
+    assert sorted(row.event_id for row in passed.collect()) == list(range(6))
+    assert len(list((tmp_path / "out" / "_versions").glob("[0-9]*"))) == 1 + 2
+    assert len(list((tmp_path / "out" / "_layers" / "accepted").iterdir())) == 3
+
+
+def update_model(spark, data, out):
+    if VersionedFolder(spark, out).latest() is None:
+        model_snapshot(spark, data, out)
+    return deployed.run_model_update(spark, f"{data}/live_events.parquet", out, pace=ONE_FILE)
+
+
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory):
+    """A made-up history of 100,000 pairs without hot ids, and two tiny files of events and of requests."""
+    folder, draw = tmp_path_factory.mktemp("wide"), random.Random(1)
+    vectors = [(n, [draw.gauss(0, 0.1) for _ in range(12)]) for n in range(20_000)]
+    history = [(n, n // 5, n % 2_000, 3.0, 0) for n in range(100_000)]
+    for n in range(2):
+        made_up.write_table(folder / "live_events.parquet" / f"{n}.parquet", "live_events", [(n, n, 77, 3.0, 5, 5)])
+        made_up.write_table(folder / "rec_requests.parquet" / f"{n}.parquet", "rec_requests", [(n, n, 3, 1)])
+    tables = {"rating_events": history, "user_vectors": vectors, "item_vectors": vectors[:2_000]}
+    return made_up.write_folder(folder, tables)
+
+
+@pytest.mark.parametrize("name", [*list(STREAMS)[2:], "stream_model_update"])
+def test_a_small_later_batch_reads_a_small_part_of_the_tables(spark, wide_dir, tmp_path, monkeypatch, name):
+    scanned, tilings = [], []
+
+    def counting(stream, folder, handle, *arguments):
+        def handle_and_compute(batch):
+            with traffic(spark, tmp_path) as moved:
+                changes = handle(batch)
+                for write in changes.writes.values():
+                    (write.rows if isinstance(write, Write) else write).collect()
+            scanned.append(moved["scanned"])
+            return changes
+
+        return run_stream(stream, folder, handle_and_compute, *arguments)
+
+    for module in (feedback, deployed):
+        monkeypatch.setattr(module, "run_stream", counting)
+    monkeypatch.setattr(deployed, "tile_catalogue", lambda items: tilings.append(1) or tile_catalogue(items))
+    (STREAMS[name][1] if name in STREAMS else update_model)(spark, wide_dir, str(tmp_path / "out"))
+    assert len(scanned) >= 2 and 0 < scanned[-1] < 50_000 and len(tilings) <= 1
