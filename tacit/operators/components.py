@@ -8,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import materialize, stack
+from tacit.frames import spill, stack
 from tacit.joins import lookup
 from tacit.operators.groups import apply_to_groups
 from tacit.settings import Sizing
 
 
-def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = spill) -> DataFrame:
     """Each ``node`` of the links (``a``, ``b``) with its component's smallest as ``root``. Roots have no row.
 
     The number of steps is polylogarithmic in the size of a component, no step adds edges, and no task gathers the

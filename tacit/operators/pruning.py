@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import Counted, counted, materialize, measure
+from tacit.frames import Counted, counted, materialize, measure, spill
 from tacit.joins import lookup_sized
 from tacit.operators.components import connected_components
 from tacit.operators.interactions import OPPOSITE, PAIR, SIDES, degrees
@@ -30,7 +30,8 @@ def core(pairs: DataFrame, minimum: int) -> DataFrame:
             doomed = Counted(counts.where(F.col("pairs") < minimum), found["rare"])
         else:
             doomed = _cascades(pairs, counted(counts.where(F.col("pairs") <= minimum)), minimum)
-        pairs = materialize(_between(pairs, doomed, "left_anti").select(*PAIR))
+        # A checkpoint would inherit the join's size estimate, which is squared in every pass.
+        pairs = spill(_between(pairs, doomed, "left_anti").select(*PAIR))
 
 
 def _between(pairs: DataFrame, counts: Counted, how: str = "inner") -> DataFrame:
