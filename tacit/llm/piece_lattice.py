@@ -14,7 +14,7 @@ Either way the best path is the segmentation that SentencePiece itself gives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -26,14 +26,15 @@ from sentencepiece import SentencePieceProcessor
 from tacit.frames import local_frame
 from tacit.joins import lookup_sized
 
-# The longest word of a lattice, in characters. A piece or a merge at a place is the one integer n * WORD_LIMIT + place.
-WORD_LIMIT = 256
+# The longest word of a lattice, in characters, and a bound on ids. A *step* puts a piece at a place in a word, and is
+# the integer (rank * WORD_LIMIT + start) * ID_LIMIT + id.
+WORD_LIMIT, ID_LIMIT = 256, 1 << 24
 
 # SentencePiece scores a character outside the vocabulary this much below its worst piece.
 _UNKNOWN_PENALTY = 10.0
 
 # Ends every list of merges, so that a path with one merge more comes first.
-_NO_MERGE = 2**31 - 1
+_NO_MERGE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -75,15 +76,15 @@ class PieceModel:
 
 
 def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The distinct rows of ``words`` with ``picks``: the pieces of several characters on the best path of ``word``.
+    """The distinct rows of ``words`` with the ``steps`` of the best path of ``word``.
 
-    A pick is ``id * WORD_LIMIT + start``. Words in which no such piece occurs are left out. If ``words`` is
-    partitioned by some of its columns, nothing is shuffled.
+    Its pieces of several characters are the steps that lie in no other. Words without any are left out. If
+    ``words`` is partitioned by some of its columns, nothing is shuffled.
     """
     edges = list(_merge_costs(model) if model.is_bpe else _unigram_costs(model))
-    schema = f"piece string, id int, cost {'array<int>' if model.is_bpe else 'double'}"
-    pieces = local_frame(words.sparkSession, edges, schema)
-    longest = max((len(edge["piece"]) for edge in edges), default=2)
+    pieces = local_frame(words.sparkSession, edges, "piece string, steps array<long>, cost double")
+    edge = F.struct("end", "start", "steps") if model.is_bpe else F.struct("end", "start", "steps", "cost")
+    longest = max(2, *map(len, model.ids))
 
     start, end, length = F.col("start"), F.col("end"), F.length("word")
     substrings = (
@@ -94,33 +95,47 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
     )
     lattices = (
         lookup_sized(substrings, pieces, len(edges), "piece", "word")
-        .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("end", "start", "id", "cost"))).alias("edges"))
+        # A leading hash makes the sort behind the grouping compare numbers instead of texts.
+        .groupBy(F.xxhash64("word"), *words.columns)
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
-    return lattices.select(*words.columns, _viterbi(F.col("edges"), model.is_bpe).alias("picks"))
+    best_path = _by_merges if model.is_bpe else _by_probability
+    return lattices.select(*words.columns, best_path(F.col("edges")).alias("steps"))
 
 
-def _viterbi(edges: Column, by_merges: bool) -> Column:
-    """Fold edges ordered by their end into the best path to each place, and return the picks of the last."""
+def _viterbi(edges: Column, empty: Column, extend: Callable[[Column, Column], Column]) -> Column:
+    """Fold edges ordered by their end into the least path to each place, and return the last of those."""
 
-    def path(cost: Column, picks: Column) -> Column:
-        return F.struct(cost.alias("cost"), picks.alias("picks"))
+    def relax(best: Column, edge: Column) -> Column:
+        known, latest = F.size(best), F.element_at(best, -1)
+        earlier = (
+            F.when(known == edge["end"], best)
+            .when(known > edge["end"], F.slice(best, 1, edge["end"]))
+            .otherwise(F.concat(best, F.array_repeat(latest, edge["end"] - known)))
+        )
+        return F.array_append(earlier, F.least(latest, extend(best[F.least(edge["start"], known - 1)], edge)))
 
-    def extend(before: Column, edge: Column) -> Column:
-        if by_merges:
-            cost = F.sort_array(F.concat(before["cost"], F.transform(edge["cost"], lambda at: at + edge["start"])))
-        else:
-            cost = before["cost"] + edge["cost"]
-        return path(cost, F.concat(before["picks"], F.array(edge["id"] * WORD_LIMIT + edge["start"])))
+    return F.aggregate(edges, F.array(empty), relax, lambda best: F.element_at(best, -1))
 
-    def relax(best: Column, edge: Column) -> Column:
-        latest = F.element_at(best, -1)
-        through_edge = extend(F.coalesce(F.get(best, edge["start"]), latest), edge)
-        without_edges = F.array_repeat(latest, edge["end"] - F.size(best))
-        return F.concat(F.slice(best, 1, edge["end"]), without_edges, F.array(F.least(latest, through_edge)))
 
-    empty = path(F.array(F.lit(_NO_MERGE)) if by_merges else F.lit(0.0), F.array().cast("array<int>"))
-    return F.aggregate(edges, F.array(empty), relax, lambda best: F.element_at(best, -1)["picks"])
+def _with_edge(steps: Column, edge: Column) -> Column:
+    placed = F.transform(edge["steps"], lambda step: step + edge["start"].cast("long") * ID_LIMIT)
+    return F.flatten(F.array(steps, placed))
+
+
+def _by_merges(edges: Column) -> Column:
+    best = _viterbi(edges, F.array(F.lit(_NO_MERGE)), lambda path, edge: F.sort_array(_with_edge(path, edge)))
+    return F.array_remove(best, _NO_MERGE)
+
+
+def _by_probability(edges: Column) -> Column:
+    def path(cost: Column, steps: Column) -> Column:
+        return F.struct(cost.alias("cost"), steps.alias("steps"))
+
+    def extend(before: Column, edge: Column) -> Column:
+        return path(before["cost"] + edge["cost"], _with_edge(before["steps"], edge))
+
+    return _viterbi(edges, path(F.lit(0.0), F.array().cast("array<long>")), extend)["steps"]
 
 
 def _unigram_costs(model: PieceModel) -> Iterator[dict]:
@@ -128,20 +143,23 @@ def _unigram_costs(model: PieceModel) -> Iterator[dict]:
     for piece, score in model.scores.items():
         if len(piece) > 1:
             spelled = sum(model.scores.get(character, unknown) for character in piece)
-            yield {"piece": piece, "id": model.ids[piece], "cost": spelled - score}
+            yield {"piece": piece, "steps": [model.ids[piece]], "cost": spelled - score}
 
 
 def _merge_costs(model: PieceModel) -> Iterator[dict]:
-    """Each piece that merging can reach, with its merges as ``rank * WORD_LIMIT + start``."""
+    """Each piece that merging can reach, with the merges that build it as steps."""
     rank_of = {score: rank for rank, score in enumerate(sorted(set(model.scores.values()), reverse=True))}
-    ranks = {piece: rank_of[score] for piece, score in model.scores.items()}
-    for piece, piece_id in model.ids.items():
-        cuts, merges, rank = list(range(len(piece) + 1)), [], 0
-        while options := [(ranks[piece[a:c]], a, b) for a, b, c in zip(cuts, cuts[1:], cuts[2:]) if piece[a:c] in ranks]:
-            own_rank, start, cut = min(options)
+    for piece in model.ids:
+        cuts, steps, rank = list(range(len(piece) + 1)), [], 0
+        while options := [
+            (rank_of[model.scores[merged]], start, cut, merged)
+            for start, cut, end in zip(cuts, cuts[1:], cuts[2:])
+            if (merged := piece[start:end]) in model.ids
+        ]:
+            own_rank, start, cut, merged = min(options)
             # A merge cannot happen sooner than those that it waits for.
             rank = max(rank, own_rank)
-            merges.append(rank * WORD_LIMIT + start)
+            steps.append((rank * WORD_LIMIT + start) * ID_LIMIT + model.ids[merged])
             cuts.remove(cut)
-        if merges and len(cuts) == 2:
-            yield {"piece": piece, "id": piece_id, "cost": merges}
+        if steps and len(cuts) == 2:
+            yield {"piece": piece, "steps": steps}

@@ -1,16 +1,18 @@
 """SentencePiece encoding and decoding of whole corpora.
 
-No piece spans two words, so only distinct words go through the lattice of ``piece_lattice``. Each task turns its
-documents into *blocks*: a vocabulary, and the text as places in it. The blocks are stored in buckets and never
-shuffled. Their vocabularies travel, as one packet per block and shard, to where a shard's words are solved, and
-the ids travel back. However frequent a word is, it is sent once per block.
+A text is cut into *words* between any two characters that no piece has side by side, which is mostly before a space
+or a punctuation mark. Only distinct words go through the lattice of ``piece_lattice``.
+
+Each task turns its documents into *blocks*: a vocabulary, and the text as places in it. The blocks are stored in
+buckets and never shuffled. Their vocabularies travel, as one packet per block and shard, to where a shard's words
+are solved, and the ids travel back. However frequent a word is, it is sent once per block.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tacit.joins import bucketed
 from tacit.llm import batches
-from tacit.llm.piece_lattice import WORD_LIMIT, PieceModel, best_paths
+from tacit.llm.piece_lattice import ID_LIMIT, WORD_LIMIT, PieceModel, best_paths
 from tacit.llm.tables import whole_text
 from tacit.session import parallelism
 
@@ -41,14 +43,15 @@ _VALUES_AT_ONCE = 200_000
 def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 32 << 20) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, its piece ``ids`` and ``text_hash``, its ``xxhash64``.
 
-    The ids are those of SentencePiece, without begin and end marks. A run of over ``WORD_LIMIT`` characters without
-    a space is cut where no piece could span the cut; if it has no such place, its ids may differ around the cut
-    but still decode to it. A null text is empty and has no ids. Document ids may be null or repeated, other columns
-    are ignored, and an empty table gives an empty result. ``block_bytes`` bounds the text that a task holds at once.
+    The ids are those of SentencePiece, without begin and end marks. A word of over ``WORD_LIMIT`` characters is cut
+    at that length; its ids may differ around the cuts but still decode to it. A null text is empty and has no ids.
+    Document ids may be null or repeated, other columns are ignored, and an empty table gives an empty result.
+    ``block_bytes`` bounds the text that a task holds at once.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("hash"), whole_text().alias("text"))
+    text = whole_text()
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("hash"), text.alias("text"))
     blocks = texts.mapInArrow(partial(_make_blocks, shared, block_bytes), _BLOCK)
     blocks = bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), ["block"], parallelism(spark))
     block_count = blocks.count()
@@ -66,7 +69,7 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 32 << 20) -> D
     answers = packets.groupBy("shard").cogroup(paths.groupBy("of_shard"))
     answers = answers.applyInArrow(answer, "block long, shard long, counts binary, ids binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "counts", "ids")).alias("answers"))
-    answered = blocks.drop("packets").hint("merge").join(answers, "block")
+    answered = blocks.drop("packets").hint("merge").join(answers, "block", "left")
     return answered.mapInArrow(_assemble, "doc_id long, ids array<int>, text_hash long")
 
 
@@ -104,9 +107,9 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 def _make_blocks(shared: Broadcast, block_bytes: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block. Its vocabulary is ordered by shard, and a packet is a shard's words with spaces between."""
-    normaliser = SentencePieceProcessor(model_proto=shared.value.proto)
+    split = _splitter(shared.value)
     for block in batches.text_blocks(rows, block_bytes):
-        words = [_split(part["text"], normaliser, shared.value) for part in block]
+        words = [split(part["text"]) for part in block]
         vocabulary, codes = batches.dictionary_codes([part.flatten() for part in words])
         slots = batches.hash_strings(vocabulary) % np.uint64(SHARDS)
         by_shard = [("slot", "ascending"), ("word", "ascending")]
@@ -129,57 +132,66 @@ def _one_list(values: pa.Array) -> pa.ListArray:
     return batches.lists(values, np.array([0, len(values)]))
 
 
-def _split(texts: pa.Array, normaliser: SentencePieceProcessor, model: PieceModel) -> pa.ListArray:
-    """The words of each normalised text. A word begins with all the space marks before it."""
-    marked = (normaliser.normalize(text) for text in texts.to_pylist())
-    spaced = [text.replace(SPACE_MARK, f" {SPACE_MARK}").replace(f"{SPACE_MARK} ", SPACE_MARK) for text in marked]
-    words = pc.split_pattern(pa.array(spaced, pa.string()), " ")
-    if pc.max(pc.binary_length(words.flatten())).as_py() <= WORD_LIMIT:
-        return words
-    spanned = {piece[at : at + 2] for piece in model.ids for at in range(len(piece) - 1)}
-
-    def cut(match: re.Match) -> str:
-        word, start, parts = match[0], 0, []
-        while len(word) - start > WORD_LIMIT:
-            places = range(start + WORD_LIMIT, start, -1)
-            end = next((at for at in places if word[at - 1 : at + 1] not in spanned), places[0])
-            parts.append(word[start:end])
-            start = end
-        return " ".join([*parts, word[start:]])
-
-    too_long = re.compile(f"(?<![^ ])[^ ]{{{WORD_LIMIT + 1},}}")
-    return pc.split_pattern(pa.array([too_long.sub(cut, text) for text in spaced], pa.string()), " ")
+def _splitter(model: PieceModel) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to the words of their normal forms."""
+    normaliser = SentencePieceProcessor(model_proto=model.proto)
+    alphabet = {character: number for number, character in enumerate(set("".join(model.ids)), start=1)}
+    letters = np.zeros(sys.maxunicode + 1, np.int32)
+    letters[list(map(ord, alphabet))] = list(alphabet.values())
+    is_joined = np.zeros((len(alphabet) + 1,) * 2, bool)
+    for left, right in {pair for piece in model.ids for pair in zip(piece, piece[1:])}:
+        is_joined[alphabet[left], alphabet[right]] = True
+    if not model.byte_ids:
+        unknown = [0, *(number for character, number in alphabet.items() if character not in model.ids)]
+        is_joined[np.ix_(unknown, unknown)] = True
+
+    def split(texts: pa.Array) -> pa.ListArray:
+        normal = [normaliser.normalize(text) for text in texts.to_pylist()]
+        data, offsets = batches.flat_bytes(pa.array(normal, pa.string()))
+        text = letters.take(np.frombuffer("".join(normal).encode("utf-32-le"), np.uint32))
+        places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        is_cut = np.ones(len(places), bool)
+        is_cut[1:-1] = ~is_joined.take(text[:-1] * len(is_joined) + text[1:])
+        is_cut[places.searchsorted(offsets)] = True
+        cuts = np.flatnonzero(is_cut)
+        for long_word in np.flatnonzero(np.diff(cuts) > WORD_LIMIT):
+            is_cut[cuts[long_word] : cuts[long_word + 1] : WORD_LIMIT] = True
+        cuts = places.compress(is_cut)
+        return batches.lists(batches.byte_strings(data, cuts).view(pa.string()), cuts.searchsorted(offsets))
+
+    return split
 
 
 def _answer(asked: pa.Table, solved: pa.Table, model: PieceModel) -> pa.Table:
     """For each packet of one shard, the ids of its words and how many each word has."""
     packets = pc.split_pattern(asked["packet"].combine_chunks(), " ")
     words, codes = batches.dictionary_codes([packets.flatten()])
-    picks = solved["picks"].combine_chunks().take(pc.index_in(words, solved["word"].combine_chunks()))
-    spellings, offsets = _spell(words, picks, model), batches.list_offsets(packets)
+    steps = solved["steps"].combine_chunks().take(pc.index_in(words, solved["word"].combine_chunks()))
+    spellings, offsets = _spell(words, steps, model), batches.list_offsets(packets)
     answers = [spellings.take(codes[start:end]) for start, end in zip(offsets, offsets[1:])]
     counts = [batches.pack_integers(answer.value_lengths().to_numpy()) for answer in answers]
     ids = [batches.pack_integers(answer.flatten().to_numpy()) for answer in answers]
     return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": counts, "ids": ids})
 
 
-def _spell(words: pa.Array, picks: pa.ListArray, model: PieceModel) -> pa.ListArray:
-    """The ids of each word: its picks, and between them its characters, or their bytes if they are unknown."""
+def _spell(words: pa.Array, steps: pa.ListArray, model: PieceModel) -> pa.ListArray:
+    """The ids of each word: its outermost steps, and between them its characters, or the bytes of unknown ones."""
     points = np.frombuffer(batches.flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     offsets = batches.offsets_of(pc.utf8_length(words).to_numpy())
     alphabet, units = np.unique(points, return_inverse=True)
     spellings = [_character_ids(chr(point), model) for point in alphabet.tolist()]
     unknown = np.array([ids == [model.unknown_id] for ids in spellings], bool)[units]
 
-    picked, starts = np.divmod(picks.flatten().to_numpy(), WORD_LIMIT)
-    starts = starts + np.repeat(offsets[:-1], np.diff(batches.list_offsets(picks)))
-    units[starts] = len(spellings) + np.arange(len(picked))
+    places, picked = np.divmod(steps.flatten().to_numpy(), ID_LIMIT)
+    starts = places % WORD_LIMIT + np.repeat(offsets[:-1], np.diff(batches.list_offsets(steps)))
     ends = np.zeros(len(points), np.int64)
-    ends[starts] = starts + model.lengths[picked]
-    in_pick = np.maximum.accumulate(ends) > np.arange(len(points))
-    unknown &= ~in_pick
-    continues = np.where(in_pick, ends == 0, unknown & np.roll(unknown, 1))
-    continues[offsets[offsets < len(points)]] = False
+    np.maximum.at(ends, starts, starts + model.lengths[picked])
+    longest = np.flatnonzero(starts + model.lengths[picked] == ends[starts])
+    units[starts[longest]] = len(spellings) + longest
+    ahead = np.maximum.accumulate(ends) - np.arange(len(points))
+    unknown &= ahead < 1
+    continues = np.roll(ahead > 1, 1) | unknown & np.roll(unknown, 1)
+    continues[offsets[:-1]] = False
 
     singles = batches.lists(picked.astype(np.int32), np.arange(len(picked) + 1))
     table = pa.concat_arrays([pa.array(spellings, pa.list_(pa.int32())), singles])
@@ -196,8 +208,11 @@ def _assemble(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace every word of each block by its ids, and return the documents."""
     for batch in blocks:
         for row in range(batch.num_rows):
-            answers = sorted(batch["answers"][row].as_py(), key=lambda answer: answer["shard"])
-            ids, counts = (np.concatenate([batches.unpack_integers(a[n]) for a in answers]) for n in ("ids", "counts"))
+            answers = sorted(batch["answers"][row].as_py() or [], key=lambda answer: answer["shard"])
+            ids, counts = (
+                np.concatenate([np.empty(0, np.int32), *(batches.unpack_integers(answer[name]) for answer in answers)])
+                for name in ("ids", "counts")
+            )
             spellings = batches.lists(ids, batches.offsets_of(counts))
             codes, word_counts = (batches.unpack_integers(batch[n][row].as_py()) for n in ("codes", "word_counts"))
             doc_ids, hashes = batch["doc_ids"][row].values, batch["hashes"][row].values
