@@ -11,7 +11,7 @@ The vectors are independent and the sums additive, so the result does not depend
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -66,9 +66,9 @@ def half_sweep(own: Side, other: Side, trials: Trials, turn: int = 0) -> Side:
     """
     own, other = own.only(trials), other.only(trials)
     objectives = {t: _Objective(other.moments[t].gram, s.reg, s.w_new, s.solver, turn) for t, s in trials.items()}
-    deliveries = by_block(_with_structure(other, "routes"), other.block_count, per_trial(_deliver), DELIVERY_SCHEMA)
+    deliveries = by_block(_with_structure(other, "routes"), other.block_count, _in_step(_deliver), DELIVERY_SCHEMA)
     rows, update = stack(_with_structure(own, "lists"), deliveries), partial(_update_block, objectives, own.paged)
-    blocks = by_block(rows, own.block_count, per_trial(update), UNFINISHED_SCHEMA if own.paged else BLOCK_SCHEMA)
+    blocks = by_block(rows, own.block_count, _in_step(update), UNFINISHED_SCHEMA if own.paged else BLOCK_SCHEMA)
     if own.paged:
         blocks = by_block(blocks, own.block_count, per_trial(partial(_update_hot_members, objectives)), BLOCK_SCHEMA)
     blocks, moments = keep_blocks(blocks, trials, own.block_count)
@@ -82,6 +82,11 @@ def _with_structure(side: Side, part: str) -> DataFrame:
     return members.union(shared).coalesce(side.block_count)
 
 
+def _in_step(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table | None]:
+    """``function`` per trial. A block with earlier changes but no structure has no part in the step."""
+    return lambda rows: per_trial(function)(rows) if rows["trial"].null_count else None
+
+
 def _current(rows: pa.Table) -> tuple[dict[str, Any], Members]:
     """The labels of the group's block, and its members with all changes laid over them."""
     found = rows.select(["trial", "block", "step", "turn", "members"]).drop_null().to_pylist()
