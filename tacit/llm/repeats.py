@@ -8,12 +8,15 @@ the corpus a hundred times over, so this module first chooses the suffixes that
   repeat the anchors are at most half the length apart, and the suffixes at them cover all of it but its ends.
 - *Ends*. A repeat ends where the surroundings of two occurrences of an anchor part ways. Sorting the surroundings
   gives all those distances, and each occurrence adds the suffixes that begin, or whose prefix ends, at them.
+- *Thinning*. Periodic text and popular passages would send one string over and over. A task sends it twice, and
+  after that only as often as it takes to cover the same bytes.
 
 A hash collision only adds suffixes, so the result is exact to the byte.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacit.frames import stack
+from tacit.functions.arrays import run_bounds
 from tacit.joins import lookup
 from tacit.llm import batches
 from tacit.llm.prefix_doubling import repeated_suffixes
@@ -32,6 +36,7 @@ from tacit.llm.tables import ROW_KEY, annotate, bind, distinct_texts, store, tex
 # Any large odd number serves as the base of the rolling hash.
 _BASE = 0x9E3779B97F4A7C15
 _STARTS_AT_ONCE = 1 << 15
+_REMEMBERED_BYTES = 32 << 20
 
 _SURROUNDINGS = "anchor long, leftward boolean, context binary"
 _PARTINGS = f"{_SURROUNDINGS}, depth long"
@@ -86,7 +91,8 @@ def _halves(length: int) -> tuple[int, int]:
 def _anchor_texts(length: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text, the hash and the place of each anchor."""
     width, reach = _halves(length)
-    powers, inverses = (np.cumprod(np.full(_STARTS_AT_ONCE + length, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 2**64)))
+    bases = _BASE, pow(_BASE, -1, 2**64)
+    powers, inverses = (np.cumprod(np.full(_STARTS_AT_ONCE + length, base, np.uint64)) for base in bases)
     numbers, low_bits = np.arange(len(powers), dtype=np.uint64), np.uint64(2**32 - 1)
     scrambled = batches.mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -131,7 +137,30 @@ def _chosen_suffixes(texts: DataFrame, nodes: DataFrame, length: int) -> DataFra
     starts = lookup(occurrences, shifts, "anchor", "place", "left").groupBy("node")
     starts = starts.agg(F.array_distinct(F.flatten(F.collect_list(shifted))).alias("starts"))
     fitting = bind(F.length("text") - length, lambda last: F.filter("starts", lambda start: start.between(0, last)))
-    return store(suspects.join(starts, "node").select("node", "text", fitting.alias("starts")))
+    chosen = store(suspects.join(starts, "node").select("node", "text", fitting.alias("starts")))
+    return chosen.mapInArrow(partial(_thin_out, length), chosen.schema)
+
+
+def _thin_out(length: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the starts whose string this task has sent twice, keep the first and last in each stretch of the length."""
+    sent = Counter()
+
+    def thinned(text: bytes, starts: np.ndarray) -> np.ndarray:
+        is_spare = np.empty(len(starts), bool)
+        for at, start in enumerate(starts.tolist()):
+            if len(sent) * max(length, 200) > _REMEMBERED_BYTES:
+                sent.clear()
+            string = text[start : start + length]
+            sent[string] = times = sent[string] + 1
+            is_spare[at] = times > 2
+        spare = starts[is_spare]
+        bounds = run_bounds(spare // length)
+        return np.unique(np.concatenate([starts[~is_spare], spare[bounds[:-1]], spare[bounds[1:] - 1]]))
+
+    for batch in batches.text_slices(rows):
+        starts = (np.sort(row.values.to_numpy()) for row in batch["starts"])
+        kept = pa.array(map(thinned, batch["text"].to_pylist(), starts), pa.list_(pa.int32()))
+        yield pa.record_batch({"node": batch["node"], "text": batch["text"], "starts": kept})
 
 
 def _surroundings(width: int, reach: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
