@@ -102,8 +102,8 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_piece_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Encode ``docs`` and decode them again: ``doc_id``, ``n_tokens``, ``ids`` and whether the ``round_trip`` holds."""
     model = PieceModel.load(model_path or tokenizer_file(PIECE_MODEL))
-    round_trip = F.xxhash64(sentence_pieces.decode("ids", model)) == F.col("text_hash")
-    encoded = sentence_pieces.encode(docs, model)
+    encoded = sentence_pieces.encode(docs, model, decoded=True)
+    round_trip = F.xxhash64("decoded") == F.col("text_hash")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
 
 

@@ -40,13 +40,14 @@ _BLOCK = "doc_ids array<long>, hashes array<long>, word_counts binary, codes bin
 _VALUES_AT_ONCE = 200_000
 
 
-def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 32 << 20) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 32 << 20, decoded: bool = False) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, its piece ``ids`` and ``text_hash``, its ``xxhash64``.
 
     The ids are those of SentencePiece, without begin and end marks. A word of over ``WORD_LIMIT`` characters is cut
     at that length; its ids may differ around the cuts but still decode to it. A null text is empty and has no ids.
     Document ids may be null or repeated, other columns are ignored, and an empty table gives an empty result.
-    ``block_bytes`` bounds the text that a task holds at once.
+    ``block_bytes`` bounds the text that a task holds at once. With ``decoded``, a column of that name has what
+    ``decode`` makes of the ids, which costs less than passing them to Python again.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -70,7 +71,8 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 32 << 20) -> D
     answers = answers.applyInArrow(answer, "block long, shard long, counts binary, ids binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "counts", "ids")).alias("answers"))
     answered = blocks.drop("packets").hint("merge").join(answers, "block", "left")
-    return answered.mapInArrow(_assemble, "doc_id long, ids array<int>, text_hash long")
+    schema = "doc_id long, ids array<int>, text_hash long" + (", decoded string" if decoded else "")
+    return answered.mapInArrow(partial(_assemble, _decoder(model) if decoded else None), schema)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -79,6 +81,11 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     As in SentencePiece, the character ``▁`` comes back as a space, and bytes that are no UTF-8 as U+FFFD. Control
     ids, null ids and ids outside the vocabulary stand for nothing, and a null array gives an empty text.
     """
+    return F.arrow_udf(_decoder(model), "string")(ids)
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to texts."""
     nothing = len(model.lengths)
     surfaces = [b""] * (nothing + 1)
     surfaces[model.unknown_id] = UNKNOWN_TEXT.encode()
@@ -91,7 +98,6 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
         drops_space[piece_id] = adds_space and piece.startswith(SPACE_MARK)
     table = pa.array(surfaces)
 
-    @F.arrow_udf("string")
     def decode_ids(rows: pa.Array) -> pa.Array:
         texts = []
         for first, end in batches.row_ranges(batches.list_offsets(rows), _VALUES_AT_ONCE):
@@ -102,30 +108,34 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
             texts += [data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts, places[offsets[1:]])]
         return pa.array(texts, pa.string())
 
-    return decode_ids(ids)
+    return decode_ids
 
 
 def _make_blocks(shared: Broadcast, block_bytes: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block. Its vocabulary is ordered by shard, and a packet is a shard's words with spaces between."""
-    split = _splitter(shared.value)
-    for block in batches.text_blocks(rows, block_bytes):
-        words = [split(part["text"]) for part in block]
-        vocabulary, codes = batches.dictionary_codes([part.flatten() for part in words])
-        slots = batches.hash_strings(vocabulary) % np.uint64(SHARDS)
-        by_shard = [("slot", "ascending"), ("word", "ascending")]
-        order = pc.sort_indices(pa.table({"slot": slots, "word": vocabulary}), by_shard).to_numpy()
-        shards = batches.lists(vocabulary.take(order), np.searchsorted(slots[order], np.arange(SHARDS + 1)))
-        packets = pc.if_else(pc.greater(shards.value_lengths(), 0), pc.binary_join(shards, " "), None)
-        places = np.argsort(order).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "doc_ids": _one_list(pa.concat_arrays([part["doc_id"] for part in block])),
-                "hashes": _one_list(pa.concat_arrays([part["hash"] for part in block])),
-                "word_counts": [batches.pack_integers(np.concatenate([part.value_lengths() for part in words]))],
-                "codes": [batches.pack_integers(places[codes])],
-                "packets": _one_list(packets),
-            }
-        )
+    yield from map(partial(_block_row, _splitter(shared.value)), batches.text_blocks(rows, block_bytes))
+    # The worker outlives the task, and its later tasks need far less.
+    pa.default_memory_pool().release_unused()
+
+
+def _block_row(split: Callable[[pa.Array], pa.ListArray], block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """A block's vocabulary is ordered by shard, and a packet is a shard's words with spaces between."""
+    words = [split(part["text"]) for part in block]
+    vocabulary, codes = batches.dictionary_codes([part.flatten() for part in words])
+    slots = batches.hash_strings(vocabulary) % np.uint64(SHARDS)
+    by_shard = [("slot", "ascending"), ("word", "ascending")]
+    order = pc.sort_indices(pa.table({"slot": slots, "word": vocabulary}), by_shard).to_numpy()
+    shards = batches.lists(vocabulary.take(order), np.searchsorted(slots[order], np.arange(SHARDS + 1)))
+    packets = pc.if_else(pc.greater(shards.value_lengths(), 0), pc.binary_join(shards, " "), None)
+    places = np.argsort(order).astype(np.int32)
+    return pa.record_batch(
+        {
+            "doc_ids": _one_list(pa.concat_arrays([part["doc_id"] for part in block])),
+            "hashes": _one_list(pa.concat_arrays([part["hash"] for part in block])),
+            "word_counts": [batches.pack_integers(np.concatenate([part.value_lengths() for part in words]))],
+            "codes": [batches.pack_integers(places[codes])],
+            "packets": _one_list(packets),
+        }
+    )
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -204,7 +214,7 @@ def _character_ids(character: str, model: PieceModel) -> list[int]:
     return [model.byte_ids[byte] for byte in character.encode()]
 
 
-def _assemble(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(decoder: Callable | None, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace every word of each block by its ids, and return the documents."""
     for batch in blocks:
         for row in range(batch.num_rows):
@@ -220,4 +230,5 @@ def _assemble(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for first, end in batches.row_ranges(offsets, _VALUES_AT_ONCE):
                 words = spellings.take(codes[offsets[first] : offsets[end]])
                 encoded = batches.regroup(words, offsets[first : end + 1] - offsets[first])
-                yield pa.record_batch({"doc_id": doc_ids[first:end], "ids": encoded, "text_hash": hashes[first:end]})
+                columns = {"doc_id": doc_ids[first:end], "ids": encoded, "text_hash": hashes[first:end]}
+                yield pa.record_batch(columns | ({"decoded": decoder(encoded)} if decoder else {}))
