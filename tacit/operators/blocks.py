@@ -147,14 +147,17 @@ def distribute_steps(
     """
     spark = vectors[SIDES[0]].sparkSession
     hot = dict(zip(SIDES, concurrently(*(partial(_hot_ids, links[s].rows, s, links[s].total) for s in SIDES))))
-    block_count = _block_count(spark, max(links[side].total for side in SIDES), trials, steps)
+    load = max(links[side].total for side in SIDES)
+    block_count = _block_count(spark, load, trials, steps)
+    # Rereading one block's worth of other steps costs less than opening a step's own files.
+    by_step = steps > 1 and load > Sizing.of(spark).block_links
     addressed = {side: _address(links[side].rows, side, hot[side], block_count) for side in SIDES}
 
     def build(side: str) -> Side:
         other, home = OPPOSITE[side], f"{_home(f'{side}_id', block_count)} as block"
         reads = addressed[other].selectExpr("step", home, f"{side}_id as read_id", f"{other}_block as read_by")
         built = _build(vectors[side], [_list_rows(addressed[side], side), reads], trials, block_count, whole=False)
-        stored = spill(built, partition_by="step") if steps > 1 else materialize(built)
+        stored = spill(built, partition_by="step") if by_step else materialize(built)
         return _side(stored, {}, block_count, bool(hot[side]))
 
     return dict(zip(SIDES, concurrently(*(partial(build, side) for side in SIDES))))
