@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from tacit.llm import batches
 from tacit.llm.tables import store_measured
 
-# The first sort compares at most this many bytes directly.
-FIRST_WIDTH = 64
+# The first sort compares at most this many bytes directly. A row costs a sort far more than its bytes do, and every
+# halving of the width doubles the rows.
+FIRST_WIDTH = 128
 
 _POSITIONS_AT_ONCE = 1 << 16
 _RUNS_PER_TASK = 1 << 36
