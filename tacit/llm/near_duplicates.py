@@ -12,7 +12,7 @@ No bucket of equal sketches is capped, and none is expanded into all its pairs:
 3. Every candidate pair that this leaves in different components is aligned. A pair with ``agreeing`` common
    buckets still meets if each node stays out of its ``agreeing - 1`` most crowded ones, which is where texts that
    merely share boilerplate gather. In the others, only nodes outside the largest component look for partners,
-   tile by tile.
+   tile by tile, and a bitmap of each text's words discards the partners that it surely cannot align with.
 """
 
 from __future__ import annotations
@@ -32,8 +32,18 @@ from tacit.frames import stack
 from tacit.joins import lookup
 from tacit.llm import batches
 from tacit.llm.alignment import is_within_edits
-from tacit.llm.tables import ROW_KEY, annotate, bind, distinct_texts, store, store_measured, text_digest, whole_text
-from tacit.operators.components import connected_components
+from tacit.llm.tables import (
+    ROW_KEY,
+    annotate,
+    bind,
+    distinct_texts,
+    store,
+    store_measured,
+    text_digest,
+    total,
+    whole_text,
+)
+from tacit.operators.components import connected_components, contracted
 
 TILE_NODES = 128
 
@@ -131,11 +141,14 @@ def _classes(docs: DataFrame, sketching: Sketching) -> DataFrame:
     wanted = nodes.select("node", *ROW_KEY).join(suspects, "node", "left_semi")
     suspect_texts = store(lookup(texts, wanted, ROW_KEY, "doc_id").select("node", "text").dropDuplicates(["node"]))
 
-    roots = connected_components(_aligned(store(_pivot_pairs(suspects)), suspect_texts, sketching), store)
-    remaining, size = store_measured(_remaining_candidates(suspects, roots, sketching), pairs=F.count("*"))
+    def components(*links: DataFrame) -> DataFrame:
+        return connected_components(contracted(store(stack(*links))), store)
+
+    roots = components(_aligned(store(_pivot_pairs(suspects)), suspect_texts, sketching))
+    signed = suspects.join(suspect_texts.mapInArrow(_word_bitmaps, "node long, bitmap array<long>"), "node")
+    remaining, size = store_measured(_remaining_candidates(signed, roots, sketching), pairs=F.count("*"))
     if size["pairs"]:
-        links = stack(roots.toDF("a", "b"), _aligned(remaining, suspect_texts, sketching))
-        roots = connected_components(links, store)
+        roots = components(roots.toDF("a", "b"), _aligned(remaining, suspect_texts, sketching))
 
     members = store(_with_roots(nodes.select("node", "copies", *ROW_KEY), roots))
     classes = members.groupBy("root").agg(
@@ -164,6 +177,28 @@ def _sketch(sketching: Sketching, rows: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({name: batch[name] for name in ROW_KEY} | columns)
 
 
+def _word_bitmaps(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text, one bit for each word's hash, among a power of two that is at least four times as many."""
+
+    def bitmap(words: np.ndarray) -> np.ndarray:
+        bits = np.zeros(max(64, 4 << (len(words) - 1).bit_length()), bool)
+        bits[words % np.uint64(len(bits))] = True
+        return np.packbits(bits).view(np.int64)
+
+    for batch in batches.text_slices(rows):
+        bitmaps = pa.array(map(bitmap, _hashed_words(batch["text"])), pa.list_(pa.int64()))
+        yield pa.record_batch({"node": batch["node"], "bitmap": bitmaps})
+
+
+def _surely_missing(longer: Column, shorter: Column) -> Column:
+    """A lower bound on the words of one text that another lacks, and so on their edits, from their bitmaps."""
+
+    def unmatched(bits: Column, at: Column) -> Column:
+        return F.bit_count(bits.bitwiseAND(F.bitwise_not(shorter[at % F.size(shorter)])))
+
+    return total(F.transform(longer, unmatched))
+
+
 def _suspects(nodes: DataFrame, sketching: Sketching) -> DataFrame:
     """The nodes that share enough sketches with others, and those ``buckets`` from the least crowded on."""
     members = nodes.select("node", "n_words", "content", F.explode("sketches").alias("bucket"))
@@ -186,10 +221,10 @@ def _pivot_pairs(suspects: DataFrame) -> DataFrame:
 
 
 def _remaining_candidates(suspects: DataFrame, roots: DataFrame, sketching: Sketching) -> DataFrame:
-    """Every candidate pair of different components and of lengths that allow a link, once."""
+    """Every candidate pair of different components whose lengths and words allow a link, once."""
     visited = F.slice("sketches", 1, F.size("sketches") - sketching.agreeing + 1)
-    members = store(_with_roots(suspects.select("node", "n_words", F.col("buckets.bucket").alias("sketches")), roots))
-    members = members.withColumn("bucket", F.explode(visited))
+    members = suspects.select("node", "n_words", "bitmap", F.col("buckets.bucket").alias("sketches"))
+    members = store(_with_roots(members, roots)).withColumn("bucket", F.explode(visited))
     mixed = members.groupBy("bucket", "root").count().groupBy("bucket")
     mixed = mixed.agg(
         F.count("*").alias("components"),
@@ -202,11 +237,14 @@ def _remaining_candidates(suspects: DataFrame, roots: DataFrame, sketching: Sket
     seekers = seekers.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("x")
     partners = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")).alias("y")
     lengths = (F.col("x.n_words"), F.col("y.n_words"))
+    ours, theirs = F.col("x.bitmap"), F.col("y.bitmap")
+    edits = F.when(lengths[0] > lengths[1], _surely_missing(ours, theirs)).otherwise(_surely_missing(theirs, ours))
     meet = (
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.tile") == F.col("y.tile"))
         & ((F.col("y.root") == F.col("y.largest")) | (F.col("x.root") < F.col("y.root")))
         & (F.least(*lengths) + 1 > sketching.similarity * F.greatest(*lengths))
+        & (edits - 1 < (1 - sketching.similarity) * F.greatest(*lengths))
         & bind(
             F.array_intersect("x.sketches", "y.sketches"),
             lambda common: (F.size(common) >= sketching.agreeing) & (F.get(common, 0) == F.col("x.bucket")),

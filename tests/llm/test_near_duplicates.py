@@ -13,7 +13,7 @@ from tacit.frames import local_frame
 from tacit.llm import near_duplicates
 from tacit.llm.alignment import banded_distance, is_within_edits
 from tacit.llm.near_duplicates import Sketching, drop_near_duplicates, group_near_duplicates, order_minhash
-from tacit.operators.components import connected_components
+from tacit.operators.components import connected_components, contracted
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, with_columns
 
 
@@ -69,11 +69,13 @@ def test_sketches_notice_order_and_repetition():
     assert agreement(np.tile(words, 2)) == pytest.approx(0.25, abs=0.05)
 
 
-def test_components_of_a_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("group_links", [20, 1000])
+def test_components_of_a_chain_a_hub_and_random_links(spark, configure, group_links):
+    configure({"spark.tacit.chunk_rows": group_links})
     draw = random.Random(1)
     links = [(n, n + 1) for n in range(40)] + [(500, n) for n in range(100, 400)] + [(7, 7)]
     links += [(draw.randrange(600, 700), draw.randrange(600, 700)) for _ in range(70)]
-    found = connected_components(local_frame(spark, [{"a": a, "b": b} for a, b in links], "a long, b long"))
+    found = connected_components(contracted(local_frame(spark, [{"a": a, "b": b} for a, b in links], "a long, b long")))
     roots = smallest_connected({node for link in links for node in link}, links)
     assert bag(found, "node", "root") == Counter(pair for pair in roots.items() if pair[0] != pair[1])
 
@@ -103,7 +105,8 @@ def test_odd_rows_get_defined_classes_and_clashing_columns_are_replaced(spark):
     rows = [(9001, 9001, 3, False), (9002, 9001, 3, True), (None, 9001, 3, True), (9003, 9003, 1, False)]
     rows += [(9004, 9004, 3, False)] * 2 + [(None, 9004, 3, True), (9004, 9004, 1, False)]
     rows += [(1, 1, 2, False), (2, 1, 2, True)]
-    assert bag(grouped, "doc_id", "class_id", "class_size", "is_duplicate", "node") == Counter((*r, "node") for r in rows)
+    found = bag(grouped, "doc_id", "class_id", "class_size", "is_duplicate", "node")
+    assert found == Counter((*row, "node") for row in rows)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
