@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tacit.frames import sql_array
 from tacit.joins import lookup, lookup_sized
 from tacit.llm.tables import ROW_KEY, annotate, bind, store, store_measured, total, whole_text
+from tacit.session import parallelism
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 FINGERPRINT_BITS = 64
@@ -76,9 +77,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
         shingles=F.coalesce(F.sum("size"), F.lit(0)),
     )
 
-    windows = _seeded_windows(texts, store(_seeds(items, matching)), size["shingles"], matching)
-    windows = store(windows.withColumn("fingerprint", simhash(F.col("shingles"))))
-    near = store(within_radius(windows, items, size["items"], matching))
+    suspects = store(_seeded_texts(texts, store(_seeds(items, matching)), size["shingles"], matching))
+    windows = store(simhash(_window_shingles(suspects), *ROW_KEY, "size", "first_word"))
+    fingerprints = store(simhash(items.withColumn("shingle", F.explode("shingles")), "item", "size"))
+    near = within_radius(windows, fingerprints, size["items"], matching)
+    near = near.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("size", "first_word", "item", "distance")).alias("near"))
+    near = lookup(suspects, near, ROW_KEY, "content").select(*ROW_KEY, "shingles", F.inline("near"))
+    near = store(near.withColumn("shingles", F.slice("shingles", F.col("first_word") + 1, F.col("size"))))
     near = lookup(near, items.select("item", "item_id", F.col("shingles").alias("theirs")), "item", "doc_id")
     scored = near.withColumn("similarity", weighted_jaccard(F.col("shingles"), F.col("theirs")))
     match = F.struct("item_id", "similarity", "distance", "first_word")
@@ -97,18 +102,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
 
 
-def simhash(shingles: Column) -> Column:
-    """The fingerprint whose bits are the weighted majority of the shingles' hash bits."""
-
-    def vote(hashes: Column, weights: Column) -> Column:
-        def add_bit(fingerprint: Column, bit: Column) -> Column:
-            ballots = F.zip_with(hashes, weights, lambda hashed, weight: (2 * F.getbit(hashed, bit) - 1) * weight)
-            return F.shiftleft(fingerprint, 1).bitwiseOR((total(ballots) > 0).cast("long"))
-
-        return F.aggregate(F.sequence(F.lit(FINGERPRINT_BITS - 1), F.lit(0)), F.lit(0).cast("long"), add_bit)
-
-    hashes, weights = F.transform(shingles, lambda shingle: F.xxhash64(shingle)), F.transform(shingles, _weight)
-    return bind(hashes, lambda hashed: bind(weights, lambda weighted: vote(hashed, weighted)))
+def simhash(shingles: DataFrame, *key: str) -> DataFrame:
+    """Per key, the ``fingerprint`` whose bits are the weighted majority of the hash bits of each ``shingle``."""
+    half = FINGERPRINT_BITS // 2
+    # One sum counts the votes for two bits, each in its own half of the integer.
+    votes = (f"sum((shiftrightunsigned(hashed, {bit}) & {1 << half | 1}L) * weight) as v{bit}" for bit in range(half))
+    bits = (
+        f"shiftleft(bigint(2 * (shiftright(v{bit % half}, {bit - bit % half}) & {(1 << half) - 1}L) > mass), {bit})"
+        for bit in range(FINGERPRINT_BITS)
+    )
+    ballots = shingles.select(*key, F.xxhash64("shingle").alias("hashed"), _weight(F.col("shingle")).alias("weight"))
+    counts = ballots.groupBy(*key).agg(F.sum("weight").alias("mass"), *map(F.expr, votes))
+    return counts.selectExpr(*key, f"{' | '.join(bits)} as fingerprint")
 
 
 def weighted_jaccard(ours: Column, theirs: Column) -> Column:
@@ -170,8 +175,8 @@ def _seeds(items: DataFrame, matching: Matching) -> DataFrame:
     return shingles.filter(F.col("share") >= matching.similarity).select("shingle", "size").distinct()
 
 
-def _seeded_windows(texts: DataFrame, seeds: DataFrame, most_seeds: int, matching: Matching) -> DataFrame:
-    """Every window that holds a seed of an item of its ``size``, with its ``first_word`` and its ``shingles``."""
+def _seeded_texts(texts: DataFrame, seeds: DataFrame, most_seeds: int, matching: Matching) -> DataFrame:
+    """Each text with a seed, once: its ``shingles``, and in ``seeded`` the places of the seeds by item size."""
     words = texts.select(*ROW_KEY, _words().alias("words"))
     places = words.select("*", F.explode(_starts(F.col("words"), matching)).alias("at"))
     places = places.select(*ROW_KEY, "at", _shingle(F.col("words"), F.col("at"), matching).alias("shingle"))
@@ -179,21 +184,25 @@ def _seeded_windows(texts: DataFrame, seeds: DataFrame, most_seeds: int, matchin
     hits = store(hits.groupBy(*ROW_KEY, "size").agg(F.sort_array(F.collect_set("at")).alias("hits")))
     hits = hits.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("size", "hits")).alias("seeded"))
 
-    suspects = lookup(texts, hits, ROW_KEY, "doc_id")
-    suspects = store(suspects.select(*ROW_KEY, "seeded", bind(_words(), lambda w: _shingles(w, matching)).alias("all")))
+    suspects = lookup(texts, hits, ROW_KEY, "doc_id").dropDuplicates(ROW_KEY)
+    return suspects.select(*ROW_KEY, "seeded", bind(_words(), lambda w: _shingles(w, matching)).alias("shingles"))
+
+
+def _window_shingles(suspects: DataFrame) -> DataFrame:
+    """One row per ``shingle`` of every window that holds a seed of an item of its ``size``."""
     size, hits = F.col("size"), F.col("hits")
 
     def new_starts(hit: Column, number: Column) -> Column:
         first = F.greatest(F.lit(0), hit - size + 1, F.get(hits, number - 1) + 1)
-        last = F.least(hit, F.greatest(F.lit(0), F.size("all") - size))
+        last = F.least(hit, F.greatest(F.lit(0), F.size("shingles") - size))
         return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
-    def window(first: Column) -> Column:
-        return F.transform(F.sequence(first, F.least(first + size, F.size("all")) - 1), lambda at: F.col("all")[at])
-
-    suspects = suspects.select(*ROW_KEY, "all", F.inline("seeded"))
-    starts = suspects.withColumn("first_word", F.explode(F.flatten(F.transform(hits, new_starts))))
-    return starts.select(*ROW_KEY, "size", "first_word", window(F.col("first_word")).alias("shingles"))
+    # A text's windows stay in one task, so their votes are counted without a shuffle.
+    suspects = suspects.repartition(parallelism(suspects.sparkSession), *ROW_KEY)
+    starts = suspects.select(*ROW_KEY, "shingles", F.inline("seeded"))
+    starts = starts.withColumn("starts", F.flatten(F.transform(hits, new_starts)))
+    windows = starts.withColumn("first_word", F.explode_outer("starts"))
+    return windows.withColumn("shingle", F.explode(F.slice("shingles", F.col("first_word") + 1, size)))
 
 
 def within_radius(windows: DataFrame, items: DataFrame, item_count: int, matching: Matching) -> DataFrame:
@@ -208,7 +217,7 @@ def within_radius(windows: DataFrame, items: DataFrame, item_count: int, matchin
     flips = [[_signed(some) for n in range(slack + 1) for some in combinations(bits, n)] for bits in block_bits]
     flips_by_block = F.expr(sql_array(sql_array(f"{flip}L" for flip in block) for block in flips))
 
-    index = store(items.select("item", "size", simhash(F.col("shingles")).alias("their_fingerprint")))
+    index = items.withColumnRenamed("fingerprint", "their_fingerprint")
     index = index.select("*", F.posexplode(masks).alias("block", "mask"))
     index = index.withColumn("flip", F.explode(flips_by_block[F.col("block")]))
     value = F.col("their_fingerprint").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip"))
@@ -221,7 +230,7 @@ def within_radius(windows: DataFrame, items: DataFrame, item_count: int, matchin
     close_blocks = F.array(*(F.bit_count(differing.bitwiseAND(masks[b])) <= slack for b in range(matching.blocks)))
     met = met.withColumn("distance", F.bit_count(differing)).filter(F.col("distance") <= matching.radius)
     met = met.filter(F.array_position(close_blocks, True) == F.col("block") + 1)
-    return met.select(*ROW_KEY, "first_word", "shingles", "item", "distance")
+    return met.select(*ROW_KEY, "size", "first_word", "item", "distance")
 
 
 def _signed(bits: tuple[int, ...] | range) -> int:

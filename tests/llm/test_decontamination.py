@@ -53,12 +53,20 @@ def test_matches_equal_brute_force(spark, configure, broadcast_rows):
     assert {0, 6, 21, 30, 31, 32} <= contaminated and not {7, 29} & contaminated
 
 
+def test_a_fingerprint_is_the_weighted_majority_of_the_hash_bits(spark):
+    shingles = spark.range(90).select((F.col("id") % 3).alias("key"), F.xxhash64("id").alias("shingle"))
+    rows = shingles.select("key", F.xxhash64("shingle"), F.col("shingle").bitwiseAND(255)).collect()
+    for key, fingerprint in simhash(shingles, "key").collect():
+        votes = [sum(w if hashed >> bit & 1 else -w for of, hashed, w in rows if of == key) for bit in range(64)]
+        assert [fingerprint >> bit & 1 for bit in range(64)] == [vote > 0 for vote in votes]
+
+
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
-    items = local_frame(spark, [{"item": 0, "size": 3, "shingles": [257, 515, 773]}], "item long, size int, shingles array<long>")
-    theirs, draw = items.select(simhash(F.col("shingles"))).first()[0], random.Random(1)
+    theirs, draw = -0x123456789ABCDEF, random.Random(1)
+    items = local_frame(spark, [{"item": 0, "size": 3, "fingerprint": theirs}], "item long, size int, fingerprint long")
     flips = [sum(1 << bit for bit in draw.sample(range(64), n % 25)) for n in range(500)]
     signed = [((theirs ^ flip) + 2**63) % 2**64 - 2**63 for flip in flips]
-    schema = "doc_id long, content long, size int, first_word int, shingles array<long>, fingerprint long"
+    schema = "doc_id long, content long, size int, first_word int, fingerprint long"
     windows = local_frame(spark, [{"doc_id": n, "size": 3, "fingerprint": f} for n, f in enumerate(signed)], schema)
     found = bag(within_radius(windows, items, 1, Matching()), "doc_id", "distance")
     assert found == Counter((n, n % 25) for n in range(500) if n % 25 <= Matching().radius)
