@@ -92,7 +92,8 @@ def _write_shard(folder: str, block_lines: int, batches: Iterator[pa.RecordBatch
     with create_file(f"{folder}/{shard}.cdx.gz") as stream:
         while block:
             keys = [row.pop("key") for row in block]
-            packed = gzip.compress("".join(f"{k} {json.dumps(row)}\n" for k, row in zip(keys, block)).encode(), 6, mtime=0)
+            lines = (f"{key} {json.dumps(row)}\n" for key, row in zip(keys, block))
+            packed = gzip.compress("".join(lines).encode(), 6, mtime=0)
             directory.append((stream.tell(), len(packed), keys[0], keys[-1]))
             stream.write(packed)
             block = list(islice(rows, block_lines))

@@ -95,7 +95,8 @@ def _rarest_first(texts: DataFrame, vocabulary: list[bytes]) -> list[bytes]:
             counts += np.bincount(_tokens(batch["text"], vocabulary)[0] + 1, minlength=len(counts))
         yield pa.record_batch({"token": np.arange(len(vocabulary)), "count": counts[1:]})
 
-    counts = dict(texts.select("text").mapInArrow(count, "token long, count long").groupBy("token").sum("count").collect())
+    partial_counts = texts.select("text").mapInArrow(count, "token long, count long")
+    counts = dict(partial_counts.groupBy("token").sum("count").collect())
     return [vocabulary[token] for token in sorted(range(len(vocabulary)), key=lambda token: counts.get(token, 0))]
 
 

@@ -67,7 +67,8 @@ class Layout:
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """Read a byte-level BPE vocabulary from a ``.tiktoken`` file."""
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = Path(path).read_bytes().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 def write_packed(docs: DataFrame, folder: str, ranks: dict[bytes, int], layout: Layout = Layout()) -> DataFrame:

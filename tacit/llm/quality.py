@@ -54,7 +54,8 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     may be null or repeated. Long texts are judged whole, and an empty table gives an empty result.
     """
     content = F.xxhash64(whole_text(), host)
-    lines = store(_hashed_lines(docs.select("doc_id", content.alias("content"), F.xxhash64(host).alias("host"), "text")))
+    texts = docs.select("doc_id", content.alias("content"), F.xxhash64(host).alias("host"), "text")
+    lines = store(_hashed_lines(texts))
     removals = (
         lookup(lines, _boilerplate(lines, limits), "line", "doc_id")
         .groupBy(*ROW_KEY)

@@ -84,7 +84,9 @@ def train_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> Url
     return UrlModel(trees, suffixes, size["rows"], overall["rate"])
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str] = RULES, threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: UrlModel, rules: Mapping[str, str] = RULES, threshold: float = 0.5
+) -> DataFrame:
     """Every row of ``pages`` with a verdict on its ``url``.
 
     Added columns, which replace input columns of the same name:

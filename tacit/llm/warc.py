@@ -60,8 +60,8 @@ def write_archive(
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     # SHA-1 is what the format asks for, but its collisions can be made, so it does not decide what is equal.
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    described = {"sha1": F.unhex(F.sha1("payload")), "size": F.length("payload"), "row": F.monotonically_increasing_id()}
-    captures = store(pages.withColumns(described).drop("payload"))
+    described = pages.withColumns({"sha1": F.unhex(F.sha1("payload")), "size": F.length("payload")})
+    captures = store(described.drop("payload").withColumn("row", F.monotonically_increasing_id()))
 
     first = F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "url", "row", "sha1", "size"))
     originals = store(captures.groupBy("content").agg(first.alias("original")))
@@ -175,8 +175,9 @@ def _write_files(
             stream.write(_member(info, b"software: tacit\r\nformat: WARC File Format 1.1\r\n"))
             for row in chain([first], rows):
                 member = _capture_member(row, folder, kind, stamp)
-                about = {"key": url_key(row["url"]), "url": target_uri(row["url"]), "payload_digest": _base32(row["sha1"])}
-                captures.append(about | {"record_type": kind, "file": name, "offset": stream.tell(), "length": len(member)})
+                about = {"key": url_key(row["url"]), "url": target_uri(row["url"]), "record_type": kind}
+                place = {"file": name, "offset": stream.tell(), "length": len(member)}
+                captures.append(about | place | {"payload_digest": _base32(row["sha1"])})
                 stream.write(member)
                 if stream.tell() >= file_bytes or len(captures) == _RECORDS_PER_FILE:
                     break

@@ -26,7 +26,8 @@ def edited(text, seed, edits):
 
 def odd_rows(text):
     """Pairs of id and text with nulls, blanks, a repeated row, a repeated id and repeated null ids."""
-    return [(9001, None), (9002, ""), (9003, " \n\t"), (9004, text), (9004, text), (9004, "other"), (None, text), (None, "")]
+    blanks = [(9001, None), (9002, ""), (9003, " \n\t"), (None, "")]
+    return [*blanks, (9004, text), (9004, text), (9004, "other"), (None, text)]
 
 
 def documents(spark, rows, partitions=3):

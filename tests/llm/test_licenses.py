@@ -18,7 +18,7 @@ def words_of(text):
 def expected(text, containment):
     words, notices = words_of(text), set()
     sequences = [(words_of(phrase), label) for phrase, label in PHRASES.items()]
-    places = [(at, label) for at in range(len(words)) for ours, label in sequences if words[at : at + len(ours)] == ours]
+    places = [(at, label) for at in range(len(words)) for run, label in sequences if words[at : at + len(run)] == run]
     for label, notice, required in TEMPLATES:
         wanted, needed = set(words_of(notice)), set(words_of(required))
         span = next(2**n for n in range(10) if 2**n >= len(words_of(notice)))
@@ -32,7 +32,8 @@ def expected(text, containment):
 @pytest.mark.parametrize("containment", [0.9, 0.6])
 def test_phrases_and_blocks_equal_brute_force(spark, containment):
     draw, legalese = random.Random(1), " ".join(template.text for template in TEMPLATES).split()
-    texts = [f"{prose(n, 3 * n)} {edited(t.text, n, k)} {prose(k, 9)}" for n, t in enumerate(TEMPLATES) for k in (0, 1, 2)]
+    notices = [edited(template.text, n, edits) for n, template in enumerate(TEMPLATES) for edits in (0, 1, 2)]
+    texts = [f"{prose(n, n)} {notice} {prose(-n, 9)}" for n, notice in enumerate(notices)]
     texts += [" ".join(draw.choices(legalese, k=150)) for _ in range(20)]
     texts += ["CC_BY cc-by-cc by MIT", "License; ÉCC by mit\u00a0license", f"{prose(1, 20_000)} Apache\nLICENSE"]
     rows = [*enumerate(texts), *odd_rows("the MIT license")]
@@ -44,7 +45,8 @@ def test_phrases_and_blocks_equal_brute_force(spark, containment):
 
 def test_notices_add_labels_and_relatives_are_told_apart(spark):
     bsd, gpl = (next(t.text for t in TEMPLATES if t.label == label) for label in ("bsd", "gpl"))
-    rows = [(1, bsd.replace(" ", "\n * ").replace("binary", "object")), (2, gpl), (3, "CC BY-NC 4.0"), (4, prose(1, 99))]
+    wrapped = bsd.replace(" ", "\n * ").replace("binary", "object")
+    rows = [(1, wrapped), (2, gpl), (3, "CC BY-NC 4.0"), (4, prose(1, 99))]
     found = scan_licenses(with_columns(documents(spark, rows), "labels", "row", "score")).orderBy("doc_id").collect()
     assert [row.labels for row in found] == [["bsd"], ["gpl"], ["cc-by", "cc-by-nc"], []]
     assert [round(row.score, 2) for row in found] == [0.95, 1, 1, 0]

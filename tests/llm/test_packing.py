@@ -50,7 +50,7 @@ def test_every_token_comes_back_from_the_files(spark, ranks, tmp_path):
             segments[doc_id, offset, tuple(row.input_ids[start:end])] += 1
     library = tiktoken.Encoding("test", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     whole = [(doc_id, (*library.encode_ordinary(text or ""), len(ranks))) for doc_id, text in rows]
-    assert segments == Counter((doc_id, at, ids[at : at + 64]) for doc_id, ids in whole for at in range(0, len(ids), 64))
+    assert segments == Counter((n, at, ids[at : at + 64]) for n, ids in whole for at in range(0, len(ids), 64))
     assert sum(shard.n_tokens for shard in manifest) > 0.95 * 64 * sum(shard.n_sequences for shard in manifest)
     for shard in manifest:
         matrix = np.load(tmp_path / f"{shard.shard}.ids.npy", mmap_mode="r")

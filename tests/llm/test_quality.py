@@ -44,7 +44,8 @@ def test_statistics_removals_and_verdicts_equal_brute_force(spark):
     rows += [(200, f"{banner}\n{prose(200, 12)}", "hot"), (201, f"{banner}\n{prose(201, 12)}", "elsewhere")]
     rows += [(300 + n, f"page 7 of the site\n{prose(n, 20)}", None) for n in range(4)]
     rows += [(400 + n, prose("copied", 30), "hot") for n in range(20)]
-    rows += [(500, "a b c d e " * 3, "x"), (501, "a a a a a a", "x"), (502, "<b>#1</b>\r\n😀\u00a0x\n😀\u00a0x\n \n ", "x")]
+    rows += [(500, "a b c d e " * 3, "x"), (501, "a a a a a a", "x")]
+    rows += [(502, "<b>#1</b>\r\n😀\u00a0x\n😀\u00a0x\n \n ", "x")]
     rows += [(503, f"{prose(1, 20_000)} {prose(1, 7)}", "x"), *((*row, "x") for row in odd_rows(prose(9, 15)))]
     judged = apply_quality_rules(documents(spark, rows))
     found = bag(judged, "doc_id", *RESULT)

@@ -41,7 +41,8 @@ def test_every_page_comes_back_and_each_payload_is_stored_once(spark, archive):
         payload = (html or "").encode()
         kind = ("revisit", firsts[payload], None) if payload in firsts else ("response", None, payload)
         firsts.setdefault(payload, page_id)
-        wanted.append((page_id, target_uri(url), len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        wanted.append((page_id, target_uri(url), len(payload), digest, *kind))
     records = fetch_records(pages(spark, PAGES), str(archive))
     columns = "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
     assert bag(records, *columns) == Counter(wanted)
