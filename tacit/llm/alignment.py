@@ -3,7 +3,8 @@
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-_FIRST_SLACK = 16
+# The first band has as much slack as there are edits for certain, within these bounds.
+_FIRST_SLACK = 16, 128
 _CELLS_AT_ONCE = 1 << 22
 
 
@@ -14,9 +15,10 @@ def is_within_edits(ours: np.ndarray, theirs: np.ndarray, budget: int) -> bool:
     up to the width beyond which no alignment can stay within the budget.
     """
     longer, shorter = sorted((ours, theirs), key=len, reverse=True)
-    if len(longer) - _shared_words(longer, shorter) > budget:
+    certain = len(longer) - _shared_words(longer, shorter)
+    if certain > budget:
         return False
-    slack, widest = _FIRST_SLACK, (budget - (len(longer) - len(shorter))) // 2
+    slack, widest = int(np.clip(certain, *_FIRST_SLACK)), (budget - (len(longer) - len(shorter))) // 2
     while banded_distance(longer, shorter, min(slack, widest)) > budget:
         if slack >= widest:
             return False

@@ -12,7 +12,7 @@ No bucket of equal sketches is capped, and none is expanded into all its pairs:
 3. Every candidate pair that this leaves in different components is aligned. A pair with ``agreeing`` common
    buckets still meets if each node stays out of its ``agreeing - 1`` most crowded ones, which is where texts that
    merely share boilerplate gather. In the others, only nodes outside the largest component look for partners,
-   tile by tile, and a bitmap of each text's words discards the partners that it surely cannot align with.
+   tile against tile, and a pair that shares too few words to align is never written.
 """
 
 from __future__ import annotations
@@ -40,7 +40,6 @@ from tacit.llm.tables import (
     store,
     store_measured,
     text_digest,
-    total,
     whole_text,
 )
 from tacit.operators.components import connected_components, contracted
@@ -48,6 +47,7 @@ from tacit.operators.components import connected_components, contracted
 TILE_NODES = 128
 
 _HASHES_AT_ONCE = 1 << 20
+_WORD_CODES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def order_minhash(words: np.ndarray, sketching: Sketching) -> np.ndarray:
     for offset in range(min(sketching.shingle_words, len(words))):
         kmers = batches.mix(kmers + words[offset : offset + count])
     order = np.argsort(kmers, kind="stable")
-    kmers[order] += (np.arange(count) - np.searchsorted(kmers[order], kmers[order])).astype(np.uint64)
+    kmers[order] += _occurrences(kmers[order]).astype(np.uint64)
     kmers = batches.mix(kmers)
 
     sketches = batches.mix(np.arange(1, sketching.sketches + 1, dtype=np.uint64))
@@ -128,6 +128,11 @@ def order_minhash(words: np.ndarray, sketching: Sketching) -> np.ndarray:
     return sketches.view(np.int64)
 
 
+def _occurrences(ascending: np.ndarray) -> np.ndarray:
+    """How often each of the sorted values has occurred before."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
 def _id_order() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id")
 
@@ -145,7 +150,7 @@ def _classes(docs: DataFrame, sketching: Sketching) -> DataFrame:
         return connected_components(contracted(store(stack(*links))), store)
 
     roots = components(_aligned(store(_pivot_pairs(suspects)), suspect_texts, sketching))
-    signed = suspects.join(suspect_texts.mapInArrow(_word_bitmaps, "node long, bitmap array<long>"), "node")
+    signed = suspects.join(suspect_texts.mapInArrow(_word_bags, "node long, bag binary"), "node")
     remaining, size = store_measured(_remaining_candidates(signed, roots, sketching), pairs=F.count("*"))
     if size["pairs"]:
         roots = components(roots.toDF("a", "b"), _aligned(remaining, suspect_texts, sketching))
@@ -177,26 +182,11 @@ def _sketch(sketching: Sketching, rows: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({name: batch[name] for name in ROW_KEY} | columns)
 
 
-def _word_bitmaps(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text, one bit for each word's hash, among a power of two that is at least four times as many."""
-
-    def bitmap(words: np.ndarray) -> np.ndarray:
-        bits = np.zeros(max(64, 4 << (len(words) - 1).bit_length()), bool)
-        bits[words % np.uint64(len(bits))] = True
-        return np.packbits(bits).view(np.int64)
-
+def _word_bags(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text, a 16-bit code for each of its words, sorted. Words that share a code only make texts look closer."""
     for batch in batches.text_slices(rows):
-        bitmaps = pa.array(map(bitmap, _hashed_words(batch["text"])), pa.list_(pa.int64()))
-        yield pa.record_batch({"node": batch["node"], "bitmap": bitmaps})
-
-
-def _surely_missing(longer: Column, shorter: Column) -> Column:
-    """A lower bound on the words of one text that another lacks, and so on their edits, from their bitmaps."""
-
-    def unmatched(bits: Column, at: Column) -> Column:
-        return F.bit_count(bits.bitwiseAND(F.bitwise_not(shorter[at % F.size(shorter)])))
-
-    return total(F.transform(longer, unmatched))
+        bags = (np.sort(words.astype(np.uint16)).tobytes() for words in _hashed_words(batch["text"]))
+        yield pa.record_batch({"node": batch["node"], "bag": pa.array(bags, pa.binary())})
 
 
 def _suspects(nodes: DataFrame, sketching: Sketching) -> DataFrame:
@@ -223,34 +213,64 @@ def _pivot_pairs(suspects: DataFrame) -> DataFrame:
 def _remaining_candidates(suspects: DataFrame, roots: DataFrame, sketching: Sketching) -> DataFrame:
     """Every candidate pair of different components whose lengths and words allow a link, once."""
     visited = F.slice("sketches", 1, F.size("sketches") - sketching.agreeing + 1)
-    members = suspects.select("node", "n_words", "bitmap", F.col("buckets.bucket").alias("sketches"))
+    members = suspects.select("node", "n_words", "bag", F.col("buckets.bucket").alias("sketches"))
     members = store(_with_roots(members, roots)).withColumn("bucket", F.explode(visited))
     mixed = members.groupBy("bucket", "root").count().groupBy("bucket")
     mixed = mixed.agg(
         F.count("*").alias("components"),
         F.max_by("root", "count").alias("largest"),
-        F.ceil(F.sum("count") / TILE_NODES).alias("tiles"),
+        F.ceil((F.sum("count") - F.max("count")) / TILE_NODES).alias("seeker_tiles"),
+        F.ceil(F.sum("count") / TILE_NODES).alias("partner_tiles"),
     )
     members = store(lookup(members, store(mixed.filter(F.col("components") > 1)), "bucket", "node"))
 
+    def tiled(nodes: DataFrame, role: str, other: str) -> DataFrame:
+        own = F.pmod(F.xxhash64("node"), f"{role}_tiles").alias(f"{role}_tile")
+        met = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile")
+        return nodes.select("*", F.lit(role).alias("role"), own, met)
+
     seekers = members.filter(F.col("root") != F.col("largest"))
-    seekers = seekers.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("x")
-    partners = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")).alias("y")
-    lengths = (F.col("x.n_words"), F.col("y.n_words"))
-    ours, theirs = F.col("x.bitmap"), F.col("y.bitmap")
-    edits = F.when(lengths[0] > lengths[1], _surely_missing(ours, theirs)).otherwise(_surely_missing(theirs, ours))
-    meet = (
-        (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.tile") == F.col("y.tile"))
-        & ((F.col("y.root") == F.col("y.largest")) | (F.col("x.root") < F.col("y.root")))
-        & (F.least(*lengths) + 1 > sketching.similarity * F.greatest(*lengths))
-        & (edits - 1 < (1 - sketching.similarity) * F.greatest(*lengths))
-        & bind(
-            F.array_intersect("x.sketches", "y.sketches"),
-            lambda common: (F.size(common) >= sketching.agreeing) & (F.get(common, 0) == F.col("x.bucket")),
-        )
-    )
-    return seekers.join(partners, meet).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    tiles = stack(tiled(seekers, "seeker", "partner"), tiled(members, "partner", "seeker"))
+    tiles = tiles.groupBy("bucket", "seeker_tile", "partner_tile")
+    return tiles.applyInArrow(lambda rows: _tile_candidates(rows, sketching), "a long, b long")
+
+
+def _tile_candidates(rows: pa.Table, sketching: Sketching) -> pa.Table:
+    """The candidates among a tile of seekers and one of partners that share enough words to reach the similarity."""
+    nodes, lengths = rows["node"].to_numpy(), rows["n_words"].to_numpy()
+    a, b = _first_meetings(rows, sketching.agreeing)
+    shared = _shared_codes(rows["bag"].to_pylist(), a, b)
+    close = shared + 1 > sketching.similarity * np.maximum(lengths[a], lengths[b])
+    return pa.table({"a": nodes[a[close]], "b": nodes[b[close]]})
+
+
+def _first_meetings(rows: pa.Table, agreeing: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the seekers and partners from different components that share enough buckets, this one first."""
+    is_seeker = pc.equal(rows["role"], "seeker").to_numpy()
+    seekers, partners = np.flatnonzero(is_seeker), np.flatnonzero(~is_seeker)
+    sketches = rows["sketches"].combine_chunks()
+    buckets, owners = sketches.flatten().to_numpy(), sketches.value_parent_indices().to_numpy()
+    distinct, columns = np.unique(buckets, return_inverse=True)
+    held, held_earlier = np.zeros((2, rows.num_rows, len(distinct)), np.float32)
+    held[owners, columns] = 1
+    here = np.flatnonzero(buckets == rows["bucket"][0].as_py())
+    held_earlier[owners, columns] = np.arange(len(buckets)) < here[owners]
+
+    roots, theirs = rows["root"].to_numpy(), held[partners].T
+    is_open = (roots[partners] == rows["largest"][0].as_py()) | (roots[seekers, None] < roots[partners])
+    a, b = np.nonzero(is_open & (held[seekers] @ theirs >= agreeing) & (held_earlier[seekers] @ theirs == 0))
+    return seekers[a], partners[b]
+
+
+def _shared_codes(bags: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The size of the multiset intersection of the bags at each two places. No alignment matches more words."""
+    codes = [np.frombuffer(bag, np.uint16) for bag in bags]
+    occurrences = {place: _occurrences(codes[place]) for place in set(b.tolist())}
+    shared = np.empty(len(a), np.int64)
+    for ours in np.unique(a):
+        counts, pairs = np.bincount(codes[ours], minlength=_WORD_CODES), a == ours
+        shared[pairs] = [np.count_nonzero(occurrences[at] < counts.take(codes[at])) for at in b[pairs].tolist()]
+    return shared
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, sketching: Sketching) -> DataFrame:

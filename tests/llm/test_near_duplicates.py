@@ -59,6 +59,15 @@ def test_the_band_widens_for_a_long_shift():
     assert is_within_edits(words[:-90], words[90:], 180) and not is_within_edits(words[:-90], words[90:], 179)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([0, 1, 2, 65_535]), min_size=1, max_size=20), min_size=2, max_size=5))
+def test_shared_words_are_counted_with_their_repeats(texts):
+    pairs = list(combinations(range(len(texts)), 2))
+    bags = [np.array(sorted(words), np.uint16).tobytes() for words in texts]
+    shared = near_duplicates._shared_codes(bags, *np.array(pairs).T)
+    assert shared.tolist() == [(Counter(texts[a]) & Counter(texts[b])).total() for a, b in pairs]
+
+
 def test_sketches_notice_order_and_repetition():
     words, many = np.random.default_rng(1).integers(1, 2**63, 1000).astype(np.uint64), Sketching(sketches=2000)
 
@@ -92,7 +101,9 @@ def test_groups_equal_brute_force_with_and_without_the_pivot_shortcut(spark, mon
     rows += [(300 + n, " ".join(prose("chain", 400).split()[12 * n : 12 * n + 150])) for n in range(6)]
     rows += [(400 + n, prose(400 + n, 80)) for n in range(10)]
     rows += [(500, f"{prose('x', 80)} {prose('y', 80)}"), (501, f"{prose('y', 80)} {prose('x', 80)}")]
+    rows += [(600 + n, f"{prose(600 + n, 26 + 2 * n)} {'to fro ' * 60}") for n in range(8)]
     classes = true_classes(rows)
+    assert (classes[602], classes[607]) == (600, 607)
     assert (classes[39], classes[204], classes[305], classes[501]) == (0, 104, 300, 501)
     assert bag(group_near_duplicates(documents(spark, rows)), "doc_id", "class_id") == Counter(classes.items())
 
