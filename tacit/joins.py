@@ -33,14 +33,14 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     slot, salts, salt = (unused_name(stem, facts, table) for stem in ("slot", "salts", "salt"))
-    counts = (facts if like is None else like).groupBy(F.xxhash64(keys[0]).alias(slot)).count()
+    # Equal numbers of different widths join, but hash differently.
+    hashed = F.xxhash64(F.col(keys[0]).try_cast(table.select(keys[0]).schema[0].dataType))
+    counts = (facts if like is None else like).groupBy(hashed.alias(slot)).count()
     counts, size = measure(counts.filter(F.col("count") > HOT_ROWS), rows=F.sum("count"))
     if size["rows"]:
         share = max(HOT_ROWS, size["rows"] / HOT_KEYS)
         hot = counts.filter(F.col("count") > share).select(slot, F.ceil(F.col("count") / share).alias(salts))
-        facts, table = (
-            side.withColumn(slot, F.xxhash64(keys[0])).join(F.broadcast(hot), slot, "left") for side in (facts, table)
-        )
+        facts, table = (side.withColumn(slot, hashed).join(F.broadcast(hot), slot, "left") for side in (facts, table))
         ways = F.coalesce(salts, F.lit(1))
         facts = facts.withColumn(salt, F.pmod(F.xxhash64(spread, F.spark_partition_id()), ways)).drop(slot, salts)
         table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))).drop(slot, salts)

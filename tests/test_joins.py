@@ -24,6 +24,12 @@ def test_a_hot_key_is_spread_whether_it_is_in_the_table_or_not(spark, plain_shuf
     assert max(Counter(row.task for row in rows).values()) < 30_000 / 6
 
 
+@pytest.mark.parametrize("ours, theirs", [("int", "bigint"), ("bigint", "int")])
+def test_a_hot_key_keeps_its_rows_when_the_sides_differ_in_its_type(spark, ours, theirs):
+    facts = spark.range(3_000).selectExpr("id", f"{ours}(7) as key")
+    assert lookup(facts, spark.range(10).selectExpr(f"{theirs}(id) as key"), "key", "id").count() == 3_000
+
+
 def test_a_bucketed_table_is_grouped_without_a_shuffle(spark, plain_shuffles, capsys):
     counts = bucketed(spark.range(100).selectExpr("id % 10 as key"), ["key"], 4).groupBy("key").count()
     assert "Exchange" not in physical_plan(counts, capsys)
