@@ -5,6 +5,7 @@ Every test event counts, also one with an unknown user or item or an item alread
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from tacit.frames import materialize
 from tacit.functions.numbers import ratio
 from tacit.functions.selection import quantum
 from tacit.functions.vectors import dot
-from tacit.joins import lookup
+from tacit.joins import lookup, lookup_sized
 from tacit.operators.interactions import OPPOSITE, PAIR, SIDES, USER
 from tacit.operators.model import ONLY, Model, for_each_trial, setting
 from tacit.operators.ordering import numbered
@@ -79,6 +80,18 @@ def event_counts(events: DataFrame, *key: str) -> DataFrame:
     return events.groupBy(*key, *PAIR).agg(F.count("*").alias("events"))
 
 
+def with_scores(tests: DataFrame, users: DataFrame, items: DataFrame, most_entries: int = sys.maxsize) -> DataFrame:
+    """The ``(trial, user_id, item_id)`` that have both vectors, with their ``score`` and the user's ``vec`` and ``k``.
+
+    Neither side's vectors hold more than ``most_entries`` numbers. Unless that is few, hot ids are salted.
+    """
+    users = users.selectExpr("trial", "id as user_id", "vec", "k")
+    items = items.selectExpr("trial", "id as item_id", "vec as item_vec")
+    with_user = lookup_sized(tests, users, most_entries, ["user_id", "trial"], "item_id")
+    with_both = lookup_sized(with_user, items, most_entries, ["item_id", "trial"], "user_id", like=tests)
+    return with_both.withColumn("score", dot("vec", "item_vec")).drop("item_vec")
+
+
 def listed_ranks(
     users: DataFrame,
     items: DataFrame,
@@ -86,14 +99,13 @@ def listed_ranks(
     tests: DataFrame,
     decimals: int | None = None,
     catalogue: DataFrame | Catalogue | None = None,
+    most_entries: int = sys.maxsize,
 ) -> DataFrame:
     """``(trial, user_id, item_id, rank)``, covering each ``(trial, user_id, item_id)`` of ``tests`` that is listed.
 
     ``users`` has the list length ``k``. If a ``catalogue`` is given, ``items`` need only hold the tested ones.
     """
-    with_user = tests.join(users.selectExpr("trial", "id as user_id", "vec", "k"), ["trial", "user_id"])
-    tested = with_user.join(items.selectExpr("trial", "id as item_id", "vec as item_vec"), ["trial", "item_id"])
-    scored = tested.withColumns({"score": dot("vec", "item_vec"), "step": F.lit(0)})
+    scored = with_scores(tests, users, items, most_entries).withColumn("step", F.lit(0))
     return ranks_around(scored, catalogue or items, seen, decimals).drop("step")
 
 
@@ -135,7 +147,9 @@ def hit_pairs(
     users, items = (model.vectors_near(side, events.select(f"{side}_id")) for side in SIDES)
     users = users.selectExpr("*", f"{setting(model.trials, 'top_k', 'int')} as k")
     seen = model.pairs_near(USER, events.select("user_id")) if seen is None else seen
-    return listed_ranks(users, items, seen, tests, decimals, catalogue or model.items).join(tests, ["trial", *PAIR])
+    entries = max(model.user_count, model.item_count) * sum(settings.factors for settings in model.trials.values())
+    ranks = listed_ranks(users, items, seen, tests, decimals, catalogue or model.items, entries)
+    return ranks.join(tests, ["trial", *PAIR])
 
 
 def count_hits(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tacit.frames import Counted, broadcast_if_small, counted, materialize, sql_array
 from tacit.functions.vectors import normal_vector
+from tacit.joins import lookup_sized
 from tacit.operators.interactions import ITEM, PAIR, USER, distinct_pairs, with_ids, with_side
 from tacit.operators.weights import Popularity, item_counts, popularity, weight_formula
 from tacit.session import parallelism
@@ -76,6 +77,10 @@ class Model:
         """Each ``id`` of a side once."""
         return self.side(side).where(f"trial = {min(self.trials)}").select("id")
 
+    def known(self, rows: DataFrame) -> DataFrame:
+        """The rows whose user and item both have a vector."""
+        return among_known(rows, Counted(self.ids(USER), self.user_count), Counted(self.ids(ITEM), self.item_count))
+
     def vectors(self) -> DataFrame:
         """Users and items as one table with a ``side``."""
         return with_side(self.users, self.items)
@@ -205,12 +210,11 @@ def stored_model(users: DataFrame, items: DataFrame, history: DataFrame, setting
     Raises ``ValueError`` unless all vectors have ``settings.factors`` finite entries.
     """
     trials = {ONLY: settings}
-    known = among_known(distinct_pairs(history), users, items).selectExpr(*PAIR, "false as fresh")
-    user_count, item_count, (pairs, pair_count) = concurrently(
-        lambda: _count_valid(users, USER, settings.factors),
-        lambda: _count_valid(items, ITEM, settings.factors),
-        lambda: counted(known),
+    user_count, item_count = concurrently(
+        lambda: _count_valid(users, USER, settings.factors), lambda: _count_valid(items, ITEM, settings.factors)
     )
+    known = among_known(with_ids(history), Counted(users, user_count), Counted(items, item_count))
+    pairs, pair_count = counted(distinct_pairs(known).selectExpr(*PAIR, "false as fresh"))
     counts = items.join(item_counts(pairs).withColumnRenamed("item_id", "id"), "id", "left")
     popular = popularity(counts, pair_count, [settings.alpha])
     return Model(_unit_weights(users), _weights(popular.items, popular, trials), pairs, trials, user_count, item_count)
@@ -221,10 +225,11 @@ def as_trial(vectors: DataFrame, side: str) -> DataFrame:
     return vectors.selectExpr(f"{ONLY} as trial", f"bigint({side}_id) as id", "cast(vec as array<double>) as vec")
 
 
-def among_known(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows whose user and item both have a vector."""
-    of_known_users = rows.join(users.selectExpr("id as user_id"), "user_id", "left_semi")
-    return of_known_users.join(items.selectExpr("id as item_id"), "item_id", "left_semi")
+def among_known(rows: DataFrame, users: Counted, items: Counted) -> DataFrame:
+    """The rows whose user is an ``id`` of ``users`` and whose item is one of ``items``. Hot ids are split."""
+    user_ids, item_ids = users.rows.selectExpr("id as user_id"), items.rows.selectExpr("id as item_id")
+    of_known_users = lookup_sized(rows, user_ids, users.total, "user_id", "item_id", "left_semi")
+    return lookup_sized(of_known_users, item_ids, items.total, "item_id", "user_id", "left_semi", like=rows)
 
 
 def _unit_weights(users: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tacit.functions.vectors import dot
 from tacit.joins import lookup_sized
 from tacit.operators.blocks import Side, distribute_steps, vectors_of
 from tacit.operators.interactions import ITEM, OPPOSITE, PAIR, SIDES, USER, with_ids
-from tacit.operators.model import VECTOR_COLUMNS, Model, Patch, Trials, among_known, random_start, setting
+from tacit.operators.model import VECTOR_COLUMNS, Model, Patch, Trials, random_start, setting
 from tacit.operators.moments import Moments, moments_by
 from tacit.operators.ordering import numbered
 from tacit.operators.sweep import half_sweep
@@ -148,7 +148,7 @@ def replay(model: Model, events: DataFrame, new_ids: str = RANDOM, totals: Total
     are given, all its vectors are read once for them.
     """
     events = with_ids(events).select("batch", "arrival", *PAIR)
-    events = materialize(among_known(events, model.ids(USER), model.ids(ITEM)) if new_ids == IGNORED else events)
+    events = materialize(model.known(events) if new_ids == IGNORED else events)
     while sizes := events.groupBy("batch").count().orderBy("batch").take(STRETCH_BATCHES + 1):
         for step in _learn_stretch(model, events, dict(sizes[:STRETCH_BATCHES]), new_ids, totals):
             yield step

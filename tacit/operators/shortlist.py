@@ -22,6 +22,7 @@ from tacit.frames import broadcast_if_small, materialize, stack
 from tacit.functions.arrays import matrix
 from tacit.functions.selection import pair_scores
 from tacit.functions.vectors import norm
+from tacit.joins import lookup
 from tacit.operators.groups import apply_to_groups, pack_batches, pack_rows
 from tacit.operators.model import ONLY
 from tacit.operators.ranking import (
@@ -113,8 +114,9 @@ def _search_shortlists(seekers: DataFrame, items: DataFrame, seen: DataFrame, gu
     own_shard, all_shards = "pmod(xxhash64(id), shards)", "explode(sequence(0, shards - 1))"
     own_tile, all_tiles = "pmod(xxhash64(item_id), tiles)", "explode(sequence(0, tiles - 1))"
     shortlists = items.mapInArrow(partial(_packed_shortlists, guides, tiles), SHORTLIST_SCHEMA)
-    hidden = seen.selectExpr("bigint(user_id) as id", "bigint(item_id) as item_id").distinct().join(followers, "id")
-    hidden = hidden.join(listed, ["guide", "item_id"], "left_semi")
+    seen = seen.selectExpr("bigint(user_id) as id", "bigint(item_id) as item_id").dropna()
+    hidden = lookup(seen.distinct(), followers.select("id", "guide"), "id", "item_id", like=seen)
+    hidden = lookup(hidden, listed, ["item_id", "guide"], "id", "left_semi", like=seen)
     rows = stack(
         pack_rows(addressed(followers, own_shard, all_tiles, *SEEKER_COLUMNS[1:]), ["group"]),
         pack_rows(addressed(hidden, own_shard, own_tile, "id as seen_user", "item_id as seen_item"), ["group"]),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tacit.frames import local_frame, materialize
 from tacit.functions.vectors import entries, norm
 from tacit.operators.interactions import ITEM, PAIR, USER, complete_events, degrees, distinct_pairs, with_side
-from tacit.operators.model import ONLY, Model, among_known, new_model
+from tacit.operators.model import ONLY, Model, new_model
 from tacit.operators.moments import gram_table
 from tacit.operators.ordering import numbered
 from tacit.operators.training import iterate, loss_terms, train, trend, update_side
@@ -144,7 +144,7 @@ def retrain_on_new_positives(
     """The entries after training on the live feed's pairs alone, from the stored model or that in ``start_dir``."""
     model = read_stored_model(spark, data_dir, settings, start_dir)
     recent = distinct_pairs(complete_events(read_table(spark, data_dir, "live_events")))
-    pairs = materialize(among_known(recent, model.users, model.items).selectExpr(*PAIR, "false as fresh"))
+    pairs = materialize(model.known(recent).selectExpr(*PAIR, "false as fresh"))
     return train(replace(model, pairs=pairs)).vectors().select("side", "id", entries())
 
 

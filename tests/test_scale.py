@@ -1,5 +1,6 @@
 """What a cluster asks of the jobs: bounded blocks, retries, checked broadcasts and pruned scans."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -12,6 +13,7 @@ from tacit.frames import broadcast_if_small
 from tacit.functions.arrays import load_arrays
 from tacit.operators import sweep
 from tacit.operators.blocks import Lists, by_block, distribute
+from tacit.operators.evaluation import with_scores
 from tacit.operators.groups import copied
 from tacit.operators.interactions import OPPOSITE
 from tacit.operators.model import Model, new_model
@@ -41,6 +43,18 @@ def test_an_id_with_a_third_of_the_pairs_fills_no_block(spark, configure, side):
     assert sum(sizes) == 12_000 and max(sizes) < 300
 
 
+@pytest.mark.parametrize("side", ["user", "item"])
+def test_an_id_with_a_third_of_the_pairs_meets_its_vector_in_many_tasks(spark, configure, side):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.tacit.broadcast_rows": 1})
+    pairs = spark.range(30_000).selectExpr(f"if(id % 3 = 0, 7, id) as {side}_id", f"id as {OPPOSITE[side]}_id")
+    vectors = spark.range(24_000).selectExpr("0 as trial", "id", "array(1D, 2D) as vec", "1D as c", "1 as k")
+    model = Model(vectors, vectors, pairs, {0: replace(BASELINE, factors=2)}, 24_000, 24_000)
+    for joined in (model.known(pairs), with_scores(pairs.selectExpr("*", "0 as trial"), vectors, vectors)):
+        tasks = Counter(joined.selectExpr("spark_partition_id()").collect())
+        assert tasks.total() == 24_000 and max(tasks.values()) < 24_000 / 4
+
+
 def test_a_task_that_fails_midway_is_not_counted_twice(spark, awkward_dir, tiny_sizing, configure, monkeypatch):
     configure({"spark.tacit.block_links": 25})
 
