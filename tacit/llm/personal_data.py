@@ -32,13 +32,11 @@ class DisclosureLimits:
     Attributes:
         generalise: Disclosure from which a term is replaced by its class: a name, a number or a word.
         remove: Disclosure from which a term is removed without a trace.
-        reach: A term occurs with the nearest identifier on either side if at most so many characters part them.
         min_texts: Different texts that must show a term with an entity before the estimate is trusted.
     """
 
     generalise: float = 0.9
     remove: float = 0.99
-    reach: int = 80
     min_texts: int = 2
 
 
@@ -103,9 +101,9 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) ->
     private = store(private.withColumn("row", F.monotonically_increasing_id()))
     rows = private.drop("text")
 
-    marks = store(_marks(private.select("row", "text"), limits.reach))
+    marks = store(_marks(private.select("row", "text")))
     terms = marks.filter(F.col("kind").isNull())
-    risky = _disclosures(texts, marks, rows, limits.min_texts).filter(F.col("disclosure") >= limits.generalise)
+    risky = _disclosures(texts, private, marks, limits)
     removed = F.col("disclosure") >= limits.remove
     revealing = lookup(terms, store(risky), "term", "row").withColumns(
         {"kind": F.when(removed, REMOVED).otherwise(GENERALISED), "mask": F.when(removed, "").otherwise(F.col("mask"))}
@@ -131,11 +129,10 @@ def _matches(pattern: str) -> Column:
     return F.regexp_extract_all("text", F.lit(pattern), 0)
 
 
-def _marks(texts: DataFrame, reach: int) -> DataFrame:
+def _marks(texts: DataFrame) -> DataFrame:
     """One row per identifier and per term outside the identifiers, with its place in its text.
 
-    A term has a null ``kind``, and names the entities within reach in ``near``. ``covered`` is where the identifiers
-    that come before a mark end.
+    A term has a null ``kind``. ``covered`` is where the identifiers that come before a mark end.
     """
     identifiers = []
     for order, (kind, pattern, is_valid) in enumerate(IDENTIFIERS):
@@ -151,21 +148,16 @@ def _marks(texts: DataFrame, reach: int) -> DataFrame:
         return Window.partitionBy("row").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
     forward, backward = so_far("start", "order"), so_far(F.desc("start"), F.desc("order"))
-    entity = F.when(F.col("kind").isNotNull(), F.struct("start", "end", "entity"))
+    entity = F.when(F.col("kind").isNotNull(), F.struct("start", "end"))
     marks = stack(*identifiers, terms).withColumns(
         {
             "covered": F.coalesce(F.max(entity["end"]).over(forward), F.lit(0)),
-            "before": F.last(entity, ignorenulls=True).over(forward),
             "after": F.last(entity, ignorenulls=True).over(backward),
         }
     )
-    near = F.array(
-        F.when(F.col("start") - F.col("before.end") <= reach, F.col("before.entity")),
-        F.when(F.col("after.start") - F.col("end") <= reach, F.col("after.entity")),
-    )
     outside = (F.col("start") >= F.col("covered")) & (F.col("end") <= F.coalesce("after.start", "end"))
-    marks = marks.filter(F.col("kind").isNotNull() | outside).withColumn("near", F.array_compact(near))
-    return marks.select("row", "start", "end", "covered", "kind", "mask", "entity", "term", "near")
+    marks = marks.filter(F.col("kind").isNotNull() | outside)
+    return marks.select("row", "start", "end", "covered", "kind", "mask", "entity", "term")
 
 
 def _locate(texts: DataFrame, pattern: str) -> DataFrame:
@@ -181,21 +173,57 @@ def _term_hash(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
 
-def _disclosures(texts: DataFrame, marks: DataFrame, rows: DataFrame, min_texts: int) -> DataFrame:
-    """For each term with enough evidence, its greatest ``disclosure`` of any entity."""
-    entities = marks.filter(F.col("kind").isNotNull()).select("row", "entity").distinct().join(rows, "row")
-    entities = entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    pairs = marks.filter(F.col("kind").isNull()).select("row", "term", F.explode("near").alias("entity")).distinct()
-    pairs = pairs.join(rows, "row").groupBy("entity", "term")
-    pairs = pairs.agg(F.sum("copies").alias("together"), F.count_distinct("content").alias("texts"))
-    pairs = store(lookup(store(pairs.filter(F.col("texts") >= min_texts)), entities, "entity", "term"))
-    terms = texts.select(F.explode(F.array_distinct(F.transform(_matches(TERM), _term_hash))).alias("term"))
-    pairs = lookup(pairs, terms.groupBy("term").agg(F.count("*").alias("with_term")), "term", "entity")
+def _distinct_terms() -> Column:
+    return F.explode(F.array_distinct(F.transform(_matches(TERM), _term_hash))).alias("term")
+
+
+def _disclosures(texts: DataFrame, private: DataFrame, marks: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """The terms with enough evidence whose greatest ``disclosure`` of any entity is at least ``limits.generalise``.
+
+    A term occurs with every entity of its document, however far apart they are and even as part of an identifier.
+    Pairs are left out only where the document counts of their two sides already rule them out.
+    """
+    documents, with_term, with_entity = texts.count(), F.col("with_term"), F.col("with_entity")
+
+    def may_reveal(together: Column, holders: Column) -> Column:
+        # The limit solved for the joint count, rounded down so that no pair is lost to floating point.
+        return together >= F.floor(with_term * F.pow(holders / documents, max(1 - limits.generalise, 0)))
+
+    originals = private.groupBy("content").agg(F.min("row").alias("row"), F.sum("copies").alias("copies"))
+    entities = store(_entities(marks, originals.drop("content"), limits.min_texts))
+    holding = private.select("row", "text").join(entities.select("row", "copies").distinct(), "row")
+    terms = store(holding.select("row", "copies", _distinct_terms()))
+
+    # At best, one entity is in just those documents in which the term meets any entity.
+    with_any = F.col("with_any")
+    counts = terms.groupBy("term").agg(F.sum("copies").alias("with_any"), F.count("*").alias("texts"))
+    counts = counts.filter(F.col("texts") >= limits.min_texts).drop("texts")
+    counts = counts.join(texts.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term")), "term")
+    terms = store(lookup(terms, store(counts.filter(may_reveal(with_any, with_any))), "term", "row"))
+
+    pairs = lookup(terms, entities.drop("copies"), "row", "term")
+    pairs = pairs.filter(may_reveal(F.least(with_any, with_entity), with_entity))
+    pairs = pairs.groupBy("entity", "term", "with_entity", "with_term")
+    pairs = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
 
     # PMI = IC + log p(entity | term). An entity that every document holds has no information to disclose.
-    information = F.log(texts.count() / F.col("with_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
-    return pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    disclosure = 1 + F.try_divide(F.log(F.col("together") / with_term), F.log(documents / with_entity))
+    found = pairs.filter(F.col("texts") >= limits.min_texts).groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    return found.filter(F.col("disclosure") >= limits.generalise)
+
+
+def _entities(marks: DataFrame, originals: DataFrame, min_texts: int) -> DataFrame:
+    """One row per different text and entity that enough texts hold, with the entity's documents in ``with_entity``.
+
+    Every term discloses equally much of entities that are in the very same texts, so one of them stands for all.
+    That keeps a long list of addresses from being paired, entry by entry, with each of its terms.
+    """
+    held = store(marks.filter(F.col("kind").isNotNull()).select("row", "entity").distinct().join(originals, "row"))
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), F.bit_xor(F.xxhash64("row")).alias("places")
+    )
+    entities = entities.filter(F.col("texts") >= min_texts).groupBy("places", "with_entity")
+    return lookup(held, entities.agg(F.min("entity").alias("entity")).drop("places"), "entity", "row")
 
 
 def _masked(spans: Column) -> Column:

@@ -3,7 +3,9 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from tacit.llm.personal_data import DisclosureLimits, sanitise
 from tests.llm.corpora import documents, odd_rows, prose, with_columns
@@ -76,6 +78,55 @@ def test_terms_are_removed_or_generalised_by_their_disclosure(spark):
     assert changed(DisclosureLimits(generalise=town + 0.001))[97] == "the  of Harbourton: [EMAIL]"
 
 
+def test_a_name_far_from_its_identifier_is_removed(spark):
+    # The letters, the name and the address are made up for the test.
+    body = prose("letter", 60)
+    rows = [(n, f"{body} {n}") for n in range(20)] + [(20 + n, f"q@x.org {body} {n} Quillfeather") for n in range(2)]
+    found = sanitise(documents(spark, rows)).filter("clean_text != text").collect()
+    assert {row.doc_id: row.clean_text for row in found} == {20 + n: f"[EMAIL] {body} {n} " for n in range(2)}
+
+
+def plain_term_spans(rows, limits):
+    texts = [text or "" for _, text in rows]
+    identifiers = [plain_result(text)[0] for text in texts]
+    with_term, with_entity, greatest = defaultdict(set), defaultdict(set), defaultdict(float)
+    for at, text in enumerate(texts):
+        for term in re.findall(r"[^\W_]+", text.lower()):
+            with_term[term].add(at)
+        for kind, start, end in identifiers[at]:
+            with_entity[kind, text[start:end].lower()].add(at)
+    for term, ours in with_term.items():
+        for theirs in with_entity.values():
+            if len({texts[at] for at in ours & theirs}) >= limits.min_texts:
+                disclosure = 1 + math.log(len(ours & theirs) / len(ours)) / math.log(len(texts) / len(theirs))
+                greatest[term] = max(greatest[term], disclosure)
+    for (doc_id, _), text, spans in zip(rows, texts, identifiers):
+        for match in re.finditer(r"[^\W_]+", text if spans else ""):
+            outside = all(match.end() <= start or end <= match.start() for _, start, end in spans)
+            if outside and (disclosure := greatest[match[0].lower()]) >= limits.generalise:
+                yield doc_id, "removed" if disclosure >= limits.remove else "generalised", *match.span()
+
+
+@pytest.mark.parametrize("limits", [DisclosureLimits(), DisclosureLimits(generalise=0.6, remove=1, min_texts=1)])
+def test_revealing_terms_equal_a_count_of_all_pairs(spark, limits):
+    # All names and addresses are made up for the test.
+    draw, rows = random.Random(2), odd_rows("Name1 wrote to p1@x.org")
+    for n in range(400):
+        people = draw.sample(range(40), draw.choice([0, 0, 1, 4]))
+        parts = [f"p{p}@x.org" for p in people if draw.random() < 0.8] + [f"Name{p}" for p in people]
+        parts += [prose(n, 20), *(["10.0.0.1", "Gateway"] if n % 3 == 0 else [])]
+        rows.append((n, " ".join(draw.sample(parts, len(parts)))))
+    rows += [(500 + n, text) for n, (_, text) in enumerate(rows[-30:])]
+    # Other addresses stand between a name and its own, and one text has the name only inside the address.
+    rows += [(600 + n, f"marlow@x.org a{n}@x.org Marlow b{n}@x.org") for n in range(2)] + [(602, "marlow@x.org")]
+    rows += [(700 + n, " ".join(f"Member{m} m{m}@x.org" for m in range(n, 150))) for n in range(3)]
+    sanitised = sanitise(documents(spark, rows), limits).collect()
+    found = Counter((row.doc_id, *span[:3]) for row in sanitised for span in row.spans)
+    expected = Counter(plain_term_spans(rows, limits))
+    assert {kind for _, kind, _, _ in expected} == {"generalised", "removed"}
+    assert {span: count for span, count in found.items() if span[1] not in PLAIN_RULES} == expected
+
+
 def test_clashing_columns_are_replaced_and_others_pass(spark):
     row = sanitise(with_columns(documents(spark, [(1, "at 10.0.0.1")]), "spans", "row", "kind", "content")).first()
     assert (row.spans[0][:3], row.clean_text, row.row, row.kind) == (("ip", 3, 11), "at [IP]", "row", "kind")
