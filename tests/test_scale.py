@@ -1,12 +1,13 @@
 """What a cluster asks of the jobs: bounded blocks, retries, checked broadcasts and pruned scans."""
 
+import time
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 
 from tacit import BASELINE
 from tacit.frames import broadcast_if_small
@@ -127,3 +128,22 @@ def test_scans_read_only_the_columns_and_rows_that_they_need(spark, sample_dir,
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, capsys):
     assert "TakeOrderedAndProject" in physical_plan(ingest.earliest_events(spark, sample_dir), capsys)
     assert "row_number(), 10, Partial" in physical_plan(reports.trial_leaderboard(spark, sample_dir), capsys)
+
+
+def test_half_sweeps_leave_no_shuffle_files_behind(spark):
+    def shuffle_files():
+        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*.data"))
+
+    pairs = spark.range(2_000).selectExpr("id % 50 as user_id", "id div 50 as item_id")
+    model = new_model(pairs, {0: replace(BASELINE, factors=2)})
+    users, items = distribute(model).values()
+    still_in_use = pairs.repartition(2)
+    still_in_use.collect()
+    earlier = shuffle_files()
+    for _ in range(3):
+        users = sweep.half_sweep(users, items, model.trials)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert earlier and not shuffle_files() - earlier
+    assert users.blocks.count() == users.block_count
