@@ -147,3 +147,22 @@ def test_half_sweeps_leave_no_shuffle_files_behind(spark):
         time.sleep(0.1)
     assert earlier and not shuffle_files() - earlier
     assert users.blocks.count() == users.block_count
+
+
+def scattered_pairs(spark, count):
+    """Pairs of 300 users and 300 items, so that every vector is read by nearly every block."""
+    ends = "pmod(xxhash64(id), 300) as user_id", "pmod(xxhash64(id, 1), 300) as item_id"
+    return spark.range(count).selectExpr(*ends).distinct()
+
+
+def test_trials_shuffle_no_more_together_than_one_by_one(spark, configure, tmp_path):
+    configure({"spark.tacit.block_links": 2_000})
+
+    def shuffled(count):
+        trials = {n: replace(BASELINE, factors=16, seed=n) for n in range(count)}
+        users, items = distribute(new_model(scattered_pairs(spark, 6_000), trials)).values()
+        with traffic(spark, tmp_path) as moved:
+            sweep.half_sweep(users, items, trials)
+        return moved["shuffled_bytes"]
+
+    assert shuffled(8) <= 8 * shuffled(1)
