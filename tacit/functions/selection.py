@@ -36,6 +36,15 @@ def pair_scores(users: np.ndarray, items: np.ndarray) -> np.ndarray:
     return np.einsum("nk,nk->n", users, items)
 
 
+def scores_at(users: np.ndarray, items: np.ndarray, pairs: IndexPairs) -> np.ndarray:
+    """``pair_scores`` of the rows with these indexes, of which only a batch is copied at a time."""
+    scores, size = np.empty(len(pairs[0])), max(1, BATCH_CELLS // users.shape[1])
+    for first in range(0, len(scores), size):
+        batch = slice(first, first + size)
+        scores[batch] = pair_scores(users[pairs[0][batch]], items[pairs[1][batch]])
+    return scores
+
+
 def top_unseen(
     users: np.ndarray,
     items: np.ndarray,

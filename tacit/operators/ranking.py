@@ -13,8 +13,10 @@ and seen pairs name the step ``since`` which they count, so nothing is copied pe
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tacit.frames import Counted, broadcast_if_small, counted, local_frame, measure, spill, stack
 from tacit.functions.arrays import positions, run_bounds, unpacked, vector_column
-from tacit.functions.selection import pair_scores, quantum, rank_keys, top_unseen
+from tacit.functions.selection import quantum, rank_keys, scores_at, top_unseen
 from tacit.functions.vectors import norm
 from tacit.joins import lookup_sized
 from tacit.operators.groups import apply_to_groups, copied, pack_rows
@@ -55,6 +57,9 @@ MIN_GROUP_SCORES = 5_000_000
 # List entries, and seen items, that a shard may hold per user on average.
 ENTRIES_PER_USER = 100
 
+# List entries that a task finishes at a time.
+SLICE_ENTRIES = 100_000
+
 
 @dataclass(frozen=True)
 class Catalogue:
@@ -227,8 +232,8 @@ def merge_lists(lists: DataFrame) -> DataFrame:
     return merged.selectExpr(*SEEKER_COLUMNS, "slice(sort_array(entries), 1, k) as best").where(f"{BAR} <= ceiling")
 
 
-def score_group(decimals: int | None, rows: pa.Table) -> pa.Table:
-    """Inside a task: the group's seekers, each with the list ``best`` of the group's candidates.
+def score_group(decimals: int | None, rows: pa.Table) -> Iterator[pa.Table]:
+    """Inside a task: the group's seekers, a slice at a time, each with the list ``best`` of the group's candidates.
 
     The rows hold, packed, the seeker columns, ``(item_id, item_vec)`` and ``(seen_user, seen_item)``. The latter
     two may have an ``item_since`` and a ``seen_since``.
@@ -244,25 +249,31 @@ def score_group(decimals: int | None, rows: pa.Table) -> pa.Table:
         for name, like in (("item_since", item_ids), ("seen_since", seen_users))
     )
 
-    by_id, found = np.lexsort((item_since, item_ids)), [np.empty((2, 0), int)]
+    def listed(some: np.ndarray, owner: np.ndarray, pick: np.ndarray) -> pa.Table:
+        scores = scores_at(users, items, (some[owner], pick))
+        keys = rank_keys(scores, decimals)
+        entries = pa.StructArray.from_arrays([-keys, item_ids[pick], scores], ["cost", "item_id", "score"])
+        offsets = owner.searchsorted(np.arange(len(some) + 1)).astype(np.int32)
+        trial = np.full(len(some), rows["trial"][0].as_py())
+        columns = trial, steps[some], ids[some], vector_column(users[some]), k[some], floor[some], ceiling[some]
+        lists = pa.table([*columns, pa.ListArray.from_arrays(offsets, entries)], names=[*SEEKER_COLUMNS, "best"])
+
+        # The first tile passes on everyone who is still in the running; a later one only what it found.
+        if rows["tile"][0].as_py() == 0:
+            return lists.filter(np.bincount(owner[keys > ceiling[some[owner]]], minlength=len(some)) < k[some])
+        return lists.filter(np.diff(offsets) > 0)
+
+    by_id = np.lexsort((item_since, item_ids))
     for step in np.unique(steps):
         now, reached = np.flatnonzero(steps == step), by_id[item_since[by_id] <= step]
+        now = now[k[now].argsort(kind="stable")]
         latest = reached[run_bounds(item_ids[reached])[1:] - 1]
         seen = np.stack([positions(seen_users, ids[now]), positions(seen_items, item_ids[latest])])
         seen = seen[:, (seen >= 0).all(axis=0) & (seen_since <= step)]
-        owner, pick = top_unseen(users[now], items[latest], k[now], tuple(seen), floor[now], ceiling[now], decimals)
-        found.append(np.stack([now[owner], latest[pick]]))
-    found = np.hstack(found)
-    owner, pick = found[:, found[0].argsort(kind="stable")]
-
-    scores = pair_scores(users[owner], items[pick])
-    keys = rank_keys(scores, decimals)
-    entries = pa.StructArray.from_arrays([-keys, item_ids[pick], scores], ["cost", "item_id", "score"])
-    offsets = owner.searchsorted(np.arange(len(ids) + 1)).astype(np.int32)
-    columns = np.full(len(ids), rows["trial"][0].as_py()), steps, ids, vector_column(users), k, floor, ceiling
-    lists = pa.table([*columns, pa.ListArray.from_arrays(offsets, entries)], names=[*SEEKER_COLUMNS, "best"])
-
-    # The first tile passes on everyone who is still in the running; a later one only what it found.
-    if rows["tile"][0].as_py() == 0:
-        return lists.filter(np.bincount(owner[keys > ceiling[owner]], minlength=len(ids)) < k)
-    return lists.filter(np.diff(offsets) > 0)
+        seen, candidates = seen[:, seen[0].argsort()], items[latest]
+        wanted = np.minimum(k[now], len(latest)).cumsum(dtype=np.int64)
+        for first, stop in pairwise(run_bounds(wanted // SLICE_ENTRIES)):
+            some, (seers, hidden) = now[first:stop], seen[:, slice(*seen[0].searchsorted([first, stop]))]
+            limits = floor[some], ceiling[some], decimals
+            owner, pick = top_unseen(users[some], candidates, k[some], (seers - first, hidden), *limits)
+            yield listed(some, owner, latest[pick])

@@ -1,6 +1,9 @@
 """Top lists against sorting every score."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +11,7 @@ from hypothesis import strategies as st
 from tacit.frames import local_frame
 from tacit.functions.selection import pair_scores, rank_keys, top_unseen
 from tacit.operators.interactions import PAIR
-from tacit.operators.ranking import recommend
+from tacit.operators.ranking import recommend, score_group
 from tacit.plans import evaluation, serving
 from tests.brute_force import pairs_of
 from tests.compare import assert_same_rows, table_rows
@@ -88,3 +91,20 @@ def test_shortlists_serve_everyone_and_find_most_top_items_whatever_the_sizing(s
 def test_the_cheap_check_ranks_every_event(spark, larger_dir):
     exact = evaluation.ranking_metrics(spark, larger_dir, [10]).drop("k", "hits").collect()
     assert_same_rows(evaluation.approx_ranking_metrics(spark, larger_dir).collect(), exact)
+
+
+def test_long_lists_of_a_whole_shard_are_made_in_little_memory():
+    rng, count = np.random.default_rng(2), 20_000
+    users, items, nothing = rng.normal(size=(count, 12)), rng.normal(size=(150, 12)), np.empty(0, np.int64)
+    cells = {"id": np.arange(count), "step": np.zeros(count, np.int32), "k": np.full(count, 100, np.int32)}
+    cells |= {"vec": users, "floor": np.full(count, -np.inf), "ceiling": np.full(count, np.inf)}
+    cells |= {"item_id": np.arange(150), "item_vec": items, "seen_user": nothing, "seen_item": nothing}
+    rows = pa.table({"trial": [0], "tile": [0]} | {name: [values.tobytes()] for name, values in cells.items()})
+    tracemalloc.start()
+    try:
+        firsts = [lists["best"].combine_chunks().flatten()[::100].field("item_id") for lists in score_group(None, rows)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40_000_000
+    assert np.concatenate(firsts).tolist() == (users @ items.T).argmax(axis=1).tolist()
