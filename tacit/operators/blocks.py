@@ -22,13 +22,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tacit.frames import Counted, broadcast_if_small, materialize, measure, parse_schema, spill, stack
-from tacit.functions.arrays import dump_arrays, load_arrays, positions, run_bounds, unpacked, vector_column
-from tacit.operators.groups import GroupFunction, apply_to_groups, pack_rows, rows_by
+from tacit.functions.arrays import dense_ranks, dump_arrays, load_arrays, positions, run_bounds, unpacked, vector_column
+from tacit.operators.groups import GroupFunction, apply_to_groups, pack_rows
 from tacit.operators.interactions import OPPOSITE, SIDES
 from tacit.operators.model import Model, Trials
 from tacit.operators.moments import Moments, moment_cells, sum_cells, total_moments
@@ -60,7 +61,7 @@ class Members(NamedTuple):
     since: np.ndarray
     moved: np.ndarray
 
-    def at(self, places: np.ndarray) -> Members:
+    def at(self, places: np.ndarray | slice) -> Members:
         """Some of the members."""
         return Members(*(column[places] for column in self))
 
@@ -118,7 +119,7 @@ class Side:
 
 def distribute(model: Model) -> dict[str, Side]:
     """Cut both sides of a whole model into blocks."""
-    pairs = model.pairs.withColumn("step", F.lit(0))
+    pairs = model.pairs
     find_hot = (partial(_hot_ids, pairs, side, model.count(OPPOSITE[side])) for side in SIDES)
     pair_count, *found = concurrently(pairs.count, *find_hot)
     hot = dict(zip(SIDES, found))
@@ -129,7 +130,7 @@ def distribute(model: Model) -> dict[str, Side]:
     def build(side: str) -> Side:
         lists = _list_rows(pairs, side, f"{OPPOSITE[side]}_block as reader")
         # A block learns who reads a member from the member's list, which it lacks for a hot id.
-        reads = lists.where("home >= 0").selectExpr("step", "home as block", "owner as read_id", "reader as read_by")
+        reads = lists.where("home >= 0").selectExpr("home as block", "owner as read_id", "reader as read_by")
         links = [lists, reads.distinct()] if hot[side] else [lists]
         built = _build(model.side(side).withColumn("since", F.lit(0)), links, model.trials, block_count, whole=True)
         return _side(*keep_blocks(built, model.trials, block_count), block_count, bool(hot[side]))
@@ -142,21 +143,23 @@ def distribute_steps(
 ) -> dict[str, Side]:
     """Cut what some steps need into blocks, stored so that a step reads only its own. The sides have no moments.
 
-    By side, ``links`` has ``(step, user_id, item_id, fresh)`` for the pairs of the ids that move in each step, and
-    ``vectors`` those that the other side's links mention, with the step ``since`` which they exist.
+    By side, ``links`` has ``(steps, user_id, item_id, fresh)`` for the pairs of the ids that move. ``steps`` has a bit
+    for each step that needs the pair, so a pair is shuffled once for all of them. ``vectors`` has those that the
+    other side's links mention, with the step ``since`` which they exist.
     """
     spark = vectors[SIDES[0]].sparkSession
     hot = dict(zip(SIDES, concurrently(*(partial(_hot_ids, links[s].rows, s, links[s].total) for s in SIDES))))
     load = max(links[side].total for side in SIDES)
-    block_count = _block_count(spark, load, trials, steps)
+    block_count = _block_count(spark, load, trials)
     # Rereading one block's worth of other steps costs less than opening a step's own files.
-    by_step = steps > 1 and load > Sizing.of(spark).block_links
+    by_step = steps > 1 and load * steps * len(trials) > Sizing.of(spark).block_links
     addressed = {side: _address(links[side].rows, side, hot[side], block_count) for side in SIDES}
 
     def build(side: str) -> Side:
         other, home = OPPOSITE[side], f"{_home(f'{side}_id', block_count)} as block"
-        reads = addressed[other].selectExpr("step", home, f"{side}_id as read_id", f"{other}_block as read_by")
-        built = _build(vectors[side], [_list_rows(addressed[side], side), reads], trials, block_count, whole=False)
+        read = f"{side}_id as read_id", f"{other}_block as read_by", "steps as read_steps"
+        rows = [_list_rows(addressed[side], side, "steps"), addressed[other].selectExpr(home, *read)]
+        built = _build(vectors[side], rows, trials, block_count, whole=False)
         stored = spill(built, partition_by="step") if by_step else materialize(built)
         return _side(stored, {}, block_count, bool(hot[side]))
 
@@ -168,9 +171,9 @@ def vectors_of(blocks: DataFrame, column: str = "members") -> DataFrame:
     return blocks.select("trial", "step", column).mapInArrow(_member_rows, parse_schema(VECTOR_SCHEMA))
 
 
-def by_block(rows: DataFrame, block_count: int, function: GroupFunction, schema: str, part: str = "trial") -> DataFrame:
-    """Apply ``function`` to the rows of each ``block`` and ``part``. Rows whose part is null are shared by all."""
-    return apply_to_groups(rows, block_count, function, schema, "block", part)
+def by_block(rows: DataFrame, block_count: int, function: GroupFunction, schema: str) -> DataFrame:
+    """Apply ``function`` to the rows of each ``block`` and ``trial``. Rows whose trial is null are shared by all."""
+    return apply_to_groups(rows, block_count, function, schema, "block", "trial")
 
 
 def keep_blocks(blocks: DataFrame, trials: Trials, block_count: int) -> tuple[DataFrame, dict[int, Moments]]:
@@ -186,10 +189,10 @@ def keep_blocks(blocks: DataFrame, trials: Trials, block_count: int) -> tuple[Da
     return blocks, {trial: totals[trial,] for trial in trials}
 
 
-def _block_count(spark: SparkSession, load: int, trials: Trials, steps: int = 1) -> int:
-    """Blocks for so many pairs and vectors: enough to bound each, and to keep the cores busy in every step."""
+def _block_count(spark: SparkSession, load: int, trials: Trials) -> int:
+    """Blocks for so many pairs and vectors: enough to bound each, and to keep the cores busy."""
     width = max(1, max(settings.factors for settings in trials.values()) / BLOCK_FACTORS)
-    busy_cores = min(cores(spark), load * width * len(trials) / steps / MIN_BLOCK_LINKS)
+    busy_cores = min(cores(spark), load * width * len(trials) / MIN_BLOCK_LINKS)
     return math.ceil(max(load * width / Sizing.of(spark).block_links, busy_cores, 2))
 
 
@@ -221,16 +224,17 @@ def _address(pairs: DataFrame, side: str, hot: Counted | None, block_count: int)
 
 def _list_rows(pairs: DataFrame, side: str, *more: str) -> DataFrame:
     ends = f"{side}_id as owner", f"{side}_home as home", f"{OPPOSITE[side]}_id as neighbour"
-    return pairs.selectExpr("step", f"{side}_block as block", *ends, "int(fresh) as fresh", *more)
+    return pairs.selectExpr(f"{side}_block as block", *ends, "int(fresh) as fresh", *more)
 
 
 def _build(vectors: DataFrame, links: list[DataFrame], trials: Trials, block_count: int, whole: bool) -> DataFrame:
     """Rows of structure, whose ``trial`` is null, and of members. ``links`` are list rows, then rows of reads."""
     members = vectors.selectExpr("trial", f"{_home('id', block_count)} as block", "id", "vec", "c", "since")
-    packed = (pack_rows(rows, ["step", "block"], drop_repeats="read_id" in rows.columns) for rows in links)
+    packed = (pack_rows(rows, ["block"], drop_repeats="read_id" in rows.columns) for rows in links)
     factors = {trial: settings.factors for trial, settings in trials.items()}
     build = partial(_build_block, factors, whole, to_arrow_schema(parse_schema(_BUILT_SCHEMA)))
-    return by_block(stack(pack_rows(members, ["trial", "block"]), *packed), block_count, build, _BUILT_SCHEMA, "0")
+    rows = stack(pack_rows(members, ["trial", "block"]), *packed)
+    return apply_to_groups(rows, block_count, build, _BUILT_SCHEMA, "block")
 
 
 def _side(built: DataFrame, moments: Mapping[int, Moments], block_count: int, paged: bool) -> Side:
@@ -238,22 +242,35 @@ def _side(built: DataFrame, moments: Mapping[int, Moments], block_count: int, pa
     return Side(built.where("trial is not null").drop("lists", "routes"), structure, moments, block_count, paged)
 
 
-def _build_block(factors: Mapping[int, int], whole: bool, schema: pa.Schema, rows: pa.Table) -> pa.Table:
+def _build_block(factors: Mapping[int, int], whole: bool, schema: pa.Schema, rows: pa.Table) -> Iterator[pa.Table]:
     """A block's rows for each step. Unless the model is ``whole``, a step gets only the members that are read."""
-    of_trial, of_step = rows_by(rows, "trial"), rows_by(rows, "step")
-    members = {trial: _members(of_trial.get(trial, rows[:0]), length) for trial, length in factors.items()}
-    ids, built = members[min(members)].ids, []
-    for step, links in (of_step or {0: rows[:0]}).items():
-        senders, readers = _reads(links)
-        needed = np.arange(len(ids)) if whole else np.unique(positions(senders, ids))
+
+    def members(trial: int) -> Members:
+        own = rows.select(["id", "vec", "c", "since"]).filter(pc.equal(rows["trial"], trial))
+        return _members(own, factors[trial])
+
+    ids = members(min(factors)).ids
+    for step, listed, read in [(0, slice(None), slice(None))] if whole else _steps(rows):
         labels = {"block": rows["block"][0].as_py(), "step": step}
-        routes = _routes(positions(senders, ids[needed]), readers)
-        built.append(labels | {"lists": dump_arrays(_lists(links)), "routes": dump_arrays(routes)})
-        for trial in members:
-            some = members[trial].at(needed)
-            cells = moment_cells(some.vectors, some.c) if whole else None
-            built.append(labels | {"trial": trial, "turn": 0, "members": dump_arrays(some), "cells": cells})
-    return pa.Table.from_pylist(built, schema)
+        routes, needed = _routes(*_reads(rows, read), ids), slice(None)
+        if not whole:
+            needed, places = dense_ranks(routes.members)
+            routes = routes._replace(members=places)
+        structure = {"lists": dump_arrays(_lists(rows, listed)), "routes": dump_arrays(routes)}
+        yield pa.Table.from_pylist([labels | structure], schema)
+        for trial in factors:
+            some = members(trial).at(needed)
+            state = {"members": dump_arrays(some), "cells": moment_cells(some.vectors, some.c) if whole else None}
+            yield pa.Table.from_pylist([labels | {"trial": trial, "turn": 0} | state], schema)
+
+
+def _steps(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each step in which a block has a part, with which of its pairs and which of its reads the step needs."""
+    listed, read = unpacked(rows["steps"], np.int32), unpacked(rows["read_steps"], np.int32)
+    steps = int(np.bitwise_or.reduce(listed) | np.bitwise_or.reduce(read))
+    for step in range(steps.bit_length()):
+        if bit := steps & (1 << step):
+            yield step, (listed & bit) > 0, (read & bit) > 0
 
 
 def _members(rows: pa.Table, factors: int) -> Members:
@@ -262,17 +279,25 @@ def _members(rows: pa.Table, factors: int) -> Members:
     return Members(ids, vectors, unpacked(rows["c"]), since, np.zeros(len(ids), bool)).at(ids.argsort())
 
 
-def _lists(rows: pa.Table) -> Lists:
-    owners, owner = np.unique(unpacked(rows["owner"], np.int64), return_inverse=True)
-    _, neighbour = np.unique(unpacked(rows["neighbour"], np.int64), return_inverse=True)
-    pairs, pair = np.unique(owner << 32 | neighbour, return_inverse=True)
-    homes, fresh = np.empty(len(owners), np.int32), np.zeros(len(pairs), bool)
-    homes[owner] = unpacked(rows["home"], np.int32)
-    fresh[pair[unpacked(rows["fresh"], np.int32) > 0]] = True
-    return Lists(owners, homes, np.bincount(pairs >> 32), pairs.astype(np.int32), fresh)
-
-
-def _reads(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _lists(rows: pa.Table, wanted: np.ndarray | slice) -> Lists:
+    owners, owner = dense_ranks(unpacked(rows["owner"], np.int64)[wanted])
+    homes = np.empty(len(owners), np.int32)
+    homes[owner] = unpacked(rows["home"], np.int32)[wanted]
+    # The lowest bit tells whether a pair is fresh, so the last of its copies is fresh if any is.
+    keys = owner.astype(np.int64) << 32
+    keys |= dense_ranks(unpacked(rows["neighbour"], np.int64)[wanted])[1]
+    keys <<= 1
+    keys |= unpacked(rows["fresh"], np.int32)[wanted] > 0
+    keys.sort()
+    fresh = (keys & 1).astype(bool)
+    keys >>= 1
+    is_last = np.ones(len(keys), bool)
+    is_last[:-1] = keys[1:] != keys[:-1]
+    keys = keys[is_last]
+    return Lists(owners, homes, np.bincount(keys >> 32), keys.astype(np.int32), fresh[is_last])
+
+
+def _reads(rows: pa.Table, wanted: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
     """Ids of members and the blocks that read them, from the lists that name their readers and from rows of reads."""
     senders, readers = [], []
     if "reader" in rows.column_names:
@@ -280,13 +305,15 @@ def _reads(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         senders.append(unpacked(rows["owner"], np.int64)[whole])
         readers.append(unpacked(rows["reader"], np.int32)[whole])
     if "read_id" in rows.column_names:
-        senders.append(unpacked(rows["read_id"], np.int64))
-        readers.append(unpacked(rows["read_by"], np.int32))
+        senders.append(unpacked(rows["read_id"], np.int64)[wanted])
+        readers.append(unpacked(rows["read_by"], np.int32)[wanted])
     return np.concatenate(senders), np.concatenate(readers)
 
 
-def _routes(members: np.ndarray, readers: np.ndarray) -> Routes:
-    routes = np.sort(readers.astype(np.int64) << 32 | members)
+def _routes(senders: np.ndarray, readers: np.ndarray, ids: np.ndarray) -> Routes:
+    routes = readers.astype(np.int64) << 32
+    routes |= positions(senders, ids)
+    routes.sort()
     routes = routes[run_bounds(routes)[:-1]]
     return Routes((routes >> 32).astype(np.int32), routes.astype(np.int32))
 

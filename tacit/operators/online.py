@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import Counted, broadcast_if_small, counted, materialize, measure, sql_array, stack
+from tacit.frames import Counted, broadcast_if_small, counted, materialize, sql_array, stack
 from tacit.functions.vectors import dot
 from tacit.joins import lookup_sized
 from tacit.operators.blocks import Side, distribute_steps, vectors_of
@@ -33,7 +33,7 @@ from tacit.threads import concurrently
 # What becomes of ids that the model does not know: they start at random or at zero, or their events are dropped.
 RANDOM, ZERO, IGNORED = "random", "zero", "ignored"
 
-# The neighbourhoods of this many batches are looked up in the model together.
+# The neighbourhoods of this many batches are looked up in the model together. Each takes one bit of an int.
 STRETCH_BATCHES = 16
 
 # By side and trial, the moments of all vectors of a model.
@@ -247,15 +247,13 @@ def _learn_stretch(
 
 
 def _lists_of_movers(model: Model, pairs: Counted, side: str) -> Counted:
-    """The pairs of the ids that move, with the ``steps`` in which each is needed. All those needs are counted."""
+    """The pairs of the ids that move, each with one bit in ``steps`` for every step that needs it."""
     key = f"{side}_id"
-    movers = pairs.rows.groupBy(key).agg(F.collect_set("step").alias("steps"))
+    movers = pairs.rows.groupBy(key).agg(F.expr("bit_or(shiftleft(1, step)) as steps"))
     known = model.pairs_near(side, pairs.rows.select(key)).selectExpr(*PAIR, "fresh", "0 as since")
     candidates = known.union(pairs.rows.selectExpr(*PAIR, "true", "step"))
     lists = lookup_sized(candidates, movers, pairs.total, key, f"{OPPOSITE[side]}_id")
-    lists = lists.withColumn("steps", F.expr("filter(steps, step -> step >= since)"))
-    lists, size = measure(lists, links=F.sum(F.size("steps")))
-    return Counted(lists, size["links"])
+    return counted(lists.withColumn("steps", F.expr("shiftleft(shiftright(steps, since), since)")))
 
 
 def _distribute(
@@ -269,8 +267,7 @@ def _distribute(
         return stack(known, newcomers[side]) if side in newcomers else known
 
     vectors = dict(zip(SIDES, concurrently(*(partial(read_vectors, side) for side in SIDES))))
-    links = {side: Counted(rows.withColumn("step", F.explode("steps")), total) for side, (rows, total) in lists.items()}
-    return distribute_steps(links, vectors, model.trials, steps)
+    return distribute_steps(lists, vectors, model.trials, steps)
 
 
 def _newcomers(model: Model, events: DataFrame, pairs: Counted, side: str, new_ids: str) -> Counted:

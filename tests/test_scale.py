@@ -19,7 +19,7 @@ from tacit.operators.groups import copied
 from tacit.operators.interactions import OPPOSITE
 from tacit.operators.model import Model, new_model
 from tacit.operators.neighbours import neighbour_pages
-from tacit.operators.online import learn
+from tacit.operators.online import IGNORED, learn, replay
 from tacit.operators.training import iterate
 from tacit.plans import ingest, matrix, reports
 from tacit.plans.inputs import read_stored_model
@@ -166,3 +166,17 @@ def test_trials_shuffle_no_more_together_than_one_by_one(spark, configure, tmp_p
         return moved["shuffled_bytes"]
 
     assert shuffled(8) <= 8 * shuffled(1)
+
+
+def test_a_pair_is_shuffled_once_for_all_batches_that_need_it(spark, configure, tmp_path):
+    configure({"spark.tacit.block_links": 20_000})
+    model = new_model(scattered_pairs(spark, 40_000), {0: replace(BASELINE, factors=2)})
+
+    def shuffled_for_first_of(batches):
+        ends = "id % 300 as user_id", "id % 300 as item_id"
+        events = spark.range(batches * 300).selectExpr("id div 300 as batch", "id as arrival", *ends)
+        with traffic(spark, tmp_path) as moved:
+            next(replay(model, events, IGNORED))
+        return moved["shuffled_bytes"]
+
+    assert shuffled_for_first_of(8) < 1.5 * shuffled_for_first_of(1)
