@@ -47,7 +47,7 @@ VECTOR_SCHEMA = "trial int, step int, id bigint, vec array<double>, c double, si
 MIN_BLOCK_LINKS = 50_000
 
 # Blocks get fewer pairs if the vectors of a trial are longer than this. A task holds one trial at a time.
-BLOCK_FACTORS = 32
+BLOCK_FACTORS = 16
 
 _BUILT_SCHEMA = f"{BLOCK_SCHEMA}, lists binary, routes binary"
 

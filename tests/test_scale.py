@@ -13,7 +13,7 @@ from tacit import BASELINE
 from tacit.frames import broadcast_if_small
 from tacit.functions.arrays import load_arrays
 from tacit.operators import sweep
-from tacit.operators.blocks import Lists, by_block, distribute
+from tacit.operators.blocks import Lists, _block_count, by_block, distribute
 from tacit.operators.evaluation import with_scores
 from tacit.operators.groups import copied
 from tacit.operators.interactions import OPPOSITE
@@ -23,7 +23,7 @@ from tacit.operators.online import IGNORED, learn, replay
 from tacit.operators.training import iterate
 from tacit.plans import ingest, matrix, reports
 from tacit.plans.inputs import read_stored_model
-from tacit.session import scratch_root
+from tacit.session import cores, scratch_root
 from tests.brute_force import DenseModel
 from tests.traffic import traffic
 
@@ -180,3 +180,9 @@ def test_a_pair_is_shuffled_once_for_all_batches_that_need_it(spark, configure,
         return moved["shuffled_bytes"]
 
     assert shuffled_for_first_of(8) < 1.5 * shuffled_for_first_of(1)
+
+
+def test_short_vectors_travel_once_per_core_up_to_millions_of_pairs_each(spark):
+    blocks = max(2, cores(spark))
+    assert _block_count(spark, 2_500_000 * blocks, {0: BASELINE}) == blocks
+    assert _block_count(spark, 2_500_000 * blocks, {0: replace(BASELINE, factors=128)}) > 6 * blocks
