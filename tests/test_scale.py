@@ -1,21 +1,23 @@
 """What a cluster asks of the jobs: bounded blocks, retries, checked broadcasts and pruned scans."""
 
+import re
 import time
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark import SparkFiles, TaskContext
 
 from tacit import BASELINE
 from tacit.frames import broadcast_if_small
-from tacit.functions.arrays import load_arrays
+from tacit.functions.arrays import load_arrays, unpacked
 from tacit.operators import sweep
 from tacit.operators.blocks import Lists, _block_count, by_block, distribute
 from tacit.operators.evaluation import with_scores
-from tacit.operators.groups import copied
+from tacit.operators.groups import copied, pack_rows
 from tacit.operators.interactions import OPPOSITE
 from tacit.operators.model import Model, new_model
 from tacit.operators.neighbours import neighbour_pages
@@ -186,3 +188,12 @@ def test_short_vectors_travel_once_per_core_up_to_millions_of_pairs_each(spark):
     blocks = max(2, cores(spark))
     assert _block_count(spark, 2_500_000 * blocks, {0: BASELINE}) == blocks
     assert _block_count(spark, 2_500_000 * blocks, {0: replace(BASELINE, factors=128)}) > 6 * blocks
+
+
+def test_integers_reach_python_as_one_column_and_keep_their_widths(spark, capsys):
+    rows = spark.range(5, numPartitions=1).selectExpr("0 as block", f"{2**63 - 1} - id as wide", "int(-id) as narrow")
+    cells = pack_rows(rows, ["block"])
+    assert re.search(r"MapInArrow\nInput \[1\]", physical_plan(cells, capsys))
+    table = cells.toArrow()
+    assert unpacked(table["wide"], np.int64).tolist() == [2**63 - 1 - n for n in range(5)]
+    assert unpacked(table["narrow"], np.int32).tolist() == [0, -1, -2, -3, -4]
