@@ -71,6 +71,7 @@ def test_terms_are_removed_or_generalised_by_their_disclosure(spark):
         return {row.doc_id: row.clean_text for row in found.collect()}
 
     assert changed(DisclosureLimits(generalise=town - 0.001)) == {
+        96: "the [NAME] ferry",
         97: "the  of [NAME]: [EMAIL]",
         98: "[EMAIL], the [NAME]  once",
         99: "the hapax [EMAIL]",
@@ -86,6 +87,19 @@ def test_a_name_far_from_its_identifier_is_removed(spark):
     assert {row.doc_id: row.clean_text for row in found} == {20 + n: f"[EMAIL] {body} {n} " for n in range(2)}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_a_revealing_name_is_masked_in_documents_without_an_identifier(spark, configure, broadcast_rows):
+    # The name and the address are made up for the test.
+    configure({"spark.tacit.broadcast_rows": broadcast_rows})
+    rows = [(n, f"ask {n}") for n in range(200)] + [(200 + n, f"Quillfeather q@x.org {n}") for n in range(12)]
+    rows += [(doc_id, "ask Quillfeather") for doc_id in (300, 300, None)]
+    found = sanitise(documents(spark, rows)).filter("text like 'ask%' and clean_text != text").collect()
+    assert Counter((row.doc_id, row.clean_text, *(span[:3] for span in row.spans)) for row in found) == {
+        (300, "ask [NAME]", ("generalised", 4, 16)): 2,
+        (None, "ask [NAME]", ("generalised", 4, 16)): 1,
+    }
+
+
 def plain_term_spans(rows, limits):
     texts = [text or "" for _, text in rows]
     identifiers = [plain_result(text)[0] for text in texts]
@@ -101,7 +115,7 @@ def plain_term_spans(rows, limits):
                 disclosure = 1 + math.log(len(ours & theirs) / len(ours)) / math.log(len(texts) / len(theirs))
                 greatest[term] = max(greatest[term], disclosure)
     for (doc_id, _), text, spans in zip(rows, texts, identifiers):
-        for match in re.finditer(r"[^\W_]+", text if spans else ""):
+        for match in re.finditer(r"[^\W_]+", text):
             outside = all(match.end() <= start or end <= match.start() for _, start, end in spans)
             if outside and (disclosure := greatest[match[0].lower()]) >= limits.generalise:
                 yield doc_id, "removed" if disclosure >= limits.remove else "generalised", *match.span()
