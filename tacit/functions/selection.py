@@ -100,7 +100,7 @@ def _best_items(
         active = np.flatnonzero((np.minimum(bound, ceiling) >= bar) & ~settled)
         for rows, scores in _unseen_scores(users, items, active, strip, seen):
             at, columns = _contenders(users[rows], items[strip], scores, bar[rows], slack[rows], k, decimals)
-            found = rank_keys(pair_scores(users[rows[at]], items[strip[columns]]), decimals)
+            found = rank_keys(scores_at(users, items, (rows[at], strip[columns])), decimals)
             _merge(keys, best, rows[at], strip[columns], found)
     return best
 
