@@ -6,7 +6,8 @@ row per trial, and only those are ever written again. So the pairs are sorted on
 block that needs it, not once per pair.
 
 The list of a hot id is salted into *pages* that lie in different blocks. An item with a third of all
-pairs is therefore worked on by as many tasks as it needs.
+pairs is therefore worked on by as many tasks as it needs. Hot ids are updated last, so from then on a block
+has their vectors in a second row.
 
 Online learning goes in *steps*, one per batch. Each step has its own structure and vectors, which hold only the
 lists of the ids that move in it and the vectors that those lists read.
@@ -65,6 +66,11 @@ class Members(NamedTuple):
         """Some of the members."""
         return Members(*(column[places] for column in self))
 
+    def merged(self, others: Members) -> Members:
+        """These members and the others, ascending."""
+        places = self.ids.searchsorted(others.ids)
+        return Members(*(np.insert(ours, places, theirs, axis=0) for ours, theirs in zip(self, others)))
+
 
 class Lists(NamedTuple):
     """A block's neighbour lists, laid end to end.
@@ -75,6 +81,7 @@ class Lists(NamedTuple):
         lengths: Per list, its number of pairs.
         neighbours: Per pair, the other id's place among all that the block mentions, ascending.
         fresh: Per pair, whether it was learned online.
+        hot: The block's own members whose lists are split into pages.
     """
 
     owners: np.ndarray
@@ -82,6 +89,7 @@ class Lists(NamedTuple):
     lengths: np.ndarray
     neighbours: np.ndarray
     fresh: np.ndarray
+    hot: np.ndarray
 
 
 class Routes(NamedTuple):
@@ -100,14 +108,14 @@ class Side:
         structure: ``(block, step, lists, routes)``.
         moments: By trial, the moments of all vectors of the side.
         block_count: How many blocks there are.
-        paged: Whether some list is split into pages.
+        paged: How many lists are split into pages.
     """
 
     blocks: DataFrame
     structure: DataFrame
     moments: Mapping[int, Moments]
     block_count: int
-    paged: bool
+    paged: int
 
     def only(self, trials: Collection[int]) -> Side:
         """The same side, with some of its trials."""
@@ -131,9 +139,9 @@ def distribute(model: Model) -> dict[str, Side]:
         lists = _list_rows(pairs, side, f"{OPPOSITE[side]}_block as reader")
         # A block learns who reads a member from the member's list, which it lacks for a hot id.
         reads = lists.where("home >= 0").selectExpr("home as block", "owner as read_id", "reader as read_by")
-        links = [lists, reads.distinct()] if hot[side] else [lists]
+        links = [lists, reads.distinct(), _hot_rows(hot[side], side, block_count)] if hot[side] else [lists]
         built = _build(model.side(side).withColumn("since", F.lit(0)), links, model.trials, block_count, whole=True)
-        return _side(*keep_blocks(built, model.trials, block_count), block_count, bool(hot[side]))
+        return _side(*keep_blocks(built, model.trials, block_count), block_count, hot[side])
 
     return dict(zip(SIDES, concurrently(*(partial(build, side) for side in SIDES))))
 
@@ -159,9 +167,10 @@ def distribute_steps(
         other, home = OPPOSITE[side], f"{_home(f'{side}_id', block_count)} as block"
         read = f"{side}_id as read_id", f"{other}_block as read_by", "steps as read_steps"
         rows = [_list_rows(addressed[side], side, "steps"), addressed[other].selectExpr(home, *read)]
+        rows += [_hot_rows(hot[side], side, block_count)] if hot[side] else []
         built = _build(vectors[side], rows, trials, block_count, whole=False)
         stored = spill(built, partition_by="step") if by_step else materialize(built)
-        return _side(stored, {}, block_count, bool(hot[side]))
+        return _side(stored, {}, block_count, hot[side])
 
     return dict(zip(SIDES, concurrently(*(partial(build, side) for side in SIDES))))
 
@@ -180,7 +189,7 @@ def keep_blocks(blocks: DataFrame, trials: Trials, block_count: int) -> tuple[Da
     """Checkpoint computed blocks and total their moments: on the way if they are few, else in an aggregation."""
     cells = block_count * sum(settings.factors**2 for settings in trials.values())
     if cells <= Sizing.of(blocks.sparkSession).summary_cells:
-        partials = F.expr("sort_array(collect_list(if(trial is null, null, struct(block, trial, cells))))")
+        partials = F.expr("sort_array(collect_list(if(cells is null, null, struct(block, trial, cells))))")
         blocks, seen = measure(blocks, partials=partials)
         totals = total_moments(row[1:] for row in seen["partials"])
     else:
@@ -227,8 +236,12 @@ def _list_rows(pairs: DataFrame, side: str, *more: str) -> DataFrame:
     return pairs.selectExpr(f"{side}_block as block", *ends, "int(fresh) as fresh", *more)
 
 
+def _hot_rows(hot: Counted, side: str, block_count: int) -> DataFrame:
+    return hot.rows.selectExpr(f"{_home(f'{side}_id', block_count)} as block", f"{side}_id as hot_id")
+
+
 def _build(vectors: DataFrame, links: list[DataFrame], trials: Trials, block_count: int, whole: bool) -> DataFrame:
-    """Rows of structure, whose ``trial`` is null, and of members. ``links`` are list rows, then rows of reads."""
+    """Rows of structure, whose ``trial`` is null, and of members. ``links`` are lists, reads and hot ids."""
     members = vectors.selectExpr("trial", f"{_home('id', block_count)} as block", "id", "vec", "c", "since")
     packed = (pack_rows(rows, ["block"], drop_repeats="read_id" in rows.columns) for rows in links)
     factors = {trial: settings.factors for trial, settings in trials.items()}
@@ -237,8 +250,9 @@ def _build(vectors: DataFrame, links: list[DataFrame], trials: Trials, block_cou
     return apply_to_groups(rows, block_count, build, _BUILT_SCHEMA, "block")
 
 
-def _side(built: DataFrame, moments: Mapping[int, Moments], block_count: int, paged: bool) -> Side:
+def _side(built: DataFrame, moments: Mapping[int, Moments], block_count: int, hot: Counted | None) -> Side:
     structure = built.where("trial is null").select("block", "step", "lists", "routes")
+    paged = hot.total if hot else 0
     return Side(built.where("trial is not null").drop("lists", "routes"), structure, moments, block_count, paged)
 
 
@@ -294,7 +308,8 @@ def _lists(rows: pa.Table, wanted: np.ndarray | slice) -> Lists:
     is_last = np.ones(len(keys), bool)
     is_last[:-1] = keys[1:] != keys[:-1]
     keys = keys[is_last]
-    return Lists(owners, homes, np.bincount(keys >> 32), keys.astype(np.int32), fresh[is_last])
+    hot = unpacked(rows["hot_id"], np.int64) if "hot_id" in rows.column_names else np.empty(0, np.int64)
+    return Lists(owners, homes, np.bincount(keys >> 32), keys.astype(np.int32), fresh[is_last], hot)
 
 
 def _reads(rows: pa.Table, wanted: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import Any, NamedTuple
 
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tacit.frames import stack
+from tacit.frames import parse_schema, stack
 from tacit.functions.arrays import dump_arrays, load_arrays, packed, positions, run_bounds, unpacked
 from tacit.functions.least_squares import (
     outer_sums,
@@ -31,19 +31,17 @@ from tacit.functions.least_squares import (
     sweep_entrywise,
     vector_sums,
 )
-from tacit.operators.blocks import BLOCK_SCHEMA, Lists, Members, Routes, Side, by_block, keep_blocks
+from tacit.operators.blocks import BLOCK_FACTORS, BLOCK_SCHEMA, Lists, Members, Routes, Side, by_block, keep_blocks
 from tacit.operators.groups import GroupFunction
 from tacit.operators.model import Trials
-from tacit.operators.moments import moment_cells
+from tacit.operators.moments import Moments, moment_cells
+from tacit.session import cores
 from tacit.settings import ENTRYWISE
 
 DELIVERY_SCHEMA = "trial int, block int, other_ids binary, other_vectors binary, other_c binary"
 
-# Blocks whose hot members are yet to be updated, and the sums that the pages of those send to them.
-UNFINISHED_SCHEMA = (
-    "trial int, block int, step int, members binary, before binary, pair_loss double, seconds double, "
-    "hot_id bigint, sender int, sums binary"
-)
+# Updated blocks and, without ``cells``, the hot members that are yet to be updated and the sums of their pages.
+UNFINISHED_SCHEMA = f"{BLOCK_SCHEMA}, hot_id bigint, sender int, sums binary"
 
 # Up to this vector length, one matrix product per list is quicker than a pass over the list for every entry.
 SYSTEM_FACTORS = 32
@@ -70,15 +68,35 @@ def half_sweep(own: Side, other: Side, trials: Trials, turn: int = 0) -> Side:
     """
     own, other = own.only(trials), other.only(trials)
     objectives = {t: _Objective(other.moments[t].gram, s.reg, s.w_new, s.solver, turn) for t, s in trials.items()}
-    deliveries = by_block(_with_structure(other, "routes"), other.block_count, _in_step(_deliver), DELIVERY_SCHEMA)
-    rows, update = stack(_with_structure(own, "lists"), deliveries), partial(_update_block, objectives, own.paged)
-    blocks = by_block(rows, own.block_count, _in_step(update), UNFINISHED_SCHEMA if own.paged else BLOCK_SCHEMA)
+    update = _in_step(partial(_update_block, objectives, own.paged))
+
+    def updated(some: range) -> DataFrame:
+        deliver = _in_step(partial(_deliver, some))
+        deliveries = by_block(_with_structure(other, "routes"), other.block_count, deliver, DELIVERY_SCHEMA)
+        rows = stack(_with_structure(own, "lists").where(f"block between {some[0]} and {some[-1]}"), deliveries)
+        return by_block(rows, len(some), update, UNFINISHED_SCHEMA if own.paged else BLOCK_SCHEMA)
+
+    kept = [keep_blocks(updated(some), trials, len(some)) for some in _passes(own, trials)]
     if own.paged:
-        blocks = by_block(blocks, own.block_count, partial(_update_hot_members, objectives), BLOCK_SCHEMA)
-    blocks, moments = keep_blocks(blocks, trials, own.block_count)
+        unfinished, homes = stack(*(rows for rows, _ in kept)).where("cells is null"), min(own.paged, own.block_count)
+        hot = by_block(unfinished, homes, partial(_update_hot_members, objectives), BLOCK_SCHEMA)
+        kept.append(keep_blocks(hot, trials, homes))
+    blocks = stack(*(rows for rows, _ in kept)).where("cells is not null").selectExpr(*parse_schema(BLOCK_SCHEMA).names)
+    moments = {trial: reduce(Moments.plus, (totals[trial] for _, totals in kept)) for trial in trials}
     return replace(own, blocks=blocks, moments=moments)
 
 
+def _passes(side: Side, trials: Trials) -> list[range]:
+    """Runs of blocks that are updated one after another, each long enough to keep the cores busy.
+
+    The copies of vectors that a run reads lie in shuffle files until it ends. Long vectors get more runs, so that
+    they take about as much disk at a time as short ones.
+    """
+    width = max(settings.factors for settings in trials.values()) // BLOCK_FACTORS
+    count = max(1, min(width, side.block_count // cores(side.blocks.sparkSession)))
+    return [range(side.block_count * n // count, side.block_count * (n + 1) // count) for n in range(count)]
+
+
 def _with_structure(side: Side, part: str) -> DataFrame:
     """The side's members, and one part of its structure in rows that all trials share."""
     members = side.blocks.selectExpr("trial", "block", "step", "turn", "members", f"null as {part}")
@@ -94,21 +112,24 @@ def _in_step(function: GroupFunction) -> GroupFunction:
 def _current(rows: pa.Table) -> tuple[dict[str, Any], Members]:
     """The labels of the group's block, and its members with all changes laid over them."""
     found = rows.select(["trial", "block", "step", "turn", "members"]).drop_null().to_pylist()
-    start, *changes = sorted(found, key=lambda row: (row["turn"] > 0, row["step"], row["turn"]))
-    members = Members(*load_arrays(start.pop("members")))
+    starts = [row for row in found if not row["turn"]]
+    changes = sorted((row for row in found if row["turn"]), key=lambda row: (row["step"], row["turn"]))
+    members = reduce(Members.merged, (Members(*load_arrays(start.pop("members"))) for start in starts))
     for ids, vectors, *_ in (load_arrays(change["members"]) for change in changes):
         at = positions(ids, members.ids)
         members.vectors[at[at >= 0]] = vectors[at >= 0]
-    return start, members
+    return starts[0], members
 
 
 def _shared(rows: pa.Table, part: str) -> Iterator[np.ndarray]:
     return load_arrays(rows[part].drop_null()[0].as_py())
 
 
-def _deliver(rows: pa.Table) -> Iterator[pa.Table]:
-    """One row per block of the other side, with the vectors that it reads."""
+def _deliver(wanted: range, rows: pa.Table) -> Iterator[pa.Table]:
+    """One row per wanted block of the other side, with the vectors that it reads."""
     (block, members), routes = _current(rows), Routes(*_shared(rows, "routes"))
+    inside = slice(*routes.readers.searchsorted([wanted.start, wanted.stop]))
+    routes = Routes(routes.readers[inside], routes.members[inside])
     sent = {"other_ids": members.ids, "other_vectors": members.vectors, "other_c": members.c}
     all_bounds = run_bounds(routes.readers)
     for first, stop in pairwise(run_bounds(all_bounds[:-1] * members.vectors.shape[1] // DELIVERY_CELLS)):
@@ -118,7 +139,7 @@ def _deliver(rows: pa.Table) -> Iterator[pa.Table]:
         yield pa.table({"trial": np.full_like(readers, block["trial"]), "block": readers, **cells})
 
 
-def _update_block(objectives: Mapping[int, _Objective], paged: bool, rows: pa.Table) -> pa.Table:
+def _update_block(objectives: Mapping[int, _Objective], paged: int, rows: pa.Table) -> pa.Table:
     """Update the members whose whole list is here, and sum up the pages for their owners' blocks."""
     started = time.perf_counter()
     (block, members), lists = _current(rows), Lists(*_shared(rows, "lists"))
@@ -145,18 +166,19 @@ def _update_block(objectives: Mapping[int, _Objective], paged: bool, rows: pa.Ta
         cells = packed(np.hstack([part.reshape(len(batch), -1) for part in sums]), np.arange(len(batch) + 1))
         labels = {"trial": [block["trial"]] * len(batch), "sender": [block["block"]] * len(batch)}
         pages.append(pa.table({**labels, "block": lists.homes[batch], "hot_id": lists.owners[batch], "sums": cells}))
-    state = {"members": dump_arrays(members), "before": dump_arrays([before])}
-    so_far = {"pair_loss": pair_loss, "seconds": time.perf_counter() - started}
-    unfinished = pa.Table.from_pylist([block | state | so_far | dict.fromkeys(["hot_id", "sender", "sums"])])
-    return pa.concat_tables([unfinished, *pages], promote_options="permissive")
+    block |= dict.fromkeys(["hot_id", "sender", "sums"])
+    if (is_hot := np.isin(members.ids, lists.hot)).any():
+        pages.append(pa.Table.from_pylist([block | {"members": dump_arrays(members.at(is_hot))}]))
+        members, before = members.at(~is_hot), before[~is_hot]
+    finished = _finished(block, members, before, objective, pair_loss, time.perf_counter() - started)
+    return pa.concat_tables([finished, *pages], promote_options="permissive")
 
 
 def _update_hot_members(objectives: Mapping[int, _Objective], rows: pa.Table) -> pa.Table:
     """Add up the sums of each hot member's pages, always in the same order, and update the member."""
     (block,) = rows.filter(rows["members"].is_valid()).to_pylist()
-    members, (before,) = Members(*load_arrays(block["members"])), load_arrays(block["before"])
-    pages = rows.select(["hot_id", "sender", "sums"]).drop_null()
-    objective, pair_loss = objectives[block["trial"]], block["pair_loss"]
+    members, pages = Members(*load_arrays(block["members"])), rows.select(["hot_id", "sender", "sums"]).drop_null()
+    objective, before, pair_loss = objectives[block["trial"]], members.vectors.copy(), 0.0
     if pages.num_rows:
         pages = pages.sort_by([("hot_id", "ascending"), ("sender", "ascending")])
         ids, factors = pages["hot_id"].to_numpy(), members.vectors.shape[1]
@@ -169,7 +191,7 @@ def _update_hot_members(objectives: Mapping[int, _Objective], rows: pa.Table) ->
         members.vectors[at], members.moved[at] = _solve(a, b, members.at(at), objective), True
         old_loss = _system_loss(a, b, before[at]) if objective.turn else -w.sum()
         pair_loss += _system_loss(a, b, members.vectors[at]) - old_loss
-    return _finished(block, members, before, objective, pair_loss, block["seconds"])
+    return _finished(block, members, before, objective, pair_loss, 0.0)
 
 
 def _finished(

@@ -197,3 +197,29 @@ def test_integers_reach_python_as_one_column_and_keep_their_widths(spark, capsys
     table = cells.toArrow()
     assert unpacked(table["wide"], np.int64).tolist() == [2**63 - 1 - n for n in range(5)]
     assert unpacked(table["narrow"], np.int32).tolist() == [0, -1, -2, -3, -4]
+
+
+def test_long_vectors_are_sent_to_some_blocks_at_a_time(spark, configure, tmp_path):
+    model = new_model(scattered_pairs(spark, 6_000), {0: replace(BASELINE, factors=64, init_stdev=0.1)})
+    at_once = sweep.half_sweep(*distribute(model).values(), model.trials).moments[0]
+    configure({"spark.tacit.block_links": 6_000 // cores(spark)})
+    users, items = distribute(model).values()
+    with traffic(spark, tmp_path) as moved:
+        in_passes = sweep.half_sweep(users, items, model.trials).moments[0]
+    assert moved["largest_shuffle"] < moved["shuffled_bytes"] / 3
+    assert in_passes.vectors == 300 and in_passes.pair_loss == pytest.approx(at_once.pair_loss)
+    np.testing.assert_allclose(in_passes.gram, at_once.gram, atol=1e-9)
+
+
+def test_a_hot_id_is_finished_without_shuffling_the_other_vectors_again(spark, configure, tmp_path):
+    pairs = spark.range(20_000).selectExpr("if(id < 100, -1, id) as user_id", "id % 100 as item_id")
+    model = new_model(pairs, {0: BASELINE})
+
+    def shuffled(page_links):
+        configure({"spark.tacit.page_links": page_links})
+        users, items = distribute(model).values()
+        with traffic(spark, tmp_path) as moved:
+            assert sweep.half_sweep(users, items, model.trials).moments[0].vectors == model.user_count
+        return moved["shuffled_bytes"]
+
+    assert shuffled(50) < 1.1 * shuffled(1_000)

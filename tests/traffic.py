@@ -8,7 +8,10 @@ from contextlib import contextmanager
 
 @contextmanager
 def traffic(spark, folder):
-    """After the block: rows ``scanned`` in stages that read files, ``shuffled`` rows and ``shuffled_bytes``."""
+    """After the block: rows ``scanned`` in stages that read files, ``shuffled`` rows and ``shuffled_bytes``.
+
+    ``largest_shuffle`` is the most bytes that one stage wrote.
+    """
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     name, place, counts = uuid.uuid4().hex, jvm.java.net.URI(folder.as_uri()), Counter()
@@ -24,8 +27,11 @@ def traffic(spark, folder):
     events = list(map(json.loads, (folder / name).read_bytes().splitlines()))
     stages = [event["Stage Info"] for event in events if "Stage Info" in event]
     scans = {stage["Stage ID"] for stage in stages if any(rdd["Name"] == "FileScanRDD" for rdd in stage["RDD Info"])}
+    by_stage = Counter()
     for event in events:
         if metrics := event.get("Task Metrics"):
             counts["scanned"] += metrics["Input Metrics"]["Records Read"] * (event["Stage ID"] in scans)
             counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             counts["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            by_stage[event["Stage ID"]] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+    counts["largest_shuffle"] = max(by_stage.values(), default=0)
