@@ -22,6 +22,7 @@ from tacit.operators.interactions import OPPOSITE
 from tacit.operators.model import Model, new_model
 from tacit.operators.neighbours import neighbour_pages
 from tacit.operators.online import IGNORED, learn, replay
+from tacit.operators.ranking import top_lists
 from tacit.operators.training import iterate
 from tacit.plans import ingest, matrix, reports
 from tacit.plans.inputs import read_stored_model
@@ -223,3 +224,17 @@ def test_a_hot_id_is_finished_without_shuffling_the_other_vectors_again(spark, c
         return moved["shuffled_bytes"]
 
     assert shuffled(50) < 1.1 * shuffled(1_000)
+
+
+def test_trials_are_ranked_with_no_more_shuffling_together_than_one_by_one(spark, configure, tmp_path):
+    configure({"spark.tacit.shard_users": 100})
+    seen = spark.range(600).selectExpr("id as user_id", "id as item_id")
+
+    def shuffled(count):
+        ids = spark.range(600, numPartitions=2).selectExpr(f"explode(sequence(0, {count - 1})) as trial", "id")
+        vectors = ids.selectExpr("*", "transform(sequence(1, 12), f -> sin(hash(trial, id, f))) as vec", "1 as k")
+        with traffic(spark, tmp_path) as moved:
+            assert top_lists(vectors, vectors, seen).count() == 600 * count
+        return moved["shuffled_bytes"]
+
+    assert shuffled(6) < 1.1 * 6 * shuffled(1)
