@@ -25,6 +25,7 @@ from tacit.operators.online import IGNORED, learn, replay
 from tacit.operators.ranking import top_lists
 from tacit.operators.training import iterate
 from tacit.plans import ingest, matrix, reports
+from tacit.plans.experiments import LogStudy
 from tacit.plans.inputs import read_stored_model
 from tacit.session import cores, scratch_root
 from tests.brute_force import DenseModel
@@ -238,3 +239,15 @@ def test_trials_are_ranked_with_no_more_shuffling_together_than_one_by_one(spark
         return moved["shuffled_bytes"]
 
     assert shuffled(6) < 1.1 * 6 * shuffled(1)
+
+
+@pytest.mark.parametrize("protocol", ["offline", "online"])
+def test_the_start_of_a_log_is_split_without_reading_the_rest(spark, configure, tmp_path, protocol):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    (tmp_path / "log.txt").write_text("".join(f"{n % 10} {n} 5 {n}\n" for n in range(20_000)))
+    study = LogStudy(spark, str(tmp_path / "log.txt"))
+    assert study.size(protocol, 0) == 20_000
+    with traffic(spark, tmp_path) as moved:
+        train = study.split(protocol, 100).train.collect()
+    assert sorted(row.item_id for row in train) == list(range(90))
+    assert moved["read"] < 10_000

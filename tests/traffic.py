@@ -10,7 +10,7 @@ from contextlib import contextmanager
 def traffic(spark, folder):
     """After the block: rows ``scanned`` in stages that read files, ``shuffled`` rows and ``shuffled_bytes``.
 
-    ``largest_shuffle`` is the most bytes that one stage wrote.
+    ``largest_shuffle`` is the most bytes that one stage wrote, and ``read`` counts rows from files and checkpoints.
     """
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -31,6 +31,7 @@ def traffic(spark, folder):
     for event in events:
         if metrics := event.get("Task Metrics"):
             counts["scanned"] += metrics["Input Metrics"]["Records Read"] * (event["Stage ID"] in scans)
+            counts["read"] += metrics["Input Metrics"]["Records Read"]
             counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             counts["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             by_stage[event["Stage ID"]] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
