@@ -22,7 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tacit.frames import parse_schema, stack
-from tacit.functions.arrays import dump_arrays, load_arrays, packed, positions, run_bounds, unpacked
+from tacit.functions.arrays import (
+    dump_arrays,
+    load_arrays,
+    packed,
+    positions,
+    run_bounds,
+    take_rows,
+    unpacked,
+    unpacked_pieces,
+)
 from tacit.functions.least_squares import (
     outer_sums,
     padded_batches,
@@ -215,13 +224,14 @@ def _gather(
     """
     if not wanted.any():
         return
-    ids = unpacked(rows["other_ids"], np.int64)
-    vectors, c = unpacked(rows["other_vectors"]).reshape(len(ids), -1), unpacked(rows["other_c"])
-    ascending = ids.argsort()
-    for batch, slots in padded_batches(lists.lengths, wanted, vectors.shape[1], as_system):
+    ascending, c = unpacked(rows["other_ids"], np.int64).argsort(), unpacked(rows["other_c"])
+    pieces = unpacked_pieces(rows["other_vectors"])
+    factors = sum(map(len, pieces)) // len(c)
+    vectors = [piece.reshape(-1, factors) for piece in pieces]
+    for batch, slots in padded_batches(lists.lengths, wanted, factors, as_system):
         picked, is_pair = ascending[lists.neighbours[slots]], slots >= 0
         w = np.where(lists.fresh[slots], float(objective.w_new), 1.0) * is_pair
-        yield batch, vectors.take(picked, axis=0), w, c[picked] * is_pair
+        yield batch, take_rows(vectors, picked), w, c[picked] * is_pair
 
 
 def _solve(a: np.ndarray, b: np.ndarray, members: Members, objective: _Objective) -> np.ndarray:

@@ -2,12 +2,14 @@
 
 import re
 import time
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkFiles, TaskContext
 
@@ -251,3 +253,26 @@ def test_the_start_of_a_log_is_split_without_reading_the_rest(spark, configure,
         train = study.split(protocol, 100).train.collect()
     assert sorted(row.item_id for row in train) == list(range(90))
     assert moved["read"] < 10_000
+
+
+def with_peak_memory(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def packed_row(labels, **columns):
+    return pa.Table.from_pylist([labels | {name: values.tobytes() for name, values in columns.items()}])
+
+
+def test_a_block_reads_its_deliveries_without_copying_them():
+    ids, vectors = np.arange(90_000), np.random.default_rng(0).normal(size=(90_000, 32))
+    sent = (packed_row({}, other_ids=ids[n::3], other_vectors=vectors[n::3], other_c=np.ones(30_000)) for n in range(3))
+    rows, objective = pa.concat_tables(sent), sweep._Objective(np.eye(32), 0.1, 4.0, BASELINE.solver, 0)
+    lists = Lists(*[None] * len(Lists._fields))._replace(lengths=np.full(9_000, 10), neighbours=ids, fresh=ids < 0)
+    batches = sweep._gather(rows, lists, np.ones(9_000, bool), objective, as_system=True)
+    sums, peak = with_peak_memory(lambda: [(read[..., 0] * w).sum(axis=1) for _, read, w, _ in batches])
+    assert peak < vectors.nbytes / 2
+    np.testing.assert_allclose(np.concatenate(sums), vectors[:, 0].reshape(-1, 10).sum(axis=1), atol=1e-12)
