@@ -29,7 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tacit.frames import Counted, broadcast_if_small, materialize, measure, parse_schema, spill, stack
-from tacit.functions.arrays import dense_ranks, dump_arrays, load_arrays, positions, run_bounds, unpacked, vector_column
+from tacit.functions.arrays import (
+    dense_ranks,
+    dump_arrays,
+    load_arrays,
+    sorted_distinct,
+    unpacked,
+    unpacked_pieces,
+    vector_column,
+)
 from tacit.operators.groups import GroupFunction, apply_to_groups, pack_rows
 from tacit.operators.interactions import OPPOSITE, SIDES
 from tacit.operators.model import Model, Trials
@@ -50,6 +58,11 @@ MIN_BLOCK_LINKS = 50_000
 # Blocks get fewer pairs if the vectors of a trial are longer than this. A task holds one trial at a time.
 BLOCK_FACTORS = 16
 
+# Pairs that a task works on at a time while it builds a block.
+SLICE_LINKS = 100_000
+
+_ID_COLUMNS = {"owner", "neighbour", "read_id"}
+
 _BUILT_SCHEMA = f"{BLOCK_SCHEMA}, lists binary, routes binary"
 
 
@@ -263,28 +276,55 @@ def _build_block(factors: Mapping[int, int], whole: bool, schema: pa.Schema, row
         own = rows.select(["id", "vec", "c", "since"]).filter(pc.equal(rows["trial"], trial))
         return _members(own, factors[trial])
 
-    ids = members(min(factors)).ids
-    for step, listed, read in [(0, slice(None), slice(None))] if whole else _steps(rows):
-        labels = {"block": rows["block"][0].as_py(), "step": step}
-        routes, needed = _routes(*_reads(rows, read), ids), slice(None)
+    def structure(labels: dict[str, int], step: int | None) -> tuple[pa.Table, np.ndarray | slice]:
+        routes, needed = _routes(rows, step, ids), slice(None)
         if not whole:
             needed, places = dense_ranks(routes.members)
             routes = routes._replace(members=places)
-        structure = {"lists": dump_arrays(_lists(rows, listed)), "routes": dump_arrays(routes)}
-        yield pa.Table.from_pylist([labels | structure], schema)
+        parts = {"lists": dump_arrays(_lists(rows, step)), "routes": dump_arrays(routes)}
+        return pa.Table.from_pylist([labels | parts], schema), needed
+
+    ids = np.sort(unpacked(rows["id"].filter(pc.equal(rows["trial"], min(factors))), np.int64))
+    for step in [None] if whole else _steps(rows):
+        labels = {"block": rows["block"][0].as_py(), "step": step or 0}
+        built, needed = structure(labels, step)
+        yield built
         for trial in factors:
             some = members(trial).at(needed)
             state = {"members": dump_arrays(some), "cells": moment_cells(some.vectors, some.c) if whole else None}
             yield pa.Table.from_pylist([labels | {"trial": trial, "turn": 0} | state], schema)
 
 
-def _steps(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each step in which a block has a part, with which of its pairs and which of its reads the step needs."""
-    listed, read = unpacked(rows["steps"], np.int32), unpacked(rows["read_steps"], np.int32)
-    steps = int(np.bitwise_or.reduce(listed) | np.bitwise_or.reduce(read))
-    for step in range(steps.bit_length()):
-        if bit := steps & (1 << step):
-            yield step, (listed & bit) > 0, (read & bit) > 0
+def _steps(rows: pa.Table) -> list[int]:
+    """The steps in which a block has a part."""
+    marks = (piece for name in ("steps", "read_steps") for piece in unpacked_pieces(rows[name], np.int32))
+    steps = int(np.bitwise_or.reduce([0, *map(np.bitwise_or.reduce, marks)]))
+    return [step for step in range(steps.bit_length()) if steps & (1 << step)]
+
+
+def _slices(rows: pa.Table, marks: str, step: int | None, *names: str) -> Iterator[list[np.ndarray]]:
+    """Packed columns, a slice at a time. With a ``step``, only the values whose column ``marks`` has its bit."""
+    names = names if step is None else (*names, marks)
+    for pieces in zip(*(unpacked_pieces(rows[name], np.int64 if name in _ID_COLUMNS else np.int32) for name in names)):
+        for first in range(0, len(pieces[0]), SLICE_LINKS):
+            columns = [piece[first : first + SLICE_LINKS] for piece in pieces]
+            if step is not None:
+                wanted = np.flatnonzero(columns.pop() & (1 << step))
+                columns = [column[wanted] for column in columns]
+            yield columns
+
+
+def _id_count(rows: pa.Table, name: str) -> int:
+    return sum(map(len, unpacked_pieces(rows[name], np.int64))) if name in rows.column_names else 0
+
+
+def _ranks(ids: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """The index of each id among the ``ascending`` ones. Searching in order stays within the processor's cache."""
+    order, ranks = ids.argsort(), np.empty(len(ids), np.int64)
+    ranks[order] = ascending.searchsorted(ids[order])
+    if len(ids) and not (len(ascending) and (ascending.take(ranks, mode="clip") == ids).all()):
+        raise ValueError("a pair has an id without a vector")
+    return ranks
 
 
 def _members(rows: pa.Table, factors: int) -> Members:
@@ -293,43 +333,42 @@ def _members(rows: pa.Table, factors: int) -> Members:
     return Members(ids, vectors, unpacked(rows["c"]), since, np.zeros(len(ids), bool)).at(ids.argsort())
 
 
-def _lists(rows: pa.Table, wanted: np.ndarray | slice) -> Lists:
-    owners, owner = dense_ranks(unpacked(rows["owner"], np.int64)[wanted])
+def _lists(rows: pa.Table, step: int | None) -> Lists:
+    pairs, most = partial(_slices, rows, "steps", step), _id_count(rows, "owner")
+    owners, others = (sorted_distinct((ids for (ids,) in pairs(name)), most) for name in ("owner", "neighbour"))
     homes = np.empty(len(owners), np.int32)
-    homes[owner] = unpacked(rows["home"], np.int32)[wanted]
+
+    def keyed() -> Iterator[np.ndarray]:
+        for owner, home, neighbour, fresh in pairs("owner", "home", "neighbour", "fresh"):
+            places = _ranks(owner, owners)
+            homes[places] = home
+            yield places << 32 | _ranks(neighbour, others) << 1 | (fresh > 0)
+
     # The lowest bit tells whether a pair is fresh, so the last of its copies is fresh if any is.
-    keys = owner.astype(np.int64) << 32
-    keys |= dense_ranks(unpacked(rows["neighbour"], np.int64)[wanted])[1]
-    keys <<= 1
-    keys |= unpacked(rows["fresh"], np.int32)[wanted] > 0
-    keys.sort()
-    fresh = (keys & 1).astype(bool)
+    keys = sorted_distinct(keyed(), most)
+    fresh = (keys.astype(np.uint8) & 1).view(bool)
+    stale = np.flatnonzero(fresh[1:] & ~fresh[:-1])
+    if len(stale := stale[keys[stale] + 1 == keys[stale + 1]]):
+        keys, fresh = np.delete(keys, stale), np.delete(fresh, stale)
+    lengths = np.diff(keys.searchsorted(np.arange(len(owners) + 1, dtype=np.int64) << 32))
+    keys &= 2**32 - 1
     keys >>= 1
-    is_last = np.ones(len(keys), bool)
-    is_last[:-1] = keys[1:] != keys[:-1]
-    keys = keys[is_last]
     hot = unpacked(rows["hot_id"], np.int64) if "hot_id" in rows.column_names else np.empty(0, np.int64)
-    return Lists(owners, homes, np.bincount(keys >> 32), keys.astype(np.int32), fresh[is_last], hot)
+    return Lists(owners, homes, lengths, keys.astype(np.int32), fresh, hot)
 
 
-def _reads(rows: pa.Table, wanted: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+def _reads(rows: pa.Table, step: int | None) -> Iterator[list[np.ndarray]]:
     """Ids of members and the blocks that read them, from the lists that name their readers and from rows of reads."""
-    senders, readers = [], []
     if "reader" in rows.column_names:
-        whole = unpacked(rows["home"], np.int32) < 0
-        senders.append(unpacked(rows["owner"], np.int64)[whole])
-        readers.append(unpacked(rows["reader"], np.int32)[whole])
+        for owner, home, reader in _slices(rows, "steps", step, "owner", "home", "reader"):
+            yield [owner[home < 0], reader[home < 0]]
     if "read_id" in rows.column_names:
-        senders.append(unpacked(rows["read_id"], np.int64)[wanted])
-        readers.append(unpacked(rows["read_by"], np.int32)[wanted])
-    return np.concatenate(senders), np.concatenate(readers)
+        yield from _slices(rows, "read_steps", step, "read_id", "read_by")
 
 
-def _routes(senders: np.ndarray, readers: np.ndarray, ids: np.ndarray) -> Routes:
-    routes = readers.astype(np.int64) << 32
-    routes |= positions(senders, ids)
-    routes.sort()
-    routes = routes[run_bounds(routes)[:-1]]
+def _routes(rows: pa.Table, step: int | None, ids: np.ndarray) -> Routes:
+    keyed = (readers.astype(np.int64) << 32 | _ranks(senders, ids) for senders, readers in _reads(rows, step))
+    routes = sorted_distinct(keyed, _id_count(rows, "owner") + _id_count(rows, "read_id"))
     return Routes((routes >> 32).astype(np.int32), routes.astype(np.int32))
 
 

@@ -17,7 +17,7 @@ from tacit import BASELINE
 from tacit.frames import broadcast_if_small
 from tacit.functions.arrays import load_arrays, unpacked
 from tacit.operators import sweep
-from tacit.operators.blocks import Lists, _block_count, by_block, distribute
+from tacit.operators.blocks import Lists, _block_count, _build_block, by_block, distribute
 from tacit.operators.evaluation import with_scores
 from tacit.operators.groups import copied, pack_rows
 from tacit.operators.interactions import OPPOSITE
@@ -276,3 +276,14 @@ def test_a_block_reads_its_deliveries_without_copying_them():
     sums, peak = with_peak_memory(lambda: [(read[..., 0] * w).sum(axis=1) for _, read, w, _ in batches])
     assert peak < vectors.nbytes / 2
     np.testing.assert_allclose(np.concatenate(sums), vectors[:, 0].reshape(-1, 10).sum(axis=1), atol=1e-12)
+
+
+def test_a_block_is_built_in_less_memory_than_its_pairs_take():
+    pairs, zeros, ids = np.arange(2_000_000), np.zeros(2_000_000, np.int32), np.arange(2_000)
+    links = packed_row({}, owner=pairs % 2_000, neighbour=pairs // 2_000, home=zeros - 1, fresh=zeros, reader=zeros)
+    members = packed_row({"trial": 0, "block": 0}, id=ids, vec=ids / 2, c=ids / 2, since=zeros[:2_000])
+    rows = pa.concat_tables([members, links], promote_options="permissive")
+    built, peak = with_peak_memory(lambda: next(_build_block({0: 1}, True, pa.schema({"lists": pa.binary()}), rows)))
+    lists = Lists(*load_arrays(built["lists"][0].as_py()))
+    assert peak < 0.7 * links.nbytes
+    assert (lists.lengths == 1_000).all() and (lists.neighbours == pairs % 1_000).all()
