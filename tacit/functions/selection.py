@@ -1,7 +1,8 @@
 """Exact top-k by dot product for one shard of users against one tile of items.
 
 Items are visited in strips, longest vectors first. No item can score more than the product of the two
-lengths, so a user drops out as soon as that bound falls below their k-th best score.
+lengths, so a user drops out as soon as that bound falls below their k-th best score. A strip is screened in single
+precision, with room for its rounding, and the items that pass are scored and ranked in double precision.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ WIDEST_STRIP = 2_048
 # Rounding noise of a dot product, relative to the product of the lengths.
 NOISE = 1e-14
 
+# The same in single precision, for each rounding on the way. It is twice the worst case.
+SCREEN_NOISE = 2.0**-23
+
 IndexPairs = tuple[np.ndarray, np.ndarray]
 
 
@@ -91,6 +95,8 @@ def _best_items(
     """Per user, the indexes of the ``k`` best items, padded with -1. ``seen`` ascends by user."""
     keys, best = np.full((len(users), k), -np.inf), np.full((len(users), k), -1)
     user_norms, item_norms = np.linalg.norm(users, axis=1), np.linalg.norm(items, axis=1)
+    short_users, user_scales = _shortened(users, axis=1)
+    short_norms = np.linalg.norm(short_users, axis=1)
     for strip in _strips(item_norms, k):
         bound = user_norms * item_norms[strip].max()
         slack = NOISE * bound + quantum(decimals)
@@ -98,13 +104,37 @@ def _best_items(
         # Where every key is zero, only an earlier item can enter a full list.
         settled = (bound <= quantum(decimals) / 4) & (keys[:, -1] >= 0) & (best[:, -1] < strip[0])
         active = np.flatnonzero((np.minimum(bound, ceiling) >= bar) & ~settled)
-        for rows, scores in _unseen_scores(users, items, active, strip, seen):
-            at, columns = _contenders(users[rows], items[strip], scores, bar[rows], slack[rows], k, decimals)
-            found = rank_keys(scores_at(users, items, (rows[at], strip[columns])), decimals)
-            _merge(keys, best, rows[at], strip[columns], found)
+        if not len(active):
+            continue
+
+        exact = items[strip]
+        short_items, item_scale = _shortened(exact)
+        noise = SCREEN_NOISE * (users.shape[1] + 4) * short_norms * np.linalg.norm(short_items, axis=1).max()
+        with np.errstate(over="ignore"):
+            bar, slack = np.ldexp([bar, slack], -user_scales - item_scale).clip(-1e30, 1e30)
+        bar, slack, found = (bar - noise).astype(np.float32), (slack + 2 * noise).astype(np.float32), []
+        for rows, scores in _unseen_scores(short_users, short_items, active, _within(seen, strip, len(items))):
+            at, columns = _contenders(users[rows], exact, scores, bar[rows], slack[rows], k, decimals)
+            found.append((rows[at], strip[columns]))
+        pairs = tuple(map(np.concatenate, zip(*found)))
+        _merge(keys, best, *pairs, rank_keys(scores_at(users, items, pairs), decimals))
     return best
 
 
+def _shortened(vectors: np.ndarray, axis: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in single precision, divided by the powers of two that bring them below 1, and the exponents."""
+    exponents = np.frexp(np.abs(vectors).max(axis=axis, keepdims=True))[1]
+    return np.ldexp(vectors, -exponents).astype(np.float32), exponents.ravel()
+
+
+def _within(seen: IndexPairs, strip: np.ndarray, item_count: int) -> IndexPairs:
+    """The seen pairs of a strip, with the items' places in it."""
+    column_of = np.full(item_count, -1)
+    column_of[strip] = np.arange(len(strip))
+    inside = np.flatnonzero((column_of >= 0)[seen[1]])
+    return seen[0][inside], column_of[seen[1][inside]]
+
+
 def _strips(norms: np.ndarray, k: int) -> Iterator[np.ndarray]:
     """Item indexes in growing strips by falling length, ascending within each strip.
 
@@ -119,17 +149,14 @@ def _strips(norms: np.ndarray, k: int) -> Iterator[np.ndarray]:
 
 
 def _unseen_scores(
-    users: np.ndarray, items: np.ndarray, active: np.ndarray, strip: np.ndarray, seen: IndexPairs
+    users: np.ndarray, strip: np.ndarray, active: np.ndarray, seen: IndexPairs
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of active users with their scores on the strip, minus infinity where seen."""
-    if not len(active):
-        return
-    row_of, column_of = np.full(len(users), -1), np.full(len(items), -1)
-    row_of[active], column_of[strip] = np.arange(len(active)), np.arange(len(strip))
-    in_strip = np.flatnonzero((column_of >= 0)[seen[1]])
-    inside = in_strip[row_of[seen[0][in_strip]] >= 0]
-    rows, columns = row_of[seen[0][inside]], column_of[seen[1][inside]]
-    transposed, size = items[strip].T, max(1, BATCH_CELLS // len(strip))
+    """Batches of active users with their scores on the vectors of a strip, minus infinity where seen."""
+    row_of = np.full(len(users), -1)
+    row_of[active] = np.arange(len(active))
+    inside = row_of[seen[0]] >= 0
+    rows, columns = row_of[seen[0][inside]], seen[1][inside]
+    transposed, size = np.ascontiguousarray(strip.T), max(1, BATCH_CELLS // len(strip))
     for first in range(0, len(active), size):
         batch = active[first : first + size]
         scores = users[batch] @ transposed
@@ -148,7 +175,7 @@ def _contenders(
     decimals: int | None,
 ) -> IndexPairs:
     """Rows and columns of the scores that reach the bar and may be among their row's best ``k``."""
-    reached = scores >= np.maximum(bar, np.finfo(float).min)[:, None]
+    reached = scores >= bar[:, None]
     rows, columns = np.divmod(np.flatnonzero(reached), len(items))
     crowded = np.flatnonzero(np.bincount(rows) > 2 * k)
     if not len(crowded):

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tacit.frames import local_frame
+from tacit.functions import selection
 from tacit.functions.selection import pair_scores, rank_keys, top_unseen
 from tacit.operators.interactions import PAIR
 from tacit.operators.ranking import recommend, score_group
@@ -108,3 +109,20 @@ def test_long_lists_of_a_whole_shard_are_made_in_little_memory():
         tracemalloc.stop()
     assert peak < 40_000_000
     assert np.concatenate(firsts).tolist() == (users @ items.T).argmax(axis=1).tolist()
+
+
+@pytest.mark.parametrize("scale", [1e-100, 1.0, 1e100])
+@pytest.mark.parametrize("spread", [1e-10, 1e-6, 1.0])
+def test_strips_are_screened_in_single_precision_and_ranked_in_double(monkeypatch, scale, spread):
+    rng, contenders, screened = np.random.default_rng(3), selection._contenders, set()
+    items = (rng.normal(size=(100, 12)).repeat(15, axis=0) + spread * rng.normal(size=(1_500, 12))) * scale
+    users, k, seen = items[:30], np.full(30, 10), (np.arange(30), np.arange(30))
+
+    def watched(users, items, scores, *limits):
+        screened.add(scores.dtype.name)
+        return contenders(users, items, scores, *limits)
+
+    monkeypatch.setattr(selection, "_contenders", watched)
+    _, pick = top_unseen(users, items, k, seen, np.full(30, -np.inf), np.full(30, np.inf))
+    assert pick.reshape(30, 10).tolist() == sorted_lists(users, items, k, set(zip(*seen)))
+    assert screened == {"float32"}
