@@ -15,6 +15,7 @@ from tacit.llm.alignment import banded_distance, is_within_edits
 from tacit.llm.near_duplicates import Sketching, drop_near_duplicates, group_near_duplicates, order_minhash
 from tacit.operators.components import connected_components, contracted
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, with_columns
+from tests.traffic import traffic
 
 
 def edit_distance(ours, theirs):
@@ -129,3 +130,24 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_texts_that_resemble_no_other_are_not_shuffled(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    texts = [prose(0, 100), edited(prose(0, 100), 0, 1), *(prose(seed, 20_000) for seed in range(2, 22))]
+    docs = documents(spark, enumerate(texts)).checkpoint()
+    with traffic(spark, tmp_path) as moved:
+        classes = dict(group_near_duplicates(docs).select("doc_id", "class_id").collect())
+    assert classes == {number: number for number in range(22)} | {1: 0}
+    assert moved["shuffled_bytes"] < sum(map(len, texts)) / 4
+
+
+def test_the_words_of_a_text_are_not_shuffled_once_per_bucket(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    codes, buckets = random.Random(0).randbytes(100_000), [{"bucket": number} for number in range(64)]
+    rows = ({"node": node, "n_words": len(codes) // 2, "bag": codes, "buckets": buckets} for node in range(2))
+    suspects = local_frame(spark, rows, "node long, n_words long, bag binary, buckets array<struct<bucket: long>>")
+    roots = local_frame(spark, [{"node": 1, "root": 0}], "node long, root long")
+    with traffic(spark, tmp_path) as moved:
+        assert near_duplicates._remaining_candidates(suspects, roots, Sketching()).collect() == []
+    assert moved["shuffled_bytes"] < 10 * len(codes)
