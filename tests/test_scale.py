@@ -287,3 +287,16 @@ def test_a_block_is_built_in_less_memory_than_its_pairs_take():
     lists = Lists(*load_arrays(built["lists"][0].as_py()))
     assert peak < 0.7 * links.nbytes
     assert (lists.lengths == 1_000).all() and (lists.neighbours == pairs % 1_000).all()
+
+
+def test_later_batches_shuffle_only_the_vectors_that_moved(spark, tmp_path):
+    pairs = spark.range(20_000).selectExpr("id as user_id", "id % 2 as item_id")
+    model = new_model(pairs, {0: BASELINE, 3: replace(BASELINE, w0=2.0)})
+    events = spark.range(3).selectExpr("id as batch", "id as arrival", "id as user_id", "0L as item_id")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    steps = replay(model, events, IGNORED)
+    next(steps)
+    with traffic(spark, tmp_path) as moved:
+        assert [step.batch for step in steps] == [1, 2]
+    assert moved["shuffled_bytes"] < 10_000 * BASELINE.factors * 8 / 10
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
