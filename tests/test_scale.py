@@ -300,3 +300,16 @@ def test_later_batches_shuffle_only_the_vectors_that_moved(spark, tmp_path):
         assert [step.batch for step in steps] == [1, 2]
     assert moved["shuffled_bytes"] < 10_000 * BASELINE.factors * 8 / 10
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_later_iterations_shuffle_no_pairs(spark, tmp_path):
+    def shuffled(pair_count):
+        states = iterate(new_model(scattered_pairs(spark, pair_count), {0: replace(BASELINE, factors=2)}))
+        next(states)
+        with traffic(spark, tmp_path) as moved:
+            next(states)
+        return moved["shuffled_bytes"]
+
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert shuffled(60_000) < 1.1 * shuffled(6_000)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
