@@ -25,7 +25,7 @@ from tacit.operators.model import Model, new_model
 from tacit.operators.neighbours import neighbour_pages
 from tacit.operators.online import IGNORED, learn, replay
 from tacit.operators.ranking import top_lists
-from tacit.operators.training import iterate
+from tacit.operators.training import iterate, loss_terms
 from tacit.plans import ingest, matrix, reports
 from tacit.plans.experiments import LogStudy
 from tacit.plans.inputs import read_stored_model
@@ -313,3 +313,13 @@ def test_later_iterations_shuffle_no_pairs(spark, tmp_path):
     cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     assert shuffled(60_000) < 1.1 * shuffled(6_000)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_the_loss_shuffles_no_vector_per_pair(spark, configure, tmp_path):
+    configure({"spark.tacit.broadcast_rows": 1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    pairs = spark.range(40_000).selectExpr("id div 8 as user_id", "pmod(xxhash64(id), 300) as item_id").distinct()
+    model = new_model(pairs, {0: BASELINE})
+    with traffic(spark, tmp_path) as moved:
+        terms = loss_terms(model)[0]
+    assert terms.pairs == pairs.count() and terms.observed_loss == pytest.approx(terms.pairs, rel=1e-5)
+    assert moved["shuffled_bytes"] < terms.pairs * BASELINE.factors * 8 / 2
