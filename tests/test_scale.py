@@ -323,3 +323,18 @@ def test_the_loss_shuffles_no_vector_per_pair(spark, configure, tmp_path):
         terms = loss_terms(model)[0]
     assert terms.pairs == pairs.count() and terms.observed_loss == pytest.approx(terms.pairs, rel=1e-5)
     assert moved["shuffled_bytes"] < terms.pairs * BASELINE.factors * 8 / 2
+
+
+def spread_vectors(spark, count):
+    """Vectors of one trial that are equally long, so that no item can be passed over for its length."""
+    vector = "flatten(transform(sequence(1, 6), f -> array(sin(hash(id, f)), cos(hash(id, f))))) as vec"
+    return spark.range(count, numPartitions=1).selectExpr("0 as trial", "id", vector, "1 as k")
+
+
+def test_shards_share_copies_of_the_items(spark, configure, tmp_path):
+    configure({"spark.tacit.shard_users": 10})
+    seen = spark.range(160).selectExpr("id as user_id", "id + 1 as item_id")
+    with traffic(spark, tmp_path) as moved:
+        lists = top_lists(spread_vectors(spark, 160), spread_vectors(spark, 5_000), seen).collect()
+    assert sorted((row.id, row.best[0].item_id) for row in lists) == [(n, n) for n in range(160)]
+    assert moved["shuffled_bytes"] < 8 * 5_000 * 12 * 8
