@@ -61,6 +61,9 @@ ENTRIES_PER_USER = 100
 # Full shards that form a *lane*: they meet one copy of a tile, one after another.
 LANE_SHARDS = 4
 
+# Tiles of a later wave that one group may hold, so that many seekers are copied less often.
+SPAN_TILES = 4
+
 # List entries that a task finishes at a time.
 SLICE_ENTRIES = 100_000
 
@@ -135,7 +138,7 @@ def top_lists(
             break
         open_lists = lists.where("hopeful").withColumn("floor", F.expr(BAR)).drop("hopeful")
         found, seen = search(Counted(open_lists, demand["users"]), demand["entries"], seen, wave)
-        lists = stack(lists.where("not hopeful"), merge_lists(open_lists.unionByName(found)))
+        lists = stack(lists.where("not hopeful"), merge_lists(stack(open_lists, found.drop("vec"))))
     return lists.drop("hopeful").where("size(best) > 0")
 
 
@@ -214,14 +217,16 @@ def _search(
         seen = counted(seen.rows.join(broadcast_if_small(seekers.rows.select("id"), seekers.total), "id", "left_semi"))
     bounded = max(load, seen.total / ENTRIES_PER_USER) / shard_users
     busy_cores = max(2, min(cores(spark), seekers.total * len(tiles) * catalogue.tile_items / MIN_GROUP_SCORES))
+    span = max(1, min(SPAN_TILES, len(tiles), seekers.total // (2 * catalogue.tile_items)))
+    spans = len(tiles[::span])
     # The parts of a group share some rows: trials the seen pairs, and the shards of a single trial the candidates.
     for_seen = min(bounded, LANE_SHARDS * seen.total / ENTRIES_PER_USER / shard_users) if several_trials else 0
-    lanes = math.ceil(max(bounded / LANE_SHARDS, for_seen, busy_cores / len(tiles)))
+    lanes = math.ceil(max(bounded / (LANE_SHARDS * span), for_seen, busy_cores / spans))
     shards, part = lanes * math.ceil(bounded / lanes), "trial" if several_trials else "shard"
 
-    rows = _group_rows(seekers.rows, seen.rows, catalogue, wave, shards, lanes)
-    score, group = partial(_score_shards, decimals), f"(tile - {tiles[0]}) * {lanes} + lane"
-    return apply_to_groups(rows, len(tiles) * lanes, score, LIST_SCHEMA, group, part), seen
+    rows = _group_rows(seekers.rows, seen.rows, catalogue, wave, span, shards, lanes)
+    score, group = partial(_score_shards, decimals), f"int((tile - {tiles[0]}) div {span}) * {lanes} + lane"
+    return apply_to_groups(rows, spans * lanes, score, LIST_SCHEMA, group, part), seen
 
 
 def _score_shards(decimals: int | None, rows: pa.Table) -> Iterator[pa.Table]:
@@ -233,12 +238,16 @@ def _score_shards(decimals: int | None, rows: pa.Table) -> Iterator[pa.Table]:
 
 
 def _group_rows(
-    seekers: DataFrame, seen: DataFrame, catalogue: Catalogue, wave: int, shards: int, lanes: int
+    seekers: DataFrame, seen: DataFrame, catalogue: Catalogue, wave: int, span: int, shards: int, lanes: int
 ) -> DataFrame:
-    """Seekers, candidates and seen pairs, packed and copied to each ``(tile, lane)`` that needs them."""
+    """Seekers, candidates and seen pairs, packed and copied to each ``(tile, lane)`` that needs them.
+
+    Each run of ``span`` tiles counts as its first.
+    """
     shard = f"int(pmod(xxhash64(id), {shards})) as shard"
     lane = f"shard % {lanes} as lane"
     items, tiles = catalogue.items.where(f"wave = {wave}"), catalogue.waves()[wave]
+    items = items.withColumn("tile", F.expr(f"tile - (tile - {tiles[0]}) % {span}"))
     if catalogue.tiles == 1:
         tiled = seen.dropna().withColumn("tile", F.lit(0))
     else:
@@ -249,7 +258,7 @@ def _group_rows(
     candidates = items.selectExpr("trial", "tile", "id as item_id", "vec as item_vec", "since as item_since")
     pairs = tiled.selectExpr("tile", shard, "id as seen_user", "item_id as seen_item", "since as seen_since")
     return stack(
-        users.selectExpr("*", lane, f"explode(sequence({tiles[0]}, {tiles[-1]})) as tile"),
+        users.selectExpr("*", lane, f"explode(sequence({tiles[0]}, {tiles[-1]}, {span})) as tile"),
         copied(pack_rows(candidates, ["trial", "tile"]), "lane", lanes, ["trial", "tile"]),
         pack_rows(pairs, ["tile", "shard"], drop_repeats=True).selectExpr("*", lane),
     )
@@ -258,7 +267,8 @@ def _group_rows(
 def merge_lists(lists: DataFrame) -> DataFrame:
     """One list per user out of one per tile; a user whose merged list lies above the ceiling drops out."""
     by_user = lists.groupBy("trial", "step", "id", "k", "floor", "ceiling")
-    merged = by_user.agg(F.first("vec").alias("vec"), F.flatten(F.collect_list("best")).alias("entries"))
+    vector = F.first("vec", ignorenulls=True).alias("vec")
+    merged = by_user.agg(vector, F.flatten(F.collect_list("best")).alias("entries"))
     return merged.selectExpr(*SEEKER_COLUMNS, "slice(sort_array(entries), 1, k) as best").where(f"{BAR} <= ceiling")
 
 

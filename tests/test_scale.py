@@ -338,3 +338,14 @@ def test_shards_share_copies_of_the_items(spark, configure, tmp_path):
         lists = top_lists(spread_vectors(spark, 160), spread_vectors(spark, 5_000), seen).collect()
     assert sorted((row.id, row.best[0].item_id) for row in lists) == [(n, n) for n in range(160)]
     assert moved["shuffled_bytes"] < 8 * 5_000 * 12 * 8
+
+
+def test_users_who_need_the_whole_catalogue_are_not_copied_for_every_tile(spark, configure, tmp_path):
+    configure({"spark.tacit.tile_items": 50})
+    users, items = spread_vectors(spark, 5_000), spread_vectors(spark, 1_600)
+    seen = spark.range(1).selectExpr("id as user_id", "id + 1 as item_id")
+    with traffic(spark, tmp_path) as moved:
+        lists = top_lists(users, items, seen).collect()
+    p, q = (np.array([row.vec for row in side.collect()]) for side in (users, items))
+    assert sorted((row.id, row.best[0].item_id) for row in lists) == list(enumerate((p @ q.T).argmax(axis=1)))
+    assert moved["shuffled_bytes"] < 0.75 * 32 * p.nbytes
