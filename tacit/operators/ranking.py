@@ -61,6 +61,9 @@ ENTRIES_PER_USER = 100
 # Full shards that form a *lane*: they meet one copy of a tile, one after another.
 LANE_SHARDS = 4
 
+# Within a lane, smaller shards cost no more copies, so each is cut into this many to save memory.
+SHARD_CUTS = 4
+
 # Tiles of a later wave that one group may hold, so that many seekers are copied less often.
 SPAN_TILES = 4
 
@@ -222,7 +225,7 @@ def _search(
     # The parts of a group share some rows: trials the seen pairs, and the shards of a single trial the candidates.
     for_seen = min(bounded, LANE_SHARDS * seen.total / ENTRIES_PER_USER / shard_users) if several_trials else 0
     lanes = math.ceil(max(bounded / (LANE_SHARDS * span), for_seen, busy_cores / spans))
-    shards, part = lanes * math.ceil(bounded / lanes), "trial" if several_trials else "shard"
+    shards, part = lanes * math.ceil(bounded * SHARD_CUTS / lanes), "trial" if several_trials else "shard"
 
     rows = _group_rows(seekers.rows, seen.rows, catalogue, wave, span, shards, lanes)
     score, group = partial(_score_shards, decimals), f"int((tile - {tiles[0]}) div {span}) * {lanes} + lane"

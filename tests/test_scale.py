@@ -16,7 +16,7 @@ from pyspark import SparkFiles, TaskContext
 from tacit import BASELINE
 from tacit.frames import broadcast_if_small
 from tacit.functions.arrays import load_arrays, unpacked
-from tacit.operators import sweep
+from tacit.operators import ranking, sweep
 from tacit.operators.blocks import Lists, _block_count, _build_block, by_block, distribute
 from tacit.operators.evaluation import with_scores
 from tacit.operators.groups import copied, pack_rows
@@ -349,3 +349,18 @@ def test_users_who_need_the_whole_catalogue_are_not_copied_for_every_tile(spark,
     p, q = (np.array([row.vec for row in side.collect()]) for side in (users, items))
     assert sorted((row.id, row.best[0].item_id) for row in lists) == list(enumerate((p @ q.T).argmax(axis=1)))
     assert moved["shuffled_bytes"] < 0.75 * 32 * p.nbytes
+
+
+def test_a_task_holds_a_fraction_of_a_shard_at_a_time(spark, configure, monkeypatch):
+    configure({"spark.tacit.shard_users": 1_000})
+    score_group = ranking.score_group
+
+    def with_shard_size(decimals, rows):
+        for lists in score_group(decimals, rows):
+            held = np.full(len(lists), len(unpacked(rows["id"], np.int64)))
+            yield lists.drop_columns("step").append_column("step", pa.array(held))
+
+    monkeypatch.setattr(ranking, "_score_shards", with_shard_size)
+    seen = spark.range(4_000).selectExpr("id as user_id", "id % 20 as item_id")
+    held = [row.step for row in top_lists(spread_vectors(spark, 4_000), spread_vectors(spark, 20), seen).collect()]
+    assert len(held) == 4_000 and max(held) < 400
