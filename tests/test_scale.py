@@ -30,6 +30,8 @@ from tacit.plans import ingest, matrix, reports
 from tacit.plans.experiments import LogStudy
 from tacit.plans.inputs import read_stored_model
 from tacit.session import cores, scratch_root
+from tacit.sources.models import save_indexed
+from tacit.sources.versions import VersionedFolder
 from tests.brute_force import DenseModel
 from tests.traffic import traffic
 
@@ -364,3 +366,13 @@ def test_a_task_holds_a_fraction_of_a_shard_at_a_time(spark, configure, monkeypa
     seen = spark.range(4_000).selectExpr("id as user_id", "id % 20 as item_id")
     held = [row.step for row in top_lists(spread_vectors(spark, 4_000), spread_vectors(spark, 20), seen).collect()]
     assert len(held) == 4_000 and max(held) < 400
+
+
+def test_pairs_are_indexed_without_a_scratch_copy(spark, tmp_path):
+    model = new_model(scattered_pairs(spark, 40_000), {0: replace(BASELINE, factors=2)})
+    scratch = Path(urlparse(scratch_root(spark)).path)
+    earlier = set(scratch.glob("*/part-*"))
+    version = save_indexed(VersionedFolder(spark, str(tmp_path)), model)
+    assert sum(path.stat().st_size for path in set(scratch.glob("*/part-*")) - earlier) < 60_000
+    pairs = sorted(model.pairs.collect())
+    assert sorted(version.table("pairs").collect()) == sorted(version.table("item_pairs").collect()) == pairs
