@@ -6,8 +6,9 @@ import numpy as np
 
 from tacit.settings import ENTRY_LIMIT
 
-# Numbers in the largest temporary array of a batch; small enough to stay in the processor's cache.
-BATCH_CELLS = 200_000
+# Numbers in the largest temporary array of a batch: few enough for the processor's cache, and enough that threads
+# seldom wait for the interpreter.
+BATCH_CELLS = 500_000
 
 # A sweep over the entries works on one entry's slice of the batch at a time, so its batches can be larger.
 SWEEP_CELLS = 2_000_000

@@ -3,7 +3,7 @@
 Ids are hashed into blocks. A block's *structure* is one row with its members' neighbour lists and with which blocks
 of the other side read which vector. It is built once and serves all trials and iterations. The vectors are one more
 row per trial, and only those are ever written again. So the pairs are sorted once, and a vector travels once per
-block that needs it, not once per pair.
+lane of blocks that needs it, not once per pair.
 
 The list of a hot id is salted into *pages* that lie in different blocks. An item with a third of all
 pairs is therefore worked on by as many tasks as it needs. Hot ids are updated last, so from then on a block
@@ -33,10 +33,11 @@ from tacit.frames import Counted, broadcast_if_small, materialize, measure, pars
 from tacit.functions.arrays import dump_arrays, load_arrays, sorted_distinct, unpacked, unpacked_pieces, vector_column
 from tacit.operators.groups import GroupFunction, apply_to_groups, on_disk, pack_rows, with_their_groups
 from tacit.operators.interactions import OPPOSITE, SIDES, USER
+from tacit.operators.lanes import Lanes
 from tacit.operators.model import Model, Trials
 from tacit.operators.moments import Moments, moment_cells, sum_cells, total_moments
 from tacit.operators.neighbours import hot_ids
-from tacit.session import cores
+from tacit.session import cores, executor_cores
 from tacit.settings import Sizing
 from tacit.threads import concurrently
 
@@ -51,6 +52,9 @@ MIN_BLOCK_LINKS = 50_000
 # Blocks get fewer pairs if the vectors of a trial are longer than this. A task holds one trial at a time.
 BLOCK_FACTORS = 16
 
+# Within a lane, smaller blocks cost no more copies, so each is cut into this many to save memory.
+BLOCK_CUTS = 4
+
 # Pairs that a task works on at a time while it builds a block.
 SLICE_LINKS = 100_000
 
@@ -85,9 +89,10 @@ class Lists(NamedTuple):
         owners: Per list, whose it is.
         homes: Per list, the owner's block if the list is only a page; -1 if it is whole.
         lengths: Per list, its number of pairs.
-        neighbours: Per pair, the other id's place among all that the block mentions, ascending.
+        neighbours: Per pair, the other id's place among the ``others``.
         fresh: Per pair, whether it was learned online.
         hot: The block's own members whose lists are split into pages.
+        others: All ids that the lists mention, ascending.
     """
 
     owners: np.ndarray
@@ -96,10 +101,11 @@ class Lists(NamedTuple):
     neighbours: np.ndarray
     fresh: np.ndarray
     hot: np.ndarray
+    others: np.ndarray
 
 
 class Routes(NamedTuple):
-    """Blocks of the other side, ascending, each with the place of a member whose vector it reads."""
+    """Lanes of the other side, ascending, each with the place of a member whose vector it reads."""
 
     readers: np.ndarray
     members: np.ndarray
@@ -114,6 +120,7 @@ class Side:
         structure: ``(block, step, lists, routes)``.
         moments: By trial, the moments of all vectors of the side.
         block_count: How many blocks there are.
+        lanes: How they are dealt to tasks, which is the same for both sides.
         paged: How many lists are split into pages.
     """
 
@@ -121,6 +128,7 @@ class Side:
     structure: DataFrame
     moments: Mapping[int, Moments]
     block_count: int
+    lanes: Lanes
     paged: int
 
     def only(self, trials: Collection[int]) -> Side:
@@ -132,7 +140,7 @@ class Side:
 
     def at_home(self, rows: DataFrame) -> DataFrame:
         """Rows for this side's blocks, each in the task of its ``block``."""
-        return with_their_groups(rows, self.block_count, "block")
+        return with_their_groups(rows, self.lanes.total, "block")
 
     def keeping(self, part: str, kept: ExitStack) -> Side:
         """The same side, whose ``blocks`` or ``structure`` stay with their tasks until ``kept`` closes."""
@@ -145,26 +153,26 @@ def distribute(model: Model) -> dict[str, Side]:
     find_hot = (partial(_hot_ids, pairs, side, model.count(OPPOSITE[side])) for side in SIDES)
     pair_count, *found = concurrently(pairs.count, *find_hot)
     hot = dict(zip(SIDES, found))
-    block_count = _block_count(pairs.sparkSession, pair_count + max(map(model.count, SIDES)), model.trials)
+    block_count, lanes = _layout(model, pair_count)
     for side in SIDES:
         pairs = _address(pairs, side, hot[side], block_count)
 
     def build(side: str) -> Side:
-        lists = _list_rows(pairs, side, f"{OPPOSITE[side]}_block as reader")
+        lists = _list_rows(pairs, side, f"{OPPOSITE[side]}_block % {lanes.total} as reader")
         # A block learns who reads a member from the member's list, which it lacks for a hot id.
         reads = lists.where("home >= 0").selectExpr("home as block", "owner as read_id", "reader as read_by")
         links = [lists, reads.distinct(), _hot_rows(hot[side], side, block_count)] if hot[side] else [lists]
         built = _build(model.side(side).withColumn("since", F.lit(0)), links, model.trials, block_count, whole=True)
-        return _side(*keep_blocks(built, model.trials, block_count), block_count, hot[side])
+        return _side(*keep_blocks(built, model.trials, block_count), block_count, lanes, hot[side])
 
     return dict(zip(SIDES, concurrently(*(partial(build, side) for side in SIDES))))
 
 
 def distribute_steps(links: Mapping[str, Counted], vectors: Mapping[str, DataFrame], trials: Trials) -> dict[str, Side]:
-    """Cut what some steps need into blocks. The sides have no moments.
+    """Cut what some steps need into blocks. The sides have no moments, and each block is a lane of its own.
 
-    The stored ``lists`` are followed by the ids that they mention and, per pair, the bits of the steps in which it
-    counts and in which it is fresh. The ``routes`` name their members by id, each with the last step that reads it.
+    The stored ``lists`` are followed by, per pair, the bits of the steps in which it counts and in which it is fresh.
+    The ``routes`` name their members by id, each with the last step that reads it.
 
     By side, ``links`` has ``(steps, user_id, item_id, fresh)`` for the pairs of the ids that move. ``steps`` has a bit
     for each step that needs the pair, so a pair is shuffled once for all of them. ``vectors`` has those that the
@@ -182,7 +190,7 @@ def distribute_steps(links: Mapping[str, Counted], vectors: Mapping[str, DataFra
         rows = [_list_rows(addressed[side], side, "steps"), addressed[other].selectExpr(home, *read)]
         rows += [_hot_rows(hot[side], side, block_count)] if hot[side] else []
         built = _build(vectors[side], rows, trials, block_count, whole=False)
-        return _side(materialize(built), {}, block_count, hot[side])
+        return _side(materialize(built), {}, block_count, Lanes(block_count, 1), hot[side])
 
     return dict(zip(SIDES, concurrently(*(partial(build, side) for side in SIDES))))
 
@@ -241,6 +249,22 @@ def _block_count(spark: SparkSession, load: int, trials: Trials) -> int:
     return math.ceil(max(load * width / Sizing.of(spark).block_links, busy_cores, 2))
 
 
+def _layout(model: Model, pair_count: int) -> tuple[int, Lanes]:
+    """The number of blocks of a whole model, and their lanes.
+
+    Blocks have a lane each if a task could not hold a side, or if the vectors are long enough to be sent in passes.
+    """
+    spark, ids = model.pairs.sparkSession, max(map(model.count, SIDES))
+    sizing, factors = Sizing.of(spark), max(settings.factors for settings in model.trials.values())
+    blocks = _block_count(spark, pair_count + ids, model.trials)
+    if ids * factors > sizing.lane_cells or factors >= 2 * BLOCK_FACTORS:
+        return blocks, Lanes(blocks, 1)
+    threads = min(sizing.lane_cores, executor_cores(spark))
+    lanes = max(2, math.ceil(min(blocks, cores(spark)) / threads))
+    blocks = max(blocks, BLOCK_CUTS * (pair_count + ids) / sizing.block_links)
+    return lanes * math.ceil(blocks / lanes), Lanes(lanes, threads)
+
+
 def _hot_ids(pairs: DataFrame, side: str, longest_list: int) -> Counted | None:
     """The ids whose lists need pages, if there are any. No list is longer than ``longest_list``."""
     if longest_list <= Sizing.of(pairs.sparkSession).page_links:
@@ -286,10 +310,10 @@ def _build(vectors: DataFrame, links: list[DataFrame], trials: Trials, block_cou
     return apply_to_groups(rows, block_count, build, _BUILT_SCHEMA, "block")
 
 
-def _side(built: DataFrame, moments: Mapping[int, Moments], block_count: int, hot: Counted | None) -> Side:
+def _side(built: DataFrame, moments: Mapping[int, Moments], blocks: int, lanes: Lanes, hot: Counted | None) -> Side:
     structure = built.where("trial is null").select("block", "step", "lists", "routes")
     paged = hot.total if hot else 0
-    return Side(built.where("trial is not null").drop("lists", "routes"), structure, moments, block_count, paged)
+    return Side(built.where("trial is not null").drop("lists", "routes"), structure, moments, blocks, lanes, paged)
 
 
 def _build_block(factors: Mapping[int, int], whole: bool, schema: pa.Schema, rows: pa.Table) -> Iterator[pa.Table]:
@@ -353,21 +377,20 @@ def _lists(rows: pa.Table) -> Lists:
     keys &= 2**32 - 1
     keys >>= 1
     hot = unpacked(rows["hot_id"], np.int64) if "hot_id" in rows.column_names else np.empty(0, np.int64)
-    return Lists(owners, homes, lengths, keys.astype(np.int32), fresh, hot)
+    return Lists(owners, homes, lengths, keys.astype(np.int32), fresh, hot, others)
 
 
 def _lists_in_steps(rows: pa.Table) -> tuple[np.ndarray, ...]:
     lists = _lists(rows)
-    others = sorted_distinct((ids for (ids,) in _slices(rows, "neighbour")), _id_count(rows, "owner"))
     keys = (np.arange(len(lists.owners), dtype=np.int64) << 32).repeat(lists.lengths)
     keys |= lists.neighbours
     steps, fresh_steps = np.zeros((2, len(keys)), np.uint16)
     for owner, neighbour, fresh, marks in _slices(rows, "owner", "neighbour", "fresh", "steps"):
-        at = _ranks(_ranks(owner, lists.owners) << 32 | _ranks(neighbour, others), keys)
+        at = _ranks(_ranks(owner, lists.owners) << 32 | _ranks(neighbour, lists.others), keys)
         bits = (marks >> 1).astype(np.uint16)
         np.bitwise_or.at(steps, at, bits)
         np.bitwise_or.at(fresh_steps, at[fresh > 0], bits[fresh > 0])
-    return *lists, others, steps, fresh_steps
+    return *lists, steps, fresh_steps
 
 
 def _routes_in_steps(rows: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -87,7 +87,8 @@ def _update(update: BlockUpdate, trials: set[int], step: int, batches: Iterator[
     block, rows = _structure_first(batches, "lists")
     if block is None or block["trial"] not in trials:
         return
-    lists, ids = _lists_of_step(block.pop("lists"), step)
+    lists = _lists_of_step(block.pop("lists"), step)
+    ids = lists.others
     own, vectors, c, versions = [], None, np.zeros(len(ids)), np.full(len(ids), -1, np.int32)
     for row in rows:
         version = row["version"][0].as_py()
@@ -112,13 +113,13 @@ def _update(update: BlockUpdate, trials: set[int], step: int, batches: Iterator[
     yield update(block | {"step": step, "turn": 0}, members, lists, delivered)
 
 
-def _lists_of_step(stored: bytes, step: int) -> tuple[Lists, np.ndarray]:
-    """The lists of the ids that move in a step, as they stand then, and the ids that they mention."""
-    *columns, mentioned, steps, fresh_steps = load_arrays(stored)
+def _lists_of_step(stored: bytes, step: int) -> Lists:
+    """The lists of the ids that move in a step, as they stand then."""
+    *columns, steps, fresh_steps = load_arrays(stored)
     lists, pairs = Lists(*columns), np.flatnonzero(steps & step_bit(step))
     lengths = np.diff(pairs.searchsorted(lists.lengths.cumsum()), prepend=0)
-    neighbours, is_read = lists.neighbours[pairs], np.zeros(len(mentioned), bool)
+    neighbours, is_read = lists.neighbours[pairs], np.zeros(len(lists.others), bool)
     is_read[neighbours] = True
     places, fresh = is_read.cumsum(dtype=np.int32)[neighbours] - 1, fresh_steps[pairs] & step_bit(step) > 0
-    moves = lengths > 0
-    return Lists(lists.owners[moves], lists.homes[moves], lengths[moves], places, fresh, lists.hot), mentioned[is_read]
+    moves, others = lengths > 0, lists.others[is_read]
+    return Lists(lists.owners[moves], lists.homes[moves], lengths[moves], places, fresh, lists.hot, others)

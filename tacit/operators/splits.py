@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacit.frames import Counted, counted, materialize, spill_counted
-from tacit.joins import lookup
+from tacit.joins import lookup, without
 from tacit.operators.interactions import PAIR
 from tacit.operators.ordering import numbered
 from tacit.threads import concurrently
@@ -33,7 +33,7 @@ def leave_one_out(pairs: DataFrame) -> Split:
     latest = F.max(F.struct("first_ts", "item_id")).alias("latest")
     users = pairs.groupBy("user_id").agg(latest, F.count("*").alias("pairs"))
     test, held_out = counted(users.where("pairs > 1").select("user_id", "latest.item_id", "latest.first_ts"))
-    return Split(pairs.join(test, PAIR, "left_anti"), test, total - held_out, held_out)
+    return Split(without(pairs, Counted(test, held_out), PAIR), test, total - held_out, held_out)
 
 
 def in_time_order(events: DataFrame, tie_break: str) -> Counted:

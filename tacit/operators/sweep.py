@@ -40,7 +40,8 @@ from tacit.functions.least_squares import (
     vector_sums,
 )
 from tacit.operators.blocks import BLOCK_FACTORS, BLOCK_SCHEMA, Lists, Members, Routes, Side, by_block, keep_blocks
-from tacit.operators.model import Trials
+from tacit.operators.lanes import HeldVectors, by_lane
+from tacit.operators.model import Trials, for_each_trial
 from tacit.operators.moments import Moments, moment_cells
 from tacit.session import cores
 from tacit.settings import ENTRYWISE
@@ -74,14 +75,18 @@ def half_sweep(own: Side, other: Side, trials: Trials) -> Side:
     """Update every member of ``own`` that has a list, in the given trials. Only vectors and moments are written."""
     own, other = own.only(trials), other.only(trials)
     update, schema = block_update(own, other.moments, trials)
+    lanes, routed = own.lanes, _with_routes(other)
+    lists = for_each_trial(own.at_home(own.structure.drop("routes")), trials)
 
-    def updated(some: range) -> DataFrame:
-        routed = _with_structure(other, "routes")
-        deliveries = by_block(routed, other.block_count, partial(_deliver, some), DELIVERY_SCHEMA)
-        listed = _with_structure(own, "lists").where(f"block between {some[0]} and {some[-1]}")
-        return by_block(stack(listed, own.at_home(deliveries)), own.block_count, partial(_update_group, update), schema)
+    def updated(some: range) -> tuple[DataFrame, int]:
+        deliveries = by_block(routed, lanes.total, partial(_deliver, lanes.total, some), DELIVERY_SCHEMA)
+        inside = f"block % {lanes.total} between {some[0]} and {some[-1]}" if len(some) < lanes.total else "true"
+        read = stack(own.at_home(deliveries), _members_at_home(other).where(inside))
+        blocks = stack(_members_at_home(own), lists).where(inside)
+        block_count = own.block_count // lanes.total * len(some)
+        return by_lane(read, blocks, lanes, partial(_lane_update, update), schema), block_count
 
-    return finished_side(own, ((updated(some), len(some)) for some in _passes(own, trials)), other.moments, trials)
+    return finished_side(own, map(updated, _passes(own, trials)), other.moments, trials)
 
 
 def block_update(own: Side, others: Mapping[int, Moments], trials: Trials, turn: int = 0) -> tuple[BlockUpdate, str]:
@@ -113,21 +118,23 @@ def _objectives(others: Mapping[int, Moments], trials: Trials, turn: int) -> dic
 
 
 def _passes(side: Side, trials: Trials) -> list[range]:
-    """Runs of blocks that are updated one after another, each long enough to keep the cores busy.
+    """Runs of lanes that are updated one after another, each long enough to keep the cores busy.
 
     The copies of vectors that a run reads lie in shuffle files until it ends. Long vectors get more runs, so that
     they take about as much disk at a time as short ones.
     """
     width = max(settings.factors for settings in trials.values()) // BLOCK_FACTORS
-    count = max(1, min(width, side.block_count // cores(side.blocks.sparkSession)))
-    return [range(side.block_count * n // count, side.block_count * (n + 1) // count) for n in range(count)]
+    count = max(1, min(width, side.lanes.total // cores(side.blocks.sparkSession)))
+    return [range(side.lanes.total * n // count, side.lanes.total * (n + 1) // count) for n in range(count)]
 
 
-def _with_structure(side: Side, part: str) -> DataFrame:
-    """The side's members, and one part of its structure in rows that all trials share."""
-    members = side.blocks.drop("before", "cells")
-    shared = side.structure.drop("routes" if part == "lists" else "lists")
-    return stack(side.at_home(members), side.at_home(shared))
+def _members_at_home(side: Side) -> DataFrame:
+    return side.at_home(side.blocks.drop("before", "cells"))
+
+
+def _with_routes(side: Side) -> DataFrame:
+    """The side's members, and their routes in rows that all trials share."""
+    return stack(_members_at_home(side), side.at_home(side.structure.drop("lists")))
 
 
 def _current(rows: pa.Table) -> tuple[dict[str, Any], Members]:
@@ -140,11 +147,11 @@ def _shared(rows: pa.Table, part: str) -> Iterator[np.ndarray]:
     return load_arrays(rows[part].drop_null()[0].as_py())
 
 
-def _deliver(wanted: range, rows: pa.Table) -> Iterator[pa.Table]:
-    """One row per wanted block of the other side, with the vectors that it reads."""
-    (block, members), routes = _current(rows), Routes(*_shared(rows, "routes"))
-    inside = slice(*routes.readers.searchsorted([wanted.start, wanted.stop]))
-    return deliveries_of(block["trial"], members, Routes(routes.readers[inside], routes.members[inside]))
+def _deliver(lanes: int, wanted: range, rows: pa.Table) -> Iterator[pa.Table]:
+    """One row per wanted lane, with the vectors that it reads. The block's own lane has them already."""
+    (block, members), (readers, read) = _current(rows), _shared(rows, "routes")
+    sent = (readers >= wanted.start) & (readers < wanted.stop) & (readers != block["block"] % lanes)
+    return deliveries_of(block["trial"], members, Routes(readers[sent], read[sent]))
 
 
 def deliveries_of(trial: int, members: Members, routes: Routes) -> Iterator[pa.Table]:
@@ -158,8 +165,28 @@ def deliveries_of(trial: int, members: Members, routes: Routes) -> Iterator[pa.T
         yield pa.table({"trial": np.full_like(readers, trial), "block": readers, **cells})
 
 
-def _update_group(update: BlockUpdate, rows: pa.Table) -> pa.Table:
-    return update(*_current(rows), Lists(*_shared(rows, "lists")), rows)
+def _lane_update(update: BlockUpdate, read: Iterable[pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """Take in the vectors that a lane reads, and return what updates one of its blocks."""
+    held = HeldVectors.of(piece for rows in read for piece in _vector_pieces(rows))
+
+    def update_block(rows: pa.Table) -> pa.Table:
+        lists = Lists(*_shared(rows, "lists"))
+        places = held.find(lists.others)
+        if (places < 0).any():
+            raise ValueError("a pair has an id without a vector")
+        columns = {"places": places, "other_vectors": held.entries, "other_c": held.c}
+        delivered = pa.table({name: packed(values, np.array([0, len(values)])) for name, values in columns.items()})
+        return update(*_current(rows), lists, delivered)
+
+    return update_block
+
+
+def _vector_pieces(rows: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids, vectors and weights: those that were delivered, and the other side's members in the same lane."""
+    yield unpacked(rows["other_ids"], np.int64), unpacked(rows["other_vectors"]), unpacked(rows["other_c"])
+    for stored in rows["members"].drop_null():
+        members = Members(*load_arrays(stored.as_py()))
+        yield members.ids, members.vectors, members.c
 
 
 def _update_block(
@@ -240,23 +267,27 @@ def _gather(
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Padded batches of the wanted lists: their indexes, the neighbours' vectors, and each pair's ``w`` and ``c``.
 
-    Padding weighs nothing.
+    Padding weighs nothing. Rows that hold more vectors than the lists mention give the ``places`` of those.
     """
     if not wanted.any():
         return
-    ascending, c = unpacked(rows["other_ids"], np.int64).argsort(), unpacked(rows["other_c"])
-    pieces = unpacked_pieces(rows["other_vectors"])
+    if "places" in rows.column_names:
+        ascending = unpacked(rows["places"], np.int64)
+    else:
+        ascending = unpacked(rows["other_ids"], np.int64).argsort()
+    pieces, c = unpacked_pieces(rows["other_vectors"]), unpacked(rows["other_c"])
     factors = sum(map(len, pieces)) // len(c)
-    vectors = [piece.reshape(-1, factors) for piece in pieces]
+    vectors, c = [piece.reshape(-1, factors) for piece in pieces], c[ascending]
     for batch, slots in padded_batches(lists.lengths, wanted, factors, as_system):
-        picked, is_pair = ascending[lists.neighbours[slots]], slots >= 0
+        picked, is_pair = lists.neighbours[slots].astype(np.intp), slots >= 0
         w = np.where(lists.fresh[slots], float(objective.w_new), 1.0) * is_pair
-        yield batch, take_rows(vectors, picked), w, c[picked] * is_pair
+        yield batch, take_rows(vectors, ascending[picked]), w, c[picked] * is_pair
 
 
 def _solve(a: np.ndarray, b: np.ndarray, members: Members, objective: _Objective) -> np.ndarray:
     """The new vectors of the members, given the sums over their pairs."""
-    system = a + members.c[:, None, None] * objective.gram + objective.reg * np.eye(b.shape[1])
+    system = members.c[:, None, None] * objective.gram + a
+    system += objective.reg * np.eye(b.shape[1])
     if objective.solver == ENTRYWISE:
         return solve_entrywise(system, b, members.vectors)
     return solve_vectorwise(system, b)

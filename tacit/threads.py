@@ -1,8 +1,9 @@
-"""Submitting independent Spark jobs at the same time, so that small ones do not leave the cluster idle."""
+"""Running independent Spark jobs, or pieces of a task, at the same time, so that they do not leave cores idle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
@@ -31,3 +32,15 @@ def prefetched(states: Iterator[State]) -> Iterator[State]:
         while (state := upcoming.result()) is not None:
             upcoming = in_background(pool, partial(next, states, None))
             yield state
+
+
+def map_in_threads(function: Callable[[Any], State], inputs: Iterable[Any], threads: int) -> Iterator[State]:
+    """Inside a task: the results in order. An input is read only when a thread is about to need it."""
+    with ThreadPoolExecutor(threads) as pool:
+        running: deque[Future] = deque()
+        for given in inputs:
+            running.append(pool.submit(function, given))
+            if len(running) > threads:
+                yield running.popleft().result()
+        while running:
+            yield running.popleft().result()
