@@ -31,10 +31,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tacit.frames import Counted, broadcast_if_small, materialize, measure, parse_schema, stack
 from tacit.functions.arrays import dump_arrays, load_arrays, sorted_distinct, unpacked, unpacked_pieces, vector_column
-from tacit.operators.groups import GroupFunction, apply_to_groups, on_disk, pack_rows, with_their_groups
+from tacit.operators.groups import GroupFunction, apply_to_groups, dealt, on_disk, pack_rows, with_their_groups
 from tacit.operators.interactions import OPPOSITE, SIDES, USER
 from tacit.operators.lanes import Lanes
-from tacit.operators.model import Model, Trials
+from tacit.operators.model import Model, Trials, for_each_trial
 from tacit.operators.moments import Moments, moment_cells, sum_cells, total_moments
 from tacit.operators.neighbours import hot_ids
 from tacit.session import cores, executor_cores
@@ -195,23 +195,24 @@ def distribute_steps(links: Mapping[str, Counted], vectors: Mapping[str, DataFra
     return dict(zip(SIDES, concurrently(*(partial(build, side) for side in SIDES))))
 
 
-def pairs_with_vectors(model: Model) -> tuple[DataFrame, int]:
-    """Packed rows for ``by_block`` in which every pair meets its two vectors, and the number of their blocks.
+def pairs_with_vectors(model: Model) -> tuple[DataFrame, DataFrame, Lanes]:
+    """Packed rows for ``by_lane`` in which every pair meets its two vectors, and their lanes.
 
-    A block has ``(user_id, item_id, fresh)`` and, once for each id in it, ``(<side>, <side>_vec, <side>_c)``.
+    A lane shares ``(<side>, <side>_vec, <side>_c)``, once for each id in it. Blocks have ``(user_id, item_id, fresh)``.
     """
     pairs = model.pairs
     pair_count, hot = concurrently(pairs.count, partial(_hot_ids, pairs, USER, model.item_count))
-    block_count = _block_count(pairs.sparkSession, pair_count + model.user_count, model.trials)
+    block_count, lanes = _layout(model, pair_count)
     ends = (f"bigint({side}_id) as {side}_id" for side in SIDES)
     pairs = _address(pairs, USER, hot, block_count).selectExpr("user_block as block", *ends, "int(fresh) as fresh")
 
     def read_vectors(side: str) -> DataFrame:
-        vectors = model.side(side).selectExpr("trial", f"id as {side}", f"vec as {side}_vec", f"c as {side}_c")
-        reads = pairs.selectExpr("block", f"{side}_id as {side}").distinct()
-        return pack_rows(reads.join(vectors, side), ["trial", "block"])
+        columns = f"bigint(id) as {side}", f"vec as {side}_vec", f"c as {side}_c"
+        reads = pairs.selectExpr(f"block % {lanes.total} as block", f"{side}_id as {side}").distinct()
+        return pack_rows(reads.join(model.side(side).selectExpr("trial", *columns), side), ["trial", "block"])
 
-    return stack(*map(read_vectors, SIDES), pack_rows(pairs, ["block"])), block_count
+    vectors = dealt(stack(*map(read_vectors, SIDES)), lanes.total, "block")
+    return vectors, for_each_trial(dealt(pack_rows(pairs, ["block"]), lanes.total, "block"), model.trials), lanes
 
 
 def step_bit(step: int) -> int:

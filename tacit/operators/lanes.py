@@ -6,7 +6,7 @@ the cluster instead, for as long as a task can hold what a lane reads. The task
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -39,17 +39,6 @@ class HeldVectors(NamedTuple):
     entries: np.ndarray
     c: np.ndarray
 
-    @classmethod
-    def of(cls, pieces: Iterable[Sequence[np.ndarray]]) -> HeldVectors:
-        """Lay pieces of ids, vectors and weights end to end. A piece can be freed before the next one comes."""
-        ids, entries, c = buffers = bytearray(), bytearray(), bytearray()
-        for piece in pieces:
-            for buffer, values in zip(buffers, piece):
-                buffer.extend(values.ravel().view(np.uint8).data)
-        ids = np.frombuffer(ids, np.int64)
-        places = ids.argsort()
-        return cls(ids[places], places, np.frombuffer(entries), np.frombuffer(c))
-
     def find(self, ids: np.ndarray) -> np.ndarray:
         """The place of each id's vector, or -1. Ascending ids are found fastest."""
         if not len(self.ids):
@@ -58,6 +47,25 @@ class HeldVectors(NamedTuple):
         return np.where(self.ids[at] == ids, self.places[at], -1)
 
 
+class VectorBuffer:
+    """Lays vectors end to end as they come, so that each piece can be freed before the next."""
+
+    def __init__(self) -> None:
+        self._ids, self._entries, self._c = bytearray(), bytearray(), bytearray()
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray, c: np.ndarray) -> None:
+        """Take in some vectors."""
+        for buffer, values in ((self._ids, ids), (self._entries, vectors), (self._c, c)):
+            buffer.extend(values.ravel().view(np.uint8).data)
+
+    def held(self) -> HeldVectors:
+        """All vectors, without a copy. This ends the buffer's use."""
+        ids = np.frombuffer(self._ids, np.int64)
+        places = ids.argsort()
+        ids.sort()
+        return HeldVectors(ids, places, np.frombuffer(self._entries), np.frombuffer(self._c))
+
+
 def by_lane(shared: DataFrame, blocks: DataFrame, lanes: Lanes, function: LaneFunction, schema: str) -> DataFrame:
     """Work through each lane one ``trial`` at a time: first its ``shared`` rows, then those of each ``block``.
 

@@ -40,7 +40,7 @@ from tacit.functions.least_squares import (
     vector_sums,
 )
 from tacit.operators.blocks import BLOCK_FACTORS, BLOCK_SCHEMA, Lists, Members, Routes, Side, by_block, keep_blocks
-from tacit.operators.lanes import HeldVectors, by_lane
+from tacit.operators.lanes import HeldVectors, VectorBuffer, by_lane
 from tacit.operators.model import Trials, for_each_trial
 from tacit.operators.moments import Moments, moment_cells
 from tacit.session import cores
@@ -167,7 +167,7 @@ def deliveries_of(trial: int, members: Members, routes: Routes) -> Iterator[pa.T
 
 def _lane_update(update: BlockUpdate, read: Iterable[pa.Table]) -> Callable[[pa.Table], pa.Table]:
     """Take in the vectors that a lane reads, and return what updates one of its blocks."""
-    held = HeldVectors.of(piece for rows in read for piece in _vector_pieces(rows))
+    held = _read_vectors(read)
 
     def update_block(rows: pa.Table) -> pa.Table:
         lists = Lists(*_shared(rows, "lists"))
@@ -181,12 +181,15 @@ def _lane_update(update: BlockUpdate, read: Iterable[pa.Table]) -> Callable[[pa.
     return update_block
 
 
-def _vector_pieces(rows: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """Ids, vectors and weights: those that were delivered, and the other side's members in the same lane."""
-    yield unpacked(rows["other_ids"], np.int64), unpacked(rows["other_vectors"]), unpacked(rows["other_c"])
-    for stored in rows["members"].drop_null():
-        members = Members(*load_arrays(stored.as_py()))
-        yield members.ids, members.vectors, members.c
+def _read_vectors(read: Iterable[pa.Table]) -> HeldVectors:
+    """The vectors that were delivered to a lane, and those of the other side's members in it."""
+    buffer = VectorBuffer()
+    for rows in read:
+        buffer.add(unpacked(rows["other_ids"], np.int64), unpacked(rows["other_vectors"]), unpacked(rows["other_c"]))
+        for stored in rows["members"].drop_null():
+            members = Members(*load_arrays(stored.as_py()))
+            buffer.add(members.ids, members.vectors, members.c)
+    return buffer.held()
 
 
 def _update_block(

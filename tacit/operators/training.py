@@ -6,7 +6,7 @@ import logging
 import math
 import time
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tacit.functions.arrays import positions, unpacked
+from tacit.functions.arrays import unpacked
 from tacit.functions.selection import scores_at
-from tacit.operators.blocks import SLICE_LINKS, Side, by_block, distribute, pairs_with_vectors, vectors_of
+from tacit.operators.blocks import SLICE_LINKS, Side, distribute, pairs_with_vectors, vectors_of
 from tacit.operators.interactions import ITEM, OPPOSITE, SIDES, USER
+from tacit.operators.lanes import HeldVectors, VectorBuffer, by_lane
 from tacit.operators.model import ONLY, VECTOR_COLUMNS, Model, Trials, new_model
 from tacit.operators.moments import Moments, moments_by
 from tacit.operators.sweep import half_sweep
@@ -166,7 +167,7 @@ def swept_loss(users: Side, items: Side, trials: Trials) -> dict[int, float]:
 def loss_terms(model: Model) -> dict[int, LossTerms]:
     """The loss of each trial: one pass over the pairs, while the Gram matrices cover what is missing."""
     schema = "trial int, pairs bigint, observed double, not_missing double"
-    sums = by_block(*pairs_with_vectors(model), partial(_pair_sums, model.trials), schema)
+    sums = by_lane(*pairs_with_vectors(model), partial(_lane_sums, model.trials), schema)
     sums = sums.groupBy("trial").sum("pairs", "observed", "not_missing")
     rows, totals = concurrently(sums.collect, lambda: moments_by(model.vectors(), "side", "trial"))
     by_trial = {trial: figures for trial, *figures in rows}
@@ -178,15 +179,23 @@ def loss_terms(model: Model) -> dict[int, LossTerms]:
     return terms
 
 
-def _pair_sums(trials: Trials, rows: pa.Table) -> pa.Table:
+def _lane_sums(trials: Trials, read: Iterable[pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """Take in the vectors of a lane's pairs, and return what sums up one of its blocks."""
+    arriving = {side: VectorBuffer() for side in SIDES}
+    for rows in read:
+        for side, buffer in arriving.items():
+            buffer.add(unpacked(rows[side], np.int64), unpacked(rows[f"{side}_vec"]), unpacked(rows[f"{side}_c"]))
+    return partial(_pair_sums, trials, {side: buffer.held() for side, buffer in arriving.items()})
+
+
+def _pair_sums(trials: Trials, held: Mapping[str, HeldVectors], rows: pa.Table) -> pa.Table:
     """A block's number of pairs, their loss, and what they would add to the loss if they were missing."""
-    trial, vectors, places = rows["trial"][0].as_py(), [], []
-    for side in SIDES:
-        vectors.append(unpacked(rows[f"{side}_vec"]).reshape(-1, trials[trial].factors))
-        places.append(positions(unpacked(rows[f"{side}_id"], np.int64), unpacked(rows[side], np.int64)))
+    trial = rows["trial"][0].as_py()
+    vectors = [held[side].entries.reshape(-1, trials[trial].factors) for side in SIDES]
+    places = [held[side].find(unpacked(rows[f"{side}_id"], np.int64)) for side in SIDES]
     known = (places[0] >= 0) & (places[1] >= 0)
     users, items, fresh = (column[known] for column in (*places, unpacked(rows["fresh"], np.int32) > 0))
-    c, observed, not_missing = unpacked(rows["item_c"]), 0.0, 0.0
+    c, observed, not_missing = held[ITEM].c, 0.0, 0.0
     for first in range(0, len(users), SLICE_LINKS):
         some = slice(first, first + SLICE_LINKS)
         scores = scores_at(*vectors, (users[some], items[some]))

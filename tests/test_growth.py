@@ -11,7 +11,7 @@ from tacit.operators import sweep
 from tacit.operators.blocks import distribute
 from tacit.operators.model import new_model
 from tacit.operators.splits import leave_one_out
-from tacit.operators.training import iterate
+from tacit.operators.training import iterate, loss_terms
 from tacit.plans.inputs import read_stored_model
 from tacit.session import cores
 from tests.brute_force import DenseModel
@@ -72,3 +72,17 @@ def test_pairs_are_held_out_without_shuffling_the_others(spark, configure, tmp_p
         train = split.train.collect()
     assert sorted(train, key=lambda row: row.item_id) == [(n % 1_000, n, n) for n in range(19_000)]
     assert moved["shuffled"] < 10_000
+
+
+def test_the_loss_needs_no_more_copies_of_the_vectors_for_more_blocks(spark, configure, tmp_path):
+    ends = "pmod(xxhash64(id), 300) as user_id", "pmod(xxhash64(id, 1), 3000) as item_id"
+    model = new_model(spark.range(150_000).selectExpr(*ends).distinct(), {0: replace(BASELINE, init_stdev=0.1)})
+
+    def summed(blocks):
+        configure({"spark.tacit.block_links": 150_000 // blocks})
+        with traffic(spark, tmp_path) as moved:
+            terms = loss_terms(model)[0]
+        return moved["shuffled_bytes"], tuple(terms)
+
+    few, many = summed(cores(spark)), summed(3 * cores(spark))
+    assert many[0] < 1.2 * few[0] and many[1] == pytest.approx(few[1], rel=1e-9)
