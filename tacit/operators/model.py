@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tacit.frames import Counted, broadcast_if_small, counted, materialize, spill_counted, sql_array
 from tacit.functions.vectors import normal_vector
 from tacit.joins import lookup_sized
-from tacit.operators.interactions import ITEM, PAIR, USER, distinct_pairs, with_ids, with_side
+from tacit.operators.interactions import ITEM, OPPOSITE, PAIR, USER, distinct_pairs, with_ids, with_side
 from tacit.operators.weights import Popularity, item_counts, popularity, weight_formula
 from tacit.session import parallelism
-from tacit.settings import Settings
+from tacit.settings import Settings, Sizing
 from tacit.threads import concurrently
 
 Trials = Mapping[int, Settings]
@@ -227,9 +227,25 @@ def as_trial(vectors: DataFrame, side: str) -> DataFrame:
 
 def among_known(rows: DataFrame, users: Counted, items: Counted) -> DataFrame:
     """The rows whose user is an ``id`` of ``users`` and whose item is one of ``items``. Hot ids are split."""
-    user_ids, item_ids = users.rows.selectExpr("id as user_id"), items.rows.selectExpr("id as item_id")
-    of_known_users = lookup_sized(rows, user_ids, users.total, "user_id", "item_id", "left_semi")
-    return lookup_sized(of_known_users, item_ids, items.total, "item_id", "user_id", "left_semi", like=rows)
+    sides = (USER, users), (ITEM, items)
+    known = rows
+    for (side, ids), strangers in zip(sides, concurrently(*(partial(_few_strangers, rows, *side) for side in sides))):
+        key = f"{side}_id"
+        if strangers is None:
+            table = ids.rows.selectExpr(f"id as {key}")
+            known = lookup_sized(known, table, ids.total, key, f"{OPPOSITE[side]}_id", "left_semi", like=rows)
+        else:
+            known = known.dropna(subset=key).join(F.broadcast(strangers), key, "left_anti")
+    return known
+
+
+def _few_strangers(rows: DataFrame, side: str, ids: Counted) -> DataFrame | None:
+    """The rows' ids outside ``ids``, if they can be broadcast while those cannot. The rows then need no shuffle."""
+    key, few = f"{side}_id", Sizing.of(rows.sparkSession).broadcast_rows
+    if ids.total <= few:
+        return None
+    strangers = counted(rows.select(key).distinct().join(ids.rows.selectExpr(f"id as {key}"), key, "left_anti"))
+    return strangers.rows if strangers.total <= few else None
 
 
 def _unit_weights(users: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from pyspark import TaskContext
 
 from tacit import BASELINE
+from tacit.frames import Counted
 from tacit.operators import sweep
 from tacit.operators.blocks import distribute
-from tacit.operators.model import new_model
+from tacit.operators.model import among_known, new_model
 from tacit.operators.splits import leave_one_out
 from tacit.operators.training import iterate, loss_terms
 from tacit.plans.inputs import read_stored_model
@@ -86,3 +87,13 @@ def test_the_loss_needs_no_more_copies_of_the_vectors_for_more_blocks(spark, con
 
     few, many = summed(cores(spark)), summed(3 * cores(spark))
     assert many[0] < 1.2 * few[0] and many[1] == pytest.approx(few[1], rel=1e-9)
+
+
+def test_a_few_unknown_ids_are_dropped_without_shuffling_the_history(spark, configure, tmp_path):
+    configure({"spark.tacit.broadcast_rows": 50, "spark.sql.autoBroadcastJoinThreshold": -1})
+    history = spark.range(30_000).selectExpr("id", "nullif(id % 110, 5) as user_id", "nullif(id % 103, 7) as item_id")
+    ids = Counted(spark.range(100), 100)
+    with traffic(spark, tmp_path) as moved:
+        known = sorted(row.id for row in among_known(history, ids, ids).collect())
+    assert known == [n for n in range(30_000) if 5 != n % 110 < 100 and 7 != n % 103 < 100]
+    assert moved["shuffled"] < 15_000
