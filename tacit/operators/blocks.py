@@ -31,7 +31,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tacit.frames import Counted, broadcast_if_small, materialize, measure, parse_schema, stack
 from tacit.functions.arrays import dump_arrays, load_arrays, sorted_distinct, unpacked, unpacked_pieces, vector_column
-from tacit.operators.groups import GroupFunction, apply_to_groups, dealt, on_disk, pack_rows, with_their_groups
+from tacit.operators.groups import (
+    GroupFunction,
+    apply_to_groups,
+    dealt,
+    map_packed,
+    on_disk,
+    pack_rows,
+    with_their_groups,
+)
 from tacit.operators.interactions import OPPOSITE, SIDES, USER
 from tacit.operators.lanes import Lanes
 from tacit.operators.model import Model, Trials, for_each_trial
@@ -58,6 +66,9 @@ BLOCK_CUTS = 4
 # Pairs that a task works on at a time while it builds a block.
 SLICE_LINKS = 100_000
 
+# Vectors that a task unpacks into rows at a time.
+SLICE_VECTORS = 10_000
+
 _ID_COLUMNS = {"owner", "neighbour", "read_id"}
 
 _BUILT_SCHEMA = f"{BLOCK_SCHEMA}, lists binary, routes binary"
@@ -222,7 +233,7 @@ def step_bit(step: int) -> int:
 
 def vectors_of(blocks: DataFrame, column: str = "members") -> DataFrame:
     """The members of the blocks, or their state ``before`` their update, as rows of ``VECTOR_SCHEMA``."""
-    return blocks.select("trial", "step", column).mapInArrow(_member_rows, parse_schema(VECTOR_SCHEMA))
+    return map_packed(blocks.select("trial", "step", column), _member_rows, parse_schema(VECTOR_SCHEMA))
 
 
 def by_block(rows: DataFrame, block_count: int, function: GroupFunction, schema: str) -> DataFrame:
@@ -421,7 +432,9 @@ def _routes(rows: pa.Table, ids: np.ndarray) -> Routes:
 
 def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for trial, step, members in zip(*batch.to_pydict().values()):
-            ids, vectors, c, since, _ = load_arrays(members)
-            labels = {"trial": np.full(len(ids), trial, np.int32), "step": np.full(len(ids), step, np.int32)}
-            yield pa.record_batch({**labels, "id": ids, "vec": vector_column(vectors), "c": c, "since": since})
+        for trial, step, stored in zip(*batch.columns):
+            members, labels = Members(*load_arrays(stored.as_py())), {"trial": trial.as_py(), "step": step.as_py()}
+            for first in range(0, len(members.ids), SLICE_VECTORS):
+                ids, vectors, c, since, _ = members.at(slice(first, first + SLICE_VECTORS))
+                columns = {name: np.full(len(ids), label, np.int32) for name, label in labels.items()}
+                yield pa.record_batch({**columns, "id": ids, "vec": vector_column(vectors), "c": c, "since": since})

@@ -3,20 +3,22 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from tacit import BASELINE
 from tacit.frames import Counted
+from tacit.functions.arrays import dump_arrays
 from tacit.operators import sweep
-from tacit.operators.blocks import distribute
+from tacit.operators.blocks import Members, _member_rows, distribute
 from tacit.operators.model import among_known, new_model
 from tacit.operators.splits import leave_one_out
 from tacit.operators.training import iterate, loss_terms
 from tacit.plans.inputs import read_stored_model
 from tacit.session import cores
 from tests.brute_force import DenseModel
-from tests.test_scale import scattered_pairs
+from tests.test_scale import scattered_pairs, with_peak_memory
 from tests.traffic import traffic
 
 
@@ -97,3 +99,11 @@ def test_a_few_unknown_ids_are_dropped_without_shuffling_the_history(spark, conf
         known = sorted(row.id for row in among_known(history, ids, ids).collect())
     assert known == [n for n in range(30_000) if 5 != n % 110 < 100 and 7 != n % 103 < 100]
     assert moved["shuffled"] < 15_000
+
+
+def test_blocks_are_unpacked_into_vectors_one_at_a_time():
+    ids = np.arange(15_000)
+    stored = dump_arrays(Members(ids, np.ones((len(ids), 12)), ids / 2, ids.astype(np.int32), ids < 0))
+    blocks = pa.record_batch({"trial": range(16), "step": [0] * 16, "members": [stored] * 16})
+    total, peak = with_peak_memory(lambda: sum(rows["id"].to_numpy().sum() for rows in _member_rows([blocks])))
+    assert total == 16 * ids.sum() and peak < blocks.nbytes / 3
