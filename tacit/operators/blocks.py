@@ -273,7 +273,8 @@ def _layout(model: Model, pair_count: int) -> tuple[int, Lanes]:
         return blocks, Lanes(blocks, 1)
     threads = min(sizing.lane_cores, executor_cores(spark))
     lanes = max(2, math.ceil(min(blocks, cores(spark)) / threads))
-    blocks = max(blocks, BLOCK_CUTS * (pair_count + ids) / sizing.block_links)
+    # With the copies that an update makes, each entry of a member takes about as much memory as a pair.
+    blocks = max(blocks, BLOCK_CUTS * (pair_count + ids * factors) / sizing.block_links)
     return lanes * math.ceil(blocks / lanes), Lanes(lanes, threads)
 
 

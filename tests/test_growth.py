@@ -9,10 +9,10 @@ from pyspark import TaskContext
 
 from tacit import BASELINE
 from tacit.frames import Counted
-from tacit.functions.arrays import dump_arrays
+from tacit.functions.arrays import dump_arrays, load_arrays
 from tacit.operators import sweep
 from tacit.operators.blocks import Members, _member_rows, distribute
-from tacit.operators.model import among_known, new_model
+from tacit.operators.model import Model, among_known, new_model
 from tacit.operators.splits import leave_one_out
 from tacit.operators.training import iterate, loss_terms
 from tacit.plans.inputs import read_stored_model
@@ -107,3 +107,13 @@ def test_blocks_are_unpacked_into_vectors_one_at_a_time():
     blocks = pa.record_batch({"trial": range(16), "step": [0] * 16, "members": [stored] * 16})
     total, peak = with_peak_memory(lambda: sum(rows["id"].to_numpy().sum() for rows in _member_rows([blocks])))
     assert total == 16 * ids.sum() and peak < blocks.nbytes / 3
+
+
+def test_many_vectors_with_few_pairs_fill_no_block(spark, configure):
+    configure({"spark.tacit.block_links": 24_000})
+    count = 3_000 * cores(spark)
+    vectors = spark.range(count).selectExpr("0 as trial", "id", "array_repeat(1D, 12) as vec", "1D as c")
+    pairs = spark.range(10).selectExpr("id as user_id", "id as item_id", "false as fresh")
+    users = distribute(Model(vectors, vectors, pairs, {0: BASELINE}, count, count))["user"]
+    sizes = [len(Members(*load_arrays(block.members)).ids) for block in users.blocks.collect()]
+    assert sum(sizes) == count and max(sizes) < 1_000
