@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacit.frames import Counted, broadcast_if_small, counted, materialize, sql_array, stack
+from tacit.frames import Counted, broadcast_if_small, counted, materialize, spill_counted, sql_array, stack
 from tacit.functions.vectors import dot
 from tacit.joins import lookup_sized
 from tacit.operators.blocks import Side, distribute_steps, vectors_of
@@ -29,6 +29,7 @@ from tacit.operators.moments import Moments, moments_by
 from tacit.operators.ordering import numbered
 from tacit.operators.residence import Resident
 from tacit.operators.training import loss_without_pairs
+from tacit.settings import Sizing
 from tacit.threads import concurrently
 
 # What becomes of ids that the model does not know: they start at random or at zero, or their events are dropped.
@@ -254,8 +255,10 @@ def _lists_of_movers(model: Model, pairs: Counted, side: str) -> Counted:
     movers = pairs.rows.groupBy(key).agg(F.expr("bit_or(shiftleft(1, step)) as steps"))
     known = model.pairs_near(side, pairs.rows.select(key)).selectExpr(*PAIR, "fresh", "0 as since")
     candidates = known.union(pairs.rows.selectExpr(*PAIR, "true", "step"))
-    lists = lookup_sized(candidates, movers, pairs.total, key, f"{OPPOSITE[side]}_id")
-    return counted(lists.withColumn("steps", F.expr("shiftleft(shiftright(steps, since), since)")))
+    is_small = pairs.total <= Sizing.of(movers.sparkSession).broadcast_rows
+    movers = Counted(movers, pairs.total) if is_small else counted(movers)
+    lists = lookup_sized(candidates, *movers, key, f"{OPPOSITE[side]}_id")
+    return spill_counted(lists.withColumn("steps", F.expr("shiftleft(shiftright(steps, since), since)")))
 
 
 def _distribute(model: Model, lists: Mapping[str, Counted], newcomers: Mapping[str, DataFrame]) -> dict[str, Side]:
@@ -263,7 +266,11 @@ def _distribute(model: Model, lists: Mapping[str, Counted], newcomers: Mapping[s
 
     def read_vectors(side: str) -> DataFrame:
         rows, total = lists[OPPOSITE[side]]
-        known = model.vectors_of(side, Counted(rows.select(f"{side}_id"), total)).withColumn("since", F.lit(0))
+        ids = Counted(rows.select(f"{side}_id"), total)
+        if total > Sizing.of(rows.sparkSession).broadcast_rows:
+            # The lookup reads the ids several times, and without their repeats they may be few enough to broadcast.
+            ids = spill_counted(ids.rows.distinct())
+        known = model.vectors_of(side, ids).withColumn("since", F.lit(0))
         return stack(known, newcomers[side]) if side in newcomers else known
 
     vectors = dict(zip(SIDES, concurrently(*(partial(read_vectors, side) for side in SIDES))))

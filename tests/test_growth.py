@@ -13,6 +13,7 @@ from tacit.functions.arrays import dump_arrays, load_arrays
 from tacit.operators import sweep
 from tacit.operators.blocks import Members, _member_rows, distribute
 from tacit.operators.model import Model, among_known, new_model
+from tacit.operators.online import IGNORED, learn
 from tacit.operators.splits import leave_one_out
 from tacit.operators.training import iterate, loss_terms
 from tacit.plans.inputs import read_stored_model
@@ -117,3 +118,13 @@ def test_many_vectors_with_few_pairs_fill_no_block(spark, configure):
     users = distribute(Model(vectors, vectors, pairs, {0: BASELINE}, count, count))["user"]
     sizes = [len(Members(*load_arrays(block.members)).ids) for block in users.blocks.collect()]
     assert sum(sizes) == count and max(sizes) < 1_000
+
+
+def test_a_large_batch_of_few_ids_finds_their_lists_without_shuffling_the_history(spark, configure, tmp_path):
+    configure({"spark.tacit.broadcast_rows": 500, "spark.sql.autoBroadcastJoinThreshold": -1})
+    model = new_model(scattered_pairs(spark, 100_000), {0: replace(BASELINE, factors=2)})
+    events = spark.range(900).selectExpr("id as arrival", "id % 30 as user_id", "id div 30 as item_id")
+    with traffic(spark, tmp_path) as moved:
+        update = learn(model, events, IGNORED)
+    assert sorted(row.id for row in update.moved["item"].collect()) == list(range(30))
+    assert moved["shuffled"] < model.pairs.count() / 2
