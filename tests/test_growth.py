@@ -12,6 +12,7 @@ from tacit.frames import Counted
 from tacit.functions.arrays import dump_arrays, load_arrays
 from tacit.operators import sweep
 from tacit.operators.blocks import Members, _member_rows, distribute
+from tacit.operators.groups import apply_to_groups
 from tacit.operators.model import Model, among_known, new_model
 from tacit.operators.online import IGNORED, learn
 from tacit.operators.splits import leave_one_out
@@ -128,3 +129,13 @@ def test_a_large_batch_of_few_ids_finds_their_lists_without_shuffling_the_histor
         update = learn(model, events, IGNORED)
     assert sorted(row.id for row in update.moved["item"].collect()) == list(range(30))
     assert moved["shuffled"] < model.pairs.count() / 2
+
+
+def test_a_task_is_not_handed_the_rows_of_many_groups_at_once(spark):
+    rows = spark.range(40).selectExpr("0 as group", "int(id) as shard", "binary(repeat('x', 1000000)) as cells")
+
+    def bytes_held(part):
+        return pa.table({"held": [part.get_total_buffer_size()]})
+
+    held = [row.held for row in apply_to_groups(rows, 1, bytes_held, "held bigint", part="shard").collect()]
+    assert len(held) == 40 and max(held) < 10_000_000
