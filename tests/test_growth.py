@@ -15,7 +15,8 @@ from tacit.operators.blocks import Members, _member_rows, distribute
 from tacit.operators.groups import apply_to_groups
 from tacit.operators.model import Model, among_known, new_model
 from tacit.operators.online import IGNORED, learn
-from tacit.operators.splits import leave_one_out
+from tacit.operators.protocols import online_results
+from tacit.operators.splits import chronological, leave_one_out
 from tacit.operators.training import iterate, loss_terms
 from tacit.plans.inputs import read_stored_model
 from tacit.session import cores
@@ -139,3 +140,13 @@ def test_a_task_is_not_handed_the_rows_of_many_groups_at_once(spark):
 
     held = [row.held for row in apply_to_groups(rows, 1, bytes_held, "held bigint", part="shard").collect()]
     assert len(held) == 40 and max(held) < 10_000_000
+
+
+def test_the_online_protocol_sends_no_vector_to_every_block(spark, configure, tmp_path):
+    configure({"spark.tacit.block_links": 4_000})
+    ends = "pmod(xxhash64(id), 3000) as user_id", "pmod(xxhash64(id, 1), 3000) as item_id"
+    split = chronological(Counted(spark.range(60_000).selectExpr("id + 1 as event_no", *ends), 60_000), 99)
+    with traffic(spark, tmp_path) as moved:
+        (results,) = online_results(split, {0: BASELINE}, batches=1)
+    assert results[0]["user_count"] == results[0]["item_count"] == 3_000
+    assert moved["shuffled_bytes"] < BASELINE.max_iter * 8 * 6_000 * BASELINE.factors * 8
